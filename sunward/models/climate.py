@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,7 @@ def climate_clusters(postal_weather: DataFrame, k: int = 6, attempts: int = 3) -
         return areas.drop("vector").withColumn("cluster", F.lit(0))
     # The starting centres depend on how rows are laid out, so the layout is made to follow from the data.
     partitions = math.ceil(n_areas / _ROWS_PER_PARTITION)
+    areas = areas.withColumn("vector", array_to_vector(F.col("vector")))
     ordered = areas.repartition(partitions, "postal_code").sortWithinPartitions("postal_code").checkpoint()
     learners = [KMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster") for seed in range(attempts)]
     best = min((learner.fit(ordered) for learner in learners), key=lambda model: round(model.summary.trainingCost, 3))

@@ -9,7 +9,7 @@ from contextlib import suppress
 from typing import Any
 
 from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sunward.sources.filesystem import FileSystem
 
@@ -76,7 +76,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, also returning aggregates that are gathered during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    """Like `materialize`, also returning some aggregates of the result.
+
+    They are read from the stored columns. An `Observation` would save that scan, but in Spark 4.1 it
+    leaves the session in a state that MLlib's fitted models cannot serialize.
+    """
+    stored = materialize(rows)
+    return stored, stored.agg(*[value.alias(name) for name, value in aggregates.items()]).first().asDict()
