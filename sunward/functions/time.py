@@ -17,9 +17,14 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def zoneless(moment: Column) -> Column:
+    """The zoneless UTC timestamp for a zoned one."""
+    return timestamp(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(moment)
+
+
 def utc_now() -> Column:
-    """The time at which the query runs, as a `timestamp_ntz` in UTC."""
-    return timestamp(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(F.current_timestamp())
+    """The time at which the query runs."""
+    return zoneless(F.current_timestamp())
 
 
 def _exact_seconds(start: Column, end: Column) -> Column:

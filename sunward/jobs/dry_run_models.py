@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from sunward.operators.completion import ModelUnavailable
 from sunward.plans.prompts import options_in
 
 
@@ -15,8 +14,3 @@ def pick_first(prompt: str) -> str:
     """Recommend the first destination in the prompt."""
     options = options_in(prompt)
     return f"Go to {options[0]['city']}" if options else "Stay at home"
-
-
-def unavailable(prompt: str) -> str:
-    """Act like a model that is down."""
-    raise ModelUnavailable("This model never answers.")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunward.functions.measures import co2_kg_per_seat
 from sunward.operators.merge import OnDuplicate
 from sunward.plans.flights import ESTIMATE_ORDER, MESSAGE_ORDER
 from sunward.sources.schemas import SCHEMAS
-from sunward.sources.tables import AppendTable, VersionedTable
+from sunward.sources.tables import AppendTable, PartitionedTable, VersionedTable
 from sunward.vocabulary import ROUTE
 
 FLIGHT_STATES_SCHEMA = """
@@ -23,13 +25,30 @@ QUARANTINED_ESTIMATES_SCHEMA = f"{SCHEMAS['emissions']}, n_copies bigint, outcom
 ACCEPTED = "accepted"
 
 _AIRPORT_CODE = r"\A[A-Z]{3}\z"
+_MAX_PARTS = 512
 _SAMPLE_RESOLUTION = 1_000_000
 
 
+def flight_table(spark: SparkSession, path: str, schema: str, ids_per_part: int = 1 << 18) -> PartitionedTable:
+    """Open a table that is keyed by flight and partitioned by ranges of ids.
+
+    Ids rise with time, so a delivery touches only the newest parts. `ids_per_part` should be about a
+    day's flights. Ranges share parts in turn, which bounds their number whatever the ids are.
+    """
+    id_range = F.floor(F.coalesce("flight_id", F.lit(-1)) / ids_per_part)
+    return PartitionedTable(spark, path, schema, F.pmod(id_range, F.lit(_MAX_PARTS)))
+
+
+def _upsert_newest(
+    table: VersionedTable, delivery: DataFrame, order: Sequence[str], on_duplicate: OnDuplicate, label: str | None
+) -> bool:
+    newest_first = [F.desc(name) for name in order]
+    return table.merge(delivery, ["flight_id"], newest_first, on_duplicate, label, store_source=False)
+
+
 def upsert_flight_states(states: VersionedTable, delivery: DataFrame, label: str | None = None) -> bool:
     """Set each delivered flight's state to its newest message in the delivery; add those without a flight."""
-    newest_first = [F.desc(name) for name in MESSAGE_ORDER]
-    return states.merge(delivery.select(*states.schema.names), ["flight_id"], newest_first, OnDuplicate.DEDUPE, label)
+    return _upsert_newest(states, delivery, MESSAGE_ORDER, OnDuplicate.DEDUPE, label)
 
 
 def upsert_flight_estimates(
@@ -39,8 +58,7 @@ def upsert_flight_estimates(
     label: str | None = None,
 ) -> bool:
     """Give each stored flight its newest estimate in the delivery, and add the estimates of new flights."""
-    newest_first = [F.desc(name) for name in ESTIMATE_ORDER]
-    return estimates.merge(delivery.select(*estimates.schema.names), ["flight_id"], newest_first, on_duplicate, label)
+    return _upsert_newest(estimates, delivery, ESTIMATE_ORDER, on_duplicate, label)
 
 
 def load_checked_estimates(emissions: DataFrame, clean: AppendTable, quarantine: AppendTable) -> None:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunward.session import ship_package
@@ -14,6 +15,8 @@ from sunward.session import ship_package
 TextModel = Callable[[str], str]
 """A function from a prompt to its answer. It runs on the executors, so it must be picklable."""
 
+MODEL_SETTING = "spark.sunward.model"
+
 ANSWERED = "ok"
 UNAVAILABLE = "model_unavailable"
 NO_PROMPT = "no_prompt"
@@ -24,6 +27,19 @@ class ModelUnavailable(Exception):
     """Raised by a model that cannot answer now. Any other exception fails the job."""
 
 
+def configured_model(spark: SparkSession) -> TextModel:
+    """The function that the setting `spark.sunward.model` names as `module:function`.
+
+    The package brings no language model of its own, so without the setting every call is unavailable.
+    """
+    name = spark.conf.get(MODEL_SETTING, None)
+    return pkgutil.resolve_name(name) if name else no_model
+
+
+def no_model(prompt: str) -> str:
+    raise ModelUnavailable(f"No text model is set in {MODEL_SETTING}.")
+
+
 def complete(prompts: DataFrame, model: TextModel, calls_per_task: int = 1) -> DataFrame:
     """Add the model's `response` to each `prompt`, and a `status` that says how it came about.
 

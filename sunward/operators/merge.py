@@ -22,7 +22,7 @@ class OnDuplicate(Enum):
     """A stored key takes the preferred row; the rows of a new key are all inserted."""
 
     DEDUPE = "dedupe"
-    """Only the preferred row counts, also for a new key, so repeating the merge changes nothing."""
+    """Every delivered key ends up with just its preferred row, whether it was stored or not."""
 
     ERROR = "error"
     """The merge is refused if a stored key has several source rows."""
@@ -46,10 +46,10 @@ def merge(
     """The target after upserting the source, which has all the target's columns and maybe more.
 
     A target row with a match takes every value, nulls included, from the matching source row that
-    comes first in the order `prefer`. Source rows without a match are inserted, and nothing is
-    deleted. A key with a null in it matches nothing. The source is read several times.
+    comes first in the order `prefer`. Source rows without a match are inserted, and no key is deleted.
+    A key with a null in it matches nothing. The source is read several times.
 
-    The target is only ever the outer side of a join, so it is not shuffled when the source is small.
+    The target is only ever the probing side of a join, so it is not shuffled when the source is small.
     """
     keys = list(keys)
     if on_duplicate is OnDuplicate.ERROR:
@@ -59,18 +59,20 @@ def merge(
 
     values = [name for name in target.columns if name not in keys]
     has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
-    winners = first_per_key(source.where(has_key), keys, [*prefer, *values, *keys])
+    winners = first_per_key(source.where(has_key), keys, [*prefer, *target.columns])
+    delivered = splittable(source.select(*keys).distinct())
     if on_duplicate is OnDuplicate.DEDUPE:
-        source = winners.unionByName(source.where(~has_key))
+        return replace_keys(target, delivered, winners.union(source.where(~has_key)))
 
-    changes = splittable(winners.select(*keys, F.struct(*values).alias("_new")))
     new = F.col("_new")
-    updated = target.join(changes, keys, "left").withColumns(
-        {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in values}
+    updated = (
+        target.join(splittable(winners.select(*keys, F.struct(*values).alias("_new"))), keys, "left")
+        .withColumns({name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in values})
+        .select(*target.columns)
     )
-    matched = target.select(*keys).join(splittable(source.select(*keys).distinct()), keys, "left_semi").distinct()
+    matched = target.select(*keys).join(delivered, keys, "left_semi").distinct()
     inserted = source.join(splittable(matched), keys, "left_anti")
-    return updated.select(*target.columns).union(inserted.select(*target.columns))
+    return updated.union(inserted.select(*target.columns))
 
 
 def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,4 +93,5 @@ def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
 
 def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """The target with `rows` in the place of all rows whose key is listed in `keys`."""
-    return target.join(keys, keys.columns, "left_anti").unionByName(rows).select(*target.columns)
+    kept = target.join(keys, keys.columns, "left_anti")
+    return kept.select(*target.columns).union(rows.select(*target.columns))

@@ -12,6 +12,7 @@ from sunward.jobs import dry_run_models
 from sunward.jobs.deployment import SILVER_VIEWS, trial_environment
 from sunward.jobs.gold import declare_gold, refresh
 from sunward.jobs.notification import OUTBOX_SCHEMA, notify
+from sunward.operators.completion import TextModel, complete, configured_model, no_model
 from sunward.plans import shortlist as shortlists
 from sunward.plans.datasets import Datasets
 from sunward.plans.destinations import with_attractions
@@ -69,13 +70,24 @@ def shortlist_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlist_prompt(shortlist(spark, data_dir))
 
 
+def vacation_plan_generation(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
+    """A language model's choice from the shortlist with attractions, with its packing tips and week's plan.
+
+    The model is the caller's, or the one named in `spark.sunward.model`. Without either there is no
+    plan: the row's status is `model_unavailable`, and its prompt is what a model would have been sent.
+    """
+    prompt = shortlist_prompt(shortlist_v2(spark, data_dir))
+    answered = complete(prompt, model or configured_model(spark))
+    return materialize(answered.drop("options").withColumnRenamed("response", "plan"))
+
+
 def notification_outbox(spark: SparkSession, data_dir: str, recipient: str = RECIPIENT) -> DataFrame:
     """The messages of four dry runs: with and without options, each with the model up and down."""
     spots = vacation_spots(spark, data_dir)
     outbox = AppendTable(spark, new_folder(spark, "outbox"), OUTBOX_SCHEMA)
     usual = shortlists.WITHOUT_ATTRACTIONS
     unreachable = replace(usual, min_punctual_pct=101)
-    cases = product((usual, unreachable), (dry_run_models.count_options, dry_run_models.unavailable))
+    cases = product((usual, unreachable), (dry_run_models.count_options, no_model))
     for run_id, (criteria, model) in enumerate(cases, start=1):
         notify(spots, outbox, run_id, recipient, model, criteria)
     return outbox.read()

@@ -41,7 +41,7 @@ def table_create_or_alter(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 def merge_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """The table of flights' current states after two deliveries of status messages."""
-    states = VersionedTable(spark, new_folder(spark, "flight-states"), feeds.FLIGHT_STATES_SCHEMA)
+    states = feeds.flight_table(spark, new_folder(spark, "flight-states"), feeds.FLIGHT_STATES_SCHEMA)
     for delivery in _deliveries(spark, data_dir, "flight_status", cutoff):
         feeds.upsert_flight_states(states, delivery)
     return states.read()
@@ -49,7 +49,7 @@ def merge_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_D
 
 def merge_duplicate_keys(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """The table of flights' estimates after two deliveries that may name a flight several times."""
-    estimates = VersionedTable(spark, new_folder(spark, "flight-estimates"), feeds.FLIGHT_ESTIMATES_SCHEMA)
+    estimates = feeds.flight_table(spark, new_folder(spark, "flight-estimates"), feeds.FLIGHT_ESTIMATES_SCHEMA)
     for delivery in _deliveries(spark, data_dir, "emissions", cutoff):
         feeds.upsert_flight_estimates(estimates, delivery)
     return estimates.read()
@@ -58,7 +58,7 @@ def merge_duplicate_keys(spark: SparkSession, data_dir: str, cutoff: datetime =
 def merge_conflict_report(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """The flights over which a strict merge of the second delivery is refused; none if it goes ahead."""
     first, second = _deliveries(spark, data_dir, "emissions", cutoff)
-    estimates = VersionedTable(spark, new_folder(spark, "flight-estimates"), feeds.FLIGHT_ESTIMATES_SCHEMA)
+    estimates = feeds.flight_table(spark, new_folder(spark, "flight-estimates"), feeds.FLIGHT_ESTIMATES_SCHEMA)
     feeds.upsert_flight_estimates(estimates, first)
     try:
         feeds.upsert_flight_estimates(estimates, second, OnDuplicate.ERROR)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ SETTINGS = {
 }
 
 _ARCHIVE = "sunward.zip"
+_SHIPPING = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,12 +52,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also where it is not installed on the executors."""
     package = Path(__file__).parent
     loaded_from_archive = not package.is_dir()
-    if loaded_from_archive or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+    with _SHIPPING:
+        if loaded_from_archive or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        path = f"{new_folder(spark, 'package')}/{_ARCHIVE}"
+        FileSystem(spark, path).create_file(path, _zipped(package))
+        spark.sparkContext.addPyFile(path)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'package')}/{_ARCHIVE}"
-    FileSystem(spark, path).create_file(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    return content.getvalue()

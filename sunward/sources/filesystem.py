@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,15 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def modified_at(self, path: str) -> float:
+        """When a file was last written, in seconds since 1970."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+
+    def read_file(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
     def create_folder(self, folder: str) -> None:
         """Make a new folder; fails if it exists."""
         if self.exists(folder):
@@ -35,11 +46,8 @@ class FileSystem:
 
     def create_file(self, path: str, content: bytes) -> None:
         """Write a small new file; fails if it exists."""
-        stream = self._fs.create(self._path(path), False)
-        try:
+        with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def copy_in(self, source: str, path: str) -> None:
         """Copy a file from any file system to a new file in this one."""

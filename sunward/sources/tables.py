@@ -8,10 +8,13 @@ also holds on object stores. A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
+import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from datetime import timedelta
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +28,8 @@ from sunward.sources.scratch import Scratch
 
 _LABEL = r"[A-Za-z0-9_-]+"
 _FOLDER = re.compile(rf"(?P<number>\d{{10}})\.(?P<label>{_LABEL})?\.[0-9a-f]+")
+_SCHEMA_FILE = "_schema.json"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Table(ABC):
@@ -50,7 +55,8 @@ class _Table(ABC):
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.name = name
         for newest in islice(self._finished(), 1):
-            catalog.appended_columns(spark.read.parquet(newest).schema, self.schema)
+            stored = StructType.fromJson(json.loads(self._files.read_file(f"{newest}/{_SCHEMA_FILE}")))
+            catalog.appended_columns(stored, self.schema)
         if name:
             catalog.declare_table(spark, name, self.schema, f"{self.path}/empty", properties, self._partition)
             self._publish(self._current())
@@ -87,33 +93,48 @@ class _Table(ABC):
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, label: str | None) -> bool:
+    def _write(self, label: str | None, save: Callable[[str], None]) -> bool:
+        """Have `save` fill a new folder, unless the label was done."""
         if label is not None and not re.fullmatch(_LABEL, label):
             raise ValueError(f"The label {label!r} may hold only letters, digits, '_' and '-'.")
         if self.holds(label):
             return False
         number = 1 + max((int(attempt["number"]) for attempt in self._attempts()), default=0)
         folder = f"{self.path}/{number:010d}.{label or ''}.{uuid.uuid4().hex[:8]}"
-        writer = rows.select(*self.schema.names).to(self.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._files.create_file(f"{folder}/{_SCHEMA_FILE}", self.schema.json().encode())
+        save(folder)
         if self.name:
             self._publish([folder])
         return True
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
+
+    def _write_rows(self, rows: DataFrame, label: str | None) -> bool:
+        return self._write(label, self._conformed(rows).write.options(**_MARK_SUCCESS).mode("append").parquet)
+
 
 class VersionedTable(_Table):
     """A table whose newest finished write is its whole content."""
 
     def _current(self) -> list[str]:
-        return list(islice(self._finished(), 1))
+        return self._visible(self._finished())
+
+    def _visible(self, writes: Iterable[str]) -> list[str]:
+        """The folders that make up the table after some finished writes, given newest first."""
+        return list(islice(writes, 1))
 
     def _publish(self, folders: Sequence[str]) -> None:
         for folder in folders:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {catalog.literal(folder)}")
 
+    def _update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None) -> bool:
+        """Apply a `change` that affects only stored rows with a key among the `touched` rows."""
+        return self.replace(change(self.read()), label)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make `rows`, which may derive from `read()`, the new content. False if `label` was done."""
-        return self._write(rows, label)
+        return self._write_rows(rows, label)
 
     def merge(
         self,
@@ -122,14 +143,67 @@ class VersionedTable(_Table):
         prefer: Sequence[Column] = (),
         on_duplicate: OnDuplicate = OnDuplicate.PICK,
         label: str | None = None,
+        store_source: bool = True,
     ) -> bool:
-        """Upsert `source` by the rules of `operators.merge.merge`. False if `label` was done."""
+        """Upsert `source` by the rules of `operators.merge.merge`. False if `label` was done.
+
+        The source is stored first so that it is computed once; one that is a plain scan can do without.
+        """
         if self.holds(label):
             return False
-        if not self._current() and on_duplicate is not OnDuplicate.DEDUPE:
-            return self.replace(source, label)
+        if not self._current():
+            return self.replace(merge(self.read(), source, keys, prefer, on_duplicate), label)
         with Scratch(self.spark, "merge") as scratch:
-            return self.replace(merge(self.read(), scratch.store(source), keys, prefer, on_duplicate), label)
+            rows = scratch.store(source) if store_source else source
+            return self._update(rows, lambda stored: merge(stored, rows, keys, prefer, on_duplicate), label)
+
+    def expired_folders(self, retention: timedelta) -> list[str]:
+        """The writes that have been no part of the table for at least `retention`, and so may be removed."""
+        limit = time.time() - retention.total_seconds()
+        old = [folder for folder in self._finished() if self._files.modified_at(f"{folder}/_SUCCESS") <= limit]
+        in_use = self._visible(old)
+        return [folder for folder in old if not any(used.startswith(folder) for used in in_use)]
+
+
+class PartitionedTable(VersionedTable):
+    """A large table of which a merge reads and rewrites only the parts that its source touches.
+
+    `part` gives each row's part as a number, never null, that follows from the merge key alone and has
+    at most some thousand values. It must stay the same for the life of the table. Each part's content
+    is what the newest write that has a folder for it put there.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
+        super().__init__(spark, path, schema)
+        self._part = part.cast("bigint")
+
+    def _visible(self, writes: Iterable[str]) -> list[str]:
+        newest: dict[str, str] = {}
+        for folder in writes:
+            for name in self._files.names_in(folder):
+                newest.setdefault(name, f"{folder}/{name}")
+        return [folder for name, folder in newest.items() if name.startswith("part=")]
+
+    def _parts(self) -> dict[str, str]:
+        return {folder.rpartition("/")[2]: folder for folder in self._current()}
+
+    def _update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None) -> bool:
+        names = {f"part={number}" for (number,) in touched.select(self._part).distinct().collect()}
+        parts = {name: folder for name, folder in self._parts().items() if name in names}
+        return self._rewrite(parts, change(self._scan(list(parts.values()))), label)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> bool:
+        return self._rewrite(self._parts(), rows, label)
+
+    def _rewrite(self, parts: Iterable[str], rows: DataFrame, label: str | None) -> bool:
+        def save(folder: str) -> None:
+            # A part that ends up without rows still needs its folder, to hide the earlier ones.
+            for name in parts:
+                self._files.create_folder(f"{folder}/{name}")
+            parted = self._conformed(rows).withColumn("part", self._part).hint("rebalance", "part")
+            parted.write.options(**_MARK_SUCCESS).partitionBy("part").mode("append").parquet(folder)
+
+        return self._write(label, save)
 
 
 class AppendTable(_Table):
@@ -150,7 +224,7 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add `rows`. False, and nothing is computed, if `label` was done."""
-        return self._write(rows, label)
+        return self._write_rows(rows, label)
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were appended under `label`."""

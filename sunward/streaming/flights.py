@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunward.functions.measures import co2_kg_per_seat, is_punctual, percent, percent_true
-from sunward.functions.time import instant
+from sunward.functions.time import instant, timestamp, zoneless
+from sunward.operators.joins import join_null_safe
 from sunward.operators.merge import replace_keys
 from sunward.operators.ranking import last_per_key
 from sunward.plans.flights import MESSAGE_ORDER, messages
@@ -17,6 +18,10 @@ from sunward.sources.tables import AppendTable, VersionedTable
 from sunward.streaming.job import StreamJob, add_to_totals, batch_job, first_arrivals
 from sunward.vocabulary import ARRIVED, CO2, ROUTE
 
+_ROUTE_TOTALS_SCHEMA = "departure_airport string, arrival_airport string, n_flights bigint, n_punctual bigint"
+_DAY_TOTALS_SCHEMA = "departure_airport string, flight_date date, n_estimates bigint, co2_kg double"
+_PAIRS_SCHEMA = "status_id bigint, estimate_id bigint, flight_id bigint, timeliness string, co2_kg_per_seat double"
+
 
 def corrected_punctuality(flight_status: DataFrame, folder: str) -> StreamJob:
     """Keep each route's punctuality current, counting only every flight's newest message.
@@ -28,9 +33,7 @@ def corrected_punctuality(flight_status: DataFrame, folder: str) -> StreamJob:
     message = F.struct(*MESSAGE_ORDER, *ROUTE, is_punctual().alias("punctual"))
     reports = messages(flight_status).dropna(subset="flight_id").select("flight_id", message.alias("message"))
     log = AppendTable(spark, f"{folder}/messages", reports.withColumn("replaced", F.col("message")).schema)
-    totals = VersionedTable(
-        spark, f"{folder}/routes", "departure_airport string, arrival_airport string, n_flights bigint, n_punctual bigint"
-    )
+    totals = VersionedTable(spark, f"{folder}/routes", _ROUTE_TOTALS_SCHEMA)
 
     def newest(rows: DataFrame) -> DataFrame:
         return last_per_key(rows.select("flight_id", "message"), ["flight_id"], ["message"])
@@ -59,8 +62,7 @@ def corrected_punctuality(flight_status: DataFrame, folder: str) -> StreamJob:
 def daily_emissions(emissions: DataFrame, folder: str) -> StreamJob:
     """Keep the mean CO2 per seat of each departure airport and day, counting every estimate once."""
     key = ["departure_airport", "flight_date"]
-    schema = "departure_airport string, flight_date date, n_estimates bigint, co2_kg double"
-    totals = VersionedTable(emissions.sparkSession, f"{folder}/days", schema)
+    totals = VersionedTable(emissions.sparkSession, f"{folder}/days", _DAY_TOTALS_SCHEMA)
     estimates = emissions.select(
         "estimate_id",
         "departure_airport",
@@ -78,19 +80,25 @@ def daily_emissions(emissions: DataFrame, folder: str) -> StreamJob:
 
 
 def delay_alerts(
-    flight_status: DataFrame, folder: str, below_pct: float = 50, min_arrivals: int = 5
+    flight_status: DataFrame, folder: str, below_pct: float = 50, min_arrivals: int = 5, close_after: str | None = None
 ) -> StreamJob:
     """Keep a table of the 24-hour windows, one every six hours, in which an airport was unpunctual.
 
-    There is no watermark, because a late message must still be able to raise or withdraw an alert.
-    The state grows with airports and days, not with messages.
+    A message can raise or withdraw an alert however late it comes, and the state grows with airports
+    and days, not with messages. To bound it, `close_after` sets a watermark such as "14 days", after
+    which a window is final and further messages for it are ignored.
     """
-    figures = (
+    arrivals = (
         messages(flight_status)
         .dropna(subset=["arrival_airport", "arrival_actual_ingate_timeliness"])
-        .groupBy("arrival_airport", F.window("updated_at", "24 hours", "6 hours"))
-        .agg(F.count("*").alias("n_arrivals"), percent_true(is_punctual()).alias("punctual_pct"))
-        .select("arrival_airport", F.col("window.start").alias("window_start"), "n_arrivals", "punctual_pct")
+        .select("arrival_airport", is_punctual().alias("punctual"), instant(F.col("updated_at")).alias("time"))
+    )
+    if close_after:
+        arrivals = arrivals.withWatermark("time", close_after)
+    figures = (
+        arrivals.groupBy("arrival_airport", F.window("time", "24 hours", "6 hours"))
+        .agg(F.count("*").alias("n_arrivals"), percent_true(F.col("punctual")).alias("punctual_pct"))
+        .select("arrival_airport", zoneless(F.col("window.start")).alias("window_start"), "n_arrivals", "punctual_pct")
     )
     alerts = VersionedTable(flight_status.sparkSession, f"{folder}/alerts", figures.schema)
 
@@ -135,47 +143,49 @@ def landed_per_day(landed: DataFrame) -> DataFrame:
 
 
 def match_arrivals(
-    flight_status: DataFrame,
-    emissions: DataFrame,
-    folder: str,
-    lookback: timedelta = timedelta(hours=72),
-    disorder: str = "1 hour",
-    salts: int = 2,
+    flight_status: DataFrame, emissions: DataFrame, folder: str, lookback: timedelta = timedelta(hours=72)
 ) -> StreamJob:
     """Append a row for each arrival message and each estimate of its flight from the `lookback` before it.
 
-    Each feed must arrive in the order of `received_at`, give or take `disorder`; the watermarks then
-    keep only the last `lookback` in the state. The messages of one flight are spread over `salts` tasks,
-    each with a copy of its estimates; that number cannot change once the job has a checkpoint.
+    A batch logs its new rows and joins them with just that stretch of the log which is within reach in
+    time. Unlike a stream-stream join, whose state keeps all rows of a flight in one task, this lets
+    adaptive execution split a hot flight, and it loses no row that comes out of order.
     """
-
-    def once_each(rows: DataFrame, key: str, time: str) -> DataFrame:
-        return rows.withWatermark(time, disorder).dropDuplicates([key, time])
-
-    received = instant(F.col("received_at"))
-    arrivals = flight_status.where((F.col("flight_state") == ARRIVED) & F.col("flight_id").isNotNull()).select(
-        "status_id",
-        "flight_id",
-        F.col("arrival_actual_ingate_timeliness").alias("timeliness"),
-        received.alias("reported_at"),
-    )
-    estimates = emissions.where(F.col("flight_id").isNotNull()).select(
-        "estimate_id",
-        F.col("flight_id").alias("estimated_flight"),
-        co2_kg_per_seat().alias("co2_kg_per_seat"),
-        received.alias("estimated_at"),
+    spark = flight_status.sparkSession
+    arrivals = flight_status.where(F.col("flight_state") == ARRIVED).select(
+        "flight_id", "received_at", "status_id", F.col("arrival_actual_ingate_timeliness").alias("timeliness")
     )
-    belong_together = [
-        F.col("flight_id") == F.col("estimated_flight"),
-        F.pmod(F.hash("status_id"), F.lit(salts)) == F.col("salt"),
-        F.col("estimated_at").between(F.col("reported_at") - F.lit(lookback), F.col("reported_at")),
-    ]
-    copies = once_each(estimates, "estimate_id", "estimated_at").withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    pairs = (
-        once_each(arrivals, "status_id", "reported_at")
-        .join(copies, belong_together)
-        .select("status_id", "estimate_id", "flight_id", "timeliness", "co2_kg_per_seat")
+    estimates = emissions.select("flight_id", "received_at", "estimate_id", co2_kg_per_seat().alias("co2_kg_per_seat"))
+    events = arrivals.unionByName(estimates, allowMissingColumns=True).where(F.col("flight_id").isNotNull())
+    log = AppendTable(spark, f"{folder}/events", events.schema)
+    pairs = AppendTable(spark, f"{folder}/pairs", _PAIRS_SCHEMA)
+
+    def match(batch: DataFrame, label: str) -> None:
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        if first is None:
+            return
+        earlier_batches = log.read_except(label)
+
+        def logged(margin: timedelta) -> DataFrame:
+            return earlier_batches.where(F.col("received_at").between(timestamp(first - margin), timestamp(last + margin)))
+
+        unseen = join_null_safe(batch, logged(timedelta(0)), ["status_id", "estimate_id"], "left_anti")
+        log.append(unseen.distinct(), label)
+        old, new = logged(lookback), log.read_load(label)
+        within_reach = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        pairs.append(_new_pairs(within_reach, lookback), label)
+
+    return batch_job(events, folder, match, pairs.read)
+
+
+def _new_pairs(events: DataFrame, lookback: timedelta) -> DataFrame:
+    """The matching arrivals and estimates among `events` of which at least one `is_new`."""
+    arrivals = events.where(F.col("status_id").isNotNull()).drop("estimate_id", "co2_kg_per_seat")
+    estimates = events.where(F.col("estimate_id").isNotNull()).drop("status_id", "timeliness")
+    reported_at = F.col("arrival.received_at")
+    return (
+        arrivals.alias("arrival")
+        .join(estimates.alias("estimate"), "flight_id")
+        .where(F.col("estimate.received_at").between(reported_at - F.lit(lookback), reported_at))
+        .where(F.col("arrival.is_new") | F.col("estimate.is_new"))
     )
-    spark, path = pairs.sparkSession, f"{folder}/pairs"
-    writer = pairs.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/checkpoint")
-    return StreamJob(spark, [writer], lambda: spark.read.schema(pairs.schema).parquet(path))

@@ -54,5 +54,5 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for `sql`."""
     expected = duckdb_over(folder).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} {expected.columns} {types}"
+    assert result.dtypes == list(zip(expected.columns, types))
     assert_rows(result, expected.fetchall())
