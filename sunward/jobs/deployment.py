@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +106,7 @@ class _PublishedDatasets(Datasets):
 
 
 class Deployment:
-    """The objects of one environment. Each is declared on first use, whether or not it exists already.
+    """The objects of one environment. Making one declares its databases and tables, new or not.
 
     A step that is given a `label` does not write again if it has finished under that label before.
     """
@@ -117,6 +116,14 @@ class Deployment:
         self.environment = environment
         for layer in LAYERS:
             catalog.declare_database(spark, environment.database(layer), environment.database_location(layer))
+        self.raw_files = AppendTable(spark, schema=bronze.BRONZE_SCHEMA, **self._place("bronze", "raw_files"))
+        self.vacation_spots = gold.declare_gold(
+            spark,
+            with_attractions=environment.with_attractions,
+            retention_days=environment.retention_days,
+            **self._place("gold", "vacation_spots"),
+        )
+        self.outbox = AppendTable(spark, schema=OUTBOX_SCHEMA, **self._place("gold", "outbox"))
 
     def _place(self, layer: str, table: str) -> dict[str, str]:
         return {
@@ -124,23 +131,6 @@ class Deployment:
             "name": f"{self.environment.database(layer)}.{table}",
         }
 
-    @cached_property
-    def raw_files(self) -> AppendTable:
-        return AppendTable(self.spark, schema=bronze.BRONZE_SCHEMA, **self._place("bronze", "raw_files"))
-
-    @cached_property
-    def vacation_spots(self) -> VersionedTable:
-        return gold.declare_gold(
-            self.spark,
-            with_attractions=self.environment.with_attractions,
-            retention_days=self.environment.retention_days,
-            **self._place("gold", "vacation_spots"),
-        )
-
-    @cached_property
-    def outbox(self) -> AppendTable:
-        return AppendTable(self.spark, schema=OUTBOX_SCHEMA, **self._place("gold", "outbox"))
-
     def land(self, sources: Sources, label: str | None = None) -> None:
         """Land the staged configuration files in bronze."""
         if not self.raw_files.holds(label):

@@ -43,7 +43,7 @@ def similar_cities(city_weather: DataFrame, k: int = 5) -> DataFrame:
 def climate_clusters(postal_weather: DataFrame, k: int = 6, attempts: int = 3) -> DataFrame:
     """The postal codes with all four means, each with its k-means `cluster` from the best of several starts."""
     areas, n_areas = _standardized(postal_weather, "postal_code")
-    if not n_areas:
+    if areas.select("vector").distinct().limit(2).count() < 2:
         return areas.drop("vector").withColumn("cluster", F.lit(0))
     # The starting centres depend on how rows are laid out, so the layout is made to follow from the data.
     partitions = math.ceil(n_areas / _ROWS_PER_PARTITION)
