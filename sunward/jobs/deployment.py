@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sunward.jobs import bronze, gold
 from sunward.jobs.notification import OUTBOX_SCHEMA
 from sunward.plans import destinations
-from sunward.plans.datasets import Datasets
+from sunward.plans.datasets import MAJOR_US_CITIES, Datasets, Scope
 from sunward.sources import catalog
 from sunward.sources.raw import Sources
 from sunward.sources.scratch import new_folder
@@ -50,6 +50,7 @@ class Environment:
     retention_days: int = 1
     with_attractions: bool = True
     branch: str = "main"
+    scope: Scope = MAJOR_US_CITIES
 
     def database(self, layer: str) -> str:
         return catalog.identifier(f"{self.project}_{self.name}_{layer}")
@@ -97,8 +98,8 @@ def publish_city_function(airport_lookup: DataFrame, database: str, folder: str,
 class _PublishedDatasets(Datasets):
     """Datasets that find an airport's city by calling the published function."""
 
-    def __init__(self, sources: Sources, branch: str, city_function: str):
-        super().__init__(sources, branch)
+    def __init__(self, sources: Sources, environment: Environment, city_function: str):
+        super().__init__(sources, environment.branch, environment.scope)
         self._city_function = city_function
 
     def with_arrival_city(self, routes: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ class Deployment:
         landed = replace(sources, stage_dir=None).with_tables(stage_files=bronze.landed_texts(self.raw_files))
         lookup = Datasets(landed, environment.branch).airport_lookup
         function = publish_city_function(lookup, environment.database("silver"), environment.folder("silver"), label)
-        datasets = _PublishedDatasets(landed, environment.branch, function)
+        datasets = _PublishedDatasets(landed, environment, function)
         for view, name in environment.views.items():
             catalog.publish_view(getattr(datasets, view), name, SILVER_VIEWS[view])
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import holds
 from sunward.functions.measures import co2_kg_per_seat
 from sunward.operators.merge import OnDuplicate
 from sunward.plans.flights import ESTIMATE_ORDER, MESSAGE_ORDER
@@ -73,7 +74,7 @@ def load_checked_estimates(emissions: DataFrame, clean: AppendTable, quarantine:
         "bad_seats": F.col("seats") > 0,
         "bad_tonnes": F.col("estimated_co2_total_tonnes") >= 0,
     }
-    faults = [F.when(~demand.eqNullSafe(True), fault) for fault, demand in demands.items()]
+    faults = [F.when(~holds(demand), fault) for fault, demand in demands.items()]
     judged = (
         emissions.groupBy(*emissions.columns)
         .agg(F.count("*").alias("n_copies"))

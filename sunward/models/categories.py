@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.functions.text import clean_label, words
 from sunward.operators.joins import broadcast_if_small, splittable
 from sunward.sources.scratch import materialize
@@ -23,12 +24,12 @@ def predict_categories(poi: DataFrame) -> DataFrame:
     out of the counts for its own prediction, so the result is a leave-one-out test as well.
     """
     places = materialize(
-        poi.dropna(subset=["poi_id", "poi_name"])
+        poi.where(all_known("poi_id", "poi_name"))
         .groupBy("poi_id")
         .agg(words(F.min("poi_name")).alias("words"), F.min(clean_label(F.col("category_main"))).alias("category"))
     )
     uses = places.select("poi_id", "category", F.explode("words").alias("word"))
-    counts = uses.dropna(subset="category").groupBy("word", F.col("category").alias("candidate")).count()
+    counts = uses.where(all_known("category")).groupBy("word", F.col("category").alias("candidate")).count()
     bearers = counts.groupBy("word").agg(F.sum("count").alias("bearers"))
 
     others_in_category = F.col("count") - F.col("candidate").eqNullSafe(F.col("category")).cast("int")
@@ -48,7 +49,7 @@ def predict_categories(poi: DataFrame) -> DataFrame:
 
 def _commonest_among_others(places: DataFrame) -> Column:
     """The commonest category without the place itself, which can only be one of the two commonest with it."""
-    counts = places.dropna(subset="category").groupBy("category").count()
+    counts = places.where(all_known("category")).groupBy("category").count()
     leaders = counts.orderBy(F.desc("count"), F.desc("category")).take(2)
     if not leaders:
         return F.lit(None).cast("string")

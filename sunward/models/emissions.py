@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import holds
 from sunward.functions.measures import weighted_mean
 from sunward.functions.time import timestamp
 from sunward.operators.joins import broadcast_if_small
@@ -61,7 +62,7 @@ class EmissionsModel:
 
 def predict_unlearned_estimates(emissions: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the positive estimates received before `cutoff`, and predict all the others."""
-    is_example = ((F.col("received_at") < timestamp(cutoff)) & (F.col(_TONNES) > 0)).eqNullSafe(True)
+    is_example = holds((F.col("received_at") < timestamp(cutoff)) & (F.col(_TONNES) > 0))
     usable = materialize(
         emissions.where(F.col("aircraft_type").isNotNull() & (F.col("distance_km") > 0))
         .select("estimate_id", "aircraft_type", "distance_km", _TONNES, is_example.alias("is_example"))

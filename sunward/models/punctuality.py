@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.functions.measures import is_punctual
 from sunward.functions.time import timestamp
 from sunward.plans.flights import newest_messages
@@ -44,7 +45,7 @@ class PunctualityModel:
     @staticmethod
     def fit(flights: DataFrame) -> PunctualityModel:
         """Learn from the flights whose `punctual` is known. Alike flights become one weighted example."""
-        grouped = _with_hour(flights).dropna(subset="punctual").groupBy(*_FEATURES, "punctual").count()
+        grouped = _with_hour(flights).where(all_known("punctual")).groupBy(*_FEATURES, "punctual").count()
         examples, seen = materialize_measured(grouped, flights=F.sum("count"))
         if not seen["flights"]:
             return PunctualityModel(None)

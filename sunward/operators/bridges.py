@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.operators.joins import splittable
 from sunward.sources.scratch import materialize
 
 
 def _pairs(rows: DataFrame, first: str, second: str) -> DataFrame:
-    return rows.toDF(first, second).where(F.col(first).isNotNull() & F.col(second).isNotNull()).distinct()
+    return rows.toDF(first, second).where(all_known(first, second)).distinct()
 
 
 def count_reaching(labels: DataFrame, links: DataFrame, targets: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from enum import Enum
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.operators.joins import splittable
 from sunward.operators.ranking import first_per_key
 from sunward.sources.scratch import materialize_measured
@@ -58,7 +57,7 @@ def merge(
             raise MergeConflictError(conflicts, found["keys"])
 
     values = [name for name in target.columns if name not in keys]
-    has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
+    has_key = all_known(*keys)
     winners = first_per_key(source.where(has_key), keys, [*prefer, *target.columns])
     delivered = splittable(source.select(*keys).distinct())
     if on_duplicate is OnDuplicate.DEDUPE:

@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.operators.joins import join_null_safe, splittable
 
 # Values are cut into bands that are each about a thousandth wider than the one before.
@@ -50,7 +51,7 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     """
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
     counts = (
-        rows.where(F.col(value).isNotNull())
+        rows.where(all_known(value))
         .groupBy(*keys, value)
         .agg(F.count("*").alias("n_equal"))
         .withColumn("_band", band.cast("bigint"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.functions.time import hour_number
 
 
@@ -63,7 +64,7 @@ def as_of_join(events: DataFrame, versions: DataFrame, keys: Sequence[str], time
     """
     payload = [name for name in versions.columns if name not in (*keys, time)]
     hour = hour_number(F.col(time)).alias("_hour")
-    changes = versions.dropna(subset=[*keys, time]).select(*keys, time, hour, F.struct(*payload).alias("_version"))
+    changes = versions.where(all_known(*keys, time)).select(*keys, time, hour, F.struct(*payload).alias("_version"))
     asked = events.select("*", hour)
 
     earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)

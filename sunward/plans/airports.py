@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunward.functions.geo import is_position
+from sunward.functions.logic import all_known
 from sunward.functions.measures import comparable
 from sunward.functions.text import fold_name
 from sunward.operators.batch_function import batch_function
@@ -46,12 +47,12 @@ def name_repairs(airport_lookup: DataFrame, geo_index: DataFrame) -> DataFrame:
     """For airports whose city name is no city's, the closest city within one edit after folding both."""
     names = (
         geo_index.where(F.col("level") == CITY_LEVEL)
-        .dropna(subset=["geo_id", "geo_name"])
+        .where(all_known("geo_id", "geo_name"))
         .groupBy("geo_name")
         .agg(F.min("geo_id").alias("geo_id"))
     )
     unmatched = materialize(
-        airport_lookup.where(F.col("city").isNotNull())
+        airport_lookup.where(all_known("city"))
         .join(names, F.col("city") == F.col("geo_name"), "left_anti")
         .withColumn("listed", fold_name(F.col("city")))
     )
@@ -75,7 +76,7 @@ def _located(airports: DataFrame) -> DataFrame:
 def nearest_addresses(airports: DataFrame, addresses: DataFrame, radius_km: float = 25) -> DataFrame:
     """Each airport that has a position, with the nearest address within the radius and that address's city."""
     located = _located(airports)
-    in_a_city = addresses.dropna(subset=["address_id", "id_city"])
+    in_a_city = addresses.where(all_known("address_id", "id_city"))
     nearest = (
         within_distance(in_a_city, located, radius_km)
         .groupBy("iata")

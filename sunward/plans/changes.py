@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import holds
 from sunward.plans.shortlist import WITH_ATTRACTIONS, Criteria
 
 
@@ -20,8 +21,8 @@ def spot_changes(old: DataFrame, new: DataFrame, criteria: Criteria = WITH_ATTRA
         F.col("new.punctual_pct").alias("new_punctual_pct"),
         F.col("old.avg_temperature_air_f").alias("old_temperature_f"),
         F.col("new.avg_temperature_air_f").alias("new_temperature_f"),
-        F.coalesce("old.shortlisted", F.lit(False)).alias("was_shortlisted"),
-        F.coalesce("new.shortlisted", F.lit(False)).alias("is_shortlisted"),
+        holds(F.col("old.shortlisted")).alias("was_shortlisted"),
+        holds(F.col("new.shortlisted")).alias("is_shortlisted"),
     )
 
 

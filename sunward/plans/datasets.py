@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunward import vocabulary
 from sunward.operators.joins import look_up
 from sunward.plans import destinations, silver
 from sunward.sources import documents
 from sunward.sources.raw import Sources
-from sunward.vocabulary import ROUTE, ROUTE_MEASURES
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Which cities count: those of a country whose population has been above a limit since a date."""
+
+    country_geo_id: str = vocabulary.US_GEO_ID
+    forecast_country: str = vocabulary.US_FORECAST_COUNTRY
+    population_variable: str = vocabulary.POPULATION_VARIABLE
+    population_since: str = vocabulary.POPULATION_SINCE
+    population_above: float = vocabulary.MAJOR_CITY_POPULATION
+
+
+MAJOR_US_CITIES = Scope()
 
 
 class Datasets:
@@ -20,9 +35,10 @@ class Datasets:
     Each is a lazy DataFrame whose plan is built on first use. Nothing is cached or stored.
     """
 
-    def __init__(self, sources: Sources, branch: str = "main"):
+    def __init__(self, sources: Sources, branch: str = "main", scope: Scope = MAJOR_US_CITIES):
         self.sources = sources
         self.branch = branch
+        self.scope = scope
 
     @staticmethod
     def open(spark: SparkSession, data_dir: str, branch: str = "main") -> Datasets:
@@ -54,24 +70,26 @@ class Datasets:
     @cached_property
     def flights_from_home(self) -> DataFrame:
         routes = silver.home_routes(self.flight_emissions, self.flight_punctuality, self.home)
-        return self.with_arrival_city(routes).select(*ROUTE, "arrival_city", *ROUTE_MEASURES)
+        return self.with_arrival_city(routes).select(*vocabulary.ROUTE, "arrival_city", *vocabulary.ROUTE_MEASURES)
 
     @cached_property
     def weather_forecast(self) -> DataFrame:
-        return silver.weather_forecast(self.sources["forecast_day"])
+        return silver.weather_forecast(self.sources["forecast_day"], self.scope.forecast_country)
 
     @cached_property
     def populations(self) -> DataFrame:
-        return silver.population_counts(self.sources["geo_timeseries"])
+        series = self.sources["geo_timeseries"]
+        return silver.population_counts(series, self.scope.population_variable, self.scope.population_since)
 
     @cached_property
     def major_us_cities(self) -> DataFrame:
-        cities = silver.major_cities(self.populations, self.sources["geo_index"], self.sources["geo_relationships"])
+        places = self.sources["geo_index"], self.sources["geo_relationships"]
+        cities = silver.major_cities(self.populations, *places, self.scope.country_geo_id, self.scope.population_above)
         return cities.orderBy(*destinations.largest_city_first())
 
     @cached_property
     def city_zips(self) -> DataFrame:
-        return silver.city_zips(self.sources["geo_relationships"])
+        return silver.city_zips(self.sources["geo_relationships"], self.scope.country_geo_id)
 
     @cached_property
     def zip_codes_in_city(self) -> DataFrame:
@@ -85,9 +103,13 @@ class Datasets:
     def weather_joined_with_major_cities(self) -> DataFrame:
         return silver.city_weather(self.major_us_cities, self.city_postal_codes, self.weather_forecast)
 
+    @cached_property
+    def poi_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.sources["poi"], self.sources["poi_addresses"], self.sources["addresses"]
+
     @cached_property
     def attraction_counts(self) -> DataFrame:
-        return silver.attraction_counts(self.sources["poi"], self.sources["poi_addresses"], self.sources["addresses"])
+        return silver.attraction_counts(*self.poi_tables, country=self.scope.country_geo_id)
 
     @cached_property
     def attractions(self) -> DataFrame:

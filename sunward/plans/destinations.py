@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.functions.measures import co2_kg_per_seat, is_punctual, percent_true
 from sunward.operators.joins import look_up
 from sunward.operators.ranking import first_per_key
@@ -36,7 +37,7 @@ def route_figures(emissions: DataFrame, flight_status: DataFrame, **by: Column)
     arrivals = flight_status.withColumnsRenamed(STATUS_ROUTE).withColumns(by)
     return (
         estimates.unionByName(arrivals.select(*ROUTE, *by, is_punctual().alias("punctual")), allowMissingColumns=True)
-        .where(F.col("departure_airport").isNotNull() & F.col("arrival_airport").isNotNull())
+        .where(all_known(*ROUTE))
         .groupBy(*ROUTE, *by)
         .agg(F.avg("co2").alias(CO2), percent_true(F.col("punctual")).alias("punctual_pct"))
     )
@@ -44,13 +45,13 @@ def route_figures(emissions: DataFrame, flight_status: DataFrame, **by: Column)
 
 def measured_routes(figures: DataFrame) -> DataFrame:
     """The rows of `route_figures` that have both figures."""
-    return figures.dropna(subset=list(ROUTE_MEASURES))
+    return figures.where(all_known(*ROUTE_MEASURES))
 
 
 def daily_route_snapshots(emissions: DataFrame, flight_status: DataFrame, airport_lookup: DataFrame) -> DataFrame:
     """The measured routes of each `snapshot_date` of departure, from that day's flights alone."""
     figures = route_figures(emissions, flight_status, snapshot_date=F.col("scheduled_departure").cast("date"))
-    dated = measured_routes(figures).where(F.col("snapshot_date").isNotNull())
+    dated = measured_routes(figures).where(all_known("snapshot_date"))
     named = look_up(dated, F.upper("arrival_airport"), airport_lookup, "arrival_city")
     return named.select(*ROUTE, "arrival_city", *ROUTE_MEASURES, "snapshot_date")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known, holds
 from sunward.functions.measures import co2_kg_per_seat, is_punctual, percent
 from sunward.operators.joins import broadcast_if_small, look_up
 from sunward.operators.ranking import last_per_key
@@ -18,7 +19,7 @@ _SKETCH_BITS = 14
 
 
 def _newest_per_flight(feed: DataFrame, order: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
-    rows = feed.where(F.col("flight_id").isNotNull()).select("flight_id", *order, *columns)
+    rows = feed.where(all_known("flight_id")).select("flight_id", *order, *columns)
     return last_per_key(rows, ["flight_id"], order)
 
 
@@ -59,7 +60,7 @@ def reconciliation(flight_status: DataFrame, emissions: DataFrame) -> DataFrame:
         coverage.alias("coverage"),
         "status_id",
         "estimate_id",
-        F.when(coverage == "both", F.coalesce(same_departure & same_arrival, F.lit(False))).alias("same_route"),
+        F.when(coverage == "both", holds(same_departure & same_arrival)).alias("same_route"),
         F.col("arrival_actual_ingate_timeliness").alias("timeliness"),
         "co2_kg_per_seat",
     )
@@ -102,7 +103,7 @@ def rolling_punctuality(flight_status: DataFrame) -> DataFrame:
     """Each route's punctuality per day of departure, and pooled over that day and the six before."""
     daily = (
         messages(flight_status)
-        .dropna(subset=[*ROUTE, "scheduled_departure", "arrival_actual_ingate_timeliness"])
+        .where(all_known(*ROUTE, "scheduled_departure", "arrival_actual_ingate_timeliness"))
         .groupBy(*ROUTE, F.col("scheduled_departure").cast("date").alias("flight_date"))
         .agg(F.count("*").alias("n_arrivals"), F.count_if(is_punctual()).alias("n_punctual"))
     )
@@ -124,7 +125,7 @@ def delay_quantiles(flight_status: DataFrame, accuracy: int = 1000) -> DataFrame
     found = F.percentile_approx("arrival_delay_minutes", list(quantiles.values()), accuracy)
     return (
         messages(flight_status)
-        .dropna(subset=["arrival_airport", "arrival_delay_minutes"])
+        .where(all_known("arrival_airport", "arrival_delay_minutes"))
         .groupBy("arrival_airport")
         .agg(F.count("*").alias("n_delays"), *[found[index].alias(name) for index, name in enumerate(quantiles)])
     )
@@ -136,7 +137,7 @@ def busiest_routes(flight_status: DataFrame, min_share: float = 0.0005) -> DataF
     There are few routes however many messages there are, so counting them all within each task
     shuffles no more than frequent-item sketches would, and `approx_rows` comes out exact.
     """
-    counts = messages(flight_status).dropna(subset=list(ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("approx_rows"))
+    counts = messages(flight_status).where(all_known(*ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("approx_rows"))
     total = counts.agg(F.sum("approx_rows")).scalar()
     return counts.withColumn("total_rows", total).where(F.col("approx_rows") / F.col("total_rows") >= min_share)
 
@@ -145,7 +146,7 @@ def daily_flight_sketches(flight_status: DataFrame) -> DataFrame:
     """Per departure airport and day, the number of messages and a HyperLogLog sketch of their flights."""
     return (
         messages(flight_status)
-        .dropna(subset=["flight_id", "departure_airport"])
+        .where(all_known("flight_id", "departure_airport"))
         .groupBy("departure_airport", F.col("updated_at").cast("date").alias("day"))
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("flight_id", _SKETCH_BITS).alias("flights"))
     )

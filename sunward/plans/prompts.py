@@ -46,7 +46,7 @@ def origin_prompts(
 ) -> DataFrame:
     """One prompt per origin with its top `k` destinations in order, or with none if nothing passes."""
     # Failing spots rank last instead of being dropped, so that their origin is still there to be listed.
-    order = [F.desc("passes"), *greenest_first()]
+    order = [F.desc_nulls_last("passes"), *greenest_first()]
     ranked = top_per_group(origin_spots.withColumn("passes", criteria.are_met()), ["departure_airport"], order, k)
     option = F.when(F.col("passes"), F.struct("departure_airport", "position", *SUMMARY_COLUMNS))
     return (

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from sunward.sources.raw import Sources, reading
 from sunward.sources.schemas import EXTERNAL_SCHEMAS
-from sunward.sources.scratch import materialize
 
 # One table of each provider's data set.
 PREVIEWED = ("emissions", "flight_status", "forecast_day", "geo_timeseries", "poi")
@@ -29,16 +28,19 @@ _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd
 
 
 def preview(sources: Sources, names: Iterable[str] = PREVIEWED, n: int = 100) -> DataFrame:
-    """Any `n` rows of each table as JSON. They are fetched at once, so that a failure names its table."""
+    """Any `n` rows of each table as JSON.
 
-    def fetch(name: str) -> DataFrame:
+    They are fetched at once, so that a failure names its table, and with `take`, which stops at the
+    first files that have enough rows where a limit inside a query would open every file.
+    """
+
+    def fetch(name: str) -> dict[str, object]:
         sources.check([name])
-        as_json = F.to_json(F.collect_list(F.struct("*")), _LOSSLESS_JSON)
-        fetched = sources[name].limit(n).agg(F.count("*").alias("n_rows"), as_json.alias("preview"))
         with reading(name):
-            return materialize(fetched).select(F.lit(name).alias("source"), "*")
+            objects = [text for (text,) in sources[name].select(F.to_json(F.struct("*"), _LOSSLESS_JSON)).take(n)]
+        return {"source": name, "n_rows": len(objects), "preview": f"[{','.join(objects)}]"}
 
-    return reduce(DataFrame.union, map(fetch, names))
+    return sources.spark.createDataFrame([fetch(name) for name in names], "source string, n_rows bigint, preview string")
 
 
 def null_counts(sources: Sources, names: Iterable[str] = tuple(EXTERNAL_SCHEMAS)) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known, holds
 from sunward.functions.measures import comparable
 from sunward.operators.ranking import pareto_front, top_per_group
 from sunward.vocabulary import CO2, ROUTE
@@ -17,7 +18,7 @@ SUMMARY_COLUMNS = ("airport", "city", CO2, "punctual_pct", "avg_temperature_air_
 
 @dataclass(frozen=True)
 class Criteria:
-    """What a destination must offer. Limits are inclusive, and an unknown value fails its test."""
+    """What a destination must offer. Limits are inclusive, and the test of an unknown value is null."""
 
     min_punctual_pct: float = 50
     min_temperature_f: float = 70
@@ -36,18 +37,13 @@ class Criteria:
         return (F.col("korean_restaurant_cnt") > 0) & ((F.col("zoo_cnt") > 0) | (F.col("aquarium_cnt") > 0))
 
     def are_met(self) -> Column:
-        """Whether all three tests pass; never null."""
-        return _holds(self.is_punctual() & self.is_warm() & self.is_attractive())
+        return self.is_punctual() & self.is_warm() & self.is_attractive()
 
 
 WITH_ATTRACTIONS = Criteria()
 WITHOUT_ATTRACTIONS = Criteria(needs_attractions=False)
 
 
-def _holds(test: Column) -> Column:
-    return test.eqNullSafe(True)
-
-
 def shortlist(spots: DataFrame, criteria: Criteria) -> DataFrame:
     """All spots that meet the criteria."""
     return spots.where(criteria.are_met())
@@ -66,7 +62,7 @@ def top_destinations(origin_spots: DataFrame, criteria: Criteria = WITH_ATTRACTI
 
 def pareto_destinations(origin_spots: DataFrame) -> DataFrame:
     """Each origin's destinations that no other beats on emissions, punctuality and warmth together."""
-    usable = origin_spots.select("departure_airport", *SUMMARY_COLUMNS).dropna(subset="avg_temperature_air_f")
+    usable = origin_spots.select("departure_airport", *SUMMARY_COLUMNS).where(all_known("avg_temperature_air_f"))
     costs = [comparable(CO2), -comparable("punctual_pct"), -comparable("avg_temperature_air_f")]
     return pareto_front(usable, ["departure_airport"], costs)
 
@@ -114,9 +110,9 @@ def drop_reasons(
         .when(F.isnull("is_major"), "not_major_city")
         .when(F.isnull("has_weather"), "no_weather")
         .when(F.isnull("geo_id"), "no_attractions")
-        .when(~_holds(criteria.is_punctual()), "unpunctual")
-        .when(~_holds(criteria.is_warm()), "too_cold")
-        .when(~_holds(criteria.is_attractive()), "wrong_attractions")
+        .when(~holds(criteria.is_punctual()), "unpunctual")
+        .when(~holds(criteria.is_warm()), "too_cold")
+        .when(~holds(criteria.is_attractive()), "wrong_attractions")
         .otherwise("shortlisted")
     )
     arrives_there = F.upper("arrival_airport") == F.col("iata")

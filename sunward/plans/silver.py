@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.functions.measures import co2_kg_per_seat, is_punctual, percent_true, weighted_mean
 from sunward.operators.joins import repeat_rows, splittable
 from sunward.vocabulary import (
@@ -37,7 +38,7 @@ def flight_emissions(emissions: DataFrame) -> DataFrame:
 
 def flight_punctuality(flight_status: DataFrame) -> DataFrame:
     """The percentage of known arrivals that were early or on time on each directed route."""
-    known = flight_status.where(F.col("arrival_actual_ingate_timeliness").isNotNull())
+    known = flight_status.where(all_known("arrival_actual_ingate_timeliness"))
     return known.groupBy(*STATUS_ROUTE).agg(percent_true(is_punctual()).alias("punctual_pct"))
 
 

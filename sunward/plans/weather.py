@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.functions.measures import comparable
 from sunward.operators.joins import broadcast_if_small
 from sunward.operators.ranking import last_per_key
@@ -22,7 +23,7 @@ _WEEK_DAYS = 7
 def latest_forecast(forecast_day: DataFrame) -> DataFrame:
     """The newest issue's row for each postal area and day; among tied rows, the largest measures win."""
     key, order = ["country", "postal_code", "valid_date"], ["issued_at", *WEATHER_MEASURES.values()]
-    located = forecast_day.where(F.col("country").isNotNull() & F.col("postal_code").isNotNull())
+    located = forecast_day.where(all_known("country", "postal_code"))
     return last_per_key(located.select(*key, *order), key, order)
 
 
@@ -31,7 +32,7 @@ def _issued_values(forecast_day: DataFrame, name: str) -> DataFrame:
     measure = WEATHER_MEASURES[name]
     return (
         forecast_day.where(F.col("country") == US_FORECAST_COUNTRY)
-        .dropna(subset=["postal_code", measure])
+        .where(all_known("postal_code", measure))
         .groupBy("postal_code", "valid_date", "issued_at")
         .agg(F.max(measure).alias("value"))
     )
@@ -94,7 +95,7 @@ def arrival_forecasts(
     airports = broadcast_if_small(airport_cities.select("iata", "geo_id"))
     flights = (
         newest_messages(flight_status, "arrival_airport", "scheduled_departure", "scheduled_arrival")
-        .dropna(subset=["scheduled_departure", "scheduled_arrival"])
+        .where(all_known("scheduled_departure", "scheduled_arrival"))
         .join(airports, F.upper("arrival_airport") == F.col("iata"))
         .select(
             "flight_id",

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import holds
 from sunward.jobs import dry_run_models
 from sunward.jobs.daily import deploy_and_refresh, run_daily
 from sunward.jobs.deployment import Deployment, publish_city_function, trial_environment
@@ -30,7 +31,7 @@ def daily_run(
         deployment = run_daily(sources, prod, run_id=1, recipient=recipient, model=model)
         message = deployment.outbox.read().where(F.col("kind") == "recommendation").select("body")
         return deployment.vacation_spots.read().select(
-            "*", WITH_ATTRACTIONS.are_met().alias("offered"), message.scalar().alias("message")
+            "*", holds(WITH_ATTRACTIONS.are_met()).alias("offered"), message.scalar().alias("message")
         )
 
 

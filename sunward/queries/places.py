@@ -28,8 +28,7 @@ def metro_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_attraction_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The major cities ranked, for each category, by places per resident."""
     data = Datasets.open(spark, data_dir)
-    sources = data.sources
-    return places.attraction_density(sources["poi"], sources["poi_addresses"], sources["addresses"], data.major_us_cities)
+    return places.attraction_density(*data.poi_tables, data.major_us_cities)
 
 
 def duplicate_attraction_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +59,4 @@ def airport_city_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def attractions_near_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aquariums, zoos and Korean restaurants within 40 km of each airport, in whichever city."""
     data = Datasets.open(spark, data_dir)
-    sources = data.sources
-    return airports.nearby_attractions(data.airports, sources["poi"], sources["poi_addresses"], sources["addresses"])
+    return airports.nearby_attractions(data.airports, *data.poi_tables)

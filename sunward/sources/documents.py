@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunward.functions.json import string_fields
+from sunward.functions.logic import all_known
 from sunward.functions.text import decimal_number
 from sunward.operators.ranking import last_per_key
 
@@ -52,7 +53,7 @@ def airport_records(airport_list: DataFrame) -> DataFrame:
     listed = (
         airport_list.select(F.posexplode(records).alias("position", "record"))
         .select("position", *[F.get("record", index).alias(name) for name, index in AIRPORT_FIELDS.items()])
-        .where(F.col("iata").isNotNull())
+        .where(all_known("iata"))
     )
     coordinates = {name: decimal_number(F.col(name)) for name in ("latitude", "longitude")}
     return last_per_key(listed, ["iata"], ["position"]).drop("position").withColumns(coordinates)

@@ -15,14 +15,16 @@ from sunward.sources.filesystem import FileSystem
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sunward-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        root = tempfile.mkdtemp(prefix="sunward-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
 
 
 class Scratch:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import all_known
 from sunward.functions.measures import co2_kg_per_seat, is_punctual, percent, percent_true
 from sunward.functions.time import instant, timestamp, zoneless
 from sunward.operators.joins import join_null_safe
@@ -31,7 +32,7 @@ def corrected_punctuality(flight_status: DataFrame, folder: str) -> StreamJob:
     """
     spark = flight_status.sparkSession
     message = F.struct(*MESSAGE_ORDER, *ROUTE, is_punctual().alias("punctual"))
-    reports = messages(flight_status).dropna(subset="flight_id").select("flight_id", message.alias("message"))
+    reports = messages(flight_status).where(all_known("flight_id")).select("flight_id", message.alias("message"))
     log = AppendTable(spark, f"{folder}/messages", reports.withColumn("replaced", F.col("message")).schema)
     totals = VersionedTable(spark, f"{folder}/routes", _ROUTE_TOTALS_SCHEMA)
 
@@ -39,7 +40,7 @@ def corrected_punctuality(flight_status: DataFrame, folder: str) -> StreamJob:
         return last_per_key(rows.select("flight_id", "message"), ["flight_id"], ["message"])
 
     def amounts(changes: DataFrame, side: str, sign: int) -> DataFrame:
-        counted = changes.select(f"{side}.*").dropna(subset=[*ROUTE, "punctual"])
+        counted = changes.select(f"{side}.*").where(all_known(*ROUTE, "punctual"))
         punctual = sign * F.col("punctual").cast("int")
         return counted.select(*ROUTE, F.lit(sign).alias("n_flights"), punctual.alias("n_punctual"))
 
@@ -90,7 +91,7 @@ def delay_alerts(
     """
     arrivals = (
         messages(flight_status)
-        .dropna(subset=["arrival_airport", "arrival_actual_ingate_timeliness"])
+        .where(all_known("arrival_airport", "arrival_actual_ingate_timeliness"))
         .select("arrival_airport", is_punctual().alias("punctual"), instant(F.col("updated_at")).alias("time"))
     )
     if close_after:
@@ -156,7 +157,7 @@ def match_arrivals(
         "flight_id", "received_at", "status_id", F.col("arrival_actual_ingate_timeliness").alias("timeliness")
     )
     estimates = emissions.select("flight_id", "received_at", "estimate_id", co2_kg_per_seat().alias("co2_kg_per_seat"))
-    events = arrivals.unionByName(estimates, allowMissingColumns=True).where(F.col("flight_id").isNotNull())
+    events = arrivals.unionByName(estimates, allowMissingColumns=True).where(all_known("flight_id"))
     log = AppendTable(spark, f"{folder}/events", events.schema)
     pairs = AppendTable(spark, f"{folder}/pairs", _PAIRS_SCHEMA)
 
@@ -180,8 +181,8 @@ def match_arrivals(
 
 def _new_pairs(events: DataFrame, lookback: timedelta) -> DataFrame:
     """The matching arrivals and estimates among `events` of which at least one `is_new`."""
-    arrivals = events.where(F.col("status_id").isNotNull()).drop("estimate_id", "co2_kg_per_seat")
-    estimates = events.where(F.col("estimate_id").isNotNull()).drop("status_id", "timeliness")
+    arrivals = events.where(all_known("status_id")).drop("estimate_id", "co2_kg_per_seat")
+    estimates = events.where(all_known("estimate_id")).drop("status_id", "timeliness")
     reported_at = F.col("arrival.received_at")
     return (
         arrivals.alias("arrival")
