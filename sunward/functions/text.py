@@ -16,12 +16,12 @@ def decimal_number(text: Column) -> Column:
 
 def clean_label(text: Column) -> Column:
     """A label in lower case and without padding; null if nothing is left."""
-    return F.nullif(F.trim(F.lower(text)), F.lit(""))
+    return F.when(F.trim(text) != "", F.lower(F.trim(text)))
 
 
 def clean_name(text: Column) -> Column:
     """Like `clean_label`, with every run of spaces made one space."""
-    return clean_label(F.regexp_replace(text, " {2,}", " "))
+    return F.regexp_replace(clean_label(text), " {2,}", " ")
 
 
 def words(text: Column) -> Column:

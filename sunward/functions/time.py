@@ -49,3 +49,7 @@ def instant(moment: Column) -> Column:
 def hour_number(moment: Column) -> Column:
     """Whole hours since 1970."""
     return F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)
+
+
+def start_of_hour(moment: Column) -> Column:
+    return timestamp(_EPOCH) + F.expr("INTERVAL '1' HOUR") * hour_number(moment)

@@ -147,8 +147,12 @@ class Deployment:
         lookup = Datasets(landed, environment.branch).airport_lookup
         function = publish_city_function(lookup, environment.database("silver"), environment.folder("silver"), label)
         datasets = _PublishedDatasets(landed, environment, function)
-        for view, name in environment.views.items():
-            catalog.publish_view(getattr(datasets, view), name, SILVER_VIEWS[view])
+        for view in environment.views:
+            self.publish_view(datasets, view)
+
+    def publish_view(self, datasets: Datasets, view: str) -> None:
+        """Create or replace one silver view, with its declared columns."""
+        catalog.publish_view(getattr(datasets, view), self.environment.views[view], SILVER_VIEWS[view])
 
     def view(self, view: str) -> DataFrame:
         """A published silver view."""

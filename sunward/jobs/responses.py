@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunward.operators.completion import ANSWERED, NO_PROMPT, TextModel, complete
-from sunward.operators.joins import splittable
+from sunward.operators.joins import skew_join
 from sunward.operators.ranking import last_per_key
 from sunward.sources.tables import AppendTable
 
@@ -40,4 +40,4 @@ def complete_and_store(
 
     best = last_per_key(responses.read().withColumn("is_answered", is_answered), [key], ["is_answered"])
     status = F.coalesce("status", F.lit(NO_PROMPT)).alias("status")
-    return keyed.join(splittable(best), key, "left").select(*prompts.columns, status, "response")
+    return skew_join(keyed, best, key, "left").select(*prompts.columns, status, "response")

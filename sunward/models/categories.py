@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunward.functions.logic import all_known
 from sunward.functions.text import clean_label, words
-from sunward.operators.joins import broadcast_if_small, splittable
+from sunward.operators.joins import broadcast_if_small, skew_join
 from sunward.sources.scratch import materialize
 
 # A word is treated as if this many more places of no category bore it, so rare words count for less.
@@ -36,7 +36,7 @@ def predict_categories(poi: DataFrame) -> DataFrame:
     other_bearers = F.col("bearers") - F.col("category").isNotNull().cast("int")
     vote = F.ceil(F.pow(others_in_category / (other_bearers + _UNSEEN_BEARERS), 2) / _VOTE_UNIT)
     elected = (
-        uses.join(broadcast_if_small(counts.join(splittable(bearers), "word")), "word")
+        uses.join(broadcast_if_small(skew_join(counts, bearers, "word")), "word")
         .where(others_in_category > 0)
         .groupBy("poi_id", "candidate")
         .agg(F.sum(vote).alias("votes"))

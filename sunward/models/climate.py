@@ -19,9 +19,9 @@ _NO_SPREAD = 1e-9
 
 
 def _standardized(weather: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """The distinct complete rows, with their measures in standard deviations as a `vector`, and their number."""
+    """One complete row per key, with its measures in standard deviations as a `vector`, and their number."""
     complete, found = materialize_measured(
-        weather.select(key, *WEATHER_MEASURES).dropna().distinct(),
+        weather.select(key, *WEATHER_MEASURES).dropna().dropDuplicates([key]),
         rows=F.count("*"),
         **{f"mean_{name}": F.avg(name) for name in WEATHER_MEASURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in WEATHER_MEASURES},

@@ -1,4 +1,8 @@
-"""Counting across link tables without forming all pairs around a key that is hot on both sides."""
+"""Counting across link tables without forming all pairs around a key that is hot on both sides.
+
+Both operators measure how far their join can fan out. Up to a small factor they just join and count;
+beyond it they set each group's widest member, its anchor, aside and account for it separately.
+"""
 
 from __future__ import annotations
 
@@ -6,74 +10,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunward.functions.logic import all_known
-from sunward.operators.joins import splittable
+from sunward.operators.joins import skew_join
 from sunward.sources.scratch import materialize
 
+_PLAIN_FAN_OUT = 32
+
 
 def _pairs(rows: DataFrame, first: str, second: str) -> DataFrame:
-    return rows.toDF(first, second).where(all_known(first, second)).distinct()
+    return rows.toDF(first, second).where(all_known(first, second))
+
+
+def _widths(pairs: DataFrame, key: str) -> DataFrame:
+    return pairs.groupBy(key).agg(F.count("*").alias("width"))
 
 
-def count_reaching(labels: DataFrame, links: DataFrame, targets: DataFrame) -> DataFrame:
+def _is_narrow(widths: DataFrame, fan_out: int) -> bool:
+    return widths.where(F.col("width") > fan_out).isEmpty()
+
+
+def count_reaching(labels: DataFrame, links: DataFrame, targets: DataFrame, fan_out: int = _PLAIN_FAN_OUT) -> DataFrame:
     """Rows (label, target, n_items) that count the distinct items of a label that reach a target.
 
     The inputs are pairs (item, label), (item, via) and (via, target); nulls and repeats are ignored.
-    Each item is first counted at its anchor, the via with the most targets, and only these counts
-    are multiplied out. Its other vias add just the targets that the anchor lacks.
+    An item's anchor is its via with the most targets. Items are counted per anchor before that is
+    multiplied out, and their other vias add just the targets that the anchor lacks.
     """
-    targets = materialize(_pairs(targets, "via", "target"))
-    reach = targets.groupBy("via").agg(F.count("*").alias("reach"))
-    paths = materialize(
-        _pairs(links, "item", "via").join(splittable(reach), "via").join(_pairs(labels, "item", "label"), "item")
-    )
-    anchors = paths.groupBy("item", "label").agg(F.max_by("via", F.struct("reach", "via")).alias("anchor"))
-    anchor_targets = targets.withColumnRenamed("via", "anchor")
+    targets = materialize(_pairs(targets, "via", "target").distinct())
+    widths = _widths(targets, "via")
+    paths = _pairs(links, "item", "via").join(_pairs(labels, "item", "label").distinct(), "item")
+    n_items = F.count_distinct("item").alias("n_items")
+    if _is_narrow(widths, fan_out):
+        return paths.join(targets, "via").groupBy("label", "target").agg(n_items)
 
+    paths = materialize(skew_join(paths, widths, "via").distinct())
+    anchors = materialize(paths.groupBy("item", "label").agg(F.max_by("via", F.struct("width", "via")).alias("anchor")))
+    anchor_targets = targets.withColumnRenamed("via", "anchor")
     at_anchor = anchors.groupBy("anchor", "label").agg(F.count("*").alias("n_items")).join(anchor_targets, "anchor")
     elsewhere = (
-        paths.join(splittable(anchors), ["item", "label"])
+        paths.join(anchors, ["item", "label"])
         .where(F.col("via") != F.col("anchor"))
         .join(targets, "via")
         .join(anchor_targets, ["anchor", "target"], "left_anti")
-        .select("item", "label", "target")
-        .distinct()
-        .withColumn("n_items", F.lit(1))
+        .groupBy("label", "target")
+        .agg(n_items)
     )
-    counted = at_anchor.drop("anchor").unionByName(elsewhere.drop("item"))
+    counted = at_anchor.drop("anchor").unionByName(elsewhere)
     return counted.groupBy("label", "target").agg(F.sum("n_items").alias("n_items"))
 
 
-def collisions(labels: DataFrame, links: DataFrame) -> DataFrame:
+def collisions(labels: DataFrame, links: DataFrame, fan_out: int = _PLAIN_FAN_OUT) -> DataFrame:
     """Rows (via, label, n_items, first_item) for the vias that several items of one label share.
 
-    The inputs are pairs (item, label) and (item, via); nulls and repeats are ignored. A collision
-    takes two items, so it can be found without the label's anchor, its item with the most labels.
-    That item is looked up afterwards instead of pairing all its labels with all its vias.
+    The inputs are pairs (item, label) and (item, via); nulls and repeats are ignored. A label's anchor
+    is its item with the most labels. A collision takes two items, so the candidates can be found
+    without the anchor, which is then only looked up among them.
     """
-    labels = materialize(_pairs(labels, "item", "label"))
+    labels = materialize(_pairs(labels, "item", "label").distinct())
     links = _pairs(links, "item", "via")
-    breadth = labels.groupBy("item").agg(F.count("*").alias("n_labels"))
-    shared = (
-        labels.join(splittable(breadth), "item")
-        .groupBy("label")
-        .agg(F.max_by("item", F.struct("n_labels", "item")).alias("anchor"), F.count("*").alias("n_bearers"))
-        .where(F.col("n_bearers") > 1)
-    )
-    without_anchor = (
-        labels.join(splittable(shared), "label")
-        .where(F.col("item") != F.col("anchor"))
-        .join(links, "item")
-        .groupBy("via", "label", "anchor")
-        .agg(F.count("*").alias("n_others"), F.min("item").alias("first_other"))
-    )
-    anchor_links = links.select(F.col("item").alias("anchor"), "via", F.col("item").alias("present"))
-    return (
-        without_anchor.join(splittable(anchor_links), ["anchor", "via"], "left")
-        .select(
-            "via",
-            "label",
-            (F.col("n_others") + F.col("present").isNotNull().cast("int")).alias("n_items"),
-            F.least("first_other", "present").alias("first_item"),
+    widths = _widths(labels, "item")
+    if _is_narrow(widths, fan_out):
+        shared = _widths(labels, "label").where(F.col("width") > 1)
+        listings = skew_join(labels, shared, "label", "left_semi").join(links, "item")
+    else:
+        shared = (
+            skew_join(labels, widths, "item")
+            .groupBy("label")
+            .agg(F.max_by("item", F.struct("width", "item")).alias("anchor"), F.count("*").alias("n_bearers"))
+            .where(F.col("n_bearers") > 1)
         )
+        not_anchors = skew_join(labels, shared, "label").where(F.col("item") != F.col("anchor"))
+        others = materialize(not_anchors.join(links, "item").select("via", "label", "item", "anchor"))
+        candidates = others.select("via", "label", F.col("anchor").alias("item"))
+        present = skew_join(candidates, links.distinct(), ["item", "via"], "left_semi")
+        listings = others.drop("anchor").unionByName(present)
+    return (
+        listings.groupBy("via", "label")
+        .agg(F.count_distinct("item").alias("n_items"), F.min("item").alias("first_item"))
         .where(F.col("n_items") > 1)
     )

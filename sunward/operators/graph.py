@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunward.operators.joins import splittable
+from sunward.operators.joins import skew_join
 from sunward.sources.scratch import materialize, materialize_measured
 
 _STEPS_PER_PASS = 4
@@ -116,7 +116,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def with_lowest(links: DataFrame, of: DataFrame) -> DataFrame:
         smallest = of.groupBy("node").agg(F.min("other").alias("lowest"))
-        return links.join(splittable(smallest), "node", "left").withColumn("lowest", F.coalesce(lowest, node))
+        return skew_join(links, smallest, "node", "left").withColumn("lowest", F.coalesce(lowest, node))
 
     # A link always leads from `node` down to a smaller `other`.
     downward = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))

@@ -46,13 +46,19 @@ def expanding_join(
     return salted.repartition(tasks, key, "_salt").join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join, on its grouping key, with rows among which that key may be hot.
+def skew_join(rows: DataFrame, aggregate: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, among which a key may be hot, with an aggregate that is grouped by that key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate would reuse its own partitioning instead, so it is given another one first.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
+    aggregate would reuse its own partitioning instead. Passing its key through an identity function
+    hides that partitioning. A small aggregate is still broadcast.
     """
-    return aggregate.hint("rebalance")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(_without_partitioning(aggregate, keys[0]), keys, how)
+
+
+def _without_partitioning(aggregate: DataFrame, key: str) -> DataFrame:
+    return aggregate.withColumn(key, F.greatest(key, key))
 
 
 def look_up(rows: DataFrame, key: Column, lookup: DataFrame, name: str) -> DataFrame:
@@ -62,10 +68,11 @@ def look_up(rows: DataFrame, key: Column, lookup: DataFrame, name: str) -> DataF
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, where null matches null as it does in a grouping."""
+    """A `skew_join` in which null matches null, as it does in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    right = _without_partitioning(right, keys[0]).withColumnsRenamed(renamed)
+    return left.join(right, condition, how).drop(*renamed.values())
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

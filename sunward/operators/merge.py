@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunward.functions.logic import all_known
-from sunward.operators.joins import splittable
+from sunward.operators.joins import skew_join
 from sunward.operators.ranking import first_per_key
 from sunward.sources.scratch import materialize_measured
 
@@ -59,18 +59,18 @@ def merge(
     values = [name for name in target.columns if name not in keys]
     has_key = all_known(*keys)
     winners = first_per_key(source.where(has_key), keys, [*prefer, *target.columns])
-    delivered = splittable(source.select(*keys).distinct())
+    delivered = source.select(*keys).distinct()
     if on_duplicate is OnDuplicate.DEDUPE:
         return replace_keys(target, delivered, winners.union(source.where(~has_key)))
 
     new = F.col("_new")
     updated = (
-        target.join(splittable(winners.select(*keys, F.struct(*values).alias("_new"))), keys, "left")
+        skew_join(target, winners.select(*keys, F.struct(*values).alias("_new")), keys, "left")
         .withColumns({name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in values})
         .select(*target.columns)
     )
-    matched = target.select(*keys).join(delivered, keys, "left_semi").distinct()
-    inserted = source.join(splittable(matched), keys, "left_anti")
+    matched = skew_join(target.select(*keys), delivered, keys, "left_semi").distinct()
+    inserted = skew_join(source, matched, keys, "left_anti")
     return updated.union(inserted.select(*target.columns))
 
 
@@ -92,5 +92,5 @@ def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
 
 def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """The target with `rows` in the place of all rows whose key is listed in `keys`."""
-    kept = target.join(keys, keys.columns, "left_anti")
+    kept = skew_join(target, keys, keys.columns, "left_anti")
     return kept.select(*target.columns).union(rows.select(*target.columns))

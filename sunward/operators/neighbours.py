@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunward.operators.joins import splittable
+from sunward.operators.joins import skew_join
 from sunward.operators.ranking import top_per_group
 from sunward.session import ship_package
 from sunward.sources.scratch import materialize_measured
@@ -62,7 +62,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataF
         .applyInPandas(search, f"vector array<double>, neighbour {dict(points.dtypes)['id']}, distance double")
     )
     closest = top_per_group(candidates, ["vector"], ["distance", "neighbour"], wanted).drop("position")
-    others = points.join(splittable(closest), "vector").where(F.col("id") != F.col("neighbour"))
+    others = skew_join(points, closest, "vector").where(F.col("id") != F.col("neighbour"))
     return top_per_group(others, ["id"], ["distance", "neighbour"], k).select("id", "neighbour", "distance")
 
 

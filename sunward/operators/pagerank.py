@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunward.operators.graph import with_stays
-from sunward.operators.joins import splittable
+from sunward.operators.joins import skew_join
 from sunward.sources.scratch import materialize, materialize_measured
 
 _STEPS_PER_PASS = 8
@@ -30,7 +30,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     """Rows (node, score) for edges (src, dst, weight) with positive weights. The scores add up to 1."""
     edges = materialize(edges)
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(splittable(outgoing), "src").select(
+    shares = skew_join(edges, outgoing, "src").select(
         "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
     links, graph = materialize_measured(with_stays(shares), links=F.count("*"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunward.functions.logic import all_known
-from sunward.operators.joins import join_null_safe, splittable
+from sunward.operators.joins import join_null_safe
 
 # Values are cut into bands that are each about a thousandth wider than the one before.
 _BANDS_PER_LOG_UNIT = 1024
@@ -47,7 +47,8 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     """For each distinct known number in a group, how many rows are `n_below`, `n_equal` and `n_above`.
 
     Numbers are sorted only within narrow bands. The bands' totals, of which a group has a bounded
-    number, say where each band starts.
+    number, say where each band starts. Rows are shuffled by their value, so values that depend on the
+    order of summation must be stored first; a retried task could otherwise send them elsewhere.
     """
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
     counts = (
@@ -83,14 +84,15 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: Column, name: s
     """Add each row's rank in its group: 1 plus the number of rows with a larger `value`."""
     valued = rows.withColumn("_value", value)
     ranks = value_positions(valued, keys, "_value").select(*keys, "_value", (F.col("n_above") + 1).alias(name))
-    return join_null_safe(valued, splittable(ranks), [*keys, "_value"], "left").drop("_value")
+    return join_null_safe(valued, ranks, [*keys, "_value"], "left").drop("_value")
 
 
-def pareto_front(rows: DataFrame, keys: Sequence[str], costs: Sequence[Column]) -> DataFrame:
+def pareto_front(rows: DataFrame, keys: Sequence[str], costs: Sequence[Column], spread_by: str) -> DataFrame:
     """The rows that no row of their group beats, by being no worse in any cost and better in one.
 
-    Costs must not be null. A group is cut into shares, and only the shares' fronts meet. A share is
-    held in memory, so groups must be bounded, as an airport's destinations are by the airport list.
+    Costs must not be null. A group is cut into shares by the column `spread_by`, and only the shares'
+    fronts meet. A share is held in memory, so groups must be bounded, as an airport's destinations are
+    by the airport list.
     """
     names = [f"cost_{index}" for index in range(len(costs))]
 
@@ -110,7 +112,7 @@ def pareto_front(rows: DataFrame, keys: Sequence[str], costs: Sequence[Column])
         F.struct(*[cost.alias(name) for cost, name in zip(costs, names)]).alias("costs"),
         F.struct(*rows.columns).alias("row"),
     )
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(_FRONT_SHARES))
+    share = F.pmod(F.xxhash64(spread_by), F.lit(_FRONT_SHARES))
     shares = rows.groupBy(*keys, share).agg(front_of(F.collect_list(point)).alias("front"))
     fronts = shares.groupBy(*keys).agg(front_of(F.flatten(F.collect_list("front"))).alias("front"))
     return fronts.select(F.inline(F.col("front")["row"]))

@@ -118,7 +118,8 @@ def with_city_from_file(rows: DataFrame, code: str, name: str, airport_list_path
 
 def _read_cities(path: str) -> pd.Series:
     records = pd.DataFrame(filter(None, json.loads(Path(path).read_bytes())), dtype=object)
-    listed = records.reindex(columns=[AIRPORT_FIELDS["iata"], AIRPORT_FIELDS["city"]]).set_axis(["iata", "city"], axis=1)
+    names = ["iata", "city"]
+    listed = records.reindex(columns=[AIRPORT_FIELDS[name] for name in names]).set_axis(names, axis=1)
     return listed.dropna(subset="iata").drop_duplicates("iata", keep="last").set_index("iata")["city"]
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunward.functions.measures import percent_true
-from sunward.functions.time import epoch_seconds, seconds_between, timestamp, utc_now
+from sunward.functions.time import epoch_seconds, seconds_between, start_of_hour, timestamp, utc_now
+from sunward.operators.joins import skew_join
 from sunward.operators.ranking import exact_median
 from sunward.operators.sequences import runs
 from sunward.vocabulary import NOTIFICATION_TASK, REFRESH_TASK
 
 # Run states, as the log spells them.
-SUCCEEDED, FAILED, SCHEDULED = "SUCCEEDED", "FAILED", "SCHEDULED"
+SUCCEEDED, FAILED, SCHEDULED, EXECUTING = "SUCCEEDED", "FAILED", "SCHEDULED", "EXECUTING"
 
 
 def _moment(as_of: datetime | None) -> Column:
@@ -99,3 +100,44 @@ def reliability(run_log: DataFrame) -> DataFrame:
     return summary.join(exact_median(timed, key, "duration", "median_seconds"), key, "left").select(
         *key, "n_runs", "n_deployments", "failed_pct", "mean_wait_seconds", "median_seconds", "max_seconds"
     )
+
+
+def stuck_runs(
+    run_log: DataFrame, as_of: datetime | None = None, patience: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """The runs that have been due or executing for longer than `patience`, with their task's last success."""
+    task = ["deployment_id", "name"]
+    successes = run_log.where(F.col("state") == SUCCEEDED).groupBy(*task)
+    waiting = seconds_between(F.coalesce("started_time", "scheduled_time"), _moment(as_of))
+    stuck = run_log.where(F.col("state").isin(SCHEDULED, EXECUTING) & (waiting > patience.total_seconds()))
+    return skew_join(stuck, successes.agg(F.max("completed_time").alias("last_success_at")), task, "left").select(
+        "run_id", *task, "state", waiting.alias("waiting_seconds"), "last_success_at"
+    )
+
+
+def peak_concurrency(run_log: DataFrame) -> DataFrame:
+    """The most finished runs that were executing at once, per environment and hour in which one began or ended.
+
+    Starts and ends are summed in time order within each hour, and the hours' net changes give the
+    number of runs that each hour begins with.
+    """
+    steps = [
+        F.struct(F.col(time).alias("at"), F.lit(step).alias("step"))
+        for time, step in (("started_time", 1), ("completed_time", -1))
+    ]
+    hourly = (
+        run_log.where(F.col("started_time") < F.col("completed_time"))
+        .select("environment", F.inline(F.array(*steps)))
+        .groupBy("environment", start_of_hour(F.col("at")).alias("hour"), "at")
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("n_started"))
+        .withColumn("rise", F.sum("step").over(Window.partitionBy("environment", "hour").orderBy("at")))
+        .groupBy("environment", "hour")
+        .agg(
+            F.sum("n_started").alias("n_started"),
+            F.sum("step").alias("net"),
+            # The opening level counts too, unless it changes on the stroke of the hour.
+            F.greatest(F.max("rise"), F.when(F.min("at") > F.col("hour"), 0)).alias("rise"),
+        )
+    )
+    opening = F.sum("net").over(Window.partitionBy("environment").orderBy("hour")) - F.col("net")
+    return hourly.select("environment", "hour", "n_started", (opening + F.col("rise")).alias("peak_running"))

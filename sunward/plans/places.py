@@ -9,7 +9,7 @@ from sunward.functions.measures import comparable
 from sunward.functions.text import clean_label, clean_name
 from sunward.operators import graph
 from sunward.operators.bridges import collisions, count_reaching
-from sunward.operators.joins import splittable
+from sunward.operators.joins import skew_join
 from sunward.operators.ranking import rank_descending
 from sunward.sources.scratch import materialize
 from sunward.vocabulary import MAJOR_CITY_POPULATION, US_GEO_ID
@@ -42,7 +42,7 @@ def metro_areas(city_zips: DataFrame) -> DataFrame:
     pairs = materialize(city_zips.select("city_geo_id", "zip_geo_id").distinct())
     # Linking a zip's cities to its first city connects them just as linking every two of them would.
     first_cities = pairs.groupBy("zip_geo_id").agg(F.min("city_geo_id").alias("dst"))
-    links = pairs.join(splittable(first_cities), "zip_geo_id").select(F.col("city_geo_id").alias("src"), "dst")
+    links = skew_join(pairs, first_cities, "zip_geo_id").select(F.col("city_geo_id").alias("src"), "dst")
     placed = pairs.join(graph.connected_components(links), F.col("city_geo_id") == F.col("node"), "left").withColumn(
         "metro_id", F.coalesce("component", "city_geo_id")
     )
@@ -50,7 +50,7 @@ def metro_areas(city_zips: DataFrame) -> DataFrame:
         F.count_distinct("city_geo_id").alias("n_cities"), F.count_distinct("zip_geo_id").alias("n_zips")
     )
     members = placed.select("city_geo_id", "metro_id").distinct()
-    return members.join(splittable(sizes), "metro_id").select("city_geo_id", "metro_id", "n_cities", "n_zips")
+    return skew_join(members, sizes, "metro_id").select("city_geo_id", "metro_id", "n_cities", "n_zips")
 
 
 def attraction_density(

@@ -1,4 +1,4 @@
-"""Checks of the raw tables: can they be read, how full are they, and do their references hold?"""
+"""Checks of the raw tables: can they be read, how full are they, and do the links between them hold?"""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.logic import holds
 from sunward.sources.raw import Sources, reading
 from sunward.sources.schemas import EXTERNAL_SCHEMAS
+from sunward.vocabulary import ROUTE, STATUS_ROUTE
 
 # One table of each provider's data set.
 PREVIEWED = ("emissions", "flight_status", "forecast_day", "geo_timeseries", "poi")
 
-# The references that the harmonizing joins follow, from child to parent.
+# The links that the harmonizing joins follow, from child to parent.
 LINKS = {
     "poi_addresses.poi_id": "poi.poi_id",
     "poi_addresses.address_id": "addresses.address_id",
@@ -40,7 +42,8 @@ def preview(sources: Sources, names: Iterable[str] = PREVIEWED, n: int = 100) ->
             objects = [text for (text,) in sources[name].select(F.to_json(F.struct("*"), _LOSSLESS_JSON)).take(n)]
         return {"source": name, "n_rows": len(objects), "preview": f"[{','.join(objects)}]"}
 
-    return sources.spark.createDataFrame([fetch(name) for name in names], "source string, n_rows bigint, preview string")
+    previews = [fetch(name) for name in names]
+    return sources.spark.createDataFrame(previews, "source string, n_rows bigint, preview string")
 
 
 def null_counts(sources: Sources, names: Iterable[str] = tuple(EXTERNAL_SCHEMAS)) -> DataFrame:
@@ -61,7 +64,7 @@ def null_counts(sources: Sources, names: Iterable[str] = tuple(EXTERNAL_SCHEMAS)
 
 
 def link_audit(sources: Sources, links: Mapping[str, str] = LINKS) -> DataFrame:
-    """For each reference, how many child rows a join would lose, keep once or multiply."""
+    """For each link, how many child rows a join would lose, keep once or multiply."""
 
     def values(end: str, is_child: bool) -> DataFrame:
         table, column = end.split(".")
@@ -75,7 +78,7 @@ def link_audit(sources: Sources, links: Mapping[str, str] = LINKS) -> DataFrame:
         "n_single": is_known & (parents == 1),
         "n_multiple": is_known & (parents > 1),
     }
-    totals = [F.coalesce(F.sum(F.when(test, F.col("children"))), F.lit(0)).alias(name) for name, test in classes.items()]
+    totals = [F.sum(F.when(test, F.col("children"))).alias(name) for name, test in classes.items()]
 
     def audit(child: str, parent: str) -> DataFrame:
         return (
@@ -86,4 +89,30 @@ def link_audit(sources: Sources, links: Mapping[str, str] = LINKS) -> DataFrame:
             .agg(F.lit(child).alias("child"), F.lit(parent).alias("parent"), *totals)
         )
 
-    return reduce(DataFrame.union, map(audit, links.keys(), links.values()))
+    return reduce(DataFrame.union, map(audit, links.keys(), links.values())).fillna(0)
+
+
+def code_faults(emissions: DataFrame, flight_status: DataFrame, airport_lookup: DataFrame) -> DataFrame:
+    """How often each feed names an airport cleanly, and in each of the ways that split or lose its routes.
+
+    A code is `missing`, `clean`, `repairable` by trimming and upper-casing it, or else `unlisted`.
+    """
+
+    def mentions(feed: str, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        return rows.select(F.lit(feed).alias("source"), F.explode(F.array(*columns)).alias("code"))
+
+    both = mentions("emissions", emissions, ROUTE).union(mentions("flight_status", flight_status, STATUS_ROUTE))
+    repaired = F.upper(F.trim("code"))
+    fault = (
+        F.when(~holds(repaired != ""), "missing")
+        .when(F.isnull("iata"), "unlisted")
+        .when(F.col("code") == F.col("iata"), "clean")
+        .otherwise("repairable")
+    )
+    return (
+        both.groupBy("source", "code")
+        .count()
+        .join(airport_lookup, repaired == F.col("iata"), "left")
+        .groupBy("source", fault.alias("condition"))
+        .agg(F.count("*").alias("n_spellings"), F.sum("count").alias("n_mentions"))
+    )

@@ -64,7 +64,7 @@ def pareto_destinations(origin_spots: DataFrame) -> DataFrame:
     """Each origin's destinations that no other beats on emissions, punctuality and warmth together."""
     usable = origin_spots.select("departure_airport", *SUMMARY_COLUMNS).where(all_known("avg_temperature_air_f"))
     costs = [comparable(CO2), -comparable("punctual_pct"), -comparable("avg_temperature_air_f")]
-    return pareto_front(usable, ["departure_airport"], costs)
+    return pareto_front(usable, ["departure_airport"], costs, spread_by="airport")
 
 
 def threshold_sweep(

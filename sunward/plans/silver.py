@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sunward.functions.logic import all_known
 from sunward.functions.measures import co2_kg_per_seat, is_punctual, percent_true, weighted_mean
-from sunward.operators.joins import repeat_rows, splittable
+from sunward.operators.joins import repeat_rows, skew_join
 from sunward.vocabulary import (
     ATTRACTION_CATEGORIES,
     CITY_LEVEL,
@@ -75,10 +75,11 @@ def major_cities(
     more_than: float = MAJOR_CITY_POPULATION,
 ) -> DataFrame:
     """A country's cities with their peak population, if that is above the limit. Shrunken cities stay."""
-    peaks = populations.where(F.col("value") > more_than).groupBy("geo_id").agg(F.max("value").alias("total_population"))
+    large = populations.where(F.col("value") > more_than)
+    peaks = large.groupBy("geo_id").agg(F.max("value").alias("total_population"))
     cities = geo_index.where(F.col("level") == CITY_LEVEL).select("geo_id", "geo_name").distinct()
     domestic_peaks = peaks.join(_children(geo_relationships, country), "geo_id", "left_semi")
-    return cities.join(splittable(domestic_peaks), "geo_id")
+    return skew_join(cities, domestic_peaks, "geo_id")
 
 
 def _children(geo_relationships: DataFrame, parent: str) -> DataFrame:
@@ -90,7 +91,7 @@ def _children(geo_relationships: DataFrame, parent: str) -> DataFrame:
 def city_zips(geo_relationships: DataFrame, country: str = US_GEO_ID) -> DataFrame:
     """The edges from a country's cities to their zips; `n_paths` says how often the country lists the city."""
     to_zips = geo_relationships.where((F.col("level") == CITY_LEVEL) & (F.col("related_level") == ZIP_LEVEL))
-    return to_zips.join(splittable(_children(geo_relationships, country)), "geo_id").select(
+    return skew_join(to_zips, _children(geo_relationships, country), "geo_id").select(
         F.col("geo_id").alias("city_geo_id"),
         F.col("geo_name").alias("city_geo_name"),
         F.col("related_geo_id").alias("zip_geo_id"),
@@ -114,7 +115,7 @@ def city_postal_codes(zips: DataFrame) -> DataFrame:
 def city_weather(cities: DataFrame, postal_codes: DataFrame, postal_weather: DataFrame) -> DataFrame:
     """The cities with a forecast zip, and the mean of their zips' means, however many days each has."""
     means = [weighted_mean(F.col(name), F.col("weight")).alias(name) for name in WEATHER_MEASURES]
-    weather = postal_codes.join(splittable(postal_weather), "postal_code").groupBy("geo_id").agg(*means)
+    weather = skew_join(postal_codes, postal_weather, "postal_code").groupBy("geo_id").agg(*means)
     return cities.join(weather, "geo_id")
 
 
@@ -132,13 +133,9 @@ def attraction_counts(
         .agg(*[F.count_if(F.col("category_main") == label).alias(name) for name, label in categories.items()])
     )
     totals = [F.sum(name).alias(name) for name in categories]
-    per_address = poi_addresses.join(splittable(per_place), "poi_id").groupBy("address_id").agg(*totals)
-    return (
-        addresses.where(F.col("id_country") == country)
-        .join(splittable(per_address), "address_id")
-        .groupBy(F.col("id_city").alias("geo_id"))
-        .agg(*totals)
-    )
+    per_address = skew_join(poi_addresses, per_place, "poi_id").groupBy("address_id").agg(*totals)
+    domestic = addresses.where(F.col("id_country") == country)
+    return skew_join(domestic, per_address, "address_id").groupBy(F.col("id_city").alias("geo_id")).agg(*totals)
 
 
 def attractions(cities: DataFrame, counts: DataFrame) -> DataFrame:

@@ -39,7 +39,6 @@ def home_periods(uploads: DataFrame) -> DataFrame:
 
 def recommendations(homes: DataFrame, top_destinations: DataFrame) -> DataFrame:
     """Each traveler with the top destinations of their home airport."""
-    offers = top_destinations.select(F.col("departure_airport").alias("home_airport"), "position", "airport", "city", CO2)
-    return homes.join(broadcast_if_small(offers), "home_airport").select(
-        "recipient", "position", "home_airport", "airport", "city", CO2
-    )
+    offers = top_destinations.select("departure_airport", "position", "airport", "city", CO2)
+    offered = homes.join(broadcast_if_small(offers), F.col("home_airport") == F.col("departure_airport"))
+    return offered.select("recipient", "position", "home_airport", "airport", "city", CO2)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunward.functions.logic import all_known
 from sunward.functions.measures import comparable
-from sunward.operators.joins import broadcast_if_small
+from sunward.operators.joins import broadcast_if_small, skew_join
 from sunward.operators.ranking import last_per_key
 from sunward.operators.sequences import as_of_join
 from sunward.plans.flights import newest_messages
@@ -127,3 +127,22 @@ def _rain_history(forecast_day: DataFrame, postal_codes: DataFrame) -> DataFrame
     so_far = Window.partitionBy("geo_id", "valid_date").orderBy("known_at")
     n_zips, total = F.sum("new_zips").over(so_far), F.sum("difference").over(so_far).cast("double")
     return steps.select("geo_id", "valid_date", "known_at", n_zips.alias("n_zips"), (total / n_zips).alias(_RAIN))
+
+
+def coverage(forecast_day: DataFrame, cities: DataFrame, postal_codes: DataFrame) -> DataFrame:
+    """How many of each city's zips have a temperature forecast, and the oldest of their latest issues."""
+    forecast = (
+        forecast_day.where((F.col("country") == US_FORECAST_COUNTRY) & all_known(WEATHER_MEASURES[_TEMPERATURE]))
+        .groupBy("postal_code")
+        .agg(F.max("issued_at").alias("issued_at"))
+    )
+    per_city = (
+        skew_join(postal_codes, forecast, "postal_code", "left")
+        .groupBy("geo_id")
+        .agg(
+            F.count("postal_code").alias("n_zips"),
+            F.count("issued_at").alias("n_forecast_zips"),
+            F.min("issued_at").alias("stalest_issue"),
+        )
+    )
+    return cities.select("geo_id").distinct().join(per_city, "geo_id", "left").fillna(0, ["n_zips", "n_forecast_zips"])

@@ -58,7 +58,8 @@ def silver_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(view: str, published: str) -> DataFrame:
         labels = {"view": view, "columns": ",".join(spark.table(published).columns)}
-        return spark.sql(f"SELECT :view AS view_name, :columns AS column_names, count(*) AS n_rows FROM {published}", labels)
+        query = f"SELECT :view AS view_name, :columns AS column_names, count(*) AS n_rows FROM {published}"
+        return spark.sql(query, labels)
 
     with trial_environment(spark, "prod") as prod:
         deployment = Deployment(spark, prod)
@@ -75,7 +76,7 @@ def udf_register(spark: SparkSession, data_dir: str) -> DataFrame:
     with trial_environment(spark, "prod") as prod:
         silver = prod.database("silver")
         catalog.declare_database(spark, silver, prod.database_location("silver"))
-        status_table = sources.publish("flight_status", silver)
+        status_table = sources.sql_name("flight_status")
         for branch in ("main", "dev"):
             city_of = publish_city_function(Datasets(sources, branch).airport_lookup, silver, prod.folder("silver"))
             spark.sql(

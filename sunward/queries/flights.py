@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunward.plans import flights, network
+from sunward.plans import flights, network, trips
 from sunward.plans.datasets import Datasets
 from sunward.sources.raw import Sources
 from sunward.sources.scratch import new_folder
@@ -65,3 +65,18 @@ def lowest_co2_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each airport is to the flight network."""
     return network.hub_rank(Sources(spark, data_dir)["flight_status"])
+
+
+def return_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight home after a vacation of five to seven days, for every outbound flight."""
+    return trips.return_flights(Sources(spark, data_dir)["flight_status"])
+
+
+def greenest_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which carrier to book on each route for the least CO2 per seat."""
+    return trips.greenest_carriers(Sources(spark, data_dir)["emissions"])
+
+
+def punctuality_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each route has had enough flights to trust its verdict in the shortlist's punctuality test."""
+    return trips.punctuality_intervals(Sources(spark, data_dir)["flight_status"])

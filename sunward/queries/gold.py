@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from sunward.jobs import dry_run_models
-from sunward.jobs.deployment import SILVER_VIEWS, trial_environment
+from sunward.jobs.deployment import Deployment, trial_environment
 from sunward.jobs.gold import declare_gold, refresh
 from sunward.jobs.notification import OUTBOX_SCHEMA, notify
 from sunward.operators.completion import TextModel, complete, configured_model, no_model
@@ -18,7 +18,6 @@ from sunward.plans.datasets import Datasets
 from sunward.plans.destinations import with_attractions
 from sunward.plans.prompts import shortlist_prompt
 from sunward.queries.defaults import RECIPIENT, SECOND_DELIVERY
-from sunward.sources.catalog import publish_view
 from sunward.sources.raw import Sources
 from sunward.sources.scratch import materialize, new_folder
 from sunward.sources.tables import AppendTable, VersionedTable
@@ -47,12 +46,12 @@ def vacation_spots_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """A filled gold table after it has been declared with attraction counts and refreshed."""
     data = Datasets.open(spark, data_dir)
     spots = materialize(data.harmonized_spots)
-    gold = declare_gold(spark, _loaded(spark, spots).path, with_attractions=True)
-    with trial_environment(spark, "prod") as environment:
-        view = environment.views["attractions"]
-        publish_view(data.attractions, view, SILVER_VIEWS["attractions"])
-        refresh(gold, with_attractions(spots, spark.table(view)))
-    return gold.read()
+    with trial_environment(spark, "prod") as prod:
+        refresh(Deployment(spark, replace(prod, with_attractions=False)).vacation_spots, spots)
+        upgraded = Deployment(spark, prod)
+        upgraded.publish_view(data, "attractions")
+        refresh(upgraded.vacation_spots, with_attractions(spots, upgraded.view("attractions")))
+        return upgraded.vacation_spots.read()
 
 
 def shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,3 +34,13 @@ def task_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the tasks fail, and how long they wait and run, per environment and day."""
     return monitoring.reliability(Sources(spark, data_dir)["run_log"])
+
+
+def stuck_runs(spark: SparkSession, data_dir: str, as_of: datetime | None = LOG_TAKEN_AT) -> DataFrame:
+    """The runs that have been overdue or executing for more than an hour at `as_of`; `None` stands for now."""
+    return monitoring.stuck_runs(Sources(spark, data_dir)["run_log"], as_of)
+
+
+def task_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs each environment has to carry at once, hour by hour, to size its compute."""
+    return monitoring.peak_concurrency(Sources(spark, data_dir)["run_log"])

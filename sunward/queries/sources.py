@@ -54,3 +54,9 @@ def udf_vectorized(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = sources["emissions"].select("estimate_id", "arrival_airport")
     airport_list = f"{sources.stage_dir}/main/{AIRPORT_LIST_FILE}"
     return airports.with_city_from_file(estimates, "arrival_airport", "arrival_city", airport_list)
+
+
+def airport_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each flight feed has missing, misspelt or unlisted airport codes."""
+    data = Datasets.open(spark, data_dir)
+    return quality.code_faults(data.sources["emissions"], data.sources["flight_status"], data.airport_lookup)

@@ -34,3 +34,9 @@ def flight_arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         data.city_postal_codes,
         data.sources["forecast_day"],
     )
+
+
+def city_forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete and how fresh the forecasts behind each major city's weather are."""
+    data = Datasets.open(spark, data_dir)
+    return weather.coverage(data.sources["forecast_day"], data.major_us_cities, data.city_postal_codes)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunward.functions.time import timestamp
-from sunward.sources import catalog
 from sunward.sources.files import write_files
+from sunward.sources.filesystem import FileSystem
 from sunward.sources.schemas import EXTERNAL_SCHEMAS, KNOWN_AT, SCHEMAS
 from sunward.sources.scratch import new_folder
 
@@ -72,11 +72,10 @@ class Sources:
             elif found[column.name] != declared:
                 yield f"Source {name} has column {column.name} as {found[column.name]}, not {declared}."
 
-    def publish(self, name: str, database: str) -> str:
-        """Declare a stored table in the catalog, where its files lie, and return its name there."""
-        table = f"{database}.{name}"
-        catalog.declare_table(self.spark, table, StructType.fromDDL(SCHEMAS[name]), self._path(name))
-        return table
+    def sql_name(self, name: str) -> str:
+        """How SQL, and so a permanent view, can name a stored table that is in no catalog."""
+        path = FileSystem(self.spark, self.data_dir).qualified(self._path(name))
+        return f"parquet.`{path.replace('`', '``')}`"
 
     def config_file(self, path: str) -> DataFrame:
         """One row whose `content` is the whole text of a configuration file."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.operators.joins import skew_join
 from sunward.operators.merge import replace_keys
 from sunward.operators.ranking import last_per_key
 from sunward.plans import silver
@@ -63,8 +64,8 @@ def city_weather(forecast_day: DataFrame, cities: DataFrame, postal_codes: DataF
     def update(batch: DataFrame, label: str) -> None:
         issues.append(latest_forecast(batch), label)
         touched_zips = batch.select("postal_code").distinct()
-        touched = postal_codes.join(touched_zips, "postal_code", "left_semi").select("geo_id").distinct()
-        their_zips = postal_codes.join(touched, "geo_id", "left_semi")
+        touched = skew_join(postal_codes, touched_zips, "postal_code", "left_semi").select("geo_id").distinct()
+        their_zips = skew_join(postal_codes, touched, "geo_id", "left_semi")
         current = latest_forecast(issues.read().join(their_zips, "postal_code", "left_semi"))
         changed = silver.city_weather(cities, their_zips, silver.weather_forecast(current))
         weather.replace(replace_keys(weather.read(), touched, changed), label)

@@ -168,7 +168,8 @@ def match_arrivals(
         earlier_batches = log.read_except(label)
 
         def logged(margin: timedelta) -> DataFrame:
-            return earlier_batches.where(F.col("received_at").between(timestamp(first - margin), timestamp(last + margin)))
+            start, end = timestamp(first - margin), timestamp(last + margin)
+            return earlier_batches.where(F.col("received_at").between(start, end))
 
         unseen = join_null_safe(batch, logged(timedelta(0)), ["status_id", "estimate_id"], "left_anti")
         log.append(unseen.distinct(), label)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunward.operators.joins import splittable
+from sunward.operators.joins import skew_join
 from sunward.operators.merge import replace_keys
 from sunward.plans.travelers import home_periods, is_usable, usable_uploads
 from sunward.sources.documents import parse_home_documents
@@ -34,7 +34,7 @@ def home_history(home_documents: DataFrame, folder: str) -> StreamJob:
         quarantine.append(batch.where(~is_usable()), label)
         uploads.append(usable_uploads(batch), label)
         travelers = usable_uploads(batch).select("recipient").distinct()
-        periods = home_periods(uploads.read().join(splittable(travelers), "recipient", "left_semi"))
-        history.replace(replace_keys(history.read(), splittable(travelers), periods), label)
+        periods = home_periods(skew_join(uploads.read(), travelers, "recipient", "left_semi"))
+        history.replace(replace_keys(history.read(), travelers, periods), label)
 
     return batch_job(parsed, folder, update, history.read)

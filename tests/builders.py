@@ -35,7 +35,9 @@ def raw(spark: SparkSession, name: str, rows: Iterable[Sequence | dict]) -> Data
     return frame(spark, SCHEMAS[name], rows)
 
 
-def message(status_id: int, flight_id: int | None, label: str | None, route: Sequence = ("AAA", "BBB"), **other) -> dict:
+def message(
+    status_id: int, flight_id: int | None, label: str | None, route: Sequence = ("AAA", "BBB"), **other
+) -> dict:
     return {
         "status_id": status_id,
         "flight_id": flight_id,
@@ -64,9 +66,9 @@ def estimate(
     }
 
 
-def forecast(postal_code: str | None, issued: int, day: int, temperature: float | None, rain: float | None = None) -> tuple:
+def forecast(postal_code: str | None, issued: int, day: int, temperature: float | None) -> tuple:
     """A US forecast that was issued on one day of June for another."""
-    return postal_code, "US", june(issued), june(day).date(), temperature, None, None, rain
+    return postal_code, "US", june(issued), june(day).date(), temperature, None, None, None
 
 
 @contextmanager

@@ -87,10 +87,12 @@ class _Drawer:
 
     def run_log(self, number):
         scheduled = june(self.pick([28, 29, 30]), self.pick([0, 23]), self.pick([0, 30]), 0, self.pick([0, 700_000]))
-        times = [self.maybe(scheduled + timedelta(seconds=self.pick(delays))) for delays in ([0, 1.5, 9], [3, 60, 61.25])]
+        delays = self.pick([0, 1.5, 9]), self.pick([3, 61.25, 1800, 3600, 4000])
+        times = [self.maybe(scheduled + timedelta(seconds=delay)) for delay in delays]
         task = self.pick(["dev", "prod"]), self.pick(["vacation_spots_update", "email_notification"])
         state = self.pick(["SUCCEEDED"] * 3 + ["FAILED"] * 3 + ["SCHEDULED", "SKIPPED", "failed"])
-        return number, self.pick([1, 1, 2]), *task, state, scheduled, *times, self.maybe(self.random.randrange(99)), None
+        predecessor = self.maybe(self.random.randrange(99))
+        return number, self.pick([1, 1, 2]), *task, state, scheduled, *times, predecessor, None
 
     def home_documents(self, number):
         document = json.dumps({"city": self.pick([*NAMES, 5]), "airport": self.pick([*CODES, 404])}, indent=2)

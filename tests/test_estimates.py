@@ -39,7 +39,8 @@ def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, sample, exact)
     for airport, n, *quantiles in found:
         assert n == len(delays[airport])
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert value in delays[airport][max(0, math.floor((share - 0.005) * n) - 1) : math.ceil((share + 0.005) * n)]
+            first, last = max(1, math.floor((share - 0.005) * n)), math.ceil((share + 0.005) * n)
+            assert value in delays[airport][first - 1 : last]
 
 
 def test_weekly_flights_are_within_five_percent(spark, sample, exact):
@@ -47,7 +48,8 @@ def test_weekly_flights_are_within_five_percent(spark, sample, exact):
         SELECT departure_iata_airport_code AS code, date_trunc('week', updated_at)::DATE,
                count(*), count(DISTINCT flight_id)
         FROM flight_status WHERE code IS NOT NULL AND flight_id IS NOT NULL GROUP BY ALL""")
-    for found, true in zip(sorted(flights.approx_distinct_flights(spark, sample).collect()), sorted(weeks), strict=True):
+    estimated = flights.approx_distinct_flights(spark, sample).collect()
+    for found, true in zip(sorted(estimated), sorted(weeks), strict=True):
         assert found[:3] == true[:3] and abs(found[3] - true[3]) <= max(2, 0.05 * true[3])
 
 
@@ -145,7 +147,8 @@ def test_climate_clusters_are_tight_and_repeatable(spark, sample):
 
 @pytest.mark.parametrize("n_areas", [0, 1, 3])
 def test_equal_climates_share_a_cluster(spark, n_areas):
-    rows = [(str(n), 70.0, 1.0, 2.0, 3.0) for n in range(n_areas)] + [(None, 1.0, 1.0, 1.0, 1.0), ("x", None, 1.0, 1.0, 1.0)]
+    rows = [(str(n), 70.0, 1.0, 2.0, 3.0) for n in range(n_areas)]
+    rows += [(None, 1.0, 1.0, 1.0, 1.0), ("x", None, 1.0, 1.0, 1.0)]
     clustered = climate.climate_clusters(frame(spark, f"postal_code string, {WEATHER}", rows), attempts=1)
     assert Counter(row.cluster for row in clustered.collect()) == Counter({0: n_areas})
 

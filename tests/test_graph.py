@@ -66,7 +66,8 @@ def exact_pagerank(weights):
     for (src, dst), weight in weights.items():
         moves[nodes.index(dst), nodes.index(src)] = weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), jumps)
     return pytest.approx(dict(zip(nodes, scores)), rel=1e-8)
 
 

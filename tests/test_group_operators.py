@@ -22,7 +22,8 @@ def draw(request):
 
 
 def test_the_last_row_is_taken_whole_with_null_smallest(spark):
-    rows = frame(spark, "key string, at int, value string", [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), (None, 1, "z")])
+    values = [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), (None, 1, "z")]
+    rows = frame(spark, "key string, at int, value string", values)
     assert_rows(ranking.last_per_key(rows, ["key"], ["at"]), [("a", 2, None), (None, 1, "z")])
 
 
@@ -42,26 +43,27 @@ def test_medians_and_ranks(spark, draw):
 
 
 def test_pareto_front(spark, draw):
-    rows = [(draw.choice(KEYS), x := draw.randrange(6), y := draw.randrange(6), draw.randrange(3) - x - y) for _ in range(200)]
+    pairs = [(draw.randrange(6), draw.randrange(6)) for _ in range(200)]
+    rows = [(draw.choice(KEYS), x, y, draw.randrange(3) - x - y) for x, y in pairs]
 
     def beats(rival, row):
         return rival[0] == row[0] and rival != row and all(a <= b for a, b in zip(rival[1:], row[1:]))
 
-    front = ranking.pareto_front(frame(spark, "key string, x int, y int, z int", rows), ["key"], list(map(F.col, "xyz")))
+    table = frame(spark, "key string, x int, y int, z int", rows)
+    front = ranking.pareto_front(table, ["key"], list(map(F.col, "xyz")), spread_by="x")
     assert_rows(front, [row for row in rows if not any(beats(rival, row) for rival in rows)])
 
 
 def test_runs_continue_across_hours_and_break_within_them(spark, draw):
-    rows = [
-        (draw.choice(KEYS), june(1) + timedelta(minutes=20 * draw.randrange(90)), number, draw.choice(["x"] * 5 + ["y", None]))
-        for number in range(250)
-    ]
+    times = [june(1) + timedelta(minutes=20 * draw.randrange(90)) for _ in range(250)]
+    rows = [(draw.choice(KEYS), at, number, draw.choice([*"xxxxxy", None])) for number, at in enumerate(times)]
     expected = []
     for key in set(KEYS):
         ordered = sorted((row for row in rows if row[0] == key), key=lambda row: row[1:3])
         stretches = [list(stretch) for _, stretch in groupby(ordered, key=lambda row: row[3])]
         for stretch, following in zip(stretches, [*stretches[1:], None]):
-            expected.append((key, stretch[0][3], stretch[0][2], stretch[-1][2], following and following[0][2], len(stretch)))
+            ids = stretch[0][2], stretch[-1][2], following and following[0][2]
+            expected.append((key, stretch[0][3], *ids, len(stretch)))
     table = frame(spark, "key string, at timestamp_ntz, id int, value string", rows)
     found = sequences.runs(table, ["key"], "at", "id", "value")
     assert_rows(found.select("key", "value", "first.id", "last.id", "next.id", "length"), expected)
@@ -98,15 +100,17 @@ def known_pairs(pairs):
     return {pair for pair in pairs if None not in pair}
 
 
-def test_distinct_items_that_reach_a_target(spark, draw):
+@pytest.mark.parametrize("fan_out", [0, 1000], ids=["anchored", "plain"])
+def test_distinct_items_that_reach_a_target(spark, draw, fan_out):
     tables = random_pairs(draw, 80, 30, 3), random_pairs(draw, 100, 30, 15), random_pairs(draw, 50, 15, 8)
     labels, links, targets = map(known_pairs, tables)
     reached = {(label, target, item) for item, label in labels for via, target in targets if (item, via) in links}
     expected = [(*key, count) for key, count in Counter(path[:2] for path in reached).items()]
-    assert_rows(bridges.count_reaching(*[frame(spark, "a int, b int", pairs) for pairs in tables]), expected)
+    assert_rows(bridges.count_reaching(*[frame(spark, "a int, b int", pairs) for pairs in tables], fan_out), expected)
 
 
-def test_items_that_collide(spark, draw):
+@pytest.mark.parametrize("fan_out", [0, 1000], ids=["anchored", "plain"])
+def test_items_that_collide(spark, draw, fan_out):
     tables = random_pairs(draw, 80, 25, 12), random_pairs(draw, 100, 25, 10)
     labels, links = map(known_pairs, tables)
     groups = defaultdict(set)
@@ -114,7 +118,7 @@ def test_items_that_collide(spark, draw):
         for label in (label for bearer, label in labels if bearer == item):
             groups[via, label].add(item)
     expected = [(*key, len(items), min(items)) for key, items in groups.items() if len(items) > 1]
-    assert_rows(bridges.collisions(*[frame(spark, "a int, b int", pairs) for pairs in tables]), expected)
+    assert_rows(bridges.collisions(*[frame(spark, "a int, b int", pairs) for pairs in tables], fan_out), expected)
 
 
 @pytest.mark.parametrize("max_bytes", [0, joins.BROADCAST_BYTES], ids=["salted", "broadcast"])

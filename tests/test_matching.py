@@ -59,7 +59,8 @@ def test_texts_pair_within_one_edit(spark):
 
 
 def test_name_repairs_prefer_fewer_edits_and_then_the_smaller_id(spark):
-    cities = [("3", "Cañon"), ("4", "Cañon"), ("1", "Canton"), ("5", "Avon"), ("2", "Avin"), (None, "Brill"), ("6", None)]
+    cities = [("3", "Cañon"), ("4", "Cañon"), ("1", "Canton"), ("5", "Avon"), ("2", "Avin")]
+    cities += [(None, "Brill"), ("6", None)]
     index = raw(spark, "geo_index", [(*city, "City") for city in cities] + [("0", "Dover", "County")])
     suggestions = {
         " CAN\u0303ON ": ("3", "Cañon", 0),

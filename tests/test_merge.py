@@ -11,7 +11,8 @@ from tests.comparison import assert_rows
 
 
 def merged(spark, target, source, mode):
-    target, source = frame(spark, "key string, value int", target), frame(spark, "key string, value int, rank int", source)
+    target = frame(spark, "key string, value int", target)
+    source = frame(spark, "key string, value int, rank int", source)
     return merge(target, source, ["key"], [F.desc("rank")], mode)
 
 

@@ -109,7 +109,8 @@ def test_a_repeated_run_neither_asks_nor_writes_again(spark, tmp_path, spots, re
     outbox = AppendTable(spark, str(tmp_path / "outbox"), OUTBOX_SCHEMA)
     recipients = ["a@mail.example", "a@mail.example", "b@mail.example"]
     model = wrap(dry_run_models.count_options)
-    assert [notify(spots, outbox, 1, recipient, model, NOTHING_PASSES) for recipient in recipients] == [True, False, True]
+    written = [notify(spots, outbox, 1, recipient, model, NOTHING_PASSES) for recipient in recipients]
+    assert written == [True, False, True]
     assert (outbox.read().count(), len(calls())) == (4, 2)
 
 

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sunward.operators.joins import broadcast_if_small, splittable
+from sunward.operators.joins import broadcast_if_small, skew_join
 from sunward.operators.merge import OnDuplicate, merge
 from sunward.operators.ranking import first_per_key, top_per_group
 from sunward.plans import travelers
@@ -34,7 +34,8 @@ def data(spark):
 
 def test_the_refresh_stays_in_the_jvm_and_joins_only_on_keys(data):
     plan = plan_of(data.harmonized_spots_with_attractions)
-    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop|rangepartitioning|SinglePartition", plan)
+    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan)
+    assert set(re.findall(r" Exchange (\w+)", plan)) == {"hashpartitioning"}
 
 
 def test_the_home_airport_and_the_needed_columns_reach_both_scans(data):
@@ -65,7 +66,8 @@ def test_groups_are_cut_down_before_the_shuffle(data):
 @pytest.mark.parametrize("mode", [OnDuplicate.PICK, OnDuplicate.DEDUPE])
 def test_a_small_delivery_does_not_shuffle_a_large_table(spark, mode):
     target = spark.range(10**9).withColumn("value", F.rand())
-    lines = plan_of(merge(target, spark.range(5).withColumn("value", F.lit(0.0)), ["id"], on_duplicate=mode)).splitlines()
+    delivery = spark.range(5).withColumn("value", F.lit(0.0))
+    lines = plan_of(merge(target, delivery, ["id"], on_duplicate=mode)).splitlines()
     scans = [number for number, line in enumerate(lines) if f"Range (0, {10**9}" in line]
     assert scans
     for number in scans:
@@ -84,8 +86,9 @@ def test_a_join_with_an_aggregate_has_its_hot_key_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 9 == 0, F.col("id")).otherwise(0))
+    key = F.when(F.col("id") % 9 == 0, F.col("id")).otherwise(0)
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", key)
     with settings(spark, NO_BROADCASTS | tiny_partitions):
-        joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+        joined = skew_join(rows, rows.groupBy("key").count(), "key")
         joined.collect()
         assert "skew=true" in plan_of(joined)

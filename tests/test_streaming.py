@@ -71,9 +71,10 @@ def test_a_spot_appears_with_its_second_feed_and_covers_all_rows(spark, rig):
 
 def test_a_newer_issue_replaces_a_day_and_a_late_older_one_does_not(spark, rig):
     cities = frame(spark, "geo_id string", [("a",), ("b",)])
-    zips = frame(spark, "geo_id string, postal_code string, weight bigint", [("a", "1", 1), ("a", "2", 1), ("b", "3", 1)])
+    zips = frame(spark, "geo_id string, postal_code string, weight bigint", zip("aab", "123", [1, 1, 1]))
     job = rig(destinations.city_weather, "forecast_day", cities=cities, postal_codes=zips)
-    job.deliver([forecast("1", 2, 5, 60.0), forecast("1", 2, 6, 60.0), forecast("2", 2, 5, 80.0), forecast("3", 2, 5, 1.0)])
+    days = [("1", 5, 60.0), ("1", 6, 60.0), ("2", 5, 80.0), ("3", 5, 1.0)]
+    job.deliver([forecast(postal_code, 2, day, temperature) for postal_code, day, temperature in days])
     job.deliver([forecast("1", 3, 5, 100.0), forecast("1", 1, 6, 0.0), forecast(None, 3, 5, 0.0)])
     assert_rows(job.repeat_last_batch().select("geo_id", "avg_temperature_air_f"), [("a", 80.0), ("b", 1.0)])
 
@@ -81,7 +82,8 @@ def test_a_newer_issue_replaces_a_day_and_a_late_older_one_does_not(spark, rig):
 def test_corrections_change_withdraw_and_move_flights(rig):
     job = rig(flights.corrected_punctuality, "flight_status")
     assert_rows(job.deliver([message(0, None, "Early")]), [])
-    first = [message(1, 1, "Delayed"), message(2, 2, "Early", ("AAA", "CCC")), message(3, 3, "Early"), message(4, 4, "Early")]
+    first = [message(1, 1, "Delayed"), message(2, 2, "Early", ("AAA", "CCC"))]
+    first += [message(3, 3, "Early"), message(4, 4, "Early")]
     assert_rows(job.deliver(first), [("AAA", "BBB", 3, 200 / 3), ("AAA", "CCC", 1, 100.0)])
     relabelled, moved, withdrawn = message(5, 1, "OnTime"), message(6, 2, "Delayed"), message(7, 3, None)
     older = message(8, 4, "Delayed", updated_at=june(9))
