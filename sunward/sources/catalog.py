@@ -60,6 +60,9 @@ def declare_table(
     column, not part of `schema`, by which the table is partitioned.
     """
     if not spark.catalog.tableExists(identifier(name)):
+        files = FileSystem(spark, location)
+        if not files.exists(location):
+            files.create_folder(location)
         partitioning = f"PARTITIONED BY ({identifier(partition)} string)" if partition else ""
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} {_location(spark, location)}")
         outcome = "created"

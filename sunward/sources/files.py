@@ -1,4 +1,4 @@
-"""Listing, reading and writing many small files from Spark tasks.
+"""Listing and reading many small files from Spark tasks.
 
 Spark's `binaryFile` source skips empty and hidden files, and holds the whole listing in one process.
 Here the listing is a DataFrame, so it can be compared with what is known before any file is opened.
@@ -29,9 +29,8 @@ _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
 
 
-def _prepare(spark: SparkSession, folder: str) -> str:
-    """Ship the package and return the address by which tasks open `folder`."""
-    ship_package(spark)
+def arrow_address(spark: SparkSession, folder: str) -> str:
+    """The URI by which `pyarrow.fs` opens `folder` on any machine."""
     scheme, _, rest = FileSystem(spark, folder).qualified(folder).partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
@@ -41,7 +40,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The folders of one depth are listed in parallel.
     """
-    address = _prepare(spark, folder)
+    ship_package(spark)
+    address = arrow_address(spark, folder)
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = arrow_fs.FileSystem.from_uri(address)
@@ -73,7 +73,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_files(files: DataFrame, folder: str) -> DataFrame:
     """Add to each row the `content`, as bytes, of the file at its `path` below `folder`."""
     spark = files.sparkSession
-    address = _prepare(spark, folder)
+    ship_package(spark)
+    address = arrow_address(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = arrow_fs.FileSystem.from_uri(address)
@@ -90,28 +91,3 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
 
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
     return files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(read, schema)
-
-
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each (path, content) row as a file below `folder`, which must not exist yet."""
-    spark = files.sparkSession
-    FileSystem(spark, folder).create_folder(folder)
-    address = _prepare(spark, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = arrow_fs.FileSystem.from_uri(address)
-        parents = set()
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                target = posixpath.normpath(f"{root}/{path}")
-                if not target.startswith(f"{root}/"):
-                    raise ValueError(f"The path {path!r} leads out of the folder.")
-                if (parent := posixpath.dirname(target)) not in parents:
-                    storage.create_dir(parent)
-                    parents.add(parent)
-                with storage.open_output_stream(target, compression=None) as stream:
-                    stream.write(content)
-            yield batch.select(["path"])
-
-    written = files.select("path", F.col("content").cast("binary")).mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()

@@ -11,8 +11,8 @@ class FileSystem:
     """The Hadoop file system that holds `location`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsc.hadoopConfiguration()
         self._fs = self._path(location).getFileSystem(self._conf)
 
@@ -53,7 +53,8 @@ class FileSystem:
         """Copy a file from any file system to a new file in this one."""
         origin = self._path(source)
         origin_fs = origin.getFileSystem(self._conf)
-        self._hadoop.FileUtil.copy(origin_fs, origin, self._fs, self._path(path), False, False, self._conf)
+        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(origin_fs, origin, self._fs, self._path(path), False, False, self._conf)
 
     def remove_tree(self, folder: str) -> None:
         """Remove a folder. Only `Scratch` calls this, for the folder that it made itself."""

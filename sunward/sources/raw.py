@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunward.functions.time import timestamp
-from sunward.sources.files import write_files
 from sunward.sources.filesystem import FileSystem
 from sunward.sources.schemas import EXTERNAL_SCHEMAS, KNOWN_AT, SCHEMAS
 from sunward.sources.scratch import new_folder
@@ -33,6 +33,12 @@ def reading(name: str) -> Iterator[None]:
         raise SourceError(f"Source {name} cannot be read.") from failure
 
 
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, path: str, modified_at: float) -> frozenset[str]:
+    """A table's column names. Finding them takes a Spark job, so they are kept until the table changes."""
+    return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The raw tables, each stored as `<data_dir>/<name>.parquet` unless `tables` supplies it.
@@ -46,11 +52,18 @@ class Sources:
     stage_dir: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table, read with its declared schema. Use `check` to be sure that the files agree with it."""
+        """A table's declared columns, with their declared types.
+
+        A column that the files lack is left out rather than read as nulls, so just the queries that
+        need it fail. `check` demands them all.
+        """
         if name in self.tables:
             return self.tables[name]
+        path = self._path(name)
         with reading(name):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            stored = _stored_columns(self.spark, path, FileSystem(self.spark, path).modified_at(path))
+            present = StructType([column for column in StructType.fromDDL(SCHEMAS[name]) if column.name in stored])
+            return self.spark.read.schema(present).parquet(path)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -84,11 +97,18 @@ class Sources:
         return self["stage_files"].where(F.col("path") == path).select("content")
 
     def staged(self) -> Sources:
-        """These sources with their configuration in a folder, unpacking `stage_files` if there is none."""
+        """These sources with their configuration in a folder, unpacking `stage_files` if there is none.
+
+        That table holds a few small files per branch, whatever the size of the data.
+        """
         if self.stage_dir:
             return self
         folder = new_folder(self.spark, "stage")
-        write_files(self["stage_files"], folder)
+        files = FileSystem(self.spark, folder)
+        for path, content in self["stage_files"].select("path", "content").collect():
+            if ".." in path.split("/"):
+                raise SourceError(f"Source stage_files has a path that leads out of the stage: {path}")
+            files.create_file(f"{folder}/{path}", content.encode())
         return replace(self, stage_dir=folder)
 
     def with_tables(self, **tables: DataFrame) -> Sources:

@@ -60,8 +60,12 @@ def corrected_punctuality(flight_status: DataFrame, folder: str) -> StreamJob:
     return batch_job(reports, folder, update, read)
 
 
-def daily_emissions(emissions: DataFrame, folder: str) -> StreamJob:
-    """Keep the mean CO2 per seat of each departure airport and day, counting every estimate once."""
+def daily_emissions(emissions: DataFrame, folder: str, remember: str | None = None) -> StreamJob:
+    """Keep the mean CO2 per seat of each departure airport and day, counting every estimate once.
+
+    A copy is recognized however late it comes, so the state has a row per estimate. To bound it,
+    `remember` sets a watermark such as "30 days" on `received_at`, behind which rows are ignored.
+    """
     key = ["departure_airport", "flight_date"]
     totals = VersionedTable(emissions.sparkSession, f"{folder}/days", _DAY_TOTALS_SCHEMA)
     estimates = emissions.select(
@@ -69,10 +73,14 @@ def daily_emissions(emissions: DataFrame, folder: str) -> StreamJob:
         "departure_airport",
         F.col("scheduled_departure").cast("date").alias("flight_date"),
         co2_kg_per_seat().alias("co2_kg"),
-    ).dropna()
+        "received_at",
+    ).where(all_known(*key, "co2_kg"))
+    if remember:
+        timed = estimates.withColumn("received_at", instant(F.col("received_at")))
+        estimates = timed.withWatermark("received_at", remember)
 
     def add(new: DataFrame, label: str) -> None:
-        add_to_totals(totals, new.drop("estimate_id").withColumn("n_estimates", F.lit(1)), key, label)
+        add_to_totals(totals, new.select(*key, "co2_kg", F.lit(1).alias("n_estimates")), key, label)
 
     def read() -> DataFrame:
         return totals.read().select(*key, "n_estimates", (F.col("co2_kg") / F.col("n_estimates")).alias(CO2))

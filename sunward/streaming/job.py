@@ -79,7 +79,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     `dropDuplicates` would shuffle every copy of a row to one task, whereas an aggregate combines them
     before the shuffle. The current time is fixed for a batch, so a row is new while its earliest and
-    latest time agree. There is no watermark: a copy is recognized however late it comes.
+    latest time agree. Rows are remembered for good, unless the stream has a watermark.
     """
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
     return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")

@@ -1,9 +1,9 @@
 import pytest
 
 from sunward.jobs.bronze import BRONZE_SCHEMA, land_files, landed_texts
-from sunward.sources.files import write_files
+from sunward.sources.raw import SourceError, Sources
 from sunward.sources.tables import AppendTable
-from tests.builders import frame
+from tests.builders import raw
 from tests.comparison import assert_rows
 
 # Made-up files with the names and contents that readers like to skip or to alter.
@@ -22,7 +22,9 @@ def described(files):
 
 def test_files_land_once_byte_for_byte_and_again_when_they_change(spark, tmp_path):
     landing = tmp_path / "the landing"
-    write_files(frame(spark, "path string, content string", FILES.items()), str(landing))
+    for path, content in FILES.items():
+        (landing / path).parent.mkdir(parents=True, exist_ok=True)
+        (landing / path).write_bytes(content.encode())
     bronze = AppendTable(spark, str(tmp_path / "bronze"), BRONZE_SCHEMA)
     land_files(bronze, str(landing))
     assert_rows(landed_texts(bronze), described(FILES))
@@ -43,10 +45,7 @@ def test_bytes_that_are_no_text_are_kept(spark, tmp_path):
     assert bronze.read().first().content == bytes(range(256))
 
 
-def test_files_are_written_only_inside_a_new_folder(spark, tmp_path):
-    files = frame(spark, "path string, content string", [("../outside.json", "{}")])
-    with pytest.raises(FileExistsError):
-        write_files(files, str(tmp_path))
-    with pytest.raises(Exception, match="leads out of the folder"):
-        write_files(files, str(tmp_path / "new"))
-    assert not (tmp_path / "outside.json").exists()
+def test_a_staged_file_cannot_lead_out_of_the_stage(spark):
+    sources = Sources(spark, "unused", {"stage_files": raw(spark, "stage_files", [("main/../../outside.json", "{}")])})
+    with pytest.raises(SourceError, match="leads out of the stage"):
+        sources.staged()

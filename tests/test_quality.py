@@ -17,6 +17,14 @@ def test_a_check_names_every_missing_or_retyped_column(spark, tmp_path):
         quality.null_counts(Sources(spark, str(tmp_path)), ["poi"])
 
 
+def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path):
+    sources = Sources(spark, str(tmp_path))
+    pq.write_table(arrow_table("POI_ID string, extra int", [("p", 1)]), tmp_path / "poi.parquet")
+    assert sources["poi"].collect()[0].asDict() == {"poi_id": "p"}
+    pq.write_table(arrow_table("poi_name string, poi_id string", []), tmp_path / "poi.parquet")
+    assert sources["poi"].columns == ["poi_id", "poi_name"]
+
+
 def test_extra_columns_are_ignored_and_blank_text_is_not_null(spark, tmp_path):
     rows = [(1, "", None), (2, " ", None), (2, None, None)]
     pq.write_table(arrow_table("extra int, address_id string, poi_id string", rows), tmp_path / "poi_addresses.parquet")

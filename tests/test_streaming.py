@@ -102,6 +102,13 @@ def test_an_estimate_counts_once_however_late_its_copy_comes(spark, rig):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_forgotten_estimate_is_not_counted_again(rig):
+    job = rig(flights.daily_emissions, "emissions", remember="7 days")
+    early, late = estimate(1, 10.0, 100), estimate(2, 20.0, 100, received_at=june(30))
+    job.deliver([early, late])
+    assert_rows(job.deliver([early, late]), [("AAA", june(10).date(), 2, 150.0)])
+
+
 def test_late_messages_raise_and_withdraw_alerts(rig):
     job = rig(flights.delay_alerts, "flight_status")
     delayed = message(1, 1, "Delayed", updated_at=june(10, 6))
