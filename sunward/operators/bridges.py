@@ -37,7 +37,7 @@ def count_reaching(labels: DataFrame, links: DataFrame, targets: DataFrame, fan_
     """
     targets = materialize(_pairs(targets, "via", "target").distinct())
     widths = _widths(targets, "via")
-    paths = _pairs(links, "item", "via").join(_pairs(labels, "item", "label").distinct(), "item")
+    paths = skew_join(_pairs(links, "item", "via"), _pairs(labels, "item", "label").distinct(), "item")
     n_items = F.count_distinct("item").alias("n_items")
     if _is_narrow(widths, fan_out):
         return paths.join(targets, "via").groupBy("label", "target").agg(n_items)

@@ -46,19 +46,20 @@ def expanding_join(
     return salted.repartition(tasks, key, "_salt").join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
-def skew_join(rows: DataFrame, aggregate: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, among which a key may be hot, with an aggregate that is grouped by that key.
+def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on columns of the same name whose hot keys on the left side adaptive execution can split.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate would reuse its own partitioning instead. Passing its key through an identity function
-    hides that partitioning. A small aggregate is still broadcast.
+    It does so only if both sides come straight from a shuffle and no later step relies on the join's
+    partitioning. An aggregate on the right, or a grouping by the key afterwards, would prevent that, so
+    both partitionings are hidden from the planner. A small side is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(_without_partitioning(aggregate, keys[0]), keys, how)
+    return _hide_partitioning(left.join(_hide_partitioning(right, keys[0]), keys, how), keys[0])
 
 
-def _without_partitioning(aggregate: DataFrame, key: str) -> DataFrame:
-    return aggregate.withColumn(key, F.greatest(key, key))
+def _hide_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """Pass the key through a function that changes nothing, which the planner cannot know."""
+    return rows.withColumn(key, F.greatest(key, key))
 
 
 def look_up(rows: DataFrame, key: Column, lookup: DataFrame, name: str) -> DataFrame:
@@ -71,8 +72,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """A `skew_join` in which null matches null, as it does in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    right = _without_partitioning(right, keys[0]).withColumnsRenamed(renamed)
-    return left.join(right, condition, how).drop(*renamed.values())
+    right = _hide_partitioning(right, keys[0]).withColumnsRenamed(renamed)
+    return _hide_partitioning(left.join(right, condition, how).drop(*renamed.values()), keys[0])
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

@@ -69,7 +69,7 @@ def merge(
         .withColumns({name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in values})
         .select(*target.columns)
     )
-    matched = skew_join(target.select(*keys), delivered, keys, "left_semi").distinct()
+    matched = target.select(*keys).distinct().join(delivered, keys, "left_semi")
     inserted = skew_join(source, matched, keys, "left_anti")
     return updated.union(inserted.select(*target.columns))
 

@@ -17,6 +17,7 @@ from sunward.functions.text import fold_name
 from sunward.operators.batch_function import batch_function
 from sunward.operators.bridges import count_reaching
 from sunward.operators.fuzzy import within_one_edit
+from sunward.operators.joins import skew_join
 from sunward.operators.spatial import within_distance
 from sunward.sources.documents import AIRPORT_FIELDS
 from sunward.sources.scratch import materialize
@@ -96,9 +97,10 @@ def nearby_attractions(
     """Each airport that has a position, with the number of distinct places of each category within the radius."""
     located = _located(airports)
     places = poi.where(F.col("category_main").isin(*categories.values())).select("poi_id", "category_main")
-    links = poi_addresses.join(places, "poi_id", "left_semi").select("poi_id", "address_id")
-    near = within_distance(addresses.join(links, "address_id", "left_semi"), located, radius_km)
-    counts = count_reaching(places, links, near.select("address_id", "iata")).withColumnRenamed("target", "iata")
+    links = skew_join(poi_addresses, places.select("poi_id").distinct(), "poi_id", "left_semi")
+    linked = skew_join(addresses, links.select("address_id").distinct(), "address_id", "left_semi")
+    near = within_distance(linked, located, radius_km).select("address_id", "iata")
+    counts = count_reaching(places, links.select("poi_id", "address_id"), near).withColumnRenamed("target", "iata")
     totals = [
         F.sum(F.when(F.col("label") == label, F.col("n_items")).otherwise(0)).alias(name)
         for name, label in categories.items()

@@ -43,9 +43,9 @@ def metro_areas(city_zips: DataFrame) -> DataFrame:
     # Linking a zip's cities to its first city connects them just as linking every two of them would.
     first_cities = pairs.groupBy("zip_geo_id").agg(F.min("city_geo_id").alias("dst"))
     links = skew_join(pairs, first_cities, "zip_geo_id").select(F.col("city_geo_id").alias("src"), "dst")
-    placed = pairs.join(graph.connected_components(links), F.col("city_geo_id") == F.col("node"), "left").withColumn(
-        "metro_id", F.coalesce("component", "city_geo_id")
-    )
+    components = graph.connected_components(links).withColumnRenamed("node", "city_geo_id")
+    metro_id = F.coalesce("component", "city_geo_id")
+    placed = skew_join(pairs, components, "city_geo_id", "left").withColumn("metro_id", metro_id)
     sizes = placed.groupBy("metro_id").agg(
         F.count_distinct("city_geo_id").alias("n_cities"), F.count_distinct("zip_geo_id").alias("n_zips")
     )

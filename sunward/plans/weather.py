@@ -65,7 +65,7 @@ def best_weeks(
     """For each city, the driest of the warm stretches of seven days in its current forecast."""
     current = latest_forecast(forecast_day).where(F.col("country") == US_FORECAST_COUNTRY)
     days = (
-        postal_codes.join(cities, "geo_id", "left_semi")
+        skew_join(postal_codes, cities, "geo_id", "left_semi")
         .join(current, "postal_code")
         .groupBy("geo_id", F.col("valid_date").alias("start_date"))
         .agg(*[F.avg(WEATHER_MEASURES[name]).alias(name) for name in (_TEMPERATURE, _RAIN)])
@@ -116,11 +116,10 @@ def _rain_history(forecast_day: DataFrame, postal_codes: DataFrame) -> DataFrame
     so that a replaced value cancels exactly.
     """
     value = F.col("value").cast("decimal(30,15)")
-    previous = F.lag(value).over(Window.partitionBy("postal_code", "valid_date").orderBy("issued_at"))
+    previous = F.lag(value).over(Window.partitionBy("geo_id", "postal_code", "valid_date").orderBy("issued_at"))
     steps = (
-        _issued_values(forecast_day.join(postal_codes, "postal_code", "left_semi"), _RAIN)
+        skew_join(postal_codes, _issued_values(forecast_day, _RAIN), "postal_code")
         .withColumns({"difference": value - F.coalesce(previous, F.lit(0)), "is_first": previous.isNull()})
-        .join(postal_codes, "postal_code")
         .groupBy("geo_id", "valid_date", F.col("issued_at").alias("known_at"))
         .agg(F.sum("difference").alias("difference"), F.count_if("is_first").alias("new_zips"))
     )

@@ -66,7 +66,8 @@ def city_weather(forecast_day: DataFrame, cities: DataFrame, postal_codes: DataF
         touched_zips = batch.select("postal_code").distinct()
         touched = skew_join(postal_codes, touched_zips, "postal_code", "left_semi").select("geo_id").distinct()
         their_zips = skew_join(postal_codes, touched, "geo_id", "left_semi")
-        current = latest_forecast(issues.read().join(their_zips, "postal_code", "left_semi"))
+        needed = their_zips.select("postal_code").distinct()
+        current = latest_forecast(skew_join(issues.read(), needed, "postal_code", "left_semi"))
         changed = silver.city_weather(cities, their_zips, silver.weather_forecast(current))
         weather.replace(replace_keys(weather.read(), touched, changed), label)
 

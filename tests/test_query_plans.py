@@ -81,7 +81,7 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, max_bytes, join):
         assert join in plan_of(spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id"))
 
 
-def test_a_join_with_an_aggregate_has_its_hot_key_split(spark):
+def test_a_join_between_aggregates_on_its_key_has_its_hot_key_split(spark):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -89,6 +89,6 @@ def test_a_join_with_an_aggregate_has_its_hot_key_split(spark):
     key = F.when(F.col("id") % 9 == 0, F.col("id")).otherwise(0)
     rows = spark.range(30_000, numPartitions=8).withColumn("key", key)
     with settings(spark, NO_BROADCASTS | tiny_partitions):
-        joined = skew_join(rows, rows.groupBy("key").count(), "key")
+        joined = skew_join(rows, rows.groupBy("key").count(), "key").groupBy("key").sum("id", "count")
         joined.collect()
         assert "skew=true" in plan_of(joined)
