@@ -37,5 +37,9 @@ def weighted_mean(value: Column, weight: Column) -> Column:
 
 
 def comparable(value: Column | str) -> Column:
-    """A measure without its last digits, so that the order of summation cannot decide a ranking."""
-    return F.round(value, COMPARED_DECIMALS)
+    """A measure to six decimals, so that the order of summation cannot decide a ranking.
+
+    This stays in floating point, where `F.round` would build a `BigDecimal` for every row.
+    """
+    number = F.col(value) if isinstance(value, str) else value
+    return F.rint(number * 10**COMPARED_DECIMALS) / 10**COMPARED_DECIMALS

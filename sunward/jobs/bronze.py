@@ -15,13 +15,11 @@ BRONZE_SCHEMA = "path string, length bigint, modified_ns bigint, landed_at times
 _FINGERPRINT = ["path", "length", "modified_ns"]
 
 
-def land_files(bronze: AppendTable, folder: str, label: str | None = None) -> None:
+def land_files(bronze: AppendTable, folder: str) -> None:
     """Append the files below `folder` that are new or changed since they last landed; others are not opened."""
-    if bronze.holds(label):
-        return
     landed = _newest(bronze.read().drop("content"))
     fresh = list_files(bronze.spark, folder).join(landed, _FINGERPRINT, "left_anti")
-    bronze.append(read_files(fresh, folder).withColumn("landed_at", utc_now()), label)
+    bronze.append(read_files(fresh, folder).withColumn("landed_at", utc_now()))
 
 
 def landed_texts(bronze: AppendTable) -> DataFrame:

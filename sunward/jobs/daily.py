@@ -1,7 +1,8 @@
 """The daily run: from raw sources and staged files to the gold table and a recommendation.
 
-Every write carries the run's id. Starting a run again, in the same session or another, therefore
-skips the steps that finished and does the rest.
+The merge and the messages are written under the run's id. Starting a run again, in the same session or
+another, therefore skips what has finished and does the rest. Until the merge has succeeded, a restart
+also lands the staged files that have changed, so a run that failed on a bad file can be repaired.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ def deploy_and_refresh(sources: Sources, environment: Environment, run_id: int)
     sources.check(name for name in EXTERNAL_SCHEMAS if environment.with_attractions or name not in ATTRACTION_TABLES)
     label = f"run-{run_id}"
     deployment = Deployment(sources.spark, environment)
-    deployment.land(sources, label)
-    deployment.publish_silver(sources, label)
+    if not deployment.vacation_spots.holds(label):
+        deployment.configure(sources)
+    deployment.publish_silver(sources)
     deployment.refresh(label)
     return deployment
 

@@ -15,13 +15,16 @@ from sunward.jobs.notification import OUTBOX_SCHEMA
 from sunward.plans import destinations
 from sunward.plans.datasets import MAJOR_US_CITIES, Datasets, Scope
 from sunward.sources import catalog
-from sunward.sources.raw import Sources
+from sunward.sources.documents import AIRPORT_LIST_FILE, HOME_FILE
+from sunward.sources.filesystem import FileSystem
+from sunward.sources.raw import SourceError, Sources
 from sunward.sources.scratch import new_folder
 from sunward.sources.tables import AppendTable, VersionedTable
 from sunward.vocabulary import ATTRACTION_CATEGORIES, CO2, ROUTE, ROUTE_MEASURES, STATUS_ROUTE, WEATHER_MEASURES
 
 LAYERS = ("bronze", "silver", "gold")
 CITY_FUNCTION = "get_city_for_airport"
+_LOOKUP_SCHEMA = "iata string, city string"
 
 # The silver views and their columns. Each comes after those that it builds on.
 SILVER_VIEWS = {
@@ -85,16 +88,6 @@ def trial_environment(spark: SparkSession, name: str) -> Iterator[Environment]:
             spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
-def publish_city_function(airport_lookup: DataFrame, database: str, folder: str, label: str | None = None) -> str:
-    """Store an (iata, city) lookup in `database`, publish it as a SQL function, and return that one's name."""
-    spark = airport_lookup.sparkSession
-    table = VersionedTable(spark, f"{folder}/airport_lookup", "iata string, city string", f"{database}.airport_lookup")
-    table.replace(airport_lookup, label)
-    function = f"{database}.{CITY_FUNCTION}"
-    catalog.publish_lookup(spark, function, table.name, "iata", "city")
-    return function
-
-
 class _PublishedDatasets(Datasets):
     """Datasets that find an airport's city by calling the published function."""
 
@@ -107,10 +100,7 @@ class _PublishedDatasets(Datasets):
 
 
 class Deployment:
-    """The objects of one environment. Making one declares its databases and tables, new or not.
-
-    A step that is given a `label` does not write again if it has finished under that label before.
-    """
+    """The objects of one environment. Making one declares its databases and tables, new or not."""
 
     def __init__(self, spark: SparkSession, environment: Environment):
         self.spark = spark
@@ -118,6 +108,7 @@ class Deployment:
         for layer in LAYERS:
             catalog.declare_database(spark, environment.database(layer), environment.database_location(layer))
         self.raw_files = AppendTable(spark, schema=bronze.BRONZE_SCHEMA, **self._place("bronze", "raw_files"))
+        self.airport_lookup = VersionedTable(spark, schema=_LOOKUP_SCHEMA, **self._place("silver", "airport_lookup"))
         self.vacation_spots = gold.declare_gold(
             spark,
             with_attractions=environment.with_attractions,
@@ -132,21 +123,32 @@ class Deployment:
             "name": f"{self.environment.database(layer)}.{table}",
         }
 
-    def land(self, sources: Sources, label: str | None = None) -> None:
-        """Land the staged configuration files in bronze."""
-        if not self.raw_files.holds(label):
-            bronze.land_files(self.raw_files, sources.staged().stage_dir, label)
+    def configure(self, sources: Sources) -> None:
+        """Land the staged files that are new or changed in bronze, and store the airport lookup from there."""
+        stage, branch = sources.staged().stage_dir, self.environment.branch
+        for file in (HOME_FILE, AIRPORT_LIST_FILE):
+            if not FileSystem(self.spark, stage).exists(f"{stage}/{branch}/{file}"):
+                raise SourceError(f"The stage lacks {branch}/{file}.")
+        bronze.land_files(self.raw_files, stage)
+        self.airport_lookup.replace(Datasets(self._configured(sources), branch).airport_lookup)
+
+    def _configured(self, sources: Sources) -> Sources:
+        """The sources with the files in bronze as their configuration."""
+        return replace(sources, stage_dir=None).with_tables(stage_files=bronze.landed_texts(self.raw_files))
+
+    def publish_city_function(self) -> str:
+        """Create or replace the SQL function over the stored airport lookup, and return its name."""
+        function = f"{self.environment.database('silver')}.{CITY_FUNCTION}"
+        catalog.publish_lookup(self.spark, function, self.airport_lookup.name, "iata", "city")
+        return function
 
-    def publish_silver(self, sources: Sources, label: str | None = None) -> None:
-        """Create or replace the city function and then the views, configured by the files in bronze.
+    def publish_silver(self, sources: Sources) -> None:
+        """Create or replace the city function and then the views. This stores no data.
 
         The views are plans that belong to this session, so a new session publishes them again.
         """
         environment = self.environment
-        landed = replace(sources, stage_dir=None).with_tables(stage_files=bronze.landed_texts(self.raw_files))
-        lookup = Datasets(landed, environment.branch).airport_lookup
-        function = publish_city_function(lookup, environment.database("silver"), environment.folder("silver"), label)
-        datasets = _PublishedDatasets(landed, environment, function)
+        datasets = _PublishedDatasets(self._configured(sources), environment, self.publish_city_function())
         for view in environment.views:
             self.publish_view(datasets, view)
 

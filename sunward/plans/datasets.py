@@ -67,9 +67,13 @@ class Datasets:
     def flight_punctuality(self) -> DataFrame:
         return silver.flight_punctuality(self.sources["flight_status"])
 
+    @cached_property
+    def routes(self) -> DataFrame:
+        return silver.routes(self.flight_emissions, self.flight_punctuality)
+
     @cached_property
     def flights_from_home(self) -> DataFrame:
-        routes = silver.home_routes(self.flight_emissions, self.flight_punctuality, self.home)
+        routes = silver.from_home(self.routes, self.home)
         return self.with_arrival_city(routes).select(*vocabulary.ROUTE, "arrival_city", *vocabulary.ROUTE_MEASURES)
 
     @cached_property
@@ -127,10 +131,6 @@ class Datasets:
     def route_figures(self) -> DataFrame:
         return destinations.route_figures(self.sources["emissions"], self.sources["flight_status"])
 
-    @cached_property
-    def routes(self) -> DataFrame:
-        return destinations.measured_routes(self.route_figures)
-
     @cached_property
     def destination_cities(self) -> DataFrame:
         return destinations.destination_cities(self.weather_joined_with_major_cities, self.attraction_counts)

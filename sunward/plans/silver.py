@@ -42,13 +42,17 @@ def flight_punctuality(flight_status: DataFrame) -> DataFrame:
     return known.groupBy(*STATUS_ROUTE).agg(percent_true(is_punctual()).alias("punctual_pct"))
 
 
-def home_routes(route_emissions: DataFrame, route_punctuality: DataFrame, home: DataFrame) -> DataFrame:
-    """The routes with both figures that leave the airport in `home`, a table of at most one value.
+def routes(route_emissions: DataFrame, route_punctuality: DataFrame) -> DataFrame:
+    """The routes that have both figures."""
+    return route_emissions.join(route_punctuality.withColumnsRenamed(STATUS_ROUTE), list(ROUTE))
+
+
+def from_home(all_routes: DataFrame, home: DataFrame) -> DataFrame:
+    """The routes that leave the airport in `home`, a table of at most one value.
 
     The airport is read when the query runs, and Spark pushes it down into the scans of both feeds.
     """
-    both = route_emissions.join(route_punctuality.withColumnsRenamed(STATUS_ROUTE), list(ROUTE))
-    return both.where(F.col("departure_airport") == home.scalar())
+    return all_routes.where(F.col("departure_airport") == home.scalar())
 
 
 def weather_forecast(forecast_day: DataFrame, country: str = US_FORECAST_COUNTRY) -> DataFrame:

@@ -67,11 +67,12 @@ def greenest_carriers(emissions: DataFrame) -> DataFrame:
         .agg(F.avg(CO2).alias(CO2), F.count("*").alias("n_flights"))
     )
     best = F.min(F.struct(comparable(CO2), "carrier_code", CO2))
+    saving = weighted_mean(F.col(CO2), F.col("n_flights")) - best[CO2]
     return carriers.groupBy(*ROUTE).agg(
         F.count("*").alias("n_carriers"),
         best["carrier_code"].alias("carrier_code"),
         best[CO2].alias(CO2),
-        (weighted_mean(F.col(CO2), F.col("n_flights")) - best[CO2]).alias("saving_kg"),
+        F.when(comparable(saving) > 0, saving).otherwise(0.0).alias("saving_kg"),
     )
 
 
@@ -89,7 +90,9 @@ def punctuality_intervals(flight_status: DataFrame, limit_pct: float = Criteria.
     )
     n, punctual = F.col("n_flights"), F.col("n_punctual")
     margin = _Z * F.sqrt(punctual / n * (n - punctual) + _Z**2 / 4)
-    low, high = ((punctual + _Z**2 / 2 + side * margin) / (n + _Z**2) * 100 for side in (-1, 1))
+    high = (punctual + _Z**2 / 2 + margin) / (n + _Z**2) * 100
+    # The same as subtracting the margin, but exactly 0 for a route without a punctual flight.
+    low = punctual / n * punctual / (punctual + _Z**2 / 2 + margin) * 100
     verdict = F.when(low >= limit_pct, "punctual").when(high < limit_pct, "unpunctual").otherwise("undecided")
     figures = {"punctual_pct": punctual / n * 100, "low_pct": low, "high_pct": high, "verdict": verdict}
     return routes.withColumns(figures).drop("n_punctual")

@@ -22,9 +22,11 @@ _WEEK_DAYS = 7
 
 def latest_forecast(forecast_day: DataFrame) -> DataFrame:
     """The newest issue's row for each postal area and day; among tied rows, the largest measures win."""
-    key, order = ["country", "postal_code", "valid_date"], ["issued_at", *WEATHER_MEASURES.values()]
-    located = forecast_day.where(all_known("country", "postal_code"))
-    return last_per_key(located.select(*key, *order), key, order)
+    order = ["issued_at", *WEATHER_MEASURES.values()]
+    area = ["country", "postal_code"]
+    rows = forecast_day.where(all_known(*area)).select(*area, "valid_date", *order)
+    # The aggregate sorts by its key, which is quickest when the most varied column comes first.
+    return last_per_key(rows, ["postal_code", "valid_date", "country"], order)
 
 
 def _issued_values(forecast_day: DataFrame, name: str) -> DataFrame:

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from sunward.functions.logic import holds
 from sunward.jobs import dry_run_models
 from sunward.jobs.daily import deploy_and_refresh, run_daily
-from sunward.jobs.deployment import Deployment, publish_city_function, trial_environment
+from sunward.jobs.deployment import Deployment, trial_environment
 from sunward.operators.completion import TextModel
 from sunward.plans.datasets import Datasets
 from sunward.plans.shortlist import WITH_ATTRACTIONS
 from sunward.queries.defaults import RECIPIENT
-from sunward.sources import catalog
 from sunward.sources.raw import Sources
 from sunward.sources.scratch import materialize
 
@@ -63,9 +62,9 @@ def silver_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with trial_environment(spark, "prod") as prod:
         deployment = Deployment(spark, prod)
-        deployment.land(sources)
-        for release in ("first", "second"):
-            deployment.publish_silver(sources, label=release)
+        deployment.configure(sources)
+        for _ in range(2):
+            deployment.publish_silver(sources)
         return reduce(DataFrame.union, [describe(view, published) for view, published in prod.views.items()])
 
 
@@ -74,11 +73,11 @@ def udf_register(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     counts = []
     with trial_environment(spark, "prod") as prod:
-        silver = prod.database("silver")
-        catalog.declare_database(spark, silver, prod.database_location("silver"))
+        deployment, silver = Deployment(spark, prod), prod.database("silver")
         status_table = sources.sql_name("flight_status")
         for branch in ("main", "dev"):
-            city_of = publish_city_function(Datasets(sources, branch).airport_lookup, silver, prod.folder("silver"))
+            deployment.airport_lookup.replace(Datasets(sources, branch).airport_lookup)
+            city_of = deployment.publish_city_function()
             spark.sql(
                 f"""
                 CREATE VIEW IF NOT EXISTS {silver}.arrivals AS

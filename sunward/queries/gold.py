@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunward.jobs import dry_run_models
 from sunward.jobs.deployment import Deployment, trial_environment
-from sunward.jobs.gold import declare_gold, refresh
+from sunward.jobs.gold import refresh
 from sunward.jobs.notification import OUTBOX_SCHEMA, notify
 from sunward.operators.completion import TextModel, complete, configured_model, no_model
 from sunward.plans import shortlist as shortlists
@@ -23,23 +23,27 @@ from sunward.sources.scratch import materialize, new_folder
 from sunward.sources.tables import AppendTable, VersionedTable
 
 
-def _loaded(spark: SparkSession, spots: DataFrame) -> VersionedTable:
-    gold = declare_gold(spark, new_folder(spark, "gold"), with_attractions=False)
+def _first_load(spark: SparkSession, environment: Environment, spots: DataFrame) -> VersionedTable:
+    """Create an environment's gold table, without attraction counts, and merge the spots into it."""
+    gold = Deployment(spark, replace(environment, with_attractions=False)).vacation_spots
     refresh(gold, spots)
     return gold
 
 
 def vacation_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after its first load from the raw tables and the staged JSON files."""
-    return _loaded(spark, Datasets(Sources(spark, data_dir).staged()).harmonized_spots).read()
+    data = Datasets(Sources(spark, data_dir).staged())
+    with trial_environment(spark, "prod") as prod:
+        return _first_load(spark, prod, data.harmonized_spots).read()
 
 
 def vacation_spots_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """The gold table after loading what arrived before `cutoff`, and refreshing it with the rest."""
     first, second = Sources(spark, data_dir).split_at(cutoff)
-    gold = _loaded(spark, Datasets(first).harmonized_spots)
-    refresh(gold, Datasets(second).harmonized_spots)
-    return gold.read()
+    with trial_environment(spark, "prod") as prod:
+        gold = _first_load(spark, prod, Datasets(first).harmonized_spots)
+        refresh(gold, Datasets(second).harmonized_spots)
+        return gold.read()
 
 
 def vacation_spots_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def vacation_spots_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets.open(spark, data_dir)
     spots = materialize(data.harmonized_spots)
     with trial_environment(spark, "prod") as prod:
-        refresh(Deployment(spark, replace(prod, with_attractions=False)).vacation_spots, spots)
+        _first_load(spark, prod, spots)
         upgraded = Deployment(spark, prod)
         upgraded.publish_view(data, "attractions")
         refresh(upgraded.vacation_spots, with_attractions(spots, upgraded.view("attractions")))

@@ -6,7 +6,7 @@ WITH flights AS (
 )
 SELECT departure_airport, arrival_airport, count(*) OVER route AS n_carriers, carrier_code,
        avg(co2) AS co2_emissions_kg_per_person,
-       sum(sum(co2)) OVER route / sum(count(*)) OVER route - avg(co2) AS saving_kg
+       if(n_carriers = 1, 0, sum(sum(co2)) OVER route / sum(count(*)) OVER route - avg(co2)) AS saving_kg
 FROM flights
 WHERE COLUMNS(*) IS NOT NULL AND co2 > 0
 GROUP BY departure_airport, arrival_airport, carrier_code

@@ -7,6 +7,6 @@ WITH routes AS (
     GROUP BY departure_airport, arrival_airport
 )
 SELECT departure_airport, arrival_airport, n AS n_flights, p * 100 AS punctual_pct,
-       (centre - margin) * 100 AS low_pct, (centre + margin) * 100 AS high_pct,
+       if(p = 0, 0, (centre - margin) * 100) AS low_pct, (centre + margin) * 100 AS high_pct,
        CASE WHEN low_pct >= 50 THEN 'punctual' WHEN high_pct < 50 THEN 'unpunctual' ELSE 'undecided' END AS verdict
 FROM routes

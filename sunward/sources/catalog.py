@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -43,7 +44,11 @@ def appended_columns(stored: StructType, declared: StructType) -> list[StructFie
 
 
 def declare_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create a database unless it exists. One of that name in another place belongs to someone else."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {_location(spark, location)}")
+    found = unquote(spark.catalog.getDatabase(name).locationUri)
+    if _location(spark, found) != _location(spark, location):
+        raise ValueError(f"The database {name} already exists at {found}.")
 
 
 def declare_table(

@@ -7,7 +7,7 @@ import pytest
 
 from sunward import cli
 from sunward.jobs.daily import deploy_and_refresh, run_daily
-from sunward.jobs.deployment import LAYERS, Environment, trial_environment
+from sunward.jobs.deployment import LAYERS, Deployment, Environment, trial_environment
 from sunward.jobs.dry_run_models import count_options
 from sunward.queries.expected import expected_sql
 from sunward.sources.catalog import SchemaChangeError, declare_database
@@ -54,6 +54,27 @@ def test_nothing_is_written_if_a_source_has_changed(sources, prod, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_a_run_that_failed_on_its_configuration_can_be_repaired(sources, prod, tmp_path):
+    staged = replace(sources, stage_dir=str(tmp_path / "stage"))
+    files = dict(sources["stage_files"].collect())
+    (tmp_path / "stage/main").mkdir(parents=True)
+    (tmp_path / "stage/main/airport_list.json").write_text(files["main/airport_list.json"], encoding="utf-8")
+    with pytest.raises(SourceError, match="lacks main/home.json"):
+        deploy_and_refresh(staged, prod, 1)
+    (tmp_path / "stage/main/home.json").write_text(files["main/home.json"] * 2, encoding="utf-8")
+    with pytest.raises(Exception, match="exactly one JSON object"):
+        deploy_and_refresh(staged, prod, 1)
+    (tmp_path / "stage/main/home.json").write_text(files["main/home.json"], encoding="utf-8")
+    spots = deploy_and_refresh(staged, prod, 1).vacation_spots.read()
+    assert_matches_sql(spots, expected_sql("vacation_spots_with_attractions"), sources.data_dir)
+
+
+def test_an_environment_cannot_take_over_anothers_databases(spark, prod, tmp_path):
+    Deployment(spark, replace(prod, root=str(tmp_path / "100% first")))
+    with pytest.raises(ValueError, match="already exists"):
+        Deployment(spark, replace(prod, root=str(tmp_path / "second")))
+
+
 def test_a_release_goes_to_dev_alone_and_is_then_promoted(spark, sources, prod, tmp_path):
     first_release = replace(prod, with_attractions=False)
     deployed = deploy_and_refresh(sources, first_release, 1)
