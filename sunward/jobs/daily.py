@@ -22,8 +22,10 @@ def deploy_and_refresh(sources: Sources, environment: Environment, run_id: int)
     deployment = Deployment(sources.spark, environment)
     if not deployment.vacation_spots.holds(label):
         deployment.configure(sources)
-    deployment.publish_silver(sources)
-    deployment.refresh(label)
+        deployment.publish_silver(sources)
+        deployment.refresh(label)
+    elif not deployment.has_views():
+        deployment.publish_silver(sources)
     return deployment
 
 

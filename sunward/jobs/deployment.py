@@ -156,6 +156,10 @@ class Deployment:
         """Create or replace one silver view, with its declared columns."""
         catalog.publish_view(getattr(datasets, view), self.environment.views[view], SILVER_VIEWS[view])
 
+    def has_views(self) -> bool:
+        """Whether the silver views are published in this session."""
+        return all(map(self.spark.catalog.tableExists, self.environment.views.values()))
+
     def view(self, view: str) -> DataFrame:
         """A published silver view."""
         return self.spark.table(self.environment.views[view])

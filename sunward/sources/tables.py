@@ -152,7 +152,10 @@ class VersionedTable(_Table):
         if self.holds(label):
             return False
         if not self._current():
-            return self.replace(merge(self.read(), source, keys, prefer, on_duplicate), label)
+            # Nothing can match, so the source is inserted as it is unless its own duplicates must go.
+            if on_duplicate is OnDuplicate.DEDUPE:
+                source = merge(self.read(), source, keys, prefer, on_duplicate)
+            return self.replace(source, label)
         with Scratch(self.spark, "merge") as scratch:
             rows = scratch.store(source) if store_source else source
             return self._update(rows, lambda stored: merge(stored, rows, keys, prefer, on_duplicate), label)

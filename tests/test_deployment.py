@@ -38,7 +38,8 @@ def test_a_run_that_died_after_the_merge_resumes_without_its_catalog(spark, sour
     for layer in LAYERS:
         spark.sql(f"DROP DATABASE {prod.database(layer)} CASCADE")
 
-    run_daily(Sources(spark.newSession(), sources.data_dir), prod, 7, RECIPIENT, count_options)
+    resumed = run_daily(Sources(spark.newSession(), sources.data_dir), prod, 7, RECIPIENT, count_options)
+    assert resumed.has_views()
     assert merged and files_in(tmp_path / "prod/gold/vacation_spots") == merged
     finished = files_in(tmp_path)
     run_daily(sources, prod, 7, RECIPIENT, count_options)

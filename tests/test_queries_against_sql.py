@@ -21,7 +21,7 @@ def comparisons(request, spark, tmp_path_factory):
         assert_matches_sql(QUERIES[name](spark, folders[tables]), expected_sql(name), folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
