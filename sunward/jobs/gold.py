@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunward.functions.logic import holds
 from sunward.operators.merge import OnDuplicate
 from sunward.plans.destinations import largest_city_first
+from sunward.plans.shortlist import Criteria
 from sunward.sources.tables import VersionedTable
 from sunward.vocabulary import ATTRACTION_CATEGORIES, ROUTE_MEASURES, WEATHER_MEASURES
 
@@ -35,3 +37,9 @@ def refresh(
     says otherwise, and once stored they all follow the largest city of their name.
     """
     return gold.merge(spots.withColumnsRenamed(_KEY), list(_KEY.values()), largest_city_first(), on_duplicate, label)
+
+
+def stale_rows(gold: VersionedTable, spots: DataFrame, criteria: Criteria) -> DataFrame:
+    """The gold rows that the current `spots` no longer refresh, and whether they are `still_offered`."""
+    stale = gold.read().join(spots.withColumnsRenamed(_KEY), list(_KEY.values()), "left_anti")
+    return stale.withColumn("still_offered", holds(criteria.are_met()))

@@ -105,8 +105,10 @@ def pareto_front(rows: DataFrame, keys: Sequence[str], costs: Sequence[Column],
         return F.when(is_beaten, front).otherwise(F.array_append(front, point))
 
     def front_of(points: Column) -> Column:
+        # An empty array of the same type as those that `admit` returns.
+        nothing = F.slice(F.array_append(points, F.get(points, 0)), 1, 0)
         # In the order of the costs, a point can be beaten only by one that is already on the front.
-        return F.aggregate(F.sort_array(points), F.slice(F.array_append(points, F.get(points, 0)), 1, 0), admit)
+        return F.aggregate(F.sort_array(points), nothing, admit)
 
     point = F.struct(
         F.struct(*[cost.alias(name) for cost, name in zip(costs, names)]).alias("costs"),

@@ -9,8 +9,8 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from sunward.jobs import dry_run_models
-from sunward.jobs.deployment import Deployment, trial_environment
-from sunward.jobs.gold import refresh
+from sunward.jobs.deployment import Deployment, Environment, trial_environment
+from sunward.jobs.gold import refresh, stale_rows
 from sunward.jobs.notification import OUTBOX_SCHEMA, notify
 from sunward.operators.completion import TextModel, complete, configured_model, no_model
 from sunward.plans import shortlist as shortlists
@@ -46,6 +46,16 @@ def vacation_spots_refresh(spark: SparkSession, data_dir: str, cutoff: datetime
         return gold.read()
 
 
+def stale_gold_rows(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
+    """The gold rows that the refresh from `cutoff` on left with old figures, because a merge never deletes."""
+    first, second = Sources(spark, data_dir).split_at(cutoff)
+    delivered = materialize(Datasets(second).harmonized_spots)
+    with trial_environment(spark, "prod") as prod:
+        gold = _first_load(spark, prod, Datasets(first).harmonized_spots)
+        refresh(gold, delivered)
+        return stale_rows(gold, delivered, shortlists.WITHOUT_ATTRACTIONS)
+
+
 def vacation_spots_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """A filled gold table after it has been declared with attraction counts and refreshed."""
     data = Datasets.open(spark, data_dir)
