@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunward.operators.joins import skew_join
-from sunward.sources.scratch import materialize, materialize_measured
+from sunward.sources.scratch import Passes, materialize, materialize_measured, measure
 
 _STEPS_PER_PASS = 4
 
@@ -32,11 +32,12 @@ def _spread(edges: DataFrame, state: DataFrame, combine: Callable[[DataFrame], D
     """Send the state of `active` nodes along their edges and `combine` it, until no node is active."""
     links = materialize(with_stays(materialize(edges)))
     carries = (F.col("node") == F.col("src")) & (F.col("stay") | F.col("active"))
+    passes = Passes()
     while True:
         for _ in range(_STEPS_PER_PASS):
             state = combine(state.join(links, carries))
-        state, left = materialize_measured(state, active=F.count_if("active"))
-        if not left["active"]:
+        state = passes.store(state)
+        if not measure(state, active=F.count_if("active"))["active"]:
             return state.drop("active")
 
 
@@ -120,7 +121,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     # A link always leads from `node` down to a smaller `other`.
     downward = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
-    links = materialize(downward.where(node != other).distinct())
+    passes = Passes()
+    links = passes.store(downward.where(node != other).distinct())
     while True:
         large_star = with_lowest(links.select(other.alias("node"), node.alias("other")), of=links).select(
             other.alias("node"), lowest.alias("other"), (lowest != node).alias("moved")
@@ -130,7 +132,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             lowest.alias("other"),
             (F.col("moved") | (other != lowest)).alias("moved"),
         )
-        distinct = small_star.groupBy("node", "other").agg(F.max("moved").alias("moved"))
-        links, changes = materialize_measured(distinct, moved=F.count_if("moved"))
-        if not changes["moved"]:
+        links = passes.store(small_star.groupBy("node", "other").agg(F.max("moved").alias("moved")))
+        if not measure(links, moved=F.count_if("moved"))["moved"]:
             return links.select("node", other.alias("component"))

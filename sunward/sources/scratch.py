@@ -6,6 +6,7 @@ import atexit
 import tempfile
 import uuid
 from contextlib import suppress
+from pathlib import Path
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -18,13 +19,11 @@ def _shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="sunward-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 class Scratch:
@@ -40,10 +39,10 @@ class Scratch:
     def path(self) -> str:
         return self._path
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute `rows` once and return a scan of the result."""
         folder = f"{self._path}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def close(self) -> None:
@@ -77,6 +76,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _kept_until_exit(rows.sparkSession, "rows").store(rows)
 
 
+def measure(rows: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
+    """Some aggregates over all rows, by name."""
+    return rows.agg(*[value.alias(name) for name, value in aggregates.items()]).first().asDict()
+
+
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, also returning some aggregates of the result.
 
@@ -84,4 +88,19 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     leaves the session in a state that MLlib's fitted models cannot serialize.
     """
     stored = materialize(rows)
-    return stored, stored.agg(*[value.alias(name) for name, value in aggregates.items()]).first().asDict()
+    return stored, measure(stored, **aggregates)
+
+
+class Passes:
+    """The state of an iteration. Storing a pass releases the one before; the last stays until the process ends."""
+
+    def __init__(self) -> None:
+        self._latest: Scratch | None = None
+
+    def store(self, state: DataFrame) -> DataFrame:
+        previous, self._latest = self._latest, _kept_until_exit(state.sparkSession, "pass")
+        stored = self._latest.store(state)
+        if previous:
+            previous.close()
+            atexit.unregister(previous.close)
+        return stored
