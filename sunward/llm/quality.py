@@ -1,8 +1,8 @@
 """Grading documents by ordinal regression with a cumulative logit link (McCullagh, 1980).
 
 One vector of weights over hashed features gives a text a score, and ascending thresholds cut that scale into the
-grades: P(grade above the k-th) = sigmoid(score - threshold k). The features say which words occur at all, so one
-insult tells in a long text, and in what shares the text uses each case, word length and separator.
+grades: P(grade above the k-th) = sigmoid(score - threshold k). Words and word stems count whatever the length
+of the text, so a few insults tell in a long one. Case, separators and repeated words count by their shares.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from sunward.llm.texts import Words, byte_class, leading_bytes, map_texts
 
 _WORD_BYTES = byte_class(lambda byte: byte >= 0x80 or bytes([byte]).isalnum())
 _FEATURE_BITS = 32
+_STEM_BYTES = 6
 _PORTION_BYTES = 1 << 20
 _MIN_DOCUMENTS_PER_FEATURE = 3
 _STEPS = 300
@@ -36,11 +37,21 @@ class _Features(NamedTuple):
     value: np.ndarray
 
 
-def _counted(text: np.ndarray, feature: np.ndarray) -> _Features:
-    cells = np.sort(text << _FEATURE_BITS | feature)
+def _counted(template: int, text: np.ndarray, values: np.ndarray) -> _Features:
+    """How often each text has each hashed value."""
+    cells = np.sort(text << _FEATURE_BITS | arrays.feature_ids(template, values, _FEATURE_BITS))
     firsts = arrays.run_starts(cells)
-    distinct = cells[firsts]
-    return _Features(distinct >> _FEATURE_BITS, distinct & ((1 << _FEATURE_BITS) - 1), np.diff(firsts, append=len(cells)))
+    distinct, counts = cells[firsts], np.diff(firsts, append=len(cells))
+    return _Features(distinct >> _FEATURE_BITS, distinct & ((1 << _FEATURE_BITS) - 1), counts)
+
+
+def _damped_count(count: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.minimum(count, 4))
+
+
+def _damped_share(count: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Rises steeply over the first third of a text and then levels off; a very short text gives weak evidence."""
+    return 4 * np.tanh(6 * count / (n_words + 4))
 
 
 def _features(texts: pa.Array) -> _Features:
@@ -51,20 +62,20 @@ def _features(texts: pa.Array) -> _Features:
 
     gap_ends = np.minimum(np.append(words.starts, len(original))[1:], text_offsets[text + 1])
     case = (original[words.starts] != words.data[words.starts]) + 2 * (original[ends - 1] != words.data[ends - 1])
-    form = case + 4 * (words.lengths > 3) + 8 * (words.lengths > 20)
-    style = arrays.mix(leading_bytes(original, ends, gap_ends - ends)) + form.view(np.uint64)
-    styles = _counted(text, arrays.feature_ids(0, style, _FEATURE_BITS))
-    present = _counted(text, arrays.feature_ids(1, hashes, _FEATURE_BITS))
-
+    echoes = np.zeros(len(text), bool)
+    echoes[1:] = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
+    form = np.where(echoes, -1, case + 4 * (words.lengths > 3) + 8 * np.minimum(gap_ends - ends, 3))
+    stems = leading_bytes(words.data, words.starts, np.minimum(words.lengths, _STEM_BYTES))
+    is_long = words.lengths > _STEM_BYTES
+
+    present, stemmed = _counted(0, text, hashes), _counted(1, text[is_long], stems[is_long])
+    styles = [_counted(2, text, form), _counted(3, text, leading_bytes(original, ends, gap_ends - ends))]
     size = np.log2(n_words + 1).astype(np.int64)
     variety = 10 * np.bincount(present.text, minlength=len(texts)) // np.maximum(n_words, 1)
     parts = [
-        styles._replace(value=4 * styles.value / n_words[styles.text]),
-        present._replace(value=np.ones(len(present.value))),
-        *(
-            _Features(np.arange(len(texts)), arrays.feature_ids(template, level, _FEATURE_BITS), np.ones(len(texts)))
-            for template, level in enumerate([size, variety, 16 * size + variety], 2)
-        ),
+        *(part._replace(value=_damped_count(part.value)) for part in (present, stemmed)),
+        *(part._replace(value=_damped_share(part.value, n_words[part.text])) for part in styles),
+        _counted(4, np.arange(len(texts)), 16 * size + variety),
     ]
     return _Features(*map(np.concatenate, zip(*parts)))
 

@@ -20,7 +20,7 @@ from sunward.llm.vector_search import PivotIndex, quantize
 from sunward.sources.scratch import new_folder
 
 END_OF_DOCUMENT = 2
-_BEST_GRADE = 3
+_CLEAN = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,11 +80,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's grade from 0 to 3 (toxic junk, toxic, junk, clean), keeping those that are probably clean."""
+    """Every document's grade (0 junk, 1 readable but toxic, 2 clean), keeping those that are probably clean."""
     documents = read_table(spark, data_dir, "documents")
-    grade = 2 * (1 - F.col("toxic")) + F.col("quality")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, _CLEAN - F.col("toxic"))
     ratings = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", grade.alias("grade"))
-    graded = grade_documents(documents, train_quality_model(documents, ratings), _BEST_GRADE)
+    graded = grade_documents(documents, train_quality_model(documents, ratings), _CLEAN)
     return graded.withColumn("held_out", is_held_out())
 
 
