@@ -57,7 +57,7 @@ KINDS = (*(rule.kind for rule in RULES), "ssn", "iban", "address", "birth_date",
 
 _MAX_TOKENS = 16
 _FEATURE_BITS = 18
-_LINES_PER_BATCH = 100
+_LINES_PER_BATCH = 50
 _CONTEXT_CHARACTERS = 80
 # What every entity holds or follows: a digit, an at sign, a spelled-out "at" or "dot", a title, or "name".
 _ANCHOR = r"[0-9@]+|[\[(]at[\])]| dot |(?:Mrs?|Ms|Mme|Dr|Prof|Herr|Frau|Sra?)[. ]|Name:|name(?::| is)"
@@ -196,9 +196,9 @@ def _training_batch(lines: Sequence[tuple[str, Sequence[Span]]]) -> tuple[np.nda
 def train_tagger(
     documents: DataFrame,
     annotated: Sequence[tuple[str, Sequence[Span]]] = (),
-    n_made_up: int = 5000,
+    n_made_up: int = 10_000,
     sample: SampleBound = SampleBound(300, 2 << 20),
-    epochs: int = 4,
+    epochs: int = 1,
 ) -> SemiCRF:
     """Fit the field to any `annotated` lines and to made-up entities among words from a sample of the documents.
 

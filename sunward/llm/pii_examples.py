@@ -17,7 +17,8 @@ from sunward.llm.spans import Span
 # the method of that name below. Each kind has its formats and the words that may introduce it.
 _ENTITIES = {
     "email": (
-        "{user}@{host}.{tld}|{user}@{host}.{word}.{tld}|{user} at {host} dot {tld}|{word} dot {word} at {host} dot {tld}"
+        "{user}@{host}.{tld}|{user}@{host}.{tld}|{user}@{host}.{word}.{tld}|{user}@{host}.{host}.{tld}"
+        "|{user}@{host}.{tld}.{tld}|{user} at {host} dot {tld}|{word} dot {word} at {host} dot {tld}"
         "|{user} [at] {host} [dot] {tld}|{user}[at]{host}.{tld}|{user} (at) {host}.{tld}|{user}(at){host}(dot){tld}",
         "email|Email:|mail|contact|write to|courriel|correo",
     ),
@@ -64,7 +65,7 @@ _LOOK_ALIKES = (
 _MONTHS = "January February March April May June July August September October November December".split()
 _STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Way Court".split()
 _TOP_DOMAINS = "com org net edu de fr es io example".split()
-_ENDINGS = ["", "", "", "", "", ".", ",", ";", "!", "?", ")", "!!", "***", " |"]
+_ENDINGS = ["", "", "", "", "", ".", ".", ",", ";", "!", "?", ")"]
 _SLOT = re.compile(r"[#N]|\{(\w+)\}")
 
 
@@ -91,6 +92,11 @@ class _Inventor:
         start = self.random.randrange(len(self._words))
         return "".join(f"{word} " for word in self._words[start : start + self.random.randint(0, 5)])
 
+    def ending(self) -> str:
+        if self.random.random() < 0.2:
+            return self.random.choice(string.punctuation) * self.random.randint(2, 3)
+        return self.random.choice(_ENDINGS)
+
     def word(self) -> str:
         return "".join(self.random.choices(string.ascii_lowercase, k=self.random.randint(2, 9)))
 
@@ -148,5 +154,5 @@ def made_up_lines(words: Sequence[str], count: int, seed: int = 0) -> Iterator[t
             value = inventor.fill(formats)
             if kind:
                 spans.append(Span(kind, len(line), len(line) + len(value)))
-            line += f"{value}{inventor.random.choice(_ENDINGS)} {inventor.word()} {inventor.context()}"
+            line += f"{value}{inventor.ending()} {inventor.word()} {inventor.context()}"
         yield line if inventor.random.random() < 0.8 else line[: line.rindex(value) + len(value)], spans

@@ -119,7 +119,7 @@ class SemiCRF:
         moves[0] += opens[offsets[:-1]].sum(axis=0)
         return posteriors, moves
 
-    def fit(self, batches: list[tuple[np.ndarray, Candidates, Entities]], epochs: int, rate: float = 0.6) -> None:
+    def fit(self, batches: list[tuple[np.ndarray, Candidates, Entities]], epochs: int, rate: float = 0.5) -> None:
         """Raise the conditional likelihood by Adagrad. A batch has its offsets, all its candidates and the truth."""
         weight_squares, transition_squares = np.ones_like(self.weights), np.ones_like(self.transitions)
         for offsets, candidates, truth in batches * epochs:
