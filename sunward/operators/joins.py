@@ -49,17 +49,15 @@ def expanding_join(
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """A join on columns of the same name whose hot keys on the left side adaptive execution can split.
 
-    It does so only if both sides come straight from a shuffle and no later step relies on the join's
-    partitioning. An aggregate on the right, or a grouping by the key afterwards, would prevent that, so
-    both partitionings are hidden from the planner. A small side is still broadcast.
+    It does so only if both sides come straight from a shuffle, which a right side that has just been grouped
+    by the key does not. A small side is still broadcast, and filters on the key still reach both scans.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return _hide_partitioning(left.join(_hide_partitioning(right, keys[0]), keys, how), keys[0])
+    return left.join(_without_partitioning(right), [keys] if isinstance(keys, str) else list(keys), how)
 
 
-def _hide_partitioning(rows: DataFrame, key: str) -> DataFrame:
-    """Pass the key through a function that changes nothing, which the planner cannot know."""
-    return rows.withColumn(key, F.greatest(key, key))
+def _without_partitioning(rows: DataFrame) -> DataFrame:
+    """Coalescing to more partitions than there are moves no row, but makes the planner forget their layout."""
+    return rows.coalesce(1 << 30)
 
 
 def look_up(rows: DataFrame, key: Column, lookup: DataFrame, name: str) -> DataFrame:
@@ -72,8 +70,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """A `skew_join` in which null matches null, as it does in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    right = _hide_partitioning(right, keys[0]).withColumnsRenamed(renamed)
-    return _hide_partitioning(left.join(right, condition, how).drop(*renamed.values()), keys[0])
+    return left.join(_without_partitioning(right).withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

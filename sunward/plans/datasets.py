@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from sunward.operators.joins import look_up
 from sunward.plans import destinations, silver
 from sunward.sources import documents
 from sunward.sources.raw import Sources
+from sunward.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ MAJOR_US_CITIES = Scope()
 class Datasets:
     """The datasets over one set of sources, with the configuration files of one branch.
 
-    Each is a lazy DataFrame whose plan is built on first use. Nothing is cached or stored.
+    Each is a lazy DataFrame whose plan is built on first use. Only `split_at` stores any.
     """
 
     def __init__(self, sources: Sources, branch: str = "main", scope: Scope = MAJOR_US_CITIES):
@@ -44,6 +46,17 @@ class Datasets:
     def open(spark: SparkSession, data_dir: str, branch: str = "main") -> Datasets:
         return Datasets(Sources(spark, data_dir), branch)
 
+    def split_at(self, moment: datetime) -> tuple[Datasets, Datasets]:
+        """The datasets over what the feeds delivered before `moment`, and from then on.
+
+        The cities and their zips do not depend on the feeds, so they are computed once for both.
+        """
+        cities, postal_codes = materialize(self.major_cities), materialize(self.city_postal_codes)
+        first, second = (Datasets(sources, self.branch, self.scope) for sources in self.sources.split_at(moment))
+        for half in (first, second):
+            half.major_cities, half.city_postal_codes = cities, postal_codes
+        return first, second
+
     @cached_property
     def home(self) -> DataFrame:
         return documents.home_airport(self.sources.config_file(f"{self.branch}/{documents.HOME_FILE}"))
@@ -86,10 +99,13 @@ class Datasets:
         return silver.population_counts(series, self.scope.population_variable, self.scope.population_since)
 
     @cached_property
-    def major_us_cities(self) -> DataFrame:
+    def major_cities(self) -> DataFrame:
         places = self.sources["geo_index"], self.sources["geo_relationships"]
-        cities = silver.major_cities(self.populations, *places, self.scope.country_geo_id, self.scope.population_above)
-        return cities.orderBy(*destinations.largest_city_first())
+        return silver.major_cities(self.populations, *places, self.scope.country_geo_id, self.scope.population_above)
+
+    @cached_property
+    def major_us_cities(self) -> DataFrame:
+        return self.major_cities.orderBy(*destinations.largest_city_first())
 
     @cached_property
     def city_zips(self) -> DataFrame:

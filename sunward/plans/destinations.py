@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,10 +58,10 @@ def daily_route_snapshots(emissions: DataFrame, flight_status: DataFrame, airpor
     return named.select(*ROUTE, "arrival_city", *ROUTE_MEASURES, "snapshot_date")
 
 
-def destination_cities(city_weather: DataFrame, attraction_counts: DataFrame) -> DataFrame:
-    """For each `city` name, the largest city of that name that has both weather and attractions."""
+def destination_cities(city_weather: DataFrame, attraction_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each `city` name and value of `by`, the largest city of that name that has both weather and attractions."""
     candidates = city_weather.join(attraction_counts, "geo_id")
-    return first_per_key(candidates, ["geo_name"], largest_city_first()).withColumnRenamed("geo_name", "city")
+    return first_per_key(candidates, ["geo_name", *by], largest_city_first()).withColumnRenamed("geo_name", "city")
 
 
 def airport_destinations(airport_lookup: DataFrame, cities: DataFrame) -> DataFrame:
@@ -67,9 +69,11 @@ def airport_destinations(airport_lookup: DataFrame, cities: DataFrame) -> DataFr
     return airport_lookup.join(cities, "city")
 
 
-def origin_spots(routes: DataFrame, destinations: DataFrame) -> DataFrame:
-    """One row per route, from any origin, that ends at one of the `airport_destinations`."""
-    return routes.join(destinations, F.upper("arrival_airport") == F.col("iata")).select(
+def origin_spots(routes: DataFrame, destinations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per route, from any origin, that ends at one of the `airport_destinations` with the same `by`."""
+    coded = routes.withColumn("iata", F.upper("arrival_airport"))
+    return coded.join(destinations, ["iata", *by]).select(
+        *by,
         "departure_airport",
         F.col("arrival_airport").alias("airport"),
         "city",

@@ -6,7 +6,7 @@ any join, so repeats weigh what they should without being multiplied out.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def major_cities(
     peaks = large.groupBy("geo_id").agg(F.max("value").alias("total_population"))
     cities = geo_index.where(F.col("level") == CITY_LEVEL).select("geo_id", "geo_name").distinct()
     domestic_peaks = peaks.join(_children(geo_relationships, country), "geo_id", "left_semi")
-    return skew_join(cities, domestic_peaks, "geo_id")
+    return cities.join(domestic_peaks, "geo_id")
 
 
 def _children(geo_relationships: DataFrame, parent: str) -> DataFrame:
@@ -116,10 +116,15 @@ def city_postal_codes(zips: DataFrame) -> DataFrame:
     return zips.groupBy(*pair).agg(F.sum("n_paths").alias("weight"))
 
 
-def city_weather(cities: DataFrame, postal_codes: DataFrame, postal_weather: DataFrame) -> DataFrame:
-    """The cities with a forecast zip, and the mean of their zips' means, however many days each has."""
+def city_weather(
+    cities: DataFrame, postal_codes: DataFrame, postal_weather: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The cities with a forecast zip, and the mean of their zips' means, however many days each has.
+
+    `by` names further columns of `postal_weather` to keep apart.
+    """
     means = [weighted_mean(F.col(name), F.col("weight")).alias(name) for name in WEATHER_MEASURES]
-    weather = skew_join(postal_codes, postal_weather, "postal_code").groupBy("geo_id").agg(*means)
+    weather = skew_join(postal_codes, postal_weather, "postal_code").groupBy("geo_id", *by).agg(*means)
     return cities.join(weather, "geo_id")
 
 

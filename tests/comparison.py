@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -10,6 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from sunward.sources.schemas import SCHEMAS
+from tests.builders import settings
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -18,6 +21,13 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+            rows.explain()
+    return printed.getvalue()
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the raw tables of `folder` as views."""
     connection = duckdb.connect()

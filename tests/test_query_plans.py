@@ -1,7 +1,5 @@
 """The properties of physical plans that matter only at scale, and so would break unnoticed."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -15,18 +13,11 @@ from sunward.plans.datasets import Datasets
 from sunward.queries import sources
 from sunward.sources.documents import parse_home_documents
 from tests.builders import settings
-from tests.comparison import data_dir
+from tests.comparison import data_dir, plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-            rows.explain()
-    return printed.getvalue()
-
-
 @pytest.fixture
 def data(spark):
     return Datasets.open(spark, data_dir("sf0.001"))
@@ -46,6 +37,17 @@ def test_the_home_airport_and_the_needed_columns_reach_both_scans(data):
         assert "remark" not in scan and "received_at" not in scan
 
 
+@pytest.mark.parametrize(("dataset", "most"), [("harmonized_spots_with_attractions", 29), ("origin_spots", 25)])
+def test_the_gold_plans_keep_their_number_of_shuffles(spark, data, dataset, most):
+    with settings(spark, NO_BROADCASTS):
+        assert plan_of(getattr(data, dataset)).count("Exchange hashpartitioning") <= most
+
+
+def test_a_filter_on_the_city_reaches_both_scans_of_the_hierarchy(data):
+    scans = re.findall("FileScan.*", plan_of(data.zip_codes_in_city.where(F.col("city_geo_id") == "wanted")))
+    assert len(scans) == 2 and all(re.search(r"PushedFilters: .*EqualTo\(\w+,wanted\)", scan) for scan in scans)
+
+
 def test_adding_cities_does_not_shuffle_the_messages(spark):
     with settings(spark, NO_BROADCASTS):
         assert "Exchange hashpartitioning" not in plan_of(sources.lookup_enrich(spark, data_dir("sf0.001")))
