@@ -21,7 +21,8 @@ def predict_categories(poi: DataFrame) -> DataFrame:
 
     Each word of a name votes for the categories of the other places that bear it, with the square of
     their share: a word that points one way outweighs one that is found everywhere. A place is taken
-    out of the counts for its own prediction, so the result is a leave-one-out test as well.
+    out of the counts for its own prediction, so the result is a leave-one-out test as well. The
+    prediction is null only if no other place has a category.
     """
     places = materialize(
         poi.where(all_known("poi_id", "poi_name"))
@@ -57,4 +58,5 @@ def _commonest_among_others(places: DataFrame) -> Column:
         F.struct((count - F.col("category").eqNullSafe(name).cast("bigint")).alias("count"), F.lit(name).alias("name"))
         for name, count in leaders
     ]
-    return F.array_max(F.array(*standings))["name"]
+    best = F.array_max(F.array(*standings))
+    return F.when(best["count"] > 0, best["name"])

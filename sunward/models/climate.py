@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.operators.kmeans import cluster_of, fit_centres
 from sunward.operators.neighbours import nearest_neighbours
+from sunward.session import shuffle_partitions
 from sunward.sources.scratch import materialize_measured
 from sunward.vocabulary import WEATHER_MEASURES
 
-_ROWS_PER_PARTITION = 100_000
 # A spread below this is what summing equal values in different orders leaves, not a real difference.
 _NO_SPREAD = 1e-9
 
 
-def _standardized(weather: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """One complete row per key, with its measures in standard deviations as a `vector`, and their number."""
+def _standardized(weather: DataFrame, key: str) -> DataFrame:
+    """One complete row per key, with its measures in standard deviations as a `vector`."""
+    known = weather.select(key, *WEATHER_MEASURES).dropna()
     complete, found = materialize_measured(
-        weather.select(key, *WEATHER_MEASURES).dropna().dropDuplicates([key]),
-        rows=F.count("*"),
+        known.repartition(shuffle_partitions(weather.sparkSession), key).dropDuplicates([key]),
         **{f"mean_{name}": F.avg(name) for name in WEATHER_MEASURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in WEATHER_MEASURES},
     )
@@ -30,25 +27,18 @@ def _standardized(weather: DataFrame, key: str) -> tuple[DataFrame, int]:
     for name in WEATHER_MEASURES:
         mean, spread = found[f"mean_{name}"], found[f"spread_{name}"] or 0
         scaled.append((F.col(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0))
-    return complete.withColumn("vector", F.array(*scaled)), found["rows"]
+    return complete.withColumn("vector", F.array(*scaled))
 
 
 def similar_cities(city_weather: DataFrame, k: int = 5) -> DataFrame:
     """For each city with all four means, the `k` others whose standardized weather is nearest."""
-    cities, _ = _standardized(city_weather, "geo_id")
+    cities = _standardized(city_weather, "geo_id")
     points = cities.select(F.col("geo_id").alias("id"), "vector")
     return nearest_neighbours(points, k).toDF("geo_id", "similar_geo_id", "distance")
 
 
-def climate_clusters(postal_weather: DataFrame, k: int = 6, attempts: int = 3) -> DataFrame:
+def climate_clusters(postal_weather: DataFrame, k: int = 6, attempts: int = 4) -> DataFrame:
     """The postal codes with all four means, each with its k-means `cluster` from the best of several starts."""
-    areas, n_areas = _standardized(postal_weather, "postal_code")
-    if areas.select("vector").distinct().limit(2).count() < 2:
-        return areas.drop("vector").withColumn("cluster", F.lit(0))
-    # The starting centres depend on how rows are laid out, so the layout is made to follow from the data.
-    partitions = math.ceil(n_areas / _ROWS_PER_PARTITION)
-    areas = areas.withColumn("vector", array_to_vector(F.col("vector")))
-    ordered = areas.repartition(partitions, "postal_code").sortWithinPartitions("postal_code").checkpoint()
-    learners = [KMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster") for seed in range(attempts)]
-    best = min((learner.fit(ordered) for learner in learners), key=lambda model: round(model.summary.trainingCost, 3))
-    return best.transform(ordered).drop("vector")
+    areas = _standardized(postal_weather, "postal_code")
+    centres = fit_centres(areas.select(F.col("postal_code").alias("id"), "vector"), k, attempts)
+    return areas.withColumn("cluster", cluster_of(centres)).drop("vector")

@@ -3,47 +3,38 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunward.operators.joins import skew_join
 from sunward.operators.ranking import top_per_group
-from sunward.session import ship_package
-from sunward.sources.scratch import materialize_measured
+from sunward.session import ship_package, shuffle_partitions
+from sunward.sources.scratch import Passes, materialize_measured, measure
 
-_SAMPLES_PER_CELL = 32
-_MAX_DEPTH = 14
 _DISTANCES_AT_ONCE = 1 << 20
+_QUANTILES = [step / 4 for step in range(1, 4)]
 
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 128) -> DataFrame:
     """Rows (id, neighbour, distance) for the `k` nearest other points of each (id, vector) point.
 
-    Space is cut into cells of about `cell_size` points, at medians of a bounded sample. The search
-    in a point's own cell says how far away its neighbours can be at most, and the point then visits
-    every cell within that distance. So the sample affects only the balance, never the result.
+    Space is cut into cells of at most `cell_size` points, however many levels that takes. The search in a
+    point's own cell says how far away its neighbours can be at most, and the point then visits every cell
+    within that distance. So the cuts affect only the balance, never the result.
     """
     ship_package(points.sparkSession)
     # Points in the same place share one search, and k + 1 of them are enough to be anyone's neighbours.
     wanted = k + 1
-    sites, size = materialize_measured(top_per_group(points, ["vector"], ["id"], wanted), rows=F.count("*"))
-    cells = _plan_cells(sites, size["rows"], cell_size, wanted)
+    sites, levels = _cut_into_cells(top_per_group(points, ["vector"], ["id"], wanted), max(cell_size, wanted))
 
-    @F.pandas_udf("bigint")
-    def cell_of(vectors: pd.Series) -> pd.Series:
-        rows, found = cells.within(_matrix(vectors), np.zeros(len(vectors)))
-        return pd.Series(found[np.argsort(rows)])
-
-    def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
-        seekers = residents.loc[residents["position"] == 1, "vector"]
-        _, distances = _nearest(_matrix(seekers), _matrix(residents["vector"]), wanted)
-        radii = distances.max(axis=1) if len(residents) >= wanted else np.full(len(seekers), np.inf)
-        rows, found = cells.within(_matrix(seekers), radii)
-        return pd.DataFrame({"visited": found, "origin": seekers.to_numpy()[rows]})
+    def measure_radii(residents: pd.DataFrame) -> pd.DataFrame:
+        seekers = residents[residents["position"] == 1]
+        _, distances = _nearest(_matrix(seekers["vector"]), _matrix(residents["vector"]), wanted)
+        radii = distances.max(axis=1) if len(residents) >= wanted else seekers["reach"]
+        return pd.DataFrame({"vector": seekers["vector"], "radius": radii * (1 + 1e-9), "cell": ""})
 
     def search(visitors: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or hosts.empty:
@@ -53,9 +44,13 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataF
         names = hosts["host"].to_numpy()[found.ravel()]
         return pd.DataFrame({"vector": origins, "neighbour": names, "distance": distances.ravel()})
 
-    located = sites.withColumn("cell", cell_of("vector"))
-    visits = located.groupBy("cell").applyInPandas(plan_visits, "visited bigint, origin array<double>")
-    hosts = located.select("cell", "id", "vector").toDF("home", "host", "place")
+    tasks = shuffle_partitions(points.sparkSession)
+    by_cell = sites.repartition(tasks, "cell").groupBy("cell")
+    visits = by_cell.applyInPandas(measure_radii, "vector array<double>, radius double, cell string")
+    for splits in levels:
+        visits = _descend(visits, splits, F.col("radius")).select(*visits.columns)
+    visits = visits.select("cell", "vector").toDF("visited", "origin").repartition(tasks, "visited")
+    hosts = sites.select("cell", "id", "vector").toDF("home", "host", "place").repartition(tasks, "home")
     candidates = (
         visits.groupBy("visited")
         .cogroup(hosts.groupBy("home"))
@@ -66,45 +61,47 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataF
     return top_per_group(others, ["id"], ["distance", "neighbour"], k).select("id", "neighbour", "distance")
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """A k-d tree in arrays. Node n sends what is at most its cut to node 2n, and the rest to 2n + 1."""
-
-    depth: int
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    def within(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (row, cell), as two arrays, of each vector and the cells that its radius may reach."""
-        rows, nodes = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
-        for _ in range(self.depth):
-            beyond = vectors[rows, self.axes[nodes]] - self.cuts[nodes]
-            low, high = beyond <= radii[rows], beyond > -radii[rows]
-            rows = np.concatenate([rows[low], rows[high]])
-            nodes = np.concatenate([2 * nodes[low], 2 * nodes[high] + 1])
-        return rows, nodes
-
-
-def _plan_cells(sites: DataFrame, n_sites: int, cell_size: int, least: int) -> _Cells:
-    """Halve a sample again and again along its widest axis, keeping at `least` that many on each side."""
-    depth = min(_MAX_DEPTH, math.ceil(math.log2(max(1, n_sites / cell_size))))
-    cells = _Cells(depth, np.zeros(2**depth, dtype=np.int64), np.full(2**depth, np.inf))
-    if depth == 0:
-        return cells
-    fraction = min(1.0, _SAMPLES_PER_CELL * 2**depth / n_sites)
-    parts = {1: np.array([row.vector for row in sites.sample(fraction, seed=0).select("vector").collect()])}
-    for node in range(1, 2**depth):
-        part = parts.pop(node, ())
-        if len(part) < 2 * least:
-            continue
-        for axis in np.argsort(-part.std(axis=0)):
-            cut = np.median(part[:, axis])
-            low = part[:, axis] <= cut
-            if least <= low.sum() <= len(part) - least:
-                cells.axes[node], cells.cuts[node] = axis, cut
-                parts[2 * node], parts[2 * node + 1] = part[low], part[~low]
-                break
-    return cells
+def _cut_into_cells(sites: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The sites with their `cell`, and each level's splits. Within its `reach`, a site has over `cell_size` others."""
+    passes, levels = Passes(), []
+    sites = passes.store(sites.withColumns({"cell": F.lit(""), "reach": F.lit(math.inf)}))
+    dimensions = measure(sites, n=F.max(F.size("vector")))["n"]
+    while dimensions:
+        splits, found = materialize_measured(_splits(sites, dimensions, cell_size), cells=F.count("*"))
+        if not found["cells"]:
+            break
+        levels.append(splits)
+        moved = _descend(sites, splits, F.lit(0.0)).withColumn("reach", F.coalesce("diameter", "reach"))
+        sites = passes.store(moved.select(*sites.columns))
+    return sites, levels
+
+
+def _splits(sites: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
+    """Rows (cell, axis, cuts, diameter) that divide each crowded cell at the quartiles of its widest axis."""
+
+    def describe(axis: int) -> Column:
+        value = F.col("vector")[axis]
+        # A cut at the largest value would split nothing off, so the smallest value stands in for it.
+        cuts = F.array_remove(F.array_distinct(F.percentile_approx(value, _QUANTILES, 100)), F.max(value))
+        cuts = F.when(F.size(cuts) > 0, cuts).otherwise(F.array(F.min(value)))
+        return F.struct((F.max(value) - F.min(value)).alias("width"), F.lit(axis).alias("axis"), cuts.alias("cuts"))
+
+    cells = sites.groupBy("cell").agg(F.count("*").alias("n"), F.array(*map(describe, range(dimensions))).alias("axes"))
+    diameter = F.sqrt(sum(F.col("axes")[axis]["width"] ** 2 for axis in range(dimensions)))
+    crowded = cells.where(F.col("n") > cell_size).withColumn("widest", F.array_max("axes"))
+    return crowded.select("cell", "widest.axis", "widest.cuts", diameter.alias("diameter"))
+
+
+def _descend(rows: DataFrame, splits: DataFrame, radius: Column) -> DataFrame:
+    """Replace each row's `cell`, if it is split, by those of its parts that lie within `radius` of the `vector`."""
+
+    def part_at(value: Column) -> Column:
+        return F.array_size(F.filter("cuts", lambda cut: cut < value))
+
+    value = F.get("vector", F.col("axis"))
+    parts = F.explode_outer(F.sequence(part_at(value - radius), part_at(value + radius)))
+    divided = rows.join(splits, "cell", "left").withColumn("part", parts)
+    return divided.withColumn("cell", F.concat_ws("", "cell", "part"))
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:

@@ -12,7 +12,7 @@ from sunward.queries import flights, loads, predictions
 from sunward.queries.expected import expected_sql
 from sunward.sources.raw import Sources
 from sunward.vocabulary import WEATHER_MEASURES
-from tests.builders import estimate, frame, june, message, raw
+from tests.builders import estimate, frame, june, message, raw, settings
 from tests.comparison import assert_rows, data_dir, duckdb_over
 
 WEATHER = ", ".join(f"{name} double" for name in WEATHER_MEASURES)
@@ -142,7 +142,9 @@ def test_climate_clusters_are_tight_and_repeatable(spark, sample):
     within = standard - standard.groupby(clustered.cluster).transform("mean")
     assert clustered.cluster.between(0, 5).all()
     assert (within**2).sum().sum() <= 0.3 * (standard**2).sum().sum()
-    assert groups(climate.climate_clusters(result.drop("cluster").repartition(5)).toPandas()) == groups(clustered)
+    assert len(result.inputFiles()) > 1
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert groups(climate.climate_clusters(result.drop("cluster").repartition(5)).toPandas()) == groups(clustered)
 
 
 @pytest.mark.parametrize("n_areas", [0, 1, 3])
@@ -167,3 +169,8 @@ def test_a_places_own_category_never_affects_its_prediction(spark, name, expecte
     for own in ("Zoo", "Cafe", "Bar", None):
         scored = categories.predict_categories(raw(spark, "poi", [*others, ("me", name, own)]))
         assert {row.poi_id: row.predicted_category for row in scored.collect()}["me"] == expected
+
+
+def test_the_only_place_with_a_category_gets_no_prediction(spark):
+    scored = categories.predict_categories(raw(spark, "poi", [("1", "Hill Zoo", "Zoo"), ("2", "Beans", None)]))
+    assert_rows(scored, [("1", "zoo", None), ("2", None, "zoo")])
