@@ -7,6 +7,9 @@ most max|r| of each node's own score, so that is the test for stopping.
 Adding r to x turns the residual into Ar, which is plain power iteration. A pass computes r, Ar, A²r
 and so on in one Spark job, and then adds the mix of them that leaves the least residual. This
 extrapolation saves most of the steps; only the vectors' inner products leave the executors.
+
+The edges are partitioned once. If the nodes' state measures small, it is broadcast to edges partitioned by
+their target, and a step shuffles nothing. Otherwise they are partitioned by source, and it shuffles only sums.
 """
 
 from __future__ import annotations
@@ -19,27 +22,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunward.operators.graph import with_stays
-from sunward.operators.joins import skew_join
-from sunward.sources.scratch import materialize, materialize_measured
+from sunward.operators.joins import BROADCAST_BYTES, skew_join
+from sunward.session import shuffle_partitions
+from sunward.sources.scratch import Passes, materialize, materialize_measured, measure
 
 _STEPS_PER_PASS = 8
 _POWERS = [f"power_{step}" for step in range(_STEPS_PER_PASS + 1)]
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Rows (node, score) for edges (src, dst, weight) with positive weights. The scores add up to 1."""
     edges = materialize(edges)
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     shares = skew_join(edges, outgoing, "src").select(
         "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    links, graph = materialize_measured(with_stays(shares), links=F.count("*"))
+    node_bytes = F.when(F.col("stay"), F.octet_length(F.col("src").cast("string")) + 8 * (len(_POWERS) + 3))
+    links, graph = materialize_measured(with_stays(shares), state_bytes=F.sum(node_bytes))
+    if not graph["state_bytes"]:
+        return links.select(F.col("src").alias("node"), F.col("share").alias("score"))
+    is_small = graph["state_bytes"] <= max_broadcast_bytes
+    # A cached partition that is lost is read again from the stored links.
+    links = links.repartition(shuffle_partitions(edges.sparkSession), "dst" if is_small else "src").persist()
+    try:
+        links.count()
+        return _solve(links, is_small, tolerance)
+    finally:
+        links.unpersist()
+
+
+def _solve(links: DataFrame, is_small: bool, tolerance: float) -> DataFrame:
     state = links.where("stay").select(F.col("src").alias("node"), F.lit(0.0).alias("x"), F.lit(1.0).alias("r"))
-    if not graph["links"]:
-        return state.select("node", F.col("x").alias("score"))
-
+    passes = Passes()
     while True:
-        powers, gram = _residual_powers(state, links)
+        powers = passes.store(_residual_powers(state, links, is_small))
+        gram = _inner_products(powers)
         # Plain steps always shrink the residual's absolute sum, so the better of the two converges.
         candidates = [_advance(weights) for weights in (_best_weights(gram), np.ones(_STEPS_PER_PASS))]
         outcomes = powers.agg(*[F.struct(F.sum(F.abs(r)), F.max(F.abs(r)), F.sum(x)) for x, r in candidates]).first()
@@ -49,25 +68,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         state = powers.select("node", x.alias("x"), r.alias("r"))
 
 
-def _residual_powers(state: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Each node's x, r, Ar, A²r and so on, and the inner products of those residuals."""
+def _residual_powers(state: DataFrame, links: DataFrame, is_small: bool) -> DataFrame:
+    """Each node's x, r, Ar, A²r and so on."""
     state = state.withColumnRenamed("r", _POWERS[0])
     own = {name: F.max(F.when(F.col("stay"), F.col(name))).alias(name) for name in ("x", *_POWERS)}
     for step in range(1, len(_POWERS)):
         received = F.coalesce(F.sum(F.col("share") * F.col(_POWERS[step - 1])), F.lit(0.0))
         state = (
-            state.join(links, F.col("node") == F.col("src"))
+            links.join(state.hint("broadcast" if is_small else "shuffle_hash"), F.col("node") == F.col("src"))
             .groupBy(F.col("dst").alias("node"))
             .agg(*[own[name] for name in ("x", *_POWERS[:step])], received.alias(_POWERS[step]))
         )
+    return state
+
+
+def _inner_products(powers: DataFrame) -> np.ndarray:
     pairs = list(combinations_with_replacement(range(len(_POWERS)), 2))
-    state, products = materialize_measured(
-        state, **{f"product_{i}_{j}": F.sum(F.col(_POWERS[i]) * F.col(_POWERS[j])) for i, j in pairs}
-    )
+    products = measure(powers, **{f"product_{i}_{j}": F.expr(f"sum({_POWERS[i]} * {_POWERS[j]})") for i, j in pairs})
     gram = np.empty((len(_POWERS), len(_POWERS)))
     for i, j in pairs:
         gram[i, j] = gram[j, i] = products[f"product_{i}_{j}"]
-    return state, gram
+    return gram
 
 
 def _best_weights(gram: np.ndarray) -> np.ndarray:

@@ -99,8 +99,10 @@ def test_connected_components(spark, costs):
     assert_rows(graph.connected_components(frame(spark, "src int, dst int", pairs)), expected)
 
 
-def test_pagerank_reaches_the_exact_limit(edges, costs):
-    assert dict(pagerank(edges.withColumnRenamed("cost", "weight")).collect()) == exact_pagerank(costs)
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0])
+def test_pagerank_reaches_the_exact_limit(edges, costs, max_broadcast_bytes):
+    scores = pagerank(edges.withColumnRenamed("cost", "weight"), max_broadcast_bytes=max_broadcast_bytes)
+    assert dict(scores.collect()) == exact_pagerank(costs)
 
 
 def test_pagerank_of_no_edges(spark):
