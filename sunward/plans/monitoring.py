@@ -1,4 +1,4 @@
-"""Reports on the log of whichever scheduler runs the refresh and the notification."""
+"""Reports on a log of refreshes and notifications: a deployment's own, or that of the scheduler that runs them."""
 
 from __future__ import annotations
 
@@ -17,6 +17,8 @@ from sunward.vocabulary import NOTIFICATION_TASK, REFRESH_TASK
 # Run states, as the log spells them.
 SUCCEEDED, FAILED, SCHEDULED, EXECUTING = "SUCCEEDED", "FAILED", "SCHEDULED", "EXECUTING"
 
+_HOUR = timedelta(hours=1)
+
 
 def _moment(as_of: datetime | None) -> Column:
     return utc_now() if as_of is None else timestamp(as_of)
@@ -37,11 +39,10 @@ def run_history(
 
 
 def upcoming_runs(run_log: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The scheduled runs with the seconds until each is due, negative if overdue. `as_of` defaults to now."""
+    """The scheduled runs, soonest first, with the seconds until each, negative if overdue. `as_of` defaults to now."""
     next_run = epoch_seconds(F.col("scheduled_time")) - epoch_seconds(_moment(as_of))
-    return run_log.where(F.col("state") == SCHEDULED).select(
-        "run_id", next_run.alias("next_run"), "scheduled_time", "name", "state"
-    )
+    scheduled = run_log.where(F.col("state") == SCHEDULED).orderBy("scheduled_time", "run_id")
+    return scheduled.select("run_id", next_run.alias("next_run"), "scheduled_time", "name", "state")
 
 
 def refresh_outcomes(run_log: DataFrame) -> DataFrame:
@@ -115,18 +116,17 @@ def stuck_runs(
     )
 
 
-def peak_concurrency(run_log: DataFrame) -> DataFrame:
-    """The most finished runs that were executing at once, per environment and hour in which one began or ended.
+def peak_concurrency(run_log: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The most runs that were executing at once, per environment and hour in which any was.
 
-    Starts and ends are summed in time order within each hour, and the hours' net changes give the
-    number of runs that each hour begins with.
+    A run that is still executing counts until `as_of`, by default now. Starts and ends are summed in time
+    order within each hour, and the hours' net changes give the number of runs that carry on from each.
     """
-    steps = [
-        F.struct(F.col(time).alias("at"), F.lit(step).alias("step"))
-        for time, step in (("started_time", 1), ("completed_time", -1))
-    ]
+    start = F.col("started_time")
+    end = F.coalesce("completed_time", F.when(F.col("state") == EXECUTING, _moment(as_of)))
+    steps = [F.struct(time.alias("at"), F.lit(step).alias("step")) for time, step in ((start, 1), (end, -1))]
     hourly = (
-        run_log.where(F.col("started_time") < F.col("completed_time"))
+        run_log.where(start < end)
         .select("environment", F.inline(F.array(*steps)))
         .groupBy("environment", start_of_hour(F.col("at")).alias("hour"), "at")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("n_started"))
@@ -139,5 +139,18 @@ def peak_concurrency(run_log: DataFrame) -> DataFrame:
             F.greatest(F.max("rise"), F.when(F.min("at") > F.col("hour"), 0)).alias("rise"),
         )
     )
-    opening = F.sum("net").over(Window.partitionBy("environment").orderBy("hour")) - F.col("net")
-    return hourly.select("environment", "hour", "n_started", (opening + F.col("rise")).alias("peak_running"))
+    in_order = Window.partitionBy("environment").orderBy("hour")
+    until_next = seconds_between(F.col("hour"), F.lead("hour").over(in_order)) / _HOUR.total_seconds()
+    covered = F.when(F.col("carried") > 0, F.col("until_next").cast("int")).otherwise(1)
+    later, carried = F.col("later"), F.col("carried")
+    return (
+        hourly.withColumns({"carried": F.sum("net").over(in_order), "until_next": until_next})
+        .withColumn("later", F.explode(F.sequence(F.lit(0), covered - 1)))
+        .select(
+            "environment",
+            (F.col("hour") + later * F.lit(_HOUR)).alias("hour"),
+            F.when(later == 0, F.col("n_started")).otherwise(0).alias("n_started"),
+            F.when(later == 0, carried - F.col("net") + F.col("rise")).otherwise(carried).alias("peak_running"),
+        )
+        .where(F.col("peak_running") > 0)
+    )

@@ -41,6 +41,6 @@ def stuck_runs(spark: SparkSession, data_dir: str, as_of: datetime | None = LOG_
     return monitoring.stuck_runs(Sources(spark, data_dir)["run_log"], as_of)
 
 
-def task_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_concurrency(spark: SparkSession, data_dir: str, as_of: datetime | None = LOG_TAKEN_AT) -> DataFrame:
     """How many runs each environment has to carry at once, hour by hour, to size its compute."""
-    return monitoring.peak_concurrency(Sources(spark, data_dir)["run_log"])
+    return monitoring.peak_concurrency(Sources(spark, data_dir)["run_log"], as_of)

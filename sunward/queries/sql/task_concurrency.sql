@@ -1,12 +1,15 @@
 WITH runs AS (
-    SELECT * FROM run_log WHERE started_time < completed_time
+    SELECT *, coalesce(completed_time, if(state = 'EXECUTING', TIMESTAMP '2025-06-30', NULL)) AS ended
+    FROM run_log
+    WHERE started_time < ended
 ), moments AS (
-    SELECT DISTINCT environment, unnest([moment, date_trunc('hour', moment)]) AS moment
-    FROM (SELECT environment, unnest([started_time, completed_time]) AS moment FROM runs)
+    SELECT DISTINCT environment,
+           unnest(list_append(range(date_trunc('hour', started_time), ended, INTERVAL 1 HOUR), started_time)) AS moment
+    FROM runs
 ), levels AS (
-    SELECT m.environment, moment, count(run_id) AS running, count(*) FILTER (started_time = moment) AS starting
+    SELECT m.environment, moment, count(*) AS running, count(*) FILTER (started_time = moment) AS starting
     FROM moments m
-    LEFT JOIN runs r ON r.environment = m.environment AND started_time <= moment AND moment < completed_time
+    JOIN runs r ON r.environment = m.environment AND started_time <= moment AND moment < ended
     GROUP BY ALL
 )
 SELECT environment, date_trunc('hour', moment) AS hour, sum(starting)::BIGINT AS n_started, max(running) AS peak_running

@@ -16,7 +16,7 @@ def test_upcoming_runs_count_whole_seconds_also_when_overdue(spark):
     offsets = {1: 90.9, 2: -30, 3: -0.1}
     rows = [run(run_id, "SCHEDULED", june(2) + timedelta(seconds=offset)) for run_id, offset in offsets.items()]
     upcoming = monitoring.upcoming_runs(raw(spark, "run_log", [*rows, run(4, "SUCCEEDED", june(3))]), june(2))
-    assert_rows(upcoming.select("run_id", "next_run"), [(1, 90), (2, -30), (3, -1)])
+    assert upcoming.select("run_id", "next_run").collect() == [(2, -30), (3, -1), (1, 90)]
 
 
 def test_history_starts_exactly_a_day_back_and_has_no_end(spark):
@@ -38,4 +38,15 @@ def test_a_run_that_ends_as_another_starts_does_not_overlap_it(spark):
     spans = [(june(1, 0, 10), june(1, 3)), (june(1, 0, 20), june(1, 1, 30)), (june(1, 1, 30), june(1, 1, 40))]
     rows = [run(n, "FAILED", start, started_time=start, completed_time=end) for n, (start, end) in enumerate(spans)]
     hours = monitoring.peak_concurrency(raw(spark, "run_log", rows)).drop("environment")
-    assert_rows(hours, [(june(1, 0), 2, 2), (june(1, 1), 1, 2), (june(1, 3), 0, 0)])
+    assert_rows(hours, [(june(1, 0), 2, 2), (june(1, 1), 1, 2), (june(1, 2), 0, 1)])
+
+
+def test_an_open_run_counts_in_every_hour_until_the_report(spark):
+    rows = [
+        run(1, "EXECUTING", june(1), started_time=june(1, 0, 50)),
+        run(2, "SUCCEEDED", june(1), started_time=june(1, 2, 5), completed_time=june(1, 2, 10)),
+        run(3, "SCHEDULED", june(1)),
+    ]
+    hours = monitoring.peak_concurrency(raw(spark, "run_log", rows), june(1, 4, 30)).drop("environment")
+    peaks = [(1, 1), (0, 1), (1, 2), (0, 1), (0, 1)]
+    assert_rows(hours, [(june(1, hour), *figures) for hour, figures in enumerate(peaks)])
