@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunward.operators.joins import skew_join
+from sunward.operators.joins import expanding_join, skew_join
 from sunward.sources.scratch import Passes, materialize, materialize_measured, measure
 
 _STEPS_PER_PASS = 4
@@ -82,6 +82,29 @@ def cheapest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return _spread(edges.select("src", "dst", "cost"), origins, keep_cheapest).where(F.size("path") > 1)
 
 
+def earliest_arrivals(trips: DataFrame, starts: DataFrame, ready: Column, transfer: Column) -> DataFrame:
+    """Rows (node, time, path) over trips (id, src, dst, leaves, arrives), setting out from `ready` on.
+
+    Changing trips takes at least `transfer`. `path` has the ids of the fewest trips that arrive at that time:
+    each step allows one trip more, and a node keeps its path until a step improves its time.
+    """
+    stay = F.col("stay")
+    offer = F.struct(
+        F.when(stay, F.col("time")).otherwise(F.col("arrives")).alias("time"),
+        (~stay).alias("active"),
+        F.when(stay, F.col("path")).otherwise(F.array_append("path", F.col("id"))).alias("path"),
+    )
+
+    def keep_earliest(sent: DataFrame) -> DataFrame:
+        caught = sent.where(stay | (F.col("leaves") >= F.col("time") + transfer))
+        return caught.groupBy(F.col("dst").alias("node")).agg(F.min(offer).alias("best")).select("node", "best.*")
+
+    no_trips = F.array().cast(f"array<{dict(trips.dtypes)['id']}>")
+    origins = starts.toDF("node").withColumns({"time": ready - transfer, "active": F.lit(True), "path": no_trips})
+    reached = _spread(trips.select("id", "src", "dst", "leaves", "arrives"), origins, keep_earliest)
+    return reached.where(F.size("path") > 0)
+
+
 def reachable_pairs(edges: DataFrame) -> DataFrame:
     """Rows (src, dst, hops) for all pairs of different nodes with a path, and its shortest length.
 
@@ -95,7 +118,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     while found["longest"] == covered:
         heads = newest.where(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
         longer = (
-            heads.join(known.withColumnRenamed("src", "via"), "via")
+            expanding_join(heads, known.withColumnRenamed("src", "via"), "via", spread_by="src")
             .where(is_pair)
             .groupBy("src", "dst")
             .agg((F.min("hops") + covered).alias("hops"))

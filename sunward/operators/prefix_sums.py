@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,28 +11,38 @@ from sunward.session import shuffle_partitions
 from sunward.sources.scratch import materialize
 
 
-def total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str) -> DataFrame:
-    """Add, as `name`, the sum of the integer `amount` over the rows of the same key that come earlier.
+def totals_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name, the sum of its integer amount over the rows of the same key that come earlier.
 
-    With an amount of 1 this numbers the rows from 0. Rows that tie in `order` are counted one after the
-    other. The rows are cut into even ranges of (keys, order) and stored, so a retry sees the same ranges.
-    Only a range's first key can have begun earlier, so one broadcast row per range carries the totals over.
+    Rows that tie in `order` are counted one after the other. The rows are cut into even ranges of (keys, order)
+    and stored, so a retry sees the same ranges. Only a range's first key can have begun earlier, so one
+    broadcast row per range carries the totals over.
     """
     ranges = shuffle_partitions(rows.sparkSession)
     cut = rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
-    stored = materialize(cut).withColumn("_stretch", F.struct("_range", *keys))
+    stretch = F.struct("_range", *keys).alias("_stretch")
+    stored = materialize(cut)
 
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried_totals = F.struct(*[F.sum(name).over(earlier_ranges).alias(name) for name in amounts])
     carried = (
         stored.groupBy("_range", *keys)
-        .agg(F.sum(amount).alias("_total"))
-        .select(F.struct("_range", *keys).alias("_stretch"), F.sum("_total").over(earlier_ranges).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .select(stretch, carried_totals.alias("_carried"), F.count("*").over(earlier_ranges).alias("_n_ranges"))
+        .where(F.col("_n_ranges") > 0)
     )
     earlier_rows = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = [(F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}")).alias(name) for name in amounts]
     return (
         stored.repartitionById(ranges, "_range")
-        .withColumn(name, F.sum(amount).over(earlier_rows))
+        .select("*", stretch, *[F.sum(amount).over(earlier_rows).alias(name) for name, amount in amounts.items()])
         .join(F.broadcast(carried), "_stretch", "left")
-        .select(*rows.columns, (F.zeroifnull(name) + F.zeroifnull("_carried")).alias(name))
+        .select(*rows.columns, *totals)
     )
+
+
+def total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str) -> DataFrame:
+    """`totals_before` for one amount. With an amount of 1, this numbers each key's rows from 0."""
+    return totals_before(rows, keys, order, {name: amount})

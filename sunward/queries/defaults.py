@@ -11,4 +11,10 @@ END_OF_TRAINING = datetime(2025, 6, 23)
 # When the run log was taken from the scheduler.
 LOG_TAKEN_AT = datetime(2025, 6, 30)
 
+# When travelers set out from home.
+FIRST_DEPARTURE = datetime(2025, 6, 2)
+
+# From when on a history is filled a second time.
+REFILL_FROM = datetime(2025, 6, 12)
+
 RECIPIENT = "owner@mail.example"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sunward.plans import flights, network, trips
+from sunward.plans import connections, flights, network, trips
 from sunward.plans.datasets import Datasets
+from sunward.queries.defaults import FIRST_DEPARTURE
 from sunward.sources.raw import Sources
 from sunward.sources.scratch import new_folder
 from sunward.sources.tables import AppendTable
@@ -62,6 +65,22 @@ def lowest_co2_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.lowest_co2(data.routes, data.home)
 
 
+def earliest_arrival_from_home(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = FIRST_DEPARTURE,
+    min_connection: timedelta = connections.MIN_CONNECTION,
+) -> DataFrame:
+    """How early each airport can be reached from home over the scheduled flights, and by which ones."""
+    data = Datasets.open(spark, data_dir)
+    return connections.earliest_arrivals(data.sources["flight_status"], data.home, start, min_connection)
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many connections are broken by delays or cancellations, per origin and transfer airport."""
+    return connections.broken_connections(Sources(spark, data_dir)["flight_status"])
+
+
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each airport is to the flight network."""
     return network.hub_rank(Sources(spark, data_dir)["flight_status"])
