@@ -15,8 +15,11 @@ from sunward import queries
 from sunward.jobs.daily import run_daily
 from sunward.jobs.deployment import Environment
 from sunward.operators.completion import MODEL_SETTING, configured_model
+from sunward.plans.monitoring import run_history
 from sunward.session import build_session
 from sunward.sources.raw import Sources
+from sunward.sources.schemas import SCHEMAS
+from sunward.sources.tables import AppendTable
 from sunward.streaming.inbox import STREAMS, open_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -38,7 +41,9 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = named_queries()[arguments.name](_session(arguments), arguments.data)
+    query = named_queries()[arguments.name]
+    timing = {"as_of": arguments.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(_session(arguments), arguments.data, **timing)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -62,6 +67,12 @@ def _run(arguments: argparse.Namespace) -> None:
         print(f"To: {message.recipient}\nSubject: {message.subject}\n\n{message.body}\n")
 
 
+def _history(arguments: argparse.Namespace) -> None:
+    path = Environment(arguments.environment, arguments.root).table("gold", "run_log")["path"]
+    log = AppendTable(build_session(arguments.master, {}), path, SCHEMAS["run_log"])
+    run_history(log.read(), arguments.as_of).show(100, truncate=60)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     job = open_stream(arguments.name, Sources(spark, arguments.data), arguments.inbox, arguments.folder)
@@ -83,11 +94,14 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="the Spark master, unless spark-submit names it")
     shared.add_argument("--model", metavar="MODULE:FUNCTION", help="a text model: a function from prompt to answer")
 
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--as-of", type=datetime.fromisoformat, help="the UTC time of a report on runs; default: now")
+
     parser = argparse.ArgumentParser(prog="sunward", description="Find vacation spots with PySpark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="list the ready-made queries").set_defaults(handler=_list)
 
-    query = commands.add_parser("query", parents=[shared], help="show or store a query's result")
+    query = commands.add_parser("query", parents=[shared, timed], help="show or store a query's result")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of the listed queries")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -105,6 +119,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--attractions", action=argparse.BooleanOptionalAction, default=Environment.with_attractions)
     run.set_defaults(handler=_run)
 
+    history = commands.add_parser("history", parents=[timed], help="show an environment's own runs of the last day")
+    history.add_argument("--root", required=True, help="the folder that holds the environments")
+    history.add_argument("--environment", default="prod")
+    history.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    history.set_defaults(handler=_history)
+
     stream = commands.add_parser("stream", parents=[shared], help="run or resume a streaming job")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder with a subfolder of arriving files for each feed")

@@ -10,16 +10,20 @@ from sunward.operators.ranking import last_per_key
 from sunward.sources.files import list_files, read_files
 from sunward.sources.tables import AppendTable
 
-BRONZE_SCHEMA = "path string, length bigint, modified_ns bigint, landed_at timestamp_ntz, content binary"
+BRONZE_SCHEMA = "path string, length bigint, modified_ns bigint, landed_at timestamp_ntz, content binary, sha256 string"
 
 _FINGERPRINT = ["path", "length", "modified_ns"]
 
 
-def land_files(bronze: AppendTable, folder: str) -> None:
-    """Append the files below `folder` that are new or changed since they last landed; others are not opened."""
+def land_files(bronze: AppendTable, folder: str, manifest: DataFrame | None = None) -> None:
+    """Append the files below `folder`, or those in its `manifest`, whose content is not the last that landed.
+
+    A file with the length and time of that version is not even opened.
+    """
     landed = _newest(bronze.read().drop("content"))
-    fresh = list_files(bronze.spark, folder).join(landed, _FINGERPRINT, "left_anti")
-    bronze.append(read_files(fresh, folder).withColumn("landed_at", utc_now()))
+    touched = list_files(bronze.spark, folder, manifest).join(landed, _FINGERPRINT, "left_anti")
+    files = read_files(touched, folder).withColumns({"landed_at": utc_now(), "sha256": F.sha2("content", 256)})
+    bronze.append(files.join(landed, ["path", "sha256"], "left_anti"))
 
 
 def landed_texts(bronze: AppendTable) -> DataFrame:

@@ -1,8 +1,8 @@
 """The daily run: from raw sources and staged files to the gold table and a recommendation.
 
-The merge and the messages are written under the run's id. Starting a run again, in the same session or
-another, therefore skips what has finished and does the rest. Until the merge has succeeded, a restart
-also lands the staged files that have changed, so a run that failed on a bad file can be repaired.
+The merge and the messages are written under the run's id, and both tasks log their attempts. Starting a run
+again, in the same session or another, therefore skips what has finished and does the rest. Until the merge has
+succeeded, a restart also lands the staged files that have changed, so a run that failed on one can be repaired.
 """
 
 from __future__ import annotations
@@ -12,21 +12,35 @@ from sunward.jobs.notification import notify
 from sunward.operators.completion import TextModel
 from sunward.plans.shortlist import Criteria
 from sunward.sources.raw import Sources
-from sunward.sources.schemas import ATTRACTION_TABLES, EXTERNAL_SCHEMAS
+from sunward.vocabulary import NOTIFICATION_TASK, REFRESH_TASK
 
 
-def deploy_and_refresh(sources: Sources, environment: Environment, run_id: int) -> Deployment:
-    """The first half of a run: check the sources, land the files, publish silver and merge into gold."""
-    sources.check(name for name in EXTERNAL_SCHEMAS if environment.with_attractions or name not in ATTRACTION_TABLES)
-    label = f"run-{run_id}"
+def _refresh(sources: Sources, environment: Environment, label: str) -> tuple[Deployment, int]:
+    """The deployment after its refresh task has succeeded, and that task's id in the log."""
+    # A first deployment on faulty sources is refused before anything exists. Later, the failure is logged.
+    is_first = not environment.is_deployed(sources.spark)
+    if is_first:
+        sources.check(environment.sources)
     deployment = Deployment(sources.spark, environment)
-    if not deployment.vacation_spots.holds(label):
+
+    def refresh() -> None:
+        if deployment.vacation_spots.holds(label):
+            return
+        if not is_first:
+            sources.check(environment.sources)
         deployment.configure(sources)
         deployment.publish_silver(sources)
         deployment.refresh(label)
-    elif not deployment.has_views():
+
+    task_id = deployment.run_log.run(REFRESH_TASK, label, refresh)
+    if not deployment.has_views():
         deployment.publish_silver(sources)
-    return deployment
+    return deployment, task_id
+
+
+def deploy_and_refresh(sources: Sources, environment: Environment, run_id: int) -> Deployment:
+    """The first half of a run: check the sources, land the files, publish silver and merge into gold."""
+    return _refresh(sources, environment, f"run-{run_id}")[0]
 
 
 def run_daily(
@@ -38,7 +52,12 @@ def run_daily(
     criteria: Criteria | None = None,
 ) -> Deployment:
     """Refresh an environment and, once that has succeeded, write its recommendation to the outbox."""
-    deployment = deploy_and_refresh(sources, environment, run_id)
+    label = f"run-{run_id}"
+    deployment, refresh_id = _refresh(sources, environment, label)
     criteria = criteria or Criteria(needs_attractions=environment.with_attractions)
-    notify(deployment.vacation_spots.read(), deployment.outbox, run_id, recipient, model, criteria)
+
+    def recommend() -> None:
+        notify(deployment.vacation_spots.read(), deployment.outbox, run_id, recipient, model, criteria)
+
+    deployment.run_log.run(NOTIFICATION_TASK, label, recommend, predecessor=refresh_id)
     return deployment

@@ -3,41 +3,30 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sunward.jobs import bronze, gold
 from sunward.jobs.notification import OUTBOX_SCHEMA
+from sunward.jobs.run_log import RunLog
+from sunward.jobs.silver_views import CITY_FUNCTION, VIEWS, view_query
 from sunward.plans import destinations
 from sunward.plans.datasets import MAJOR_US_CITIES, Datasets, Scope
 from sunward.sources import catalog
 from sunward.sources.documents import AIRPORT_LIST_FILE, HOME_FILE
 from sunward.sources.filesystem import FileSystem
 from sunward.sources.raw import SourceError, Sources
+from sunward.sources.schemas import ATTRACTION_TABLES, EXTERNAL_SCHEMAS, SCHEMAS
 from sunward.sources.scratch import new_folder
 from sunward.sources.tables import AppendTable, VersionedTable
-from sunward.vocabulary import ATTRACTION_CATEGORIES, CO2, ROUTE, ROUTE_MEASURES, STATUS_ROUTE, WEATHER_MEASURES
 
 LAYERS = ("bronze", "silver", "gold")
-CITY_FUNCTION = "get_city_for_airport"
 _LOOKUP_SCHEMA = "iata string, city string"
 
-# The silver views and their columns. Each comes after those that it builds on.
-SILVER_VIEWS = {
-    "flight_emissions": (*ROUTE, CO2),
-    "flight_punctuality": (*STATUS_ROUTE, "punctual_pct"),
-    "flights_from_home": (*ROUTE, "arrival_city", *ROUTE_MEASURES),
-    "weather_forecast": ("postal_code", *WEATHER_MEASURES),
-    "major_us_cities": ("geo_id", "geo_name", "total_population"),
-    "zip_codes_in_city": ("city_geo_id", "city_geo_name", "zip_geo_id", "zip_geo_name"),
-    "weather_joined_with_major_cities": ("geo_id", "geo_name", "total_population", *WEATHER_MEASURES),
-    "attractions": ("geo_id", "geo_name", *ATTRACTION_CATEGORIES),
-}
-
 
 @dataclass(frozen=True)
 class Environment:
@@ -65,11 +54,26 @@ class Environment:
         """A place beside the layer's tables, so that dropping the database cannot take their files along."""
         return f"{self.folder(layer)}.db"
 
+    def declare_database(self, spark: SparkSession, layer: str) -> None:
+        catalog.declare_database(spark, self.database(layer), self.database_location(layer))
+
+    def table(self, layer: str, table: str) -> dict[str, str]:
+        """The `path` and the catalog `name` of a table."""
+        return {"path": f"{self.folder(layer)}/{table}", "name": f"{self.database(layer)}.{table}"}
+
+    def is_deployed(self, spark: SparkSession) -> bool:
+        return FileSystem(spark, self.root).exists(self.folder("gold"))
+
+    @property
+    def sources(self) -> list[str]:
+        """The raw tables that this environment reads."""
+        return [name for name in EXTERNAL_SCHEMAS if self.with_attractions or name not in ATTRACTION_TABLES]
+
     @property
     def views(self) -> dict[str, str]:
         """Each silver view of this environment and the name under which it is published."""
-        wanted = [view for view in SILVER_VIEWS if view != "attractions" or self.with_attractions]
-        return {view: f"{self.database('silver')}_{view}" for view in wanted}
+        wanted = [view for view in VIEWS if view != "attractions" or self.with_attractions]
+        return {view: f"{self.database('silver')}.{view}" for view in wanted}
 
 
 @contextmanager
@@ -82,21 +86,19 @@ def trial_environment(spark: SparkSession, name: str) -> Iterator[Environment]:
     try:
         yield Environment(name, new_folder(spark, "trial"), project)
     finally:
-        for view in spark.sql(f"SHOW VIEWS LIKE '{project}_*'").collect():
-            spark.catalog.dropTempView(view.viewName)
         for (database,) in spark.sql(f"SHOW DATABASES LIKE '{project}_*'").collect():
             spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
-class _PublishedDatasets(Datasets):
-    """Datasets that find an airport's city by calling the published function."""
-
-    def __init__(self, sources: Sources, environment: Environment, city_function: str):
-        super().__init__(sources, environment.branch, environment.scope)
-        self._city_function = city_function
-
-    def with_arrival_city(self, routes: DataFrame) -> DataFrame:
-        return routes.withColumn("arrival_city", F.call_function(self._city_function, F.col("arrival_airport")))
+def gold_table(spark: SparkSession, environment: Environment) -> VersionedTable:
+    """Declare an environment's gold database and its table of vacation spots, and nothing else."""
+    environment.declare_database(spark, "gold")
+    return gold.declare_gold(
+        spark,
+        with_attractions=environment.with_attractions,
+        retention_days=environment.retention_days,
+        **environment.table("gold", "vacation_spots"),
+    )
 
 
 class Deployment:
@@ -105,36 +107,28 @@ class Deployment:
     def __init__(self, spark: SparkSession, environment: Environment):
         self.spark = spark
         self.environment = environment
-        for layer in LAYERS:
-            catalog.declare_database(spark, environment.database(layer), environment.database_location(layer))
-        self.raw_files = AppendTable(spark, schema=bronze.BRONZE_SCHEMA, **self._place("bronze", "raw_files"))
-        self.airport_lookup = VersionedTable(spark, schema=_LOOKUP_SCHEMA, **self._place("silver", "airport_lookup"))
-        self.vacation_spots = gold.declare_gold(
-            spark,
-            with_attractions=environment.with_attractions,
-            retention_days=environment.retention_days,
-            **self._place("gold", "vacation_spots"),
-        )
-        self.outbox = AppendTable(spark, schema=OUTBOX_SCHEMA, **self._place("gold", "outbox"))
-
-    def _place(self, layer: str, table: str) -> dict[str, str]:
-        return {
-            "path": f"{self.environment.folder(layer)}/{table}",
-            "name": f"{self.environment.database(layer)}.{table}",
-        }
+        self.vacation_spots = gold_table(spark, environment)
+        for layer in ("bronze", "silver"):
+            environment.declare_database(spark, layer)
+        table = environment.table
+        self.raw_files = AppendTable(spark, schema=bronze.BRONZE_SCHEMA, **table("bronze", "raw_files"))
+        self.home = VersionedTable(spark, schema="airport string", **table("silver", "home"))
+        self.airport_lookup = VersionedTable(spark, schema=_LOOKUP_SCHEMA, **table("silver", "airport_lookup"))
+        self.outbox = AppendTable(spark, schema=OUTBOX_SCHEMA, **table("gold", "outbox"))
+        log = AppendTable(spark, schema=SCHEMAS["run_log"], **table("gold", "run_log"))
+        self.run_log = RunLog(log, zlib.crc32(log.name.encode()), environment.name)
 
     def configure(self, sources: Sources) -> None:
-        """Land the staged files that are new or changed in bronze, and store the airport lookup from there."""
+        """Land the staged files that have changed in bronze, and store the home and the airport lookup from there."""
         stage, branch = sources.staged().stage_dir, self.environment.branch
         for file in (HOME_FILE, AIRPORT_LIST_FILE):
             if not FileSystem(self.spark, stage).exists(f"{stage}/{branch}/{file}"):
                 raise SourceError(f"The stage lacks {branch}/{file}.")
         bronze.land_files(self.raw_files, stage)
-        self.airport_lookup.replace(Datasets(self._configured(sources), branch).airport_lookup)
-
-    def _configured(self, sources: Sources) -> Sources:
-        """The sources with the files in bronze as their configuration."""
-        return replace(sources, stage_dir=None).with_tables(stage_files=bronze.landed_texts(self.raw_files))
+        landed = replace(sources, stage_dir=None).with_tables(stage_files=bronze.landed_texts(self.raw_files))
+        configured = Datasets(landed, branch)
+        self.home.replace(configured.home)
+        self.airport_lookup.replace(configured.airport_lookup)
 
     def publish_city_function(self) -> str:
         """Create or replace the SQL function over the stored airport lookup, and return its name."""
@@ -142,22 +136,19 @@ class Deployment:
         catalog.publish_lookup(self.spark, function, self.airport_lookup.name, "iata", "city")
         return function
 
-    def publish_silver(self, sources: Sources) -> None:
-        """Create or replace the city function and then the views. This stores no data.
-
-        The views are plans that belong to this session, so a new session publishes them again.
-        """
-        environment = self.environment
-        datasets = _PublishedDatasets(self._configured(sources), environment, self.publish_city_function())
-        for view in environment.views:
-            self.publish_view(datasets, view)
+    def publish_silver(self, sources: Sources, views: Iterable[str] | None = None) -> None:
+        """Create or replace the city function and then some or all views, each after those that it reads."""
+        environment, silver = self.environment, self.environment.database("silver")
+        self.publish_city_function()
+        for view in environment.views if views is None else views:
+            self.publish_view(view, view_query(view, silver, sources.sql_name, environment.scope))
 
-    def publish_view(self, datasets: Datasets, view: str) -> None:
-        """Create or replace one silver view, with its declared columns."""
-        catalog.publish_view(getattr(datasets, view), self.environment.views[view], SILVER_VIEWS[view])
+    def publish_view(self, view: str, query: str) -> None:
+        """Create or replace one silver view, with its declared columns. The views that read it follow at once."""
+        catalog.publish_view(self.spark, self.environment.views[view], VIEWS[view].columns, query)
 
     def has_views(self) -> bool:
-        """Whether the silver views are published in this session."""
+        """Whether the silver views are in the catalog."""
         return all(map(self.spark.catalog.tableExists, self.environment.views.values()))
 
     def view(self, view: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunward.functions.logic import holds
 from sunward.functions.measures import co2_kg_per_seat
+from sunward.functions.parts import IDS_PER_PART, id_part
 from sunward.operators.merge import OnDuplicate
 from sunward.plans.flights import ESTIMATE_ORDER, MESSAGE_ORDER
 from sunward.sources.schemas import SCHEMAS
@@ -26,18 +27,14 @@ QUARANTINED_ESTIMATES_SCHEMA = f"{SCHEMAS['emissions']}, n_copies bigint, outcom
 ACCEPTED = "accepted"
 
 _AIRPORT_CODE = r"\A[A-Z]{3}\z"
-_MAX_PARTS = 512
 _SAMPLE_RESOLUTION = 1_000_000
 
 
-def flight_table(spark: SparkSession, path: str, schema: str, ids_per_part: int = 1 << 18) -> PartitionedTable:
-    """Open a table that is keyed by flight and partitioned by ranges of ids.
-
-    Ids rise with time, so a delivery touches only the newest parts. `ids_per_part` should be about a
-    day's flights. Ranges share parts in turn, which bounds their number whatever the ids are.
-    """
-    id_range = F.floor(F.coalesce("flight_id", F.lit(-1)) / ids_per_part)
-    return PartitionedTable(spark, path, schema, F.pmod(id_range, F.lit(_MAX_PARTS)))
+def flight_table(
+    spark: SparkSession, path: str, schema: str, name: str | None = None, ids_per_part: int = IDS_PER_PART
+) -> PartitionedTable:
+    """Open a table that is keyed by flight and partitioned by `id_part`. With a `name`, SQL can read it."""
+    return PartitionedTable(spark, path, schema, id_part("flight_id", ids_per_part), name)
 
 
 def _upsert_newest(

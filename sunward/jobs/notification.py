@@ -42,6 +42,12 @@ def _messages() -> Column:
     return F.inline(F.array_compact(F.array(*messages)))
 
 
+def vacation_plan(spots: DataFrame, model: TextModel, criteria: Criteria) -> DataFrame:
+    """One row (n_options, prompt, status, plan) with a language model's choice, packing tips and plan for a week."""
+    answered = complete(shortlist_prompt(shortlist(spots, criteria)), model)
+    return materialize(answered.drop("options").withColumnRenamed("response", "plan"))
+
+
 def notify(
     spots: DataFrame,
     outbox: AppendTable,

@@ -29,14 +29,12 @@ def options_in(prompt: str) -> list[dict[str, Any]]:
     return json.loads(prompt.rpartition(SEPARATOR)[2])
 
 
-def shortlist_prompt(shortlist: DataFrame, instruction: str = INSTRUCTION, max_options: int | None = None) -> DataFrame:
+def shortlist_prompt(shortlist: DataFrame, instruction: str = INSTRUCTION) -> DataFrame:
     """Exactly one row (n_options, options, prompt) for one home airport's shortlist, also an empty one.
 
     The whole shortlist becomes one value. It has a row per city that one airport serves, however many
-    flights there are; for a model with a short context, `max_options` keeps the greenest.
+    flights there are.
     """
-    if max_options is not None:
-        shortlist = shortlist.orderBy(*greenest_first(), *shortlist.columns).limit(max_options)
     gathered = shortlist.agg(F.sort_array(F.collect_list(F.struct(*shortlist.columns))).alias("spots"))
     return gathered.select(F.size("spots").cast("bigint").alias("n_options"), *_payload(F.col("spots"), instruction))
 

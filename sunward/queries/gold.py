@@ -9,10 +9,10 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from sunward.jobs import dry_run_models
-from sunward.jobs.deployment import Deployment, Environment, trial_environment
+from sunward.jobs.deployment import Deployment, Environment, gold_table, trial_environment
 from sunward.jobs.gold import refresh, stale_rows
 from sunward.jobs.notification import OUTBOX_SCHEMA, notify
-from sunward.operators.completion import TextModel, complete, configured_model, no_model
+from sunward.operators.completion import no_model
 from sunward.plans import shortlist as shortlists
 from sunward.plans.datasets import Datasets
 from sunward.plans.destinations import with_attractions
@@ -25,7 +25,7 @@ from sunward.sources.tables import AppendTable, VersionedTable
 
 def _first_load(spark: SparkSession, environment: Environment, spots: DataFrame) -> VersionedTable:
     """Create an environment's gold table, without attraction counts, and merge the spots into it."""
-    gold = Deployment(spark, replace(environment, with_attractions=False)).vacation_spots
+    gold = gold_table(spark, replace(environment, with_attractions=False))
     refresh(gold, spots)
     return gold
 
@@ -39,19 +39,19 @@ def vacation_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vacation_spots_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """The gold table after loading what arrived before `cutoff`, and refreshing it with the rest."""
-    first, second = Sources(spark, data_dir).split_at(cutoff)
+    first, second = Datasets.open(spark, data_dir).split_at(cutoff)
     with trial_environment(spark, "prod") as prod:
-        gold = _first_load(spark, prod, Datasets(first).harmonized_spots)
-        refresh(gold, Datasets(second).harmonized_spots)
+        gold = _first_load(spark, prod, first.harmonized_spots)
+        refresh(gold, second.harmonized_spots)
         return gold.read()
 
 
 def stale_gold_rows(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """The gold rows that the refresh from `cutoff` on left with old figures, because a merge never deletes."""
-    first, second = Sources(spark, data_dir).split_at(cutoff)
-    delivered = materialize(Datasets(second).harmonized_spots)
+    first, second = Datasets.open(spark, data_dir).split_at(cutoff)
+    delivered = materialize(second.harmonized_spots)
     with trial_environment(spark, "prod") as prod:
-        gold = _first_load(spark, prod, Datasets(first).harmonized_spots)
+        gold = _first_load(spark, prod, first.harmonized_spots)
         refresh(gold, delivered)
         return stale_rows(gold, delivered, shortlists.WITHOUT_ATTRACTIONS)
 
@@ -63,7 +63,7 @@ def vacation_spots_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     with trial_environment(spark, "prod") as prod:
         _first_load(spark, prod, spots)
         upgraded = Deployment(spark, prod)
-        upgraded.publish_view(data, "attractions")
+        upgraded.publish_silver(data.sources, ["major_us_cities", "attractions"])
         refresh(upgraded.vacation_spots, with_attractions(spots, upgraded.view("attractions")))
         return upgraded.vacation_spots.read()
 
@@ -83,17 +83,6 @@ def shortlist_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlist_prompt(shortlist(spark, data_dir))
 
 
-def vacation_plan_generation(spark: SparkSession, data_dir: str, model: TextModel | None = None) -> DataFrame:
-    """A language model's choice from the shortlist with attractions, with its packing tips and week's plan.
-
-    The model is the caller's, or the one named in `spark.sunward.model`. Without either there is no
-    plan: the row's status is `model_unavailable`, and its prompt is what a model would have been sent.
-    """
-    prompt = shortlist_prompt(shortlist_v2(spark, data_dir))
-    answered = complete(prompt, model or configured_model(spark))
-    return materialize(answered.drop("options").withColumnRenamed("response", "plan"))
-
-
 def notification_outbox(spark: SparkSession, data_dir: str, recipient: str = RECIPIENT) -> DataFrame:
     """The messages of four dry runs: with and without options, each with the model up and down."""
     spots = vacation_spots(spark, data_dir)

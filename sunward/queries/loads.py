@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,10 @@ from sunward.jobs import feeds
 from sunward.jobs.deployment import trial_environment
 from sunward.operators.merge import MergeConflictError, OnDuplicate, merge_conflicts
 from sunward.queries.defaults import SECOND_DELIVERY
-from sunward.sources import catalog
 from sunward.sources.raw import Sources
 from sunward.sources.schemas import SCHEMAS
 from sunward.sources.scratch import new_folder
-from sunward.sources.tables import AppendTable, VersionedTable
+from sunward.sources.tables import AppendTable, PartitionedTable, VersionedTable
 from sunward.vocabulary import ROUTE
 
 
@@ -29,8 +30,8 @@ def table_create_or_alter(spark: SparkSession, data_dir: str, cutoff: datetime =
     narrow = first.select("estimate_id", *ROUTE, "seats", "estimated_co2_total_tonnes").schema
     wide = first.select(*narrow.names, "aircraft_type", "distance_km").schema
     with trial_environment(spark, "prod") as prod:
-        catalog.declare_database(spark, prod.database("bronze"), prod.database_location("bronze"))
-        path, name = f"{prod.folder('bronze')}/estimates", f"{prod.database('bronze')}.estimates"
+        prod.declare_database(spark, "bronze")
+        path, name = prod.table("bronze", "estimates").values()
         AppendTable(spark, path, narrow, name).append(first)
         # A deployment in between declares the table as it is, which leaves it alone.
         AppendTable(spark, path, narrow, name)
@@ -39,32 +40,39 @@ def table_create_or_alter(spark: SparkSession, data_dir: str, cutoff: datetime =
         return widened.read()
 
 
+@contextmanager
+def _trial_flight_table(spark: SparkSession, name: str, schema: str) -> Iterator[PartitionedTable]:
+    with trial_environment(spark, "prod") as prod:
+        prod.declare_database(spark, "silver")
+        yield feeds.flight_table(spark, schema=schema, **prod.table("silver", name))
+
+
 def merge_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """The table of flights' current states after two deliveries of status messages."""
-    states = feeds.flight_table(spark, new_folder(spark, "flight-states"), feeds.FLIGHT_STATES_SCHEMA)
-    for delivery in _deliveries(spark, data_dir, "flight_status", cutoff):
-        feeds.upsert_flight_states(states, delivery)
-    return states.read()
+    with _trial_flight_table(spark, "flight_states", feeds.FLIGHT_STATES_SCHEMA) as states:
+        for delivery in _deliveries(spark, data_dir, "flight_status", cutoff):
+            feeds.upsert_flight_states(states, delivery)
+        return states.read()
 
 
 def merge_duplicate_keys(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """The table of flights' estimates after two deliveries that may name a flight several times."""
-    estimates = feeds.flight_table(spark, new_folder(spark, "flight-estimates"), feeds.FLIGHT_ESTIMATES_SCHEMA)
-    for delivery in _deliveries(spark, data_dir, "emissions", cutoff):
-        feeds.upsert_flight_estimates(estimates, delivery)
-    return estimates.read()
+    with _trial_flight_table(spark, "flight_estimates", feeds.FLIGHT_ESTIMATES_SCHEMA) as estimates:
+        for delivery in _deliveries(spark, data_dir, "emissions", cutoff):
+            feeds.upsert_flight_estimates(estimates, delivery)
+        return estimates.read()
 
 
 def merge_conflict_report(spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY) -> DataFrame:
     """The flights over which a strict merge of the second delivery is refused; none if it goes ahead."""
     first, second = _deliveries(spark, data_dir, "emissions", cutoff)
-    estimates = feeds.flight_table(spark, new_folder(spark, "flight-estimates"), feeds.FLIGHT_ESTIMATES_SCHEMA)
-    feeds.upsert_flight_estimates(estimates, first)
-    try:
-        feeds.upsert_flight_estimates(estimates, second, OnDuplicate.ERROR)
-    except MergeConflictError as refusal:
-        return refusal.conflicts
-    return merge_conflicts(estimates.read(), second.where(F.lit(False)), ["flight_id"])
+    with _trial_flight_table(spark, "flight_estimates", feeds.FLIGHT_ESTIMATES_SCHEMA) as estimates:
+        feeds.upsert_flight_estimates(estimates, first)
+        try:
+            feeds.upsert_flight_estimates(estimates, second, OnDuplicate.ERROR)
+        except MergeConflictError as refusal:
+            return refusal.conflicts
+        return merge_conflicts(estimates.read(), second.where(F.lit(False)), ["flight_id"])
 
 
 def emissions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

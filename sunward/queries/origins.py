@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunward.jobs import dry_run_models
+from sunward.jobs.backfill import backfill, history_table
 from sunward.jobs.notification import TRAVELER_OUTBOX_SCHEMA, notify_travelers
 from sunward.jobs.responses import RESPONSES_SCHEMA
 from sunward.operators.completion import TextModel
 from sunward.plans import changes, prompts, shortlist, travelers
 from sunward.plans.datasets import Datasets
-from sunward.queries.defaults import SECOND_DELIVERY
+from sunward.queries.defaults import REFILL_FROM, SECOND_DELIVERY
 from sunward.sources.documents import parse_home_documents
 from sunward.sources.raw import Sources
 from sunward.sources.scratch import new_folder
@@ -32,6 +33,16 @@ def all_origin_spots(spark: SparkSession, data_dir: str, table_path: str | None
     return table.read()
 
 
+def destination_backfill(
+    spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_DELIVERY, refill_from: datetime = REFILL_FROM
+) -> DataFrame:
+    """Every origin's destinations day by day, filled up to `cutoff` and then again from `refill_from` on."""
+    data, history = Datasets.open(spark, data_dir), history_table(spark, new_folder(spark, "history"))
+    backfill(history, data, end=cutoff.date())
+    backfill(history, data, start=refill_from.date())
+    return history.read()
+
+
 def origin_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's ten shortlisted destinations with the least CO2 per seat."""
     return shortlist.top_destinations(Datasets.open(spark, data_dir).origin_spots)

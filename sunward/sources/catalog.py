@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from sunward.sources.filesystem import FileSystem
@@ -57,22 +57,23 @@ def declare_table(
     schema: StructType,
     location: str,
     properties: Mapping[str, str] | None = None,
-    partition: str | None = None,
+    partitions: Sequence[str] = (),
 ) -> str:
     """Bring a Parquet table to its declaration, and say whether it was created, widened or unchanged.
 
-    Stored rows read null in appended columns, so no data is rewritten. `partition` names a string
-    column, not part of `schema`, by which the table is partitioned.
+    Stored rows read null in appended columns, so no data is rewritten. `partitions` names integer
+    columns, not part of `schema`, by which the table is partitioned.
     """
     if not spark.catalog.tableExists(identifier(name)):
         files = FileSystem(spark, location)
         if not files.exists(location):
             files.create_folder(location)
-        partitioning = f"PARTITIONED BY ({identifier(partition)} string)" if partition else ""
+        keys = ", ".join(f"{identifier(partition)} bigint" for partition in partitions)
+        partitioning = f"PARTITIONED BY ({keys})" if keys else ""
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} {_location(spark, location)}")
         outcome = "created"
     else:
-        stored = StructType([column for column in spark.table(name).schema if column.name != partition])
+        stored = StructType([column for column in spark.table(name).schema if column.name not in partitions])
         added = appended_columns(stored, schema)
         if added:
             spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
@@ -87,9 +88,16 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(name)}").collect())
 
 
-def publish_view(rows: DataFrame, name: str, columns: Sequence[str]) -> None:
-    """Create or replace a session view with exactly these columns. It holds the plan and no data."""
-    rows.select(*columns).createOrReplaceTempView(identifier(name))
+def add_partitions(spark: SparkSession, table: str, partitions: Sequence[Mapping[str, int]]) -> None:
+    """Make folders below a table known as its partitions, unless they are."""
+    specs = [", ".join(f"{identifier(key)} = {value:d}" for key, value in keys.items()) for keys in partitions]
+    if specs:
+        spark.sql(f"ALTER TABLE {identifier(table)} ADD IF NOT EXISTS PARTITION ({') PARTITION ('.join(specs)})")
+
+
+def publish_view(spark: SparkSession, name: str, columns: Sequence[str], query: str) -> None:
+    """Create or replace a permanent view with exactly these columns. It holds the query and no data."""
+    spark.sql(f"CREATE OR REPLACE VIEW {identifier(name)} ({', '.join(map(identifier, columns))}) AS {query}")
 
 
 def publish_lookup(spark: SparkSession, name: str, table: str, key: str, value: str) -> None:

@@ -7,9 +7,10 @@ Tasks reach the storage through `pyarrow.fs`, with the credentials of their own
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterator
-from functools import reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,55 +20,66 @@ from pyspark.sql import functions as F
 
 from sunward.session import ship_package
 from sunward.sources.filesystem import FileSystem
-from sunward.sources.scratch import materialize_measured
 
-_ENTRY = "path string, is_folder boolean, length bigint, modified_ns bigint"
-_ARROW_ENTRY = pa.schema(
-    [("path", pa.string()), ("is_folder", pa.bool_()), ("length", pa.int64()), ("modified_ns", pa.int64())]
-)
-_ENTRIES_PER_BATCH = 10_000
+_FILE = "path string, length bigint, modified_ns bigint"
+_ARROW_FILE = pa.schema([("path", pa.string()), ("length", pa.int64()), ("modified_ns", pa.int64())])
+_ENTRIES_PER_PAGE = 1000
 _BYTES_PER_BATCH = 32 << 20
 
 
-def arrow_address(spark: SparkSession, folder: str) -> str:
-    """The URI by which `pyarrow.fs` opens `folder` on any machine."""
-    scheme, _, rest = FileSystem(spark, folder).qualified(folder).partition(":")
+def arrow_uri(path: str) -> str:
+    """The URI by which `pyarrow.fs` opens a qualified Hadoop path on any machine."""
+    scheme, _, rest = path.partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def arrow_address(spark: SparkSession, folder: str) -> str:
+    return arrow_uri(FileSystem(spark, folder).qualified(folder))
+
+
+def _pages(storage: arrow_fs.FileSystem, root: str, folder: str) -> Iterator[list[str]]:
+    """The paths of a folder's entries, a page at a time."""
+    place = posixpath.join(root, folder)
+    if isinstance(storage, arrow_fs.LocalFileSystem):
+        names = (entry.name for entry in os.scandir(place))
+    else:
+        names = (entry.base_name for entry in storage.get_file_info(arrow_fs.FileSelector(place)))
+    while page := [posixpath.join(folder, name) for name in islice(names, _ENTRIES_PER_PAGE)]:
+        yield page
+
+
+def _files_at(storage: arrow_fs.FileSystem, root: str, paths: list[str]) -> Iterator[pa.RecordBatch]:
+    """The files among these paths, and all files below the folders among them."""
+    entries = list(zip(paths, storage.get_file_info([posixpath.join(root, path) for path in paths])))
+    files = [dict(zip(_ARROW_FILE.names, (path, info.size, info.mtime_ns))) for path, info in entries if info.is_file]
+    yield pa.RecordBatch.from_pylist(files, _ARROW_FILE)
+    for path, info in entries:
+        if info.type == arrow_fs.FileType.Directory:
+            for page in _pages(storage, root, path):
+                yield from _files_at(storage, root, page)
+
+
+def list_files(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """Every file below `folder`, as (path, length, modified_ns) with `path` relative to it.
 
-    The folders of one depth are listed in parallel.
+    The top folder's entries are dealt out to tasks, which walk a mounted file system page by page. Arrow has
+    no paged listing of object stores, so for a very large folder there, pass a `manifest` with the `path` of
+    each file, such as the store's inventory. Then no folder is listed at all.
     """
     ship_package(spark)
     address = arrow_address(spark, folder)
 
-    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in _pages(*arrow_fs.FileSystem.from_uri(address), ""):
+            yield pa.record_batch({"path": page})
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = arrow_fs.FileSystem.from_uri(address)
-        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
-            found = storage.get_file_info(arrow_fs.FileSelector(posixpath.join(root, parent)))
-            for start in range(0, len(found), _ENTRIES_PER_BATCH):
-                entries = found[start : start + _ENTRIES_PER_BATCH]
-                columns = [
-                    [posixpath.join(parent, entry.base_name) for entry in entries],
-                    [entry.type == arrow_fs.FileType.Directory for entry in entries],
-                    [entry.size for entry in entries],
-                    [entry.mtime_ns for entry in entries],
-                ]
-                yield pa.record_batch(columns, schema=_ARROW_ENTRY)
-
-    depths = []
-    parents = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    while True:
-        entries, found = materialize_measured(
-            parents.mapInArrow(list_children, _ENTRY), folders=F.count_if("is_folder")
-        )
-        depths.append(entries)
-        if not found["folders"]:
-            return reduce(DataFrame.union, depths).where(~F.col("is_folder")).drop("is_folder")
-        tasks = min(found["folders"], spark.sparkContext.defaultParallelism)
-        parents = entries.where("is_folder").select("path").repartition(tasks, "path")
+        for batch in batches:
+            yield from _files_at(storage, root, batch["path"].to_pylist())
+
+    starts = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string") if manifest is None else manifest
+    return starts.select("path").repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(walk, _FILE)
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:

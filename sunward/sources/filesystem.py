@@ -45,8 +45,9 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
 
     def create_file(self, path: str, content: bytes) -> None:
-        """Write a small new file; fails if it exists."""
-        with closing(self._fs.create(self._path(path), False)) as stream:
+        """Write a small new file, without a checksum file beside it; fails if it exists."""
+        fs = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+        with closing(fs.create(self._path(path), False)) as stream:
             stream.write(content)
 
     def copy_in(self, source: str, path: str) -> None:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunward.functions.time import timestamp
+from sunward.sources.catalog import identifier
 from sunward.sources.filesystem import FileSystem
+from sunward.sources.footers import Columns, data_files, file_schemas
 from sunward.sources.schemas import EXTERNAL_SCHEMAS, KNOWN_AT, SCHEMAS
 from sunward.sources.scratch import new_folder
 
@@ -34,14 +36,30 @@ def reading(name: str) -> Iterator[None]:
 
 
 @lru_cache(maxsize=256)
-def _stored_columns(spark: SparkSession, path: str, modified_at: float) -> frozenset[str]:
-    """A table's column names. Finding them takes a Spark job, so they are kept until the table changes."""
-    return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+def _stored_columns(spark: SparkSession, path: str, modified_at: float) -> frozenset[str] | None:
+    """The columns that all files of a table have; None if there is no file or an unreadable one.
+
+    Finding them takes a Spark job, so they are kept until the table changes.
+    """
+    schemas = [columns for _, _, columns in file_schemas({path: data_files(spark, path)})]
+    return frozenset.intersection(*map(frozenset, schemas)) if schemas and None not in schemas else None
+
+
+def _problems(name: str, found: Columns | None, where: str = "") -> Iterator[str]:
+    if found is None:
+        yield f"Source {name} cannot be read{where}."
+        return
+    for column in StructType.fromDDL(SCHEMAS[name]):
+        declared = column.dataType.simpleString()
+        if column.name not in found:
+            yield f"Source {name} lacks column {column.name}{where}."
+        elif found[column.name] not in (declared, None):
+            yield f"Source {name} has column {column.name} as {found[column.name]}, not {declared}{where}."
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The raw tables, each stored as `<data_dir>/<name>.parquet` unless `tables` supplies it.
+    """The raw tables, each stored as `<data_dir>/<name>.parquet` unless it is supplied otherwise.
 
     Configuration files come from `stage_dir` if there is one, and else from the `stage_files` table.
     """
@@ -50,11 +68,12 @@ class Sources:
     data_dir: str
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     stage_dir: str | None = None
+    catalog_names: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table's declared columns, with their declared types.
 
-        A column that the files lack is left out rather than read as nulls, so just the queries that
+        A column that any file lacks is left out rather than read as nulls, so just the queries that
         need it fail. `check` demands them all.
         """
         if name in self.tables:
@@ -62,6 +81,8 @@ class Sources:
         path = self._path(name)
         with reading(name):
             stored = _stored_columns(self.spark, path, FileSystem(self.spark, path).modified_at(path))
+            if stored is None:
+                raise SourceError(f"Source {name} cannot be read.")
             present = StructType([column for column in StructType.fromDDL(SCHEMAS[name]) if column.name in stored])
             return self.spark.read.schema(present).parquet(path)
 
@@ -69,24 +90,27 @@ class Sources:
         return f"{self.data_dir}/{name}.parquet"
 
     def check(self, names: Iterable[str] = tuple(EXTERNAL_SCHEMAS)) -> None:
-        """Raise a `SourceError` that lists every missing or retyped column. Extra columns are allowed."""
-        problems = [problem for name in names for problem in self._problems(name)]
+        """Raise a `SourceError` that lists every column that any file lacks or has retyped. Extra ones are allowed."""
+        problems, files = [], {}
+        for name in names:
+            if name in self.tables:
+                problems += _problems(name, {column.lower(): kind for column, kind in self.tables[name].dtypes})
+            else:
+                with reading(name):
+                    files[name] = data_files(self.spark, self._path(name))
+        schemas = file_schemas(files)
+        for name, file, columns in schemas:
+            problems += _problems(name, columns, f" in {file}")
+        problems += [f"Source {name} has no file." for name in sorted(files.keys() - {name for name, _, _ in schemas})]
         if problems:
             raise SourceError(" ".join(problems))
 
-    def _problems(self, name: str) -> Iterator[str]:
-        with reading(name):
-            table = self.tables[name] if name in self.tables else self.spark.read.parquet(self._path(name))
-        found = {column.lower(): kind for column, kind in table.dtypes}
-        for column in StructType.fromDDL(SCHEMAS[name]):
-            declared = column.dataType.simpleString()
-            if column.name not in found:
-                yield f"Source {name} lacks column {column.name}."
-            elif found[column.name] != declared:
-                yield f"Source {name} has column {column.name} as {found[column.name]}, not {declared}."
-
     def sql_name(self, name: str) -> str:
-        """How SQL, and so a permanent view, can name a stored table that is in no catalog."""
+        """How SQL, and so a permanent view, can name a table. Files named by their path are listed at each use."""
+        if name in self.catalog_names:
+            return identifier(self.catalog_names[name])
+        if name in self.tables:
+            raise SourceError(f"A view cannot read source {name} from a DataFrame; use `with_catalog_tables`.")
         path = FileSystem(self.spark, self.data_dir).qualified(self._path(name))
         return f"parquet.`{path.replace('`', '``')}`"
 
@@ -112,8 +136,14 @@ class Sources:
         return replace(self, stage_dir=folder)
 
     def with_tables(self, **tables: DataFrame) -> Sources:
-        """These sources with some tables taken from elsewhere, such as a catalog."""
-        return replace(self, tables={**self.tables, **tables})
+        """These sources with some tables given as DataFrames."""
+        names = {name: table for name, table in self.catalog_names.items() if name not in tables}
+        return replace(self, tables={**self.tables, **tables}, catalog_names=names)
+
+    def with_catalog_tables(self, **names: str) -> Sources:
+        """These sources with some tables taken from the catalog, where published views can read them too."""
+        tables = {name: self.spark.table(table) for name, table in names.items()}
+        return replace(self, tables={**self.tables, **tables}, catalog_names={**self.catalog_names, **names})
 
     def split_at(self, moment: datetime) -> tuple[Sources, Sources]:
         """What the feeds delivered before `moment`, and from then on. Other tables are whole in both."""

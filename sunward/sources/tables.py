@@ -1,9 +1,10 @@
 """Parquet tables whose writes are all-or-nothing and can be repeated.
 
-Every write goes to a new folder `<number>.<label>.<attempt>` below the table, and counts only once
-Spark has put its `_SUCCESS` marker there. A write that dies half-way is thus never read, and one
-whose label has been written before is skipped. Nothing is overwritten, renamed or removed, so this
-also holds on object stores. A table has one writer at a time.
+Every write goes to the next folder `load_id=<number>` below the table, and counts only once Spark has
+put its `_SUCCESS` marker there. A write that dies half-way is thus never read, and one whose label has
+been written before is skipped. The newest finished write says all there is to know about the table, so
+opening one never walks its history. Nothing is overwritten, renamed or removed, so this also holds on
+object stores. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from __future__ import annotations
 import json
 import re
 import time
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import timedelta
-from itertools import islice
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,7 @@ from sunward.sources import catalog
 from sunward.sources.filesystem import FileSystem
 from sunward.sources.scratch import Scratch
 
-_LABEL = r"[A-Za-z0-9_-]+"
-_FOLDER = re.compile(rf"(?P<number>\d{{10}})\.(?P<label>{_LABEL})?\.[0-9a-f]+")
-_SCHEMA_FILE = "_schema.json"
+_NOTE_FILE = "_table.json"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -39,8 +38,6 @@ class _Table(ABC):
     raises `SchemaChangeError` before anything is touched.
     """
 
-    _partition: str | None = None
-
     def __init__(
         self,
         spark: SparkSession,
@@ -54,38 +51,57 @@ class _Table(ABC):
         self.path = self._files.qualified(path)
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.name = name
-        for newest in islice(self._finished(), 1):
-            stored = StructType.fromJson(json.loads(self._files.read_file(f"{newest}/{_SCHEMA_FILE}")))
-            catalog.appended_columns(stored, self.schema)
+        newest = self.newest_load()
+        if newest:
+            catalog.appended_columns(StructType.fromJson(self._note(newest)["schema"]), self.schema)
         if name:
-            catalog.declare_table(spark, name, self.schema, f"{self.path}/empty", properties, self._partition)
-            self._publish(self._current())
+            self._declare(newest, properties)
+            if newest:
+                self._publish(newest)
 
     @abstractmethod
-    def _current(self) -> list[str]:
-        """The folders that make up the table."""
+    def _declare(self, newest: int, properties: Mapping[str, str] | None) -> None:
+        """Create or widen the catalog table."""
 
     @abstractmethod
-    def _publish(self, folders: Sequence[str]) -> None:
-        """Show finished folders in the catalog table."""
+    def _publish(self, load: int) -> None:
+        """Show the newest finished write in the catalog table."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
-        return self._scan(self._current())
+
+    def newest_load(self) -> int:
+        """The number of the newest finished write, or 0."""
+        return next((load for load in range(self._attempts(), 0, -1) if self._is_finished(load)), 0)
 
     def holds(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
-        return label is not None and any(self._finished(label))
+        return self.load_of(label) is not None
+
+    def load_of(self, label: str | None) -> int | None:
+        """The number of the finished write with this label."""
+        if label is None:
+            return None
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+            raise ValueError(f"The label {label!r} may hold only letters, digits, '_' and '-'.")
+        return next(filter(self._is_finished, map(int, self._files.names_in(f"{self.path}/_labels/{label}"))), None)
+
+    def _folder(self, load: int) -> str:
+        return f"{self.path}/load_id={load}"
+
+    def _attempts(self) -> int:
+        """How many writes have begun. Their numbers have no gaps, so bisection finds the last."""
+        beyond = 1
+        while self._files.exists(self._folder(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._files.exists(self._folder(n)))
 
-    def _attempts(self) -> list[re.Match]:
-        return [match for match in map(_FOLDER.fullmatch, self._files.names_in(self.path)) if match]
+    def _is_finished(self, load: int) -> bool:
+        return self._files.exists(f"{self._folder(load)}/_SUCCESS")
 
-    def _finished(self, label: str | None = None) -> Iterator[str]:
-        """The folders of finished writes, newest first, optionally only those with one label."""
-        for attempt in reversed(self._attempts()):
-            folder = f"{self.path}/{attempt.string}"
-            if label in (None, attempt["label"]) and self._files.exists(f"{folder}/_SUCCESS"):
-                yield folder
+    def _note(self, load: int) -> dict[str, Any]:
+        return json.loads(self._files.read_file(f"{self._folder(load)}/{_NOTE_FILE}")) if load else {}
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if folders:
@@ -93,48 +109,48 @@ class _Table(ABC):
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def _write(self, label: str | None, save: Callable[[str], None]) -> bool:
-        """Have `save` fill a new folder, unless the label was done."""
-        if label is not None and not re.fullmatch(_LABEL, label):
-            raise ValueError(f"The label {label!r} may hold only letters, digits, '_' and '-'.")
+    def _write(self, rows: DataFrame, label: str | None, part: Column | None = None, **note: Any) -> bool:
+        """Write the rows to a new folder, unless the label was done."""
         if self.holds(label):
             return False
-        number = 1 + max((int(attempt["number"]) for attempt in self._attempts()), default=0)
-        folder = f"{self.path}/{number:010d}.{label or ''}.{uuid.uuid4().hex[:8]}"
-        self._files.create_file(f"{folder}/{_SCHEMA_FILE}", self.schema.json().encode())
-        save(folder)
+        rows = rows.select(*self.schema.names).to(self.schema)
+        writer = rows.write
+        if part is not None:
+            writer = rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part")
+        load = self._attempts() + 1
+        note["schema"] = self.schema.jsonValue()
+        self._files.create_file(f"{self._folder(load)}/{_NOTE_FILE}", json.dumps(note).encode())
+        if label is not None:
+            self._files.create_file(f"{self.path}/_labels/{label}/{load}", b"")
+        writer.options(**_MARK_SUCCESS).mode("append").parquet(self._folder(load))
         if self.name:
-            self._publish([folder])
+            self._publish(load)
         return True
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
-
-    def _write_rows(self, rows: DataFrame, label: str | None) -> bool:
-        return self._write(label, self._conformed(rows).write.options(**_MARK_SUCCESS).mode("append").parquet)
-
 
 class VersionedTable(_Table):
     """A table whose newest finished write is its whole content."""
 
-    def _current(self) -> list[str]:
-        return self._visible(self._finished())
+    def _declare(self, newest: int, properties: Mapping[str, str] | None) -> None:
+        catalog.declare_table(self.spark, self.name, self.schema, self._folder(0), properties)
 
-    def _visible(self, writes: Iterable[str]) -> list[str]:
-        """The folders that make up the table after some finished writes, given newest first."""
-        return list(islice(writes, 1))
+    def _publish(self, load: int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {catalog.literal(self._folder(load))}")
 
-    def _publish(self, folders: Sequence[str]) -> None:
-        for folder in folders:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {catalog.literal(folder)}")
+    def _loads_in_use(self, load: int) -> set[int]:
+        return {load}
 
-    def _update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None) -> bool:
-        """Apply a `change` that affects only stored rows with a key among the `touched` rows."""
-        return self.replace(change(self.read()), label)
+    def read(self) -> DataFrame:
+        newest = self.newest_load()
+        return self._scan([self._folder(newest)] if newest else [])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make `rows`, which may derive from `read()`, the new content. False if `label` was done."""
-        return self._write_rows(rows, label)
+        return self._write(rows, label)
+
+    def update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
+        """Apply a `change` that affects only stored rows with a key among the `touched` rows."""
+        return self.replace(change(self.read()), label)
 
     def merge(
         self,
@@ -151,89 +167,109 @@ class VersionedTable(_Table):
         """
         if self.holds(label):
             return False
-        if not self._current():
+        if not self.newest_load():
             # Nothing can match, so the source is inserted as it is unless its own duplicates must go.
             if on_duplicate is OnDuplicate.DEDUPE:
                 source = merge(self.read(), source, keys, prefer, on_duplicate)
             return self.replace(source, label)
         with Scratch(self.spark, "merge") as scratch:
             rows = scratch.store(source) if store_source else source
-            return self._update(rows, lambda stored: merge(stored, rows, keys, prefer, on_duplicate), label)
+            return self.update(rows, lambda stored: merge(stored, rows, keys, prefer, on_duplicate), label)
 
     def expired_folders(self, retention: timedelta) -> list[str]:
-        """The writes that have been no part of the table for at least `retention`, and so may be removed."""
+        """The writes that have been no part of the table for at least `retention`.
+
+        Their Parquet files may be removed. The folders must stay, to keep the numbers free of gaps.
+        """
         limit = time.time() - retention.total_seconds()
-        old = [folder for folder in self._finished() if self._files.modified_at(f"{folder}/_SUCCESS") <= limit]
-        in_use = self._visible(old)
-        return [folder for folder in old if not any(used.startswith(folder) for used in in_use)]
+        finished = filter(self._is_finished, range(1, self._attempts() + 1))
+        old = [load for load in finished if self._files.modified_at(f"{self._folder(load)}/_SUCCESS") <= limit]
+        in_use = self._loads_in_use(max(old, default=0))
+        return [self._folder(load) for load in old if load not in in_use]
 
 
 class PartitionedTable(VersionedTable):
-    """A large table of which a merge reads and rewrites only the parts that its source touches.
+    """A large table of which a change reads and rewrites only the parts that it touches.
 
-    `part` gives each row's part as a number, never null, that follows from the merge key alone and has
-    at most some thousand values. It must stay the same for the life of the table. Each part's content
-    is what the newest write that has a folder for it put there.
+    `part` gives each row's part as a number, never null, that follows from the key alone and has at most
+    some thousand values. It must stay the same for the life of the table. In the catalog, `<name>_loads` is
+    partitioned by write and part, and `name` is a view of the current partitions that changes in one step.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column, name: str | None = None):
         self._part = part.cast("bigint")
+        super().__init__(spark, path, schema, name)
 
-    def _visible(self, writes: Iterable[str]) -> list[str]:
-        newest: dict[str, str] = {}
-        for folder in writes:
-            for name in self._files.names_in(folder):
-                newest.setdefault(name, f"{folder}/{name}")
-        return [folder for name, folder in newest.items() if name.startswith("part=")]
+    def _parts(self, load: int) -> dict[int, int]:
+        """Each part of the table after that write, with the write that holds its rows."""
+        names = self._files.names_in(self._folder(load))
+        written = {int(name.removeprefix("part=")): load for name in names if name.startswith("part=")}
+        return dict(self._note(load).get("kept", ())) | written
 
-    def _parts(self) -> dict[str, str]:
-        return {folder.rpartition("/")[2]: folder for folder in self._current()}
+    def _loads_in_use(self, load: int) -> set[int]:
+        return set(self._parts(load).values())
 
-    def _update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None) -> bool:
-        names = {f"part={number}" for (number,) in touched.select(self._part).distinct().collect()}
-        parts = {name: folder for name, folder in self._parts().items() if name in names}
-        return self._rewrite(parts, change(self._scan(list(parts.values()))), label)
+    def _declare(self, newest: int, properties: Mapping[str, str] | None) -> None:
+        catalog.declare_table(self.spark, f"{self.name}_loads", self.schema, self.path, properties, ["load_id", "part"])
+        if not newest:
+            self._publish(newest)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> bool:
-        return self._rewrite(self._parts(), rows, label)
+    def _publish(self, load: int) -> None:
+        current = [{"load_id": holder, "part": part} for part, holder in self._parts(load).items()]
+        catalog.add_partitions(self.spark, f"{self.name}_loads", current)
+        listed = ", ".join("'{load_id}/{part}'".format(**partition) for partition in current) or "NULL"
+        query = f"SELECT * EXCEPT (load_id, part) FROM {self.name}_loads WHERE concat(load_id, '/', part) IN ({listed})"
+        catalog.publish_view(self.spark, self.name, self.schema.names, query)
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts in which these rows belong."""
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or some parts of it. No other file is listed or opened."""
+        current = self._parts(self.newest_load()).items()
+        return self._scan([f"{self._folder(load)}/part={n}" for n, load in current if parts is None or n in parts])
 
-    def _rewrite(self, parts: Iterable[str], rows: DataFrame, label: str | None) -> bool:
-        def save(folder: str) -> None:
-            # A part that ends up without rows still needs its folder, to hide the earlier ones.
-            for name in parts:
-                self._files.create_folder(f"{folder}/{name}")
-            parted = self._conformed(rows).withColumn("part", self._part).hint("rebalance", "part")
-            parted.write.options(**_MARK_SUCCESS).partitionBy("part").mode("append").parquet(folder)
+    def replace(self, rows: DataFrame, label: str | None = None, parts: Collection[int] | None = None) -> bool:
+        """Make `rows` the new content of the table, or of some parts, in which they must belong."""
+        current = {} if parts is None else self._parts(self.newest_load())
+        return self._write(rows, label, self._part, kept=[pair for pair in current.items() if pair[0] not in parts])
 
-        return self._write(label, save)
+    def update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
+        parts = self.parts_of(touched)
+        return self.replace(change(self.read(parts)), label, parts)
 
 
 class AppendTable(_Table):
     """A table made of all its finished writes. In the catalog, each is a partition `load_id`."""
 
-    _partition = "load_id"
+    def _unfinished(self, newest: int) -> list[int]:
+        return self._note(newest).get("unfinished", [])
 
-    def _current(self) -> list[str]:
-        return list(self._finished())
+    def _declare(self, newest: int, properties: Mapping[str, str] | None) -> None:
+        if catalog.declare_table(self.spark, self.name, self.schema, self.path, properties, ["load_id"]) == "created":
+            self._add_to_catalog(set(range(1, newest)).difference(self._unfinished(newest)))
 
-    def _publish(self, folders: Sequence[str]) -> None:
-        partitions = " ".join(
-            f"PARTITION (load_id = '{folder.rpartition('/')[2]}') LOCATION {catalog.literal(folder)}"
-            for folder in folders
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+    def _publish(self, load: int) -> None:
+        self._add_to_catalog([load])
 
-    def append(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Add `rows`. False, and nothing is computed, if `label` was done."""
-        return self._write_rows(rows, label)
+    def _add_to_catalog(self, loads: Iterable[int]) -> None:
+        catalog.add_partitions(self.spark, self.name, [{"load_id": load} for load in loads])
+
+    def read(self) -> DataFrame:
+        newest = self.newest_load()
+        if not newest:
+            return self._scan([])
+        is_finished = (F.col("load_id") <= newest) & ~F.col("load_id").isin(self._unfinished(newest))
+        return self._scan([self.path]).where(is_finished).drop("load_id")
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were appended under `label`."""
-        return self._scan(list(self._finished(label)))
+        load = self.load_of(label)
+        return self._scan([self._folder(load)] if load else [])
 
-    def read_except(self, label: str) -> DataFrame:
-        """The rows that were not appended under `label`."""
-        excluded = set(self._finished(label))
-        return self._scan([folder for folder in self._current() if folder not in excluded])
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Add `rows`. False, and nothing is computed, if `label` was done."""
+        newest = self.newest_load()
+        died_since = range(newest + 1, self._attempts() + 1)
+        return self._write(rows, label, unfinished=[*self._unfinished(newest), *died_since])

@@ -3,7 +3,7 @@ import pytest
 from sunward.jobs.bronze import BRONZE_SCHEMA, land_files, landed_texts
 from sunward.sources.raw import SourceError, Sources
 from sunward.sources.tables import AppendTable
-from tests.builders import raw
+from tests.builders import frame, raw
 from tests.comparison import assert_rows
 
 # Made-up files with the names and contents that readers like to skip or to alter.
@@ -37,6 +37,28 @@ def test_files_land_once_byte_for_byte_and_again_when_they_change(spark, tmp_pat
     assert bronze.read().count() == len(FILES) + len(changes)
 
 
+def test_a_file_that_is_written_again_unchanged_does_not_land_again(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    bronze = AppendTable(spark, str(tmp_path / "bronze"), BRONZE_SCHEMA)
+    for content in ("old", "old", "new", "old"):
+        (tmp_path / "landing/home.json").write_text(content)
+        land_files(bronze, str(tmp_path / "landing"))
+    assert bronze.read().count() == 3
+    assert_rows(landed_texts(bronze), described({"home.json": "old"}))
+
+
+def test_a_flat_folder_lands_page_by_page_or_from_a_manifest(spark, tmp_path):
+    (tmp_path / "landing/homes").mkdir(parents=True)
+    uploads = {f"homes/{number}.json": str(number) for number in range(2100)}
+    for path, content in uploads.items():
+        (tmp_path / "landing" / path).write_text(content)
+    bronze = AppendTable(spark, str(tmp_path / "bronze"), BRONZE_SCHEMA)
+    land_files(bronze, str(tmp_path / "landing"), frame(spark, "path string", [("homes/7.json",), ("gone.json",)]))
+    assert_rows(landed_texts(bronze), described({"homes/7.json": "7"}))
+    land_files(bronze, str(tmp_path / "landing"))
+    assert_rows(landed_texts(bronze), described(uploads))
+
+
 def test_bytes_that_are_no_text_are_kept(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/blob").write_bytes(bytes(range(256)))

@@ -1,18 +1,25 @@
 """Deploying and running environments. The recipient and the models are made up for the test."""
 
+import re
+import shutil
 import uuid
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from sunward import cli
 from sunward.jobs.daily import deploy_and_refresh, run_daily
 from sunward.jobs.deployment import LAYERS, Deployment, Environment, trial_environment
 from sunward.jobs.dry_run_models import count_options
+from sunward.plans.monitoring import run_history
 from sunward.queries.expected import expected_sql
-from sunward.sources.catalog import SchemaChangeError, declare_database
+from sunward.sources.catalog import SchemaChangeError
 from sunward.sources.raw import SourceError, Sources
-from tests.comparison import assert_matches_sql, assert_rows, data_dir
+from sunward.sources.schemas import SCHEMAS
+from tests.builders import arrow_table, estimate
+from tests.comparison import assert_matches_sql, assert_rows, data_dir, plan_of
+from tests.messy_tables import write_messy_tables
 
 RECIPIENT = "someone@mail.example"
 
@@ -27,6 +34,16 @@ def prod(tmp_path):
     return Environment("prod", str(tmp_path), project=f"test_{uuid.uuid4().hex}")
 
 
+@pytest.fixture
+def growing_sources(spark, tmp_path_factory):
+    """The sample tables as folders, to which a test can add files."""
+    folder = tmp_path_factory.mktemp("sources")
+    for name in SCHEMAS:
+        (folder / f"{name}.parquet").mkdir()
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", folder / f"{name}.parquet/first.parquet")
+    return Sources(spark, str(folder))
+
+
 def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
@@ -48,13 +65,80 @@ def test_a_run_that_died_after_the_merge_resumes_without_its_catalog(spark, sour
     assert_rows(outbox, [(7, RECIPIENT)])
 
 
-def test_nothing_is_written_if_a_source_has_changed(sources, prod, tmp_path):
-    changed = sources.with_tables(addresses=sources["addresses"].drop("id_city"))
-    with pytest.raises(SourceError, match="addresses lacks column id_city"):
+def test_nothing_is_written_if_a_later_file_of_a_source_has_changed(growing_sources, prod, tmp_path):
+    retyped = arrow_table(SCHEMAS["emissions"].replace("seats bigint", "seats string"), [])
+    pq.write_table(retyped, f"{growing_sources.data_dir}/emissions.parquet/second.parquet")
+    changed = growing_sources.with_tables(addresses=growing_sources["addresses"].drop("id_city"))
+    with pytest.raises(SourceError, match="addresses lacks column id_city.*emissions has column seats as string"):
         run_daily(changed, prod, 1, RECIPIENT, count_options)
     assert not any(tmp_path.iterdir())
 
 
+def test_files_land_once_and_every_attempt_of_a_task_is_logged(spark, sources, prod):
+    def landed():
+        return spark.sql(f"SELECT count(*) FROM {prod.database('bronze')}.raw_files").first()[0]
+
+    Deployment(spark, prod).configure(sources)
+    assert landed() == 4
+    with pytest.raises(SourceError):
+        run_daily(sources.with_tables(poi=sources["poi"].drop("poi_id")), prod, 1, RECIPIENT, count_options)
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        run_daily(sources, prod, 1, RECIPIENT, lambda prompt: 1 / 0)
+    assert landed() == 4
+    for run_id in (1, 2):
+        run_daily(sources, prod, run_id, RECIPIENT, count_options)
+    assert landed() == 4
+
+    history = run_history(spark.table(f"{prod.database('gold')}.run_log")).orderBy("run_id").collect()
+    assert [(run.run_id, run.name, run.state, run.predecessor_run_id) for run in history] == [
+        (1, "vacation_spots_update", "FAILED", None),
+        (2, "vacation_spots_update", "SUCCEEDED", None),
+        (3, "email_notification", "FAILED", 2),
+        (4, "email_notification", "SUCCEEDED", 2),
+        (5, "vacation_spots_update", "SUCCEEDED", None),
+        (6, "email_notification", "SUCCEEDED", 5),
+    ]
+    assert "poi lacks column poi_id" in history[0].error_message and "ZeroDivisionError" in history[2].error_message
+    assert all(run.started_time < run.completed_time for run in history)
+
+
+def test_a_second_session_reads_every_view(spark, prod, tmp_path_factory):
+    messy = Sources(spark, write_messy_tables(tmp_path_factory.mktemp("messy"), seed=3))
+    deployment = Deployment(spark, prod)
+    deployment.configure(messy)
+    deployment.publish_silver(messy)
+    analyst = spark.newSession()
+    for view, name in prod.views.items():
+        assert_matches_sql(analyst.sql(f"SELECT * FROM {name}"), expected_sql(view), messy.data_dir)
+    scans = re.findall(r"FileScan.*(?:emissions|status)\.parquet.*", plan_of(deployment.view("flights_from_home")))
+    assert len(scans) == 2 and all(re.search(r"departure\w+#\d+ = (Reused)?Subquery", scan) for scan in scans)
+
+
+def test_views_show_a_new_file_and_a_replaced_view_without_being_published_again(spark, growing_sources, prod):
+    deployment = Deployment(spark, prod)
+    deployment.configure(growing_sources)
+    deployment.publish_silver(growing_sources, list(prod.views)[:3])
+    analyst = spark.newSession()
+    routes = analyst.table(prod.views["flight_emissions"]).collect()
+
+    new_route = arrow_table(SCHEMAS["emissions"], [estimate(0, 12.0, 100, ("NEW", "TOO"))])
+    pq.write_table(new_route, f"{growing_sources.data_dir}/emissions.parquet/second.parquet")
+    assert_rows(analyst.table(prod.views["flight_emissions"]), [*routes, ("NEW", "TOO", 120.0)])
+
+    flat_rate = "SELECT DISTINCT departure_airport, arrival_airport, 1.5D AS co2 FROM {}"
+    deployment.publish_view("flight_emissions", flat_rate.format(growing_sources.sql_name("emissions")))
+    assert_rows(analyst.table(prod.views["flights_from_home"]).select("co2_emissions_kg_per_person").distinct(), [(1.5,)])
+
+
+def test_a_view_reads_a_source_from_the_catalog_but_not_from_a_dataframe(spark, sources, prod):
+    deployment, vendor_table = Deployment(spark, prod), f"{prod.database('bronze')}.vendor_emissions"
+    spark.sql(f"CREATE VIEW {vendor_table} AS SELECT * FROM {sources.sql_name('emissions')} WHERE false")
+    deployment.publish_silver(sources.with_catalog_tables(emissions=vendor_table), ["flight_emissions"])
+    assert_rows(deployment.view("flight_emissions"), [])
+    with pytest.raises(SourceError, match="with_catalog_tables"):
+        deployment.publish_silver(sources.with_tables(emissions=sources["emissions"]))
+
+
 def test_a_run_that_failed_on_its_configuration_can_be_repaired(sources, prod, tmp_path):
     staged = replace(sources, stage_dir=str(tmp_path / "stage"))
     files = dict(sources["stage_files"].collect())
@@ -98,9 +182,9 @@ def test_a_release_goes_to_dev_alone_and_is_then_promoted(spark, sources, prod,
 
 def test_a_trial_leaves_nothing_in_the_catalog(spark):
     with trial_environment(spark, "prod") as trial:
-        declare_database(spark, trial.database("gold"), trial.database_location("gold"))
-        spark.range(1).createTempView(trial.views["attractions"])
-    assert not spark.catalog.databaseExists(trial.database("gold"))
+        trial.declare_database(spark, "silver")
+        spark.sql(f"CREATE VIEW {trial.views['attractions']} AS SELECT 1 AS one")
+    assert not spark.catalog.databaseExists(trial.database("silver"))
     assert not spark.catalog.tableExists(trial.views["attractions"])
 
 
@@ -126,3 +210,11 @@ def test_the_command_line_runs_without_a_model(command, prod):
         "run", "--data", data_dir("sf0.001"), "--root", prod.root, "--project", prod.project, "--recipient", RECIPIENT
     )
     assert f"To: {RECIPIENT}" in printed and "LLM function inaccessible" in printed
+    assert command("history", "--root", prod.root).count("SUCCEEDED") == 2
+    assert "SUCCEEDED" not in command("history", "--root", prod.root, "--as-of", "2999-01-01")
+
+
+def test_the_command_line_reports_as_of_now_unless_told_otherwise(command):
+    report = ("query", "run_history", "--data", data_dir("sf0.001"))
+    assert "vacation_spots_update" not in command(*report)
+    assert "vacation_spots_update" in command(*report, "--as-of", "2025-06-30T00:00")

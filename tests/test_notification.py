@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from sunward.jobs import dry_run_models
-from sunward.jobs.notification import OUTBOX_SCHEMA, SUBJECTS, TRAVELER_OUTBOX_SCHEMA, notify, notify_travelers
+from sunward.jobs.notification import OUTBOX_SCHEMA, TRAVELER_OUTBOX_SCHEMA, notify, notify_travelers, vacation_plan
 from sunward.jobs.responses import RESPONSES_SCHEMA, complete_and_store
 from sunward.operators.completion import MODEL_SETTING, ModelUnavailable, configured_model, no_model
 from sunward.plans import prompts
@@ -20,6 +20,11 @@ from tests.comparison import assert_rows, data_dir, duckdb_over
 SPOTS = """
     city string, airport string, co2_emissions_kg_per_person double, punctual_pct double, avg_temperature_air_f double,
     aquarium_cnt bigint, zoo_cnt bigint, korean_restaurant_cnt bigint"""
+SUBJECTS = {
+    "no_results": "New data successfully processed: No suitable vacation spots found.",
+    "recommendation": "New data successfully processed: The perfect place for your summer vacation has been found.",
+    "model_unavailable": "New data successfully processed: LLM function inaccessible.",
+}
 NOTHING_PASSES = Criteria(min_punctual_pct=101)
 
 
@@ -58,9 +63,13 @@ def test_the_payload_holds_the_whole_shortlist_without_null_fields(spots):
     assert row.prompt == f"{prompts.INSTRUCTION}\n\n{row.options}"
 
 
-def test_a_limited_payload_keeps_the_greenest(spots):
-    [row] = prompts.shortlist_prompt(shortlist(spots, WITH_ATTRACTIONS), max_options=2).collect()
-    assert {option["city"] for option in prompts.options_in(row.prompt)} == {"City 9", "City 10"}
+def test_the_payload_query_holds_every_shortlisted_row(spark):
+    expected = duckdb_over(data_dir("sf0.01")).sql(expected_sql("shortlist"))
+    [row] = gold.shortlist_json(spark, data_dir("sf0.01")).collect()
+    options = json.loads(row.options)
+    assert row.n_options == len(options) > 10 and row.prompt.endswith(row.options)
+    schema = ", ".join(f"{name} {'string' if name in ('city', 'airport') else 'double'}" for name in expected.columns)
+    assert_rows(frame(spark, schema, options), expected.fetchall())
 
 
 def test_an_empty_shortlist_still_has_a_payload(spots):
@@ -165,8 +174,8 @@ def test_travelers_of_one_airport_share_a_model_call(spark, tmp_path, recorded):
     assert calls() == ["from A", "from B"]
 
 
-def test_a_plan_comes_from_the_configured_model(spark):
+def test_a_plan_comes_from_the_configured_model(spark, spots):
     assert configured_model(spark) is no_model
     with settings(spark, {MODEL_SETTING: "sunward.jobs.dry_run_models:pick_first"}):
-        [row] = gold.vacation_plan_generation(spark, data_dir("sf0.01")).collect()
+        [row] = vacation_plan(spots, configured_model(spark), WITH_ATTRACTIONS).collect()
     assert (row.status, row.plan) == ("ok", f"Go to {prompts.options_in(row.prompt)[0]['city']}")

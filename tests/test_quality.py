@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sunward.plans import quality
 from sunward.sources.raw import SourceError, Sources
+from sunward.sources.schemas import SCHEMAS
 from tests.builders import arrow_table, raw
 from tests.comparison import assert_rows, data_dir
 
@@ -17,6 +18,29 @@ def test_a_check_names_every_missing_or_retyped_column(spark, tmp_path):
         quality.null_counts(Sources(spark, str(tmp_path)), ["poi"])
 
 
+@pytest.mark.parametrize(
+    ("last_file", "complaint"),
+    [
+        ("poi_id string, poi_name string", "poi lacks column category_main in .*part-9"),
+        ("poi_id string, poi_name int, category_main string", "poi has column poi_name as int, not string in .*part-9"),
+    ],
+)
+def test_a_fault_in_the_last_of_several_files_fails_the_check(spark, tmp_path, last_file, complaint):
+    (tmp_path / "poi.parquet").mkdir()
+    for number, schema in enumerate([SCHEMAS["poi"]] * 9 + [last_file]):
+        pq.write_table(arrow_table(schema, [{"poi_id": "p"}]), tmp_path / f"poi.parquet/part-{number}.parquet")
+    sources = Sources(spark, str(tmp_path))
+    with pytest.raises(SourceError, match=complaint):
+        quality.null_counts(sources, ["poi"])
+    assert ("category_main" in sources["poi"].columns) == ("category_main" in last_file)
+
+
+def test_a_column_may_be_a_partition(spark, tmp_path):
+    raw(spark, "poi", [("p", "Park", "Zoo")]).write.partitionBy("category_main").parquet(f"{tmp_path}/a b%/poi.parquet")
+    counts = quality.null_counts(Sources(spark, f"{tmp_path}/a b%"), ["poi"])
+    assert_rows(counts, [("poi", column, 1, 0) for column in ("poi_id", "poi_name", "category_main")])
+
+
 def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path):
     sources = Sources(spark, str(tmp_path))
     pq.write_table(arrow_table("POI_ID string, extra int", [("p", 1)]), tmp_path / "poi.parquet")

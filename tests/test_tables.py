@@ -1,4 +1,5 @@
 import os
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from sunward.operators.merge import MergeConflictError, OnDuplicate
 from sunward.sources import catalog
-from sunward.sources.scratch import Scratch
+from sunward.sources.filesystem import FileSystem
+from sunward.sources.scratch import Passes, Scratch
 from sunward.sources.tables import AppendTable, PartitionedTable, VersionedTable
-from tests.builders import frame
+from tests.builders import frame, settings
 from tests.comparison import assert_rows
 
 SCHEMA = "key bigint, value string"
@@ -92,18 +94,48 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, tmp_path, rows):
     table.merge(rows((1, "a"), (11, "b")), ["key"], label="first")
     table.merge(rows((11, "c")), ["key"], label="second")
     table.merge(rows((11, "d")), ["key"], label="third")
-    in_use = {(Path(file).parts[-3].split(".")[1], Path(file).parts[-2]) for file in table.read().inputFiles()}
-    assert in_use == {("first", "part=0"), ("third", "part=1")}
-    assert [folder.split(".")[-2] for folder in table.expired_folders(timedelta(0))] == ["second"]
+    in_use = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
+    assert in_use == {("load_id=1", "part=0"), ("load_id=3", "part=1")}
+    assert [Path(folder).name for folder in table.expired_folders(timedelta(0))] == ["load_id=2"]
+
+
+def test_sql_sees_a_partitioned_merge_whole_or_not_at_all(spark, tmp_path, rows, failing_rows):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, F.floor(F.col("key") / 10), "default.parted")
+    assert_rows(spark.sql("SELECT * FROM parted"), [])
+    table.merge(rows((1, "a"), (11, "b")), ["key"])
+    with pytest.raises(Exception, match="lost on purpose"):
+        table.merge(failing_rows, ["key"], store_source=False)
+    assert_rows(spark.sql("SELECT * FROM parted"), [(1, "a"), (11, "b")])
+    table.merge(rows((11, "c"), (21, "d")), ["key"])
+    assert_rows(spark.newSession().sql("SELECT * FROM parted"), [(1, "a"), (11, "c"), (21, "d")])
+
+
+@pytest.mark.parametrize("kind", [VersionedTable, AppendTable, PartitionedTable])
+def test_opening_a_table_does_not_walk_its_writes(spark, tmp_path, rows, monkeypatch, kind):
+    def opened():
+        return kind(spark, str(tmp_path), SCHEMA, *([F.col("key")] if kind is PartitionedTable else []))
+
+    getattr(opened(), "append" if kind is AppendTable else "replace")(rows((1, "a")), "first")
+    for load in range(2, 201):
+        shutil.copytree(tmp_path / "load_id=1", tmp_path / f"load_id={load}")
+    asked = []
+    for method in ("exists", "names_in", "read_file"):
+        original = getattr(FileSystem, method)
+        monkeypatch.setattr(FileSystem, method, lambda files, path, ask=original: asked.append(path) or ask(files, path))
+    table = opened()
+    assert table.holds("first") and not table.holds("second")
+    assert len(asked) < 25 and table.path not in asked
+    assert table.read().count() == (200 if kind is AppendTable else 1)
+    assert len(asked) < 50
 
 
 def test_a_version_expires_once_it_has_been_replaced_for_the_retention(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     for label, age in {"oldest": timedelta(days=5), "older": timedelta(days=3), "current": timedelta(0)}.items():
         table.replace(rows((1, label)), label)
-        marker = next(tmp_path.glob(f"*.{label}.*/_SUCCESS"))
+        marker = tmp_path / f"load_id={table.load_of(label)}/_SUCCESS"
         os.utime(marker, (0, marker.stat().st_mtime - age.total_seconds()))
-    assert [folder.split(".")[-2] for folder in table.expired_folders(timedelta(days=1))] == ["oldest"]
+    assert [Path(folder).name for folder in table.expired_folders(timedelta(days=1))] == ["load_id=1"]
     assert table.expired_folders(timedelta(days=4)) == []
 
 
@@ -113,10 +145,13 @@ def test_appends_happen_once_per_label_and_never_in_part(spark, tmp_path, rows,
     assert not table.append(rows((9, "again")), "first")
     with pytest.raises(Exception, match="lost on purpose"):
         table.append(failing_rows, "second")
+    # A write can also die while its files are being moved into place.
+    shutil.copy(next(tmp_path.glob("load_id=1/*.parquet")), tmp_path / "load_id=2/left-behind.parquet")
+    before = table.read()
     assert table.append(rows((2, "b")), "second")
     assert_rows(table.read(), [(1, "a"), (1, "a"), (2, "b")])
     assert_rows(table.read_load("second"), [(2, "b")])
-    assert_rows(table.read_except("second"), [(1, "a"), (1, "a")])
+    assert_rows(before, [(1, "a"), (1, "a")])
 
 
 def test_a_label_cannot_lead_out_of_the_table(spark, tmp_path, rows):
@@ -153,15 +188,22 @@ def test_catalog_names_cannot_carry_sql():
         catalog.identifier("prod; SELECT 1")
 
 
-def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows):
-    with Scratch(spark, "kept") as other:
-        kept = other.store(rows((1, "a")))
-        with Scratch(spark, "gone") as scratch:
-            scratch.store(rows((2, "b")))
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        assert shared in scratch.path
-        assert not Path(scratch.path.removeprefix("file:")).exists()
-        assert_rows(kept, [(1, "a")])
+def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), Scratch(spark, "kept") as other:
+            kept = other.store(rows((1, "a")))
+            with Scratch(spark, "gone") as scratch:
+                scratch.store(rows((2, "b")))
+            assert [folder.name for folder in tmp_path.iterdir()] == [Path(other.path).name]
+            assert_rows(kept, [(1, "a")])
+
+
+def test_a_pass_is_released_once_the_next_is_stored(rows):
+    passes = Passes()
+    first = passes.store(rows((1, "a")))
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    assert_rows(passes.store(first.withColumn("key", F.col("key") + 1)), [(2, "a")])
+    assert files and not any(file.exists() for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():
