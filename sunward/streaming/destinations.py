@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunward.functions.parts import BUCKETS, bucket
 from sunward.operators.joins import skew_join
 from sunward.operators.merge import replace_keys
 from sunward.operators.ranking import last_per_key
 from sunward.plans import silver
 from sunward.plans.destinations import measured_routes, origin_spots, route_figures
 from sunward.plans.weather import latest_forecast
-from sunward.sources.tables import AppendTable, VersionedTable
+from sunward.sources.scratch import Scratch
+from sunward.sources.tables import PartitionedTable, VersionedTable
 from sunward.streaming.job import StreamJob, batch_job
 from sunward.vocabulary import ROUTE, US_FORECAST_COUNTRY, WEATHER_MEASURES
 
@@ -50,25 +52,28 @@ def vacation_spots(emissions: DataFrame, flight_status: DataFrame, destinations:
     return batch_job(routes, folder, upsert, spots.read)
 
 
-def city_weather(forecast_day: DataFrame, cities: DataFrame, postal_codes: DataFrame, folder: str) -> StreamJob:
+def city_weather(
+    forecast_day: DataFrame, cities: DataFrame, postal_codes: DataFrame, folder: str, buckets: int = BUCKETS
+) -> StreamJob:
     """Keep the cities' weather current, where only the latest issue for a postal code and day counts.
 
-    A batch adds its latest rows to a log, and only the cities with a zip in it are computed again. The
-    static `cities` and `postal_codes` are read in every batch, so pass stored copies.
+    Those rows and the cities are kept in `buckets` parts each. A batch computes only the cities with a zip in it
+    again, and touches only the parts that hold them and their zips. The static `cities` and `postal_codes` are
+    read in every batch, so pass stored copies.
     """
     spark = forecast_day.sparkSession
     schema = cities.withColumns({name: F.lit(None).cast("double") for name in WEATHER_MEASURES}).schema
-    issues = AppendTable(spark, f"{folder}/issues", forecast_day.schema)
-    weather = VersionedTable(spark, f"{folder}/weather", schema)
+    latest = PartitionedTable(spark, f"{folder}/latest", forecast_day.schema, bucket("postal_code", buckets))
+    weather = PartitionedTable(spark, f"{folder}/weather", schema, bucket("geo_id", buckets))
 
     def update(batch: DataFrame, label: str) -> None:
-        issues.append(latest_forecast(batch), label)
+        latest.update(batch, lambda stored: latest_forecast(stored.unionByName(batch)), label)
         touched_zips = batch.select("postal_code").distinct()
-        touched = skew_join(postal_codes, touched_zips, "postal_code", "left_semi").select("geo_id").distinct()
-        their_zips = skew_join(postal_codes, touched, "geo_id", "left_semi")
-        needed = their_zips.select("postal_code").distinct()
-        current = latest_forecast(skew_join(issues.read(), needed, "postal_code", "left_semi"))
-        changed = silver.city_weather(cities, their_zips, silver.weather_forecast(current))
-        weather.replace(replace_keys(weather.read(), touched, changed), label)
+        reached = skew_join(postal_codes, touched_zips, "postal_code", "left_semi").select("geo_id").distinct()
+        with Scratch(spark, "zips") as scratch:
+            their_zips = scratch.store(skew_join(postal_codes, reached, "geo_id", "left_semi"))
+            forecast = silver.weather_forecast(latest.read(latest.parts_of(their_zips)))
+            changed, touched = silver.city_weather(cities, their_zips, forecast), their_zips.select("geo_id").distinct()
+            weather.update(their_zips, lambda stored: replace_keys(stored, touched, changed), label)
 
     return batch_job(forecast_day.where(F.col("country") == US_FORECAST_COUNTRY), folder, update, weather.read)

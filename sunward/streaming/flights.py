@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from sunward.functions.logic import all_known
 from sunward.functions.measures import co2_kg_per_seat, is_punctual, percent, percent_true
-from sunward.functions.time import instant, timestamp, zoneless
-from sunward.operators.joins import join_null_safe
+from sunward.functions.parts import IDS_PER_PART, day_part, id_part
+from sunward.functions.time import instant, zoneless
+from sunward.operators.intervals import lookback_join
+from sunward.operators.joins import join_null_safe, skew_join
 from sunward.operators.merge import replace_keys
 from sunward.operators.ranking import last_per_key
 from sunward.plans.flights import MESSAGE_ORDER, messages
-from sunward.sources.tables import AppendTable, VersionedTable
-from sunward.streaming.job import StreamJob, add_to_totals, batch_job, first_arrivals
+from sunward.sources.scratch import Scratch
+from sunward.sources.tables import AppendTable, PartitionedTable, VersionedTable
+from sunward.streaming.job import StreamJob, add_to_totals, batch_job
 from sunward.vocabulary import ARRIVED, CO2, ROUTE
 
 _ROUTE_TOTALS_SCHEMA = "departure_airport string, arrival_airport string, n_flights bigint, n_punctual bigint"
@@ -24,16 +27,16 @@ _DAY_TOTALS_SCHEMA = "departure_airport string, flight_date date, n_estimates bi
 _PAIRS_SCHEMA = "status_id bigint, estimate_id bigint, flight_id bigint, timeliness string, co2_kg_per_seat double"
 
 
-def corrected_punctuality(flight_status: DataFrame, folder: str) -> StreamJob:
+def corrected_punctuality(flight_status: DataFrame, folder: str, ids_per_part: int = IDS_PER_PART) -> StreamJob:
     """Keep each route's punctuality current, counting only every flight's newest message.
 
-    A message that is newer than its flight's last one is logged together with the one that it
-    replaces. The first is then added to its route's totals and the second taken off them.
+    A table holds that message for each flight, and a batch reads and rewrites only the parts with its own
+    flights. A newer message is added to its route's totals, and the one that it replaces is taken off them.
     """
     spark = flight_status.sparkSession
     message = F.struct(*MESSAGE_ORDER, *ROUTE, is_punctual().alias("punctual"))
     reports = messages(flight_status).where(all_known("flight_id")).select("flight_id", message.alias("message"))
-    log = AppendTable(spark, f"{folder}/messages", reports.withColumn("replaced", F.col("message")).schema)
+    current = PartitionedTable(spark, f"{folder}/flights", reports.schema, id_part("flight_id", ids_per_part))
     totals = VersionedTable(spark, f"{folder}/routes", _ROUTE_TOTALS_SCHEMA)
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -45,13 +48,13 @@ def corrected_punctuality(flight_status: DataFrame, folder: str) -> StreamJob:
         return counted.select(*ROUTE, F.lit(sign).alias("n_flights"), punctual.alias("n_punctual"))
 
     def update(batch: DataFrame, label: str) -> None:
-        # The batch's range of ids lets Parquet skip the parts of the log that hold only older flights.
-        lowest, highest = batch.agg(F.min("flight_id"), F.max("flight_id")).first()
-        earlier = newest(log.read().where(F.col("flight_id").between(lowest, highest))).toDF("flight_id", "replaced")
-        compared = newest(batch).join(earlier, "flight_id", "left")
-        log.append(compared.where(F.isnull("replaced") | (F.col("message") > F.col("replaced"))), label)
-        changes = log.read_load(label)
+        parts = current.parts_of(batch)
+        stored = current.read(parts)
+        compared = newest(batch).join(stored.toDF("flight_id", "replaced"), "flight_id", "left")
+        changes = compared.where(F.isnull("replaced") | (F.col("message") > F.col("replaced")))
+        # The totals go first: a batch that is repeated half-way must still find the messages that it replaces.
         add_to_totals(totals, amounts(changes, "message", 1).union(amounts(changes, "replaced", -1)), ROUTE, label)
+        current.replace(newest(stored.union(batch)), label, parts)
 
     def read() -> DataFrame:
         share = percent(F.col("n_punctual"), F.col("n_flights"))
@@ -60,50 +63,48 @@ def corrected_punctuality(flight_status: DataFrame, folder: str) -> StreamJob:
     return batch_job(reports, folder, update, read)
 
 
-def daily_emissions(emissions: DataFrame, folder: str, remember: str | None = None) -> StreamJob:
+def daily_emissions(emissions: DataFrame, folder: str, ids_per_part: int = IDS_PER_PART) -> StreamJob:
     """Keep the mean CO2 per seat of each departure airport and day, counting every estimate once.
 
-    A copy is recognized however late it comes, so the state has a row per estimate. To bound it,
-    `remember` sets a watermark such as "30 days" on `received_at`, behind which rows are ignored.
+    A copy is recognized however late it comes. All that is kept of an estimate is its id, in a table of which
+    a batch reads and rewrites only the parts with its own ids.
     """
+    spark = emissions.sparkSession
     key = ["departure_airport", "flight_date"]
-    totals = VersionedTable(emissions.sparkSession, f"{folder}/days", _DAY_TOTALS_SCHEMA)
+    totals = VersionedTable(spark, f"{folder}/days", _DAY_TOTALS_SCHEMA)
+    seen = PartitionedTable(spark, f"{folder}/seen", "estimate_id bigint", id_part("estimate_id", ids_per_part))
     estimates = emissions.select(
         "estimate_id",
         "departure_airport",
         F.col("scheduled_departure").cast("date").alias("flight_date"),
         co2_kg_per_seat().alias("co2_kg"),
-        "received_at",
     ).where(all_known(*key, "co2_kg"))
-    if remember:
-        timed = estimates.withColumn("received_at", instant(F.col("received_at")))
-        estimates = timed.withWatermark("received_at", remember)
 
-    def add(new: DataFrame, label: str) -> None:
+    def add(batch: DataFrame, label: str) -> None:
+        parts = seen.parts_of(batch)
+        known = seen.read(parts)
+        new = batch.distinct().join(known, "estimate_id", "left_anti")
+        # The totals go first: a batch that is repeated half-way must still find its estimates to be new.
         add_to_totals(totals, new.select(*key, "co2_kg", F.lit(1).alias("n_estimates")), key, label)
+        seen.replace(known.union(new.select("estimate_id")), label, parts)
 
     def read() -> DataFrame:
         return totals.read().select(*key, "n_estimates", (F.col("co2_kg") / F.col("n_estimates")).alias(CO2))
 
-    return batch_job(first_arrivals(estimates), folder, add, read)
+    return batch_job(estimates, folder, add, read)
 
 
-def delay_alerts(
-    flight_status: DataFrame, folder: str, below_pct: float = 50, min_arrivals: int = 5, close_after: str | None = None
-) -> StreamJob:
+def delay_alerts(flight_status: DataFrame, folder: str, below_pct: float = 50, min_arrivals: int = 5) -> StreamJob:
     """Keep a table of the 24-hour windows, one every six hours, in which an airport was unpunctual.
 
     A message can raise or withdraw an alert however late it comes, and the state grows with airports
-    and days, not with messages. To bound it, `close_after` sets a watermark such as "14 days", after
-    which a window is final and further messages for it are ignored.
+    and days, not with messages.
     """
     arrivals = (
         messages(flight_status)
         .where(all_known("arrival_airport", "arrival_actual_ingate_timeliness"))
         .select("arrival_airport", is_punctual().alias("punctual"), instant(F.col("updated_at")).alias("time"))
     )
-    if close_after:
-        arrivals = arrivals.withWatermark("time", close_after)
     figures = (
         arrivals.groupBy("arrival_airport", F.window("time", "24 hours", "6 hours"))
         .agg(F.count("*").alias("n_arrivals"), percent_true(F.col("punctual")).alias("punctual_pct"))
@@ -156,9 +157,9 @@ def match_arrivals(
 ) -> StreamJob:
     """Append a row for each arrival message and each estimate of its flight from the `lookback` before it.
 
-    A batch logs its new rows and joins them with just that stretch of the log which is within reach in
-    time. Unlike a stream-stream join, whose state keeps all rows of a flight in one task, this lets
-    adaptive execution split a hot flight, and it loses no row that comes out of order.
+    Rows are kept by the day of their receipt, and a batch reads only the days within its reach. New arrivals
+    meet all estimates and old arrivals only new ones, so no pair is formed twice. Unlike a stream-stream join,
+    whose state keeps a flight in one task, this spreads a hot flight, and it loses no row that comes late.
     """
     spark = flight_status.sparkSession
     arrivals = flight_status.where(F.col("flight_state") == ARRIVED).select(
@@ -166,36 +167,24 @@ def match_arrivals(
     )
     estimates = emissions.select("flight_id", "received_at", "estimate_id", co2_kg_per_seat().alias("co2_kg_per_seat"))
     events = arrivals.unionByName(estimates, allowMissingColumns=True).where(all_known("flight_id"))
-    log = AppendTable(spark, f"{folder}/events", events.schema)
+    log = PartitionedTable(spark, f"{folder}/events", events.schema, day_part("received_at"))
     pairs = AppendTable(spark, f"{folder}/pairs", _PAIRS_SCHEMA)
 
-    def match(batch: DataFrame, label: str) -> None:
-        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
-        if first is None:
-            return
-        earlier_batches = log.read_except(label)
-
-        def logged(margin: timedelta) -> DataFrame:
-            start, end = timestamp(first - margin), timestamp(last + margin)
-            return earlier_batches.where(F.col("received_at").between(start, end))
+    def paired(reported: DataFrame, estimated: DataFrame) -> DataFrame:
+        reported = reported.where(all_known("status_id")).select(*arrivals.columns)
+        estimated = estimated.where(all_known("estimate_id")).select(*estimates.columns)
+        return lookback_join(reported, estimated, "flight_id", "received_at", lookback)
 
-        unseen = join_null_safe(batch, logged(timedelta(0)), ["status_id", "estimate_id"], "left_anti")
-        log.append(unseen.distinct(), label)
-        old, new = logged(lookback), log.read_load(label)
-        within_reach = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-        pairs.append(_new_pairs(within_reach, lookback), label)
+    def match(batch: DataFrame, label: str) -> None:
+        days = log.parts_of(batch)
+        reach = -(-lookback // timedelta(days=1))
+        same_days = log.read(days)
+        nearby = log.read({day + shift for day in days for shift in range(-reach, reach + 1)})
+        with Scratch(spark, "arrivals") as scratch:
+            new = scratch.store(join_null_safe(batch.distinct(), same_days, ["status_id", "estimate_id"], "left_anti"))
+            old = scratch.store(skew_join(nearby, new.select("flight_id").distinct(), "flight_id", "left_semi"))
+            # The pairs go first: a batch that is repeated half-way must still find its rows to be new.
+            pairs.append(paired(new, old.union(new)).union(paired(old, new)), label)
+            log.replace(same_days.union(new), label, days)
 
     return batch_job(events, folder, match, pairs.read)
-
-
-def _new_pairs(events: DataFrame, lookback: timedelta) -> DataFrame:
-    """The matching arrivals and estimates among `events` of which at least one `is_new`."""
-    arrivals = events.where(all_known("status_id")).drop("estimate_id", "co2_kg_per_seat")
-    estimates = events.where(all_known("estimate_id")).drop("status_id", "timeliness")
-    reported_at = F.col("arrival.received_at")
-    return (
-        arrivals.alias("arrival")
-        .join(estimates.alias("estimate"), "flight_id")
-        .where(F.col("estimate.received_at").between(reported_at - F.lit(lookback), reported_at))
-        .where(F.col("arrival.is_new") | F.col("estimate.is_new"))
-    )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunward.functions.parts import BUCKETS, bucket
 from sunward.operators.joins import skew_join
 from sunward.operators.merge import replace_keys
 from sunward.plans.travelers import home_periods, is_usable, usable_uploads
 from sunward.sources.documents import parse_home_documents
 from sunward.sources.schemas import SCHEMAS
-from sunward.sources.tables import AppendTable, VersionedTable
+from sunward.sources.tables import AppendTable, PartitionedTable
 from sunward.streaming.job import StreamJob, batch_job
 
 
@@ -18,23 +19,26 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['home_documents']}, status string")
 
 
-def home_history(home_documents: DataFrame, folder: str) -> StreamJob:
+def home_history(home_documents: DataFrame, folder: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep the history of each traveler's home airport.
 
     A late upload can split or extend an earlier period, so every usable upload is logged, and a batch
-    works out the periods of just its own travelers again.
+    works out the periods of just its own travelers again. Uploads and periods are kept in `buckets` parts
+    by traveler, and a batch reads and rewrites only those of its travelers.
     """
     spark = home_documents.sparkSession
     parsed = parse_home_documents(home_documents)
     quarantine = quarantine_table(spark, folder)
-    uploads = AppendTable(spark, f"{folder}/uploads", usable_uploads(parsed).schema)
-    history = VersionedTable(spark, f"{folder}/history", home_periods(uploads.read()).schema)
+    part = bucket("recipient", buckets)
+    uploads = PartitionedTable(spark, f"{folder}/uploads", usable_uploads(parsed).schema, part)
+    history = PartitionedTable(spark, f"{folder}/history", home_periods(uploads.read(parts=())).schema, part)
 
     def update(batch: DataFrame, label: str) -> None:
         quarantine.append(batch.where(~is_usable()), label)
-        uploads.append(usable_uploads(batch), label)
-        travelers = usable_uploads(batch).select("recipient").distinct()
-        periods = home_periods(skew_join(uploads.read(), travelers, "recipient", "left_semi"))
-        history.replace(replace_keys(history.read(), travelers, periods), label)
+        new = usable_uploads(batch)
+        parts, travelers = uploads.parts_of(new), new.select("recipient").distinct()
+        uploads.replace(uploads.read(parts).union(new), label, parts)
+        periods = home_periods(skew_join(uploads.read(parts), travelers, "recipient", "left_semi"))
+        history.replace(replace_keys(history.read(parts), travelers, periods), label, parts)
 
     return batch_job(parsed, folder, update, history.read)

@@ -74,17 +74,6 @@ def batch_job(
     return StreamJob(spark, [writer.option("checkpointLocation", f"{folder}/checkpoint")], read)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it, for a `batch_job`.
-
-    `dropDuplicates` would shuffle every copy of a row to one task, whereas an aggregate combines them
-    before the shuffle. The current time is fixed for a batch, so a row is new while its earliest and
-    latest time agree. Rows are remembered for good, unless the stream has a watermark.
-    """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
-
-
 def add_to_totals(totals: VersionedTable, amounts: DataFrame, keys: Sequence[str], label: str) -> None:
     """Add `amounts`, which has the table's columns, to the running totals of their keys."""
     sums = [F.sum(name).alias(name) for name in totals.schema.names if name not in keys]

@@ -35,6 +35,18 @@ class Rig:
             pq.write_table(arrow_table(FEED_SCHEMAS[feed], rows), self.folder / feed / f"{uuid.uuid4().hex}.parquet")
         return self.run()
 
+    def damage(self, table):
+        """Corrupt, on purpose, every file that a table has so far, so that a batch which opens one fails."""
+        files = list((self.folder / "job" / table).rglob("*.parquet"))
+        assert files
+        for file in files:
+            file.write_bytes(b"unreadable")
+
+    def undo_last_write(self, table):
+        """Act as if the job had died before it finished writing this table."""
+        markers = (self.folder / "job" / table).glob("load_id=*/_SUCCESS")
+        max(markers, key=lambda marker: int(marker.parent.name.removeprefix("load_id="))).unlink()
+
     def repeat_last_batch(self):
         """Act as if the job had died after writing its tables but before committing the batch."""
         for commits in (self.folder / "job/checkpoint").rglob("commits"):
@@ -89,6 +101,7 @@ def test_corrections_change_withdraw_and_move_flights(rig):
     older = message(8, 4, "Delayed", updated_at=june(9))
     expected = [("AAA", "BBB", 3, 200 / 3)]
     assert_rows(job.deliver([relabelled, moved, moved, withdrawn, older, first[3]]), expected)
+    job.undo_last_write("flights")
     assert_rows(job.repeat_last_batch(), expected)
 
 
@@ -98,17 +111,11 @@ def test_an_estimate_counts_once_however_late_its_copy_comes(spark, rig):
     job.deliver([estimate(1, 10.0, 100)] * 2 + [much_later, estimate(3, 1.0, 0)])
     expected = [("AAA", june(10).date(), 3, 300.0)]
     assert_rows(job.deliver([estimate(1, 10.0, 100), estimate(4, 60.0, 100)]), expected)
+    job.undo_last_write("seen")
     assert_rows(job.repeat_last_batch(), expected)
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_a_forgotten_estimate_is_not_counted_again(rig):
-    job = rig(flights.daily_emissions, "emissions", remember="7 days")
-    early, late = estimate(1, 10.0, 100), estimate(2, 20.0, 100, received_at=june(30))
-    job.deliver([early, late])
-    assert_rows(job.deliver([early, late]), [("AAA", june(10).date(), 2, 150.0)])
-
-
 def test_late_messages_raise_and_withdraw_alerts(rig):
     job = rig(flights.delay_alerts, "flight_status")
     delayed = message(1, 1, "Delayed", updated_at=june(10, 6))
@@ -119,13 +126,6 @@ def test_late_messages_raise_and_withdraw_alerts(rig):
     assert_rows(job.deliver([just_before] * 5), [("BBB", june(10, 6), 5, 0.0)])
 
 
-def test_a_watermark_makes_old_alerts_final(rig):
-    job = rig(flights.delay_alerts, "flight_status", close_after="7 days")
-    raised = job.deliver([message(1, 1, "Delayed")] * 5 + [message(2, 2, "Early", updated_at=june(29))]).collect()
-    assert len(raised) == 4
-    assert_rows(job.deliver([message(3, 3, "Early")] * 9), raised)
-
-
 def test_a_message_is_late_only_after_a_whole_day(rig, tmp_path):
     job = rig(flights.route_late_messages, "flight_status")
     timely, late = message(1, 1, None, received_at=june(11)), message(2, None, None, received_at=june(11, 0, 0, 0, 1))
@@ -167,6 +167,46 @@ def test_a_late_upload_splits_a_period_and_bad_ones_are_set_aside(spark, rig, tm
     assert_rows(homes.quarantine_table(spark, str(tmp_path / "job")).read().drop("status"), unusable)
 
 
+def test_a_batch_of_new_flights_does_not_open_the_old_ones(rig):
+    job = rig(flights.corrected_punctuality, "flight_status", ids_per_part=10)
+    job.deliver([message(1, 15, "Delayed")])
+    job.damage("flights")
+    assert_rows(job.deliver([message(2, 1, "Early"), message(3, 29, None)]), [("AAA", "BBB", 2, 50.0)])
+
+
+def test_a_batch_of_new_estimates_does_not_open_the_old_ones(rig):
+    job = rig(flights.daily_emissions, "emissions", ids_per_part=10)
+    job.deliver([estimate(15, 10.0, 100)])
+    job.damage("seen")
+    assert_rows(job.deliver([estimate(25, 30.0, 100)]), [("AAA", june(10).date(), 2, 200.0)])
+
+
+def test_a_batch_of_arrivals_does_not_open_days_out_of_reach(rig):
+    job = rig(flights.match_arrivals, "flight_status", "emissions")
+    job.deliver([], [estimate(1, 10.0, 100, flight_id=1, received_at=june(5))])
+    job.damage("events")
+    pairs = job.deliver([message(1, 1, "Early")], [estimate(2, 20.0, 100, flight_id=1)])
+    assert_rows(pairs, [(1, 2, 1, "Early", 200.0)])
+
+
+def test_a_batch_of_forecasts_does_not_open_other_cities(spark, rig):
+    cities = frame(spark, "geo_id string", [("a",), ("b",)])
+    zips = frame(spark, "geo_id string, postal_code string, weight bigint", [("a", "1", 1), ("b", "2", 1)])
+    job = rig(destinations.city_weather, "forecast_day", cities=cities, postal_codes=zips, buckets=1000)
+    job.deliver([forecast("1", 2, 5, 60.0)])
+    job.damage("latest")
+    job.damage("weather")
+    assert len(job.deliver([forecast("2", 2, 5, 70.0)]).inputFiles()) == 2
+
+
+def test_a_batch_of_uploads_does_not_open_other_travelers(rig):
+    job = rig(homes.home_history, "home_documents", buckets=1000)
+    job.deliver([(1, "a", june(1), '{"airport": "AAA"}')])
+    job.damage("uploads")
+    job.damage("history")
+    assert len(job.deliver([(2, "b", june(2), '{"airport": "BBB"}')]).inputFiles()) == 2
+
+
 def test_a_job_can_run_on_a_timer(spark, tmp_path):
     [feed] = STREAMS["route_snapshots"][1]
     row = ("AAA", "BBB", None, 1.0, 2.0, june(1).date())
