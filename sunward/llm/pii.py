@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 from random import Random
 
 import numpy as np
@@ -24,7 +25,7 @@ from sunward.llm import arrays
 from sunward.llm.pii_examples import luhn_sum, made_up_lines
 from sunward.llm.sampling import SampleBound, labelled_sample
 from sunward.llm.semi_crf import Candidates, Entities, SemiCRF
-from sunward.llm.spans import SPANS, Rule, Span, in_order, rule_spans, span_array, texts_matching
+from sunward.llm.spans import SPANS, Rule, Span, rule_spans, span_array, texts_matching
 from sunward.llm.texts import map_texts
 
 
@@ -215,7 +216,7 @@ def train_tagger(
     return tagger
 
 
-def _tagged_spans(texts: pa.Array, tagger: SemiCRF) -> pa.Array:
+def _tagged_spans(texts: pa.Array, tagger: SemiCRF) -> list[list[Span]]:
     stretches = [
         (number, start, text[start:end])
         for number, text in texts_matching(texts, _ANCHOR)
@@ -230,14 +231,19 @@ def _tagged_spans(texts: pa.Array, tagger: SemiCRF) -> pa.Array:
             shift = starts[stretch] - tokens.origins[stretch]
             span = Span(KINDS[label - 1], tokens.starts[last - length + 1] + shift, tokens.ends[last] + shift)
             found[numbers[stretch]].append(span)
-    return span_array(found)
+    return found
 
 
 def _findings(text: Column | str, tagger: SemiCRF) -> Column:
     def find(texts: pa.Array) -> pa.Array:
-        return arrays.struct_array(by_rule=rule_spans(texts, RULES), tagged=_tagged_spans(texts, tagger))
+        by_rule, tagged = rule_spans(texts, RULES), _tagged_spans(texts, tagger)
+        return arrays.struct_array(
+            rule_spans=span_array(by_rule, KINDS),
+            tagged_spans=span_array(tagged, KINDS),
+            spans=span_array(map(chain, by_rule, tagged), KINDS),
+        )
 
-    return map_texts(text, find, f"struct<by_rule:{SPANS},tagged:{SPANS}>", portion_bytes=8 << 20)
+    return map_texts(text, find, f"struct<rule_spans:{SPANS},tagged_spans:{SPANS},spans:{SPANS}>", 8 << 20)
 
 
 def find_personal_data(documents: DataFrame, tagger: SemiCRF) -> DataFrame:
@@ -247,10 +253,5 @@ def find_personal_data(documents: DataFrame, tagger: SemiCRF) -> DataFrame:
     and spans of different origin may overlap. A null or empty text has none. Of labellings with equal scores,
     that with the earlier kind and the shorter span wins.
     """
-    return documents.select("doc_id", "text", _findings("text", tagger).alias("found")).select(
-        "doc_id",
-        "text",
-        in_order(F.col("found.by_rule"), KINDS).alias("rule_spans"),
-        in_order(F.col("found.tagged"), KINDS).alias("tagged_spans"),
-        in_order(F.concat("found.by_rule", "found.tagged"), KINDS).alias("spans"),
-    )
+    found = documents.select("doc_id", "text", _findings("text", tagger).alias("found"))
+    return found.select("doc_id", "text", "found.*")

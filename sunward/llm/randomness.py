@@ -32,6 +32,12 @@ class Encoding:
     def foreign(self) -> bytes:
         return bytes(range(256)).translate(None, self.alphabet)
 
+    def transcribe(self, text: bytes) -> bytes:
+        """What is left of a text in this alphabet, after folding its case if the alphabet has only one."""
+        if self.alphabet.isupper() or self.alphabet.islower():
+            text = text.upper() if self.alphabet.isupper() else text.lower()
+        return text.translate(None, self.foreign)
+
     def symbols(self, text: bytes) -> np.ndarray:
         """The place in the alphabet of each character."""
         return np.frombuffer(text.translate(bytes.maketrans(self.alphabet, bytes(range(len(self.alphabet))))), np.uint8)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sunward.llm import arrays
 from sunward.llm.randomness import ENCODINGS, Battery, Encoding, infer_encoding
-from sunward.llm.spans import SPANS, Rule, in_order, rule_spans, texts_matching
+from sunward.llm.spans import SPANS, Rule, in_order, rule_spans, span_array, texts_matching
 from sunward.llm.texts import map_texts
 from sunward.sources.scratch import materialize
 
@@ -39,7 +39,9 @@ KINDS = (*(rule.kind for rule in RULES), *dict.fromkeys(_RANDOM_KINDS))
 # The shortest token of each band of lengths. Decoys need be no longer than the last, by which all fail.
 _BANDS = np.array([16, 20, 24, 32, 48, 96])
 _LONG_TOKEN = re.compile(f"[A-Za-z0-9+/_-]{{{_BANDS[0]},}}")
-_LONG_PART = re.compile(f"[A-Za-z0-9]{{{_BANDS[0]},}}")
+# A token is also tested in parts, cut first at the separators of a path and then at those of an identifier.
+_LONG_PARTS = [re.compile(f"[{alphabet}]{{{_BANDS[0]},}}") for alphabet in ("A-Za-z0-9_-", "A-Za-z0-9")]
+_BASE64_RUN = re.compile(f"[A-Za-z0-9+/]{{{_BANDS[0]},}}")
 _DECOYS_PER_TOKEN = 32
 # A p-value is rounded to a level of doubt, four to each power of ten. From the last level on, a token has failed.
 _LEVELS_PER_DECADE = 4
@@ -55,19 +57,27 @@ class _Token(NamedTuple):
     start: int
     content: str
     encoding: int
-    whole: int = -1
+    whole: int
 
 
 def _tokens(texts: dict[int, str]) -> list[_Token]:
     tokens: list[_Token] = []
+
+    def add(number: int, match: re.Match, whole: int) -> None:
+        encoding = infer_encoding(match[0])
+        if encoding is None:
+            runs = (run for run in _BASE64_RUN.finditer(match.string, *match.span()) if not run[0].isalnum())
+            tokens.extend(_Token(number, run.start(), run[0], infer_encoding(run[0]), whole) for run in runs)
+        else:
+            tokens.append(_Token(number, match.start(), match[0], encoding, whole))
+            whole = len(tokens) - 1
+        finer = next((pattern for pattern in _LONG_PARTS if not pattern.fullmatch(match[0])), None)
+        for part in finer.finditer(match.string, *match.span()) if finer else ():
+            add(number, part, whole)
+
     for number, text in texts.items():
         for match in _LONG_TOKEN.finditer(text):
-            encoding, whole = infer_encoding(match[0]), -1
-            if encoding is not None:
-                whole = len(tokens)
-                tokens.append(_Token(number, match.start(), match[0], encoding))
-            for part in () if match[0].isalnum() else _LONG_PART.finditer(text, *match.span()):
-                tokens.append(_Token(number, part.start(), part[0], infer_encoding(part[0]), whole))
+            add(number, match, whole=-1)
     return tokens
 
 
@@ -80,7 +90,7 @@ def _test(encoding: Encoding, tokens: list[_Token], ordinary: dict[int, bytes])
     """A row of doubts for each token: its own, and then those of its decoys."""
     numbers, pool = np.unique([token.text_number for token in tokens], return_inverse=True)
     # Without ordinary text in this alphabet, the decoys repeat one character and fail.
-    pools = [ordinary[number].translate(None, encoding.foreign) or encoding.alphabet[:1] for number in numbers]
+    pools = [encoding.transcribe(ordinary[number]) or encoding.alphabet[:1] for number in numbers]
     pooled, pool_offsets = encoding.symbols(b"".join(pools)), arrays.offsets_of([*map(len, pools)])
     lengths = np.array([len(token.content) for token in tokens])
     for portion in arrays.portions(lengths * (1 + _DECOYS_PER_TOKEN), _SYMBOLS_PER_PORTION):
@@ -107,7 +117,10 @@ def _passing(texts: pa.Array) -> pa.Array:
     for number in np.unique(encoding):
         chosen = np.flatnonzero(encoding == number)
         doubts[chosen] = np.concatenate([*_test(ENCODINGS[number], [tokens[index] for index in chosen], ordinary)])
-    doubts[(whole >= 0) & (doubts[whole, 0] < _FAILED)] = _FAILED
+    is_covered = np.zeros(len(tokens), bool)
+    for _ in _LONG_PARTS:
+        is_covered = (whole >= 0) & (is_covered | (doubts[:, 0] < _FAILED))[whole]
+    doubts[is_covered] = _FAILED
 
     token, trial = np.nonzero(doubts < _FAILED)
     passed = arrays.struct_array(
@@ -122,7 +135,7 @@ def _passing(texts: pa.Array) -> pa.Array:
 
 
 def _scan(texts: pa.Array) -> pa.Array:
-    return arrays.struct_array(by_rule=rule_spans(texts, RULES), passed=_passing(texts))
+    return arrays.struct_array(rule_spans=span_array(rule_spans(texts, RULES), KINDS), passed=_passing(texts))
 
 
 def _tolerated_doubts(scanned: DataFrame, false_discovery_rate: float) -> list[int]:
@@ -151,7 +164,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
     kinds may overlap. A null or empty text has none. Repeated rows each count toward the thresholds, and tokens
     of equal doubt in a stratum are accepted or refused together. No documents give no rows.
     """
-    found = map_texts("text", _scan, f"struct<by_rule:{SPANS},passed:{_PASSED}>")
+    found = map_texts("text", _scan, f"struct<rule_spans:{SPANS},passed:{_PASSED}>")
     scanned = materialize(documents.select("doc_id", found.alias("found")).select("doc_id", "found.*"))
     tolerated = F.lit(_tolerated_doubts(scanned, false_discovery_rate))
 
@@ -165,7 +178,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
 
     return scanned.withColumn("random", F.transform(F.filter("passed", is_finding), as_span)).select(
         "doc_id",
-        in_order(F.col("by_rule"), KINDS).alias("rule_spans"),
+        "rule_spans",
         in_order(F.col("random"), KINDS).alias("random_spans"),
-        in_order(F.concat("by_rule", "random"), KINDS).alias("spans"),
+        in_order(F.concat("rule_spans", "random"), KINDS).alias("spans"),
     )

@@ -41,35 +41,37 @@ def texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     return zip(numbers.to_pylist(), texts.take(numbers).to_pylist())
 
 
-def rule_spans(texts: pa.Array, rules: Iterable[Rule]) -> pa.Array:
+def rule_spans(texts: pa.Array, rules: Iterable[Rule]) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, hint, pattern, valid in rules:
         for number, text in texts_matching(texts, hint):
             found[number] += [Span(kind, *match.span()) for match in pattern.finditer(text) if valid(match)]
-    return span_array(found)
+    return found
 
 
-def span_array(spans_by_text: list[list[Span]]) -> pa.Array:
-    return pa.array(spans_by_text, _ARROW_SPANS)
+def span_array(spans_by_text: Iterable[Iterable[Span]], kinds: Sequence[str]) -> pa.Array:
+    """Each text's distinct spans, ordered as by `in_order`."""
+
+    def key(span: Span) -> tuple[int, int, int]:
+        return span.start, kinds.index(span.kind), span.end
+
+    return pa.array([sorted(set(spans), key=key) for spans in spans_by_text], _ARROW_SPANS)
 
 
 def in_order(spans: Column, kinds: Sequence[str]) -> Column:
-    """The distinct spans by start, then by their kind's place in `kinds`, then by end."""
+    """The spans by start, then by their kind's place in `kinds`, then by end."""
 
     def key(span: Column) -> Column:
         place = F.array_position(F.lit(list(kinds)), span["kind"])
         return F.struct(span["start"].alias("start"), place.alias("place"), span.alias("span"))
 
-    def without_repeats(ordered: Column) -> Column:
-        return F.filter(ordered, lambda span, index: ~span.eqNullSafe(F.get(ordered, index - 1)))
-
-    # Passing the sorted spans through a one-element array has them sorted once, not once for each span.
-    return F.transform(F.array(F.sort_array(F.transform(spans, key))["span"]), without_repeats)[0]
+    return F.sort_array(F.transform(spans, key))["span"]
 
 
 def listing(spans: Column | str) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def count_of(spans: Column | str, kind: str) -> Column:
