@@ -219,7 +219,8 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_AUDIT))
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        few_at_a_time = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
+        rows = (row for few in few_at_a_time for row in few.to_pylist())
         audits = (_audit(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
         while some := list(islice(audits, 4096)):
             yield pa.RecordBatch.from_pylist(some, schema)

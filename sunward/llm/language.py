@@ -257,4 +257,5 @@ def keep_identified(
     """
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     judged = documents.select(F.struct("*").alias("document"), model.predict("text").alias("found"))
-    return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("document.*")
+    is_kept = F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)
+    return judged.where(is_kept).select("document.*")

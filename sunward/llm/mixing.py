@@ -134,7 +134,7 @@ def schedule_sources(
     amount = F.greatest(F.lit(1) if size is None else size.cast("bigint"), F.lit(0))
     rows = materialize(documents.groupBy("doc_id", "source").agg(F.sum(amount).alias("amount")))
     # Inside a struct, a null source matches itself in joins.
-    rows = rows.select("doc_id", "amount", F.struct("source").alias("key"), F.xxhash64("doc_id", F.lit(seed)).alias("lot"))
+    rows = rows.withColumns({"key": F.struct("source"), "lot": F.xxhash64("doc_id", F.lit(seed))}).drop("source")
     lanes = materialize(_lanes(rows, weights, resolution))
     turns = materialize(_one_cycle(lanes))
     rows = rows.join(broadcast_if_small(lanes.select("key", "lane")), "key", "left")

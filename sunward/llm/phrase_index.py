@@ -91,7 +91,8 @@ class _Segment:
         for portion in arrays.portions(self.frequency[terms[:, 0]], _CANDIDATES_PER_PORTION):
             rarest = terms[portion, 0]
             phrase = portion.start + arrays.owners(self.frequency[rarest])
-            start = self.positions[arrays.ranges(self.offsets[rarest], self.frequency[rarest])] - rarest_first[phrase, 0]
+            start = self.positions[arrays.ranges(self.offsets[rarest], self.frequency[rarest])]
+            start -= rarest_first[phrase, 0]
             for term, offset in zip(terms.T[1:], rarest_first.T[1:]):
                 expected = start + offset[phrase]
                 is_there = self.first_from(term[phrase], expected - slop) <= expected + slop

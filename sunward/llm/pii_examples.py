@@ -37,7 +37,8 @@ _ENTITIES = {
     "ssn": ("###-##-####", "SSN|ssn:|social security number"),
     "iban": (
         "DE## #### #### #### #### ##|ES## #### #### #### #### ####|FR## #### #### #### #### #### ###"
-        "|GB## {code}{code} #### #### #### ##|DE####################|ES######################|GB##{code}{code}##############",
+        "|GB## {code}{code} #### #### #### ##|DE####################|ES######################"
+        "|GB##{code}{code}##############",
         "IBAN|iban:|account|Konto",
     ),
     "address": (

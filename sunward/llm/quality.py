@@ -128,7 +128,7 @@ def likelihood_slopes(
 
 
 def _fit(matrix: _Features, levels: np.ndarray, importance: np.ndarray, sparsity: float) -> tuple[np.ndarray, ...]:
-    """Weights and thresholds by proximal Adam. The gaps between thresholds are fitted as logarithms, to stay positive."""
+    """Weights and thresholds by proximal Adam. Gaps between thresholds are fitted as logs, to stay positive."""
     n_weights = matrix.feature.max(initial=-1) + 1
     parameters, momentum, squares = np.zeros((3, n_weights + levels.max()))
     weights, gaps = parameters[:n_weights], parameters[n_weights:]

@@ -29,6 +29,7 @@ from sunward.session import ship_package, shuffle_partitions
 from sunward.sources.scratch import Scratch
 
 _IDS_PER_PORTION = 1 << 19
+_DECODED = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
 def _id_bytes(tokenizer: str, end_id: int, width: np.dtype) -> Column:
@@ -163,7 +164,7 @@ class TokenStore:
 
         ship_package(self.blocks.sparkSession)
         overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start) & F.lit(start < stop)
-        return self.blocks.where(overlaps).mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        return self.blocks.where(overlaps).mapInArrow(decode, _DECODED)
 
 
 def _decode_range(code: HuffmanCode, blocks: pa.RecordBatch, start: int, stop: int) -> pa.RecordBatch:

@@ -188,8 +188,12 @@ class PivotIndex:
         all. A shorter vector counts as filled up with zeros. Repeated rows are each a query and each a candidate.
         No queries or an empty index give no rows.
         """
-        located = queries.select(F.col("vec_id").alias("query_id"), "vector", _locate("vector", self.pivots).alias("at"))
-        numbered = located.withColumn("query", F.monotonically_increasing_id())
+        numbered = queries.select(
+            F.monotonically_increasing_id().alias("query"),
+            F.col("vec_id").alias("query_id"),
+            "vector",
+            _locate("vector", self.pivots).alias("at"),
+        )
         asked, found = materialize_measured(numbered, n=F.count("*"))
         block = F.pmod(F.hash("query"), F.lit(found["n"] // queries_per_block + 1))
         asked = asked.select("query", "query_id", "vector", "at.*", block.alias("block"))
