@@ -76,7 +76,9 @@ def test_connections_are_classed_at_their_exact_limits(spark):
         for number, (route, minutes, state) in enumerate(onward, 10)
     ]
     counted = connections.broken_connections(raw(spark, "flight_status", inbound + outbound))
-    assert_rows(counted, [("A", "V", 4, 1, 0, 1, 2, 50.0), ("B", "V", 5, 1, 4, 0, 0, 0.0), ("C", "V", 5, 5, 0, 0, 0, 0.0)])
+    assert_rows(
+        counted, [("A", "V", 4, 1, 0, 1, 2, 50.0), ("B", "V", 5, 1, 4, 0, 0, 0.0), ("C", "V", 5, 5, 0, 0, 0, 0.0)]
+    )
 
 
 def test_a_hot_key_is_joined_whole_and_spread_over_tasks(spark):
@@ -92,7 +94,9 @@ def test_a_hot_key_is_joined_whole_and_spread_over_tasks(spark):
     assert max(map(tasks.count, set(tasks))) < len(found) / 4
 
 
-@pytest.mark.parametrize(("start", "end"), [(date(2025, 6, 11), date(2025, 6, 12)), (date(2020, 1, 1), date(2020, 2, 1))])
+@pytest.mark.parametrize(
+    ("start", "end"), [(date(2025, 6, 11), date(2025, 6, 12)), (date(2020, 1, 1), date(2020, 2, 1))]
+)
 def test_filling_dates_again_leaves_the_files_of_other_dates_alone(spark, tmp_path, start, end):
     history, data = history_table(spark, str(tmp_path)), Datasets.open(spark, data_dir("sf0.001"))
     outdated = [{"snapshot_date": day, "airport": "outdated"} for day in (start - timedelta(1), start, end)]

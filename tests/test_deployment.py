@@ -127,7 +127,9 @@ def test_views_show_a_new_file_and_a_replaced_view_without_being_published_again
 
     flat_rate = "SELECT DISTINCT departure_airport, arrival_airport, 1.5D AS co2 FROM {}"
     deployment.publish_view("flight_emissions", flat_rate.format(growing_sources.sql_name("emissions")))
-    assert_rows(analyst.table(prod.views["flights_from_home"]).select("co2_emissions_kg_per_person").distinct(), [(1.5,)])
+    assert_rows(
+        analyst.table(prod.views["flights_from_home"]).select("co2_emissions_kg_per_person").distinct(), [(1.5,)]
+    )
 
 
 def test_a_view_reads_a_source_from_the_catalog_but_not_from_a_dataframe(spark, sources, prod):

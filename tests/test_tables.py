@@ -121,7 +121,9 @@ def test_opening_a_table_does_not_walk_its_writes(spark, tmp_path, rows, monkeyp
     asked = []
     for method in ("exists", "names_in", "read_file"):
         original = getattr(FileSystem, method)
-        monkeypatch.setattr(FileSystem, method, lambda files, path, ask=original: asked.append(path) or ask(files, path))
+        monkeypatch.setattr(
+            FileSystem, method, lambda files, path, ask=original: asked.append(path) or ask(files, path)
+        )
     table = opened()
     assert table.holds("first") and not table.holds("second")
     assert len(asked) < 25 and table.path not in asked
