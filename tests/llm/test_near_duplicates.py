@@ -13,15 +13,15 @@ from tests.comparison import assert_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
+PIECES = ["a", "A", "é", "É", "\x00", "longer-word", " ", " ", "\x0b", "\x1c"]
+
 
 def numbered(name, start, stop):
     return " ".join(f"{name}{number}" for number in range(start, stop))
 
 
 @settings(deadline=None)
-@given(
-    st.lists(st.lists(st.sampled_from(["a", "A", "é", "É", "\x00", "longer-word", " ", " ", "\x0b", "\x1c"])).map("".join))
-)
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_shingles_are_counted_like_sets_of_words(texts):
     _, offsets = Shingling().hash_sets(pa.array(texts, pa.string()))
     assert np.diff(offsets).tolist() == [len(plain.shingles(text)) for text in texts]

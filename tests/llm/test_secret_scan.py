@@ -13,7 +13,7 @@ from sunward.llm.randomness import ENCODINGS, Battery, infer_encoding
 from sunward.llm.spans import rule_spans
 from tests.comparison import assert_rows
 from tests.llm import plain
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents
 
 PIECES = [*"\"':= \né", "Token", "API_KEY", "apikey", "paſſword", "passwd", "AKIA", "ABCDEFG8", "0123456789ab", "x.y/z"]
 
