@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cache
 from itertools import chain
 from random import Random
 
@@ -82,7 +82,6 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-@lru_cache(maxsize=1 << 16)
 def _describe(token: str) -> tuple[int, ...]:
     """Hashes of a token's word and of three ever coarser shapes, then the flags that `_Tokens` names."""
     is_word, is_number = token.isalnum(), token.isascii() and token.isdigit()
@@ -110,7 +109,7 @@ class _Tokens:
         self.offsets = np.searchsorted(self.starts, self.origins)
         self.stretch = arrays.owners(np.diff(self.offsets))
 
-        described = np.fromiter(map(_describe, _TOKEN.findall(text)), (np.uint32, 8)).T
+        described = np.fromiter(map(cache(_describe), _TOKEN.findall(text)), (np.uint32, 8)).T
         self._word, self._shapes = described[0], described[1:4]
         self._can_open, self._can_close, is_telling, is_over_255 = described[4:].astype(bool)
         self._telling, self._over_255 = arrays.offsets_of(is_telling), arrays.offsets_of(is_over_255)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunward.llm import pii, secret_scan
+from sunward.llm.chat import training_windows
 from sunward.llm.decontamination import contamination
 from sunward.llm.language import identify_languages, train_language_model
 from sunward.llm.mixing import damped_weights, schedule_sources
@@ -73,6 +74,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as training windows, with their token ids and loss masks."""
+    return training_windows(read_table(spark, data_dir, "conversations"), read_tokenizer())
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's slot in a mix that holds back dominant sources."""
     documents = read_table(spark, data_dir, "documents")

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from sunward.llm import queries
+from sunward.llm import cli, queries
+from sunward.llm.chat import audit_windows
 from sunward.llm.tokenizer import read_tokenizer
 from tests.comparison import assert_rows, data_dir
 from tests.llm import plain
@@ -68,6 +69,13 @@ def test_quality_of_held_out_documents(spark, sample, table):
         assert np.mean([is_kept == is_clean for is_kept, clean in labels if clean == is_clean]) > 0.9
 
 
+def test_chat_windows_stored_from_the_command_line(spark, sample, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["chat_windows", "--data", sample, "--output", str(tmp_path / "windows")])
+    audit = audit_windows(spark.read.parquet(str(tmp_path / "windows"))).drop("formatted_chars", "n_windows")
+    assert_rows(audit, plain.conversation_digests(table("conversations", "conv_id", "turn", "role", "text")))
+
+
 def test_source_mix(spark, sample, texts):
     assert sorted(row.slot for row in queries.source_mix(spark, sample).collect()) == list(range(len(texts)))
 
