@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from sunward.operators import bridges, joins, ranking, sequences
+from sunward.operators import bridges, joins, prefix_sums, ranking, sequences
 from tests.builders import frame, june
 from tests.comparison import assert_rows
 
@@ -27,6 +27,18 @@ def test_the_last_row_is_taken_whole_with_null_smallest(spark):
     assert_rows(ranking.last_per_key(rows, ["key"], ["at"]), [("a", 2, None), (None, 1, "z")])
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_totals_carry_over_between_tasks(spark, draw, keys):
+    rows = [(draw.choice(KEYS), at, draw.choice([None, 0, 1, 7, -2])) for at in draw.sample(range(200), 200)]
+    table = frame(spark, "key string, at int, amount int", rows)
+    expected = [
+        (
+            *row, sum(amount or 0 for key, at, amount in rows if at < row[1] and (key == row[0] or not keys))
+        ) for row in rows
+    ]
+    assert_rows(prefix_sums.total_before(table, keys, ["at"], F.col("amount"), "total"), expected)
+
+
 def test_medians_and_ranks(spark, draw):
     values = [0.0, -0.0, 1.0, 1.0, 1.0001, -3.5, 1e12, None]
     rows = [(draw.choice(KEYS), draw.choice([*values, draw.uniform(-9, 9), draw.uniform(-9, 9)])) for _ in range(150)]
