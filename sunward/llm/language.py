@@ -10,7 +10,6 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunward.llm import arrays
+from sunward.llm import arrays, chain_crf
 from sunward.llm.sampling import SampleBound, labelled_sample
 from sunward.llm.texts import Words, byte_class, leading_bytes, map_texts, members
 
@@ -119,31 +118,6 @@ class _Features:
         return used, np.stack([np.bincount(which, row) for row in spread])
 
 
-def forward_backward(
-    potentials: np.ndarray, steps: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The posteriors of all words and the expected count of each transition.
-
-    `potentials` has a row per language and a column per word, in the order and with the steps of `lockstep`.
-    """
-    moves = np.exp(transitions).astype(potentials.dtype)
-    bounds = list(pairwise(steps.tolist()))
-    links = [(slice(last, last + stop - start), slice(start, stop)) for (last, _), (start, stop) in pairwise(bounds)]
-    belief = potentials / potentials.sum(axis=0)
-    predicted = np.empty_like(belief)
-    for previous, current in links:
-        predicted[:, current] = prior = moves.T @ belief[:, previous]
-        prior *= belief[:, current]
-        np.divide(prior, np.add.reduce(prior), out=belief[:, current])
-    flows = np.zeros_like(moves)
-    for previous, current in reversed(links):
-        correction = belief[:, current] / predicted[:, current]
-        earlier = belief[:, previous]
-        flows += earlier @ correction.T
-        earlier *= moves @ correction
-    return belief, flows * moves
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted field. It can be pickled, and takes 1 MB per language."""
@@ -155,11 +129,8 @@ class LanguageModel:
 
     def _posteriors(self, words: Words) -> np.ndarray:
         numbers, vocabulary = _vocabulary(words)
-        order, steps = arrays.lockstep(words.offsets)
-        potentials = _Features(vocabulary, self.lexicon).potentials(self.weights).take(numbers[order], axis=1)
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        return forward_backward(potentials, steps, self.transitions)[0].take(place, axis=1)
+        potentials = _Features(vocabulary, self.lexicon).potentials(self.weights)
+        return chain_crf.posteriors(potentials.take(numbers, axis=1), words.offsets, self.transitions)
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         words = _letter_words(texts)
@@ -225,11 +196,10 @@ def train_language_model(labelled: DataFrame, sample: SampleBound = SampleBound(
     transitions = np.zeros((len(languages), len(languages)), np.float32)
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
     for batch, truth, offsets in _code_switched(words_by_language, sample.seed) if len(numbers) else ():
-        order, steps = arrays.lockstep(offsets)
-        features = _Features(vocabulary.take(batch[order]), lexicon)
-        errors, surplus = forward_backward(features.potentials(weights), steps, transitions)
-        errors[truth[order], np.arange(len(order))] -= 1
-        followers = order[steps[1] :]
+        features = _Features(vocabulary.take(batch), lexicon)
+        errors, surplus = chain_crf.forward_backward(features.potentials(weights), offsets, transitions)
+        errors[truth, np.arange(len(truth))] -= 1
+        followers = np.delete(np.arange(len(truth)), offsets[:-1])
         np.subtract.at(surplus, (truth[followers - 1], truth[followers]), 1)
 
         used, gradient = features.gradient(errors)

@@ -3,8 +3,8 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from sunward.llm import arrays
-from sunward.llm.language import forward_backward, identify_languages, keep_identified, train_language_model
+from sunward.llm import arrays, chain_crf
+from sunward.llm.language import identify_languages, keep_identified, train_language_model
 from sunward.llm.sampling import SampleBound, labelled_sample
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose
@@ -39,9 +39,10 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
         for path, chance in zip(labellings, weights / np.sum(weights)):
             posteriors[path, words] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)
-    order, steps = arrays.lockstep(offsets)
-    found, found_moves = forward_backward(potentials[:, order], steps, transitions)
-    assert found == pytest.approx(posteriors[:, order]) and found_moves == pytest.approx(moves)
+    found, found_moves = chain_crf.forward_backward(potentials, offsets, transitions)
+    assert found == pytest.approx(posteriors) and found_moves == pytest.approx(moves)
+    for piece in (1, 2, 3, 5):
+        assert chain_crf.posteriors(potentials, offsets, transitions, piece) == pytest.approx(posteriors)
 
 
 def test_unseen_texts_are_identified_in_any_case(spark, model):
