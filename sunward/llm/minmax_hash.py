@@ -17,6 +17,12 @@ from sunward.llm.texts import Words, byte_class, map_texts, whole_text
 _NOT_SPACE = byte_class(lambda byte: not bytes([byte]).isspace())
 # The shingles of a portion are permuted many times, and at this size they stay in the processor's cache.
 _PORTION_BYTES = 512 << 10
+_PARITY_BITS = 1024
+
+
+def least_difference(parity: Column, other: Column) -> Column:
+    """How many shingles, at least, just one of two sets has. Each shingle flips one bit of its set's parity."""
+    return sum(F.bit_count(parity[word].bitwiseXOR(other[word])) for word in range(_PARITY_BITS // 64))
 
 
 @dataclass(frozen=True)
@@ -51,14 +57,19 @@ class Shingling:
         distinct = np.flatnonzero(is_new[:-1])
         return hashes[distinct], np.searchsorted(distinct, offsets)
 
-    def hashes(self, text: Column | str) -> Column:
-        """An array of the hashes of a text's distinct shingles."""
+    def hashed(self, text: Column | str) -> Column:
+        """A struct of the `hashes` of a text's distinct shingles, and a `parity` for `least_difference`."""
 
         def compute(texts: pa.Array) -> pa.Array:
             hashes, offsets = self.hash_sets(texts)
-            return arrays.list_array(hashes.view(np.int64), offsets)
-
-        return map_texts(text, compute, "array<bigint>")
+            bits = arrays.owners(np.diff(offsets)) * _PARITY_BITS + (hashes % _PARITY_BITS).view(np.int64)
+            parity = np.packbits(np.bincount(bits, minlength=len(texts) * _PARITY_BITS) % 2).view(np.int64)
+            return arrays.struct_array(
+                hashes=arrays.list_array(hashes.view(np.int64), offsets),
+                parity=arrays.list_array(parity, _PARITY_BITS // 64 * np.arange(len(texts) + 1)),
+            )
+
+        return map_texts(text, compute, "struct<hashes:array<bigint>,parity:array<bigint>>", _PORTION_BYTES)
 
     def are_similar(self, text: Column | str, other: Column | str, percent: int) -> Column:
         """Whether two texts share at least `percent` of all their shingles, compared word for word, not by hash."""

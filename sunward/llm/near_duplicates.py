@@ -9,25 +9,27 @@ The groups are the connected components of the links, so most links never have t
    and not every pair may be tried. Their shingles are ordered from rare to common, and two nodes are compared
    only if they share one early enough to reach the threshold (Xiao et al., "Efficient Similarity Joins for
    Near Duplicate Detection", 2008) and are not yet connected. Shared boilerplate comes last, and pairs nothing.
+   A parity bitmap of each set rules out most of the remaining pairs before any text is fetched.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunward.llm.minmax_hash import MinMaxHash, Shingling
+from sunward.llm.minmax_hash import MinMaxHash, Shingling, least_difference
 from sunward.llm.texts import whole_text, without_ids
 from sunward.operators.graph import connected_components
 from sunward.operators.joins import broadcast_if_small, skew_join
-from sunward.operators.ranking import first_per_key, top_per_group
+from sunward.operators.ranking import first_per_key
+from sunward.session import shuffle_partitions
 from sunward.sources.scratch import Scratch, materialize, materialize_measured, measure
 
 _FIRST_PIVOTS = 16
-# Up to this many rows of a group, Spark applies the limit before the shuffle.
-_MOST_PIVOTS_PER_PASS = 1000
+_PIVOT_GROWTH = 16
+_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -49,22 +51,26 @@ class _Comparer:
         similar = self.shingling.are_similar("text", "pivot_text", self.percent)
         return self.scratch.store(with_texts.where(similar).select("node", "pivot"))
 
-    def prefixes(self, nodes: DataFrame) -> DataFrame:
-        """Rows (shingle, node, size, reach) for each shingle that can be the rarest that a node shares in a link.
+    def prefixes(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Entries (shingle, node, size, reach) for each shingle that can be the rarest that a node shares in a link.
 
         `reach` is the size of the largest partner for which the node's commoner shingles would still suffice.
+        The second result has the rows (node, parity).
         """
-        sets = self.texts.join(nodes, "node", "left_semi").select("node", self.shingling.hashes("text").alias("all"))
-        held = self.scratch.store(sets).select("node", F.size("all").alias("size"), F.explode("all").alias("shingle"))
+        wanted = self.texts.join(nodes, "node", "left_semi")
+        sets = self.scratch.store(wanted.select("node", self.shingling.hashed("text").alias("set")))
+        held = sets.select("node", F.size("set.hashes").cast("bigint").alias("size"), "set.hashes")
+        held = held.select("node", "size", F.explode("hashes").alias("shingle"))
         shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
         from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
-        return self.scratch.store(
+        entries = (
             skew_join(held, shared, "shingle")
             .withColumn("overlap", from_here_on.cast("bigint"))
-            .where(100 * F.col("overlap") >= self.percent * F.col("size").cast("bigint"))
+            .where(100 * F.col("overlap") >= self.percent * F.col("size"))
             .withColumn("reach", F.expr(f"overlap * {100 + self.percent} div {self.percent} - size"))
             .select("shingle", "node", "size", "reach")
         )
+        return self.scratch.store(entries), sets.select("node", "set.parity")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -93,13 +99,17 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _contested(entries: DataFrame, parties: DataFrame) -> DataFrame:
-    """The prefix entries whose shingle several parties hold, with the number of `outsiders` to the largest one."""
+    """The prefix entries whose shingle several parties hold, with how many holders are in and outside the largest."""
     entries = _with_party(entries, parties)
     shingles = (
         entries.groupBy("shingle", "party")
         .agg(F.count("*").alias("n"))
         .groupBy("shingle")
-        .agg(F.max(F.struct("n", "party"))["party"].alias("largest"), (F.sum("n") - F.max("n")).alias("outsiders"))
+        .agg(
+            F.max(F.struct("n", "party"))["party"].alias("largest"),
+            F.max("n").alias("insiders"),
+            (F.sum("n") - F.max("n")).alias("outsiders"),
+        )
         .where(F.col("outsiders") > 0)
     )
     return skew_join(entries, shingles, "shingle").withColumn("is_outsider", F.col("party") != F.col("largest"))
@@ -112,33 +122,54 @@ def _within_reach(entries: DataFrame) -> DataFrame:
     return skew_join(entries, bounds, "shingle").where(fits).select(*entries.columns)
 
 
-def _settle(comparer: _Comparer, entries: DataFrame, links: DataFrame) -> DataFrame:
-    """The components (node, component) after every possible link between parties has been tried.
+def _possible_links(entries: DataFrame, is_pivot: Column, percent: int) -> DataFrame:
+    """Distinct pairs (node, pivot) from different parties that share a shingle and that no bound rules out.
+
+    A shingle's holders are grouped by size and reach, and a pivot goes only to the groups that suit it. That
+    also spreads a shingle of very many holders over tasks.
+    """
+    group = ["shingle", "size", "reach", "is_outsider"]
+    holders = entries.withColumn("salt", F.pmod(F.hash("node"), F.lit(_SALTS)))
+    pivots = entries.where(is_pivot).select(
+        "shingle", F.struct("node", "party", "size", "reach", "is_outsider", "parity").alias("pivot")
+    )
+    suits = F.expr("size <= pivot.reach AND pivot.size <= reach AND (is_outsider OR pivot.is_outsider)")
+    groups = holders.groupBy(*group).agg(F.collect_set("salt").alias("salts"))
+    aimed = pivots.join(groups, "shingle").where(suits).select(*group, F.explode("salts").alias("salt"), "pivot")
+
+    difference = least_difference(F.col("parity"), F.col("pivot.parity"))
+    is_close = (100 + percent) * difference <= (100 - percent) * (F.col("size") + F.col("pivot.size"))
+    return (
+        holders.repartition(shuffle_partitions(entries.sparkSession), *group, "salt")
+        .join(aimed, [*group, "salt"])
+        .where((F.col("party") != F.col("pivot.party")) & is_close)
+        .groupBy(F.least("node", "pivot.node").alias("low"), F.greatest("node", "pivot.node").alias("high"))
+        .agg(F.min("pivot.node").alias("pivot"))
+        .select(F.expr("if(pivot = low, high, low)").alias("node"), "pivot")
+    )
+
+
+def _settle(comparer: _Comparer, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (node, component) after every possible link between the parties of these nodes was tried.
 
-    In each pass, a few holders of each shingle are compared with all its holders in other parties, and then
-    retire. A shingle is done when one party is left, which merging usually brings about long before retiring.
+    In each pass, some holders of each shingle are compared with its holders in other parties, and then retire.
+    A shingle is done when only its largest party is left. Each pass takes many more pivots than the one before,
+    by when the nodes with many links have long been merged.
     """
+    entries, parities = comparer.prefixes(nodes)
     store, parties, n_pivots = comparer.scratch.store, links, _FIRST_PIVOTS
+    lot = F.pmod(F.xxhash64("node"), F.lit(1 << 52)) / (1 << 52)
     while True:
-        contested = store(_contested(store(_within_reach(entries)), parties))
-        promise = [F.col("size") - F.col("reach"), "node"]
-        pivots = store(top_per_group(contested, ["shingle", "is_outsider"], promise, n_pivots))
-        may_link = F.expr("ours.party != theirs.party AND ours.size <= theirs.reach AND theirs.size <= ours.reach")
-        ends = [F.col("ours.node"), F.col("theirs.node")]
-        pairs = (
-            contested.alias("ours")
-            .join(pivots.alias("theirs"), "shingle")
-            .where(may_link)
-            .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-            .agg(F.min("theirs.node").alias("pivot"))
-            .select(F.expr("if(pivot = low, high, low)").alias("node"), "pivot")
-        )
+        contested = store(_contested(store(_within_reach(entries)), parties).join(parities, "node"))
+        goes_on = F.col("outsiders") > n_pivots
+        is_outsider = F.col("is_outsider")
+        is_drawn = lot * F.when(is_outsider, F.col("outsiders")).otherwise(F.col("insiders")) < n_pivots
+        pairs = _possible_links(contested, is_drawn & (is_outsider | goes_on), comparer.percent)
         parties = _components(parties.union(comparer.links(pairs)))
-        if (measure(pivots, most=F.max("outsiders"))["most"] or 0) <= n_pivots:
+        if not measure(contested, left=F.count_if(goes_on))["left"]:
             return parties
-        unfinished = contested.where(F.col("outsiders") > n_pivots)
-        entries = unfinished.join(pivots, ["shingle", "node"], "left_anti").select(*entries.columns)
-        n_pivots = min(8 * n_pivots, _MOST_PIVOTS_PER_PASS)
+        entries = contested.where(goes_on & ~is_drawn).select(*entries.columns)
+        n_pivots *= _PIVOT_GROWTH
 
 
 def near_duplicate_groups(
@@ -175,7 +206,7 @@ def near_duplicate_groups(
         named = _with_party(placed, links)
         is_open = (F.min("party") != F.max("party")).alias("is_open")
         unsettled = skew_join(placed, named.groupBy("bucket").agg(is_open).where("is_open"), "bucket", "left_semi")
-        components = _settle(comparer, comparer.prefixes(unsettled.select("node").distinct()), links)
+        components = _settle(comparer, unsettled.select("node").distinct(), links)
 
         groups = _with_party(nodes.select("digest", "node"), components).select("digest", "party")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("party", "doc_id"))
