@@ -127,6 +127,11 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def _portion_bytes(self) -> int:
+        """The memory for a portion of texts grows with the number of languages."""
+        return (16 << 20) // max(len(self.languages), 4)
+
     def _posteriors(self, words: Words) -> np.ndarray:
         numbers, vocabulary = _vocabulary(words)
         potentials = _Features(vocabulary, self.lexicon).potentials(self.weights)
@@ -155,11 +160,11 @@ class LanguageModel:
 
     def predict(self, text: Column | str) -> Column:
         """A struct of a text's main language `lang_pred` and, as `score`, its expected share of the words."""
-        return map_texts(text, self._judge, "struct<lang_pred:string,score:double>", portion_bytes=4 << 20)
+        return map_texts(text, self._judge, "struct<lang_pred:string,score:double>", self._portion_bytes)
 
     def segments(self, text: Column | str) -> Column:
         """The runs (lang, start, end) of words with the same likeliest language, in code points, end exclusive."""
-        return map_texts(text, self._segment, "array<struct<lang:string,start:bigint,end:bigint>>")
+        return map_texts(text, self._segment, "array<struct<lang:string,start:bigint,end:bigint>>", self._portion_bytes)
 
 
 def _code_switched(
