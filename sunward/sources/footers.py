@@ -6,6 +6,7 @@ Spark takes a table's schema from one file, and reads nulls for a column that an
 from __future__ import annotations
 
 import json
+import warnings
 from collections.abc import Iterator, Mapping
 from functools import reduce
 from urllib.parse import unquote
@@ -19,13 +20,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from sunward.session import ship_package
-from sunward.sources.files import arrow_uri
+from sunward.sources.files import arrow_address, arrow_uri
 from sunward.sources.filesystem import FileSystem
 
 # A file's lower-cased columns with their types. That of a partition column, which only its path names, is None.
 Columns = dict[str, str | None]
 
 
+def arrow_can_open(spark: SparkSession, table: str) -> bool:
+    try:
+        arrow_fs.FileSystem.from_uri(arrow_address(spark, table))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def merged_columns(spark: SparkSession, table: str) -> Columns:
+    """The columns of a table on storage that only Spark can reach. It fails if files disagree on a type."""
+    warnings.warn(f"Arrow cannot open {table}, so a column that only some of its files lack goes unnoticed.")
+    return {column.lower(): kind for column, kind in spark.read.option("mergeSchema", True).parquet(table).dtypes}
+
+
 def data_files(spark: SparkSession, table: str) -> DataFrame:
     """Rows (table, file) for the files that Spark would read as the table at that path. None is opened."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)

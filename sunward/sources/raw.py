@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunward.functions.time import timestamp
+from sunward.sources import footers
 from sunward.sources.catalog import identifier
 from sunward.sources.filesystem import FileSystem
-from sunward.sources.footers import Columns, data_files, file_schemas
 from sunward.sources.schemas import EXTERNAL_SCHEMAS, KNOWN_AT, SCHEMAS
 from sunward.sources.scratch import new_folder
 
@@ -35,17 +35,28 @@ def reading(name: str) -> Iterator[None]:
         raise SourceError(f"Source {name} cannot be read.") from failure
 
 
+def _file_schemas(spark: SparkSession, paths: Mapping[str, str]) -> list[tuple[str, str, footers.Columns | None]]:
+    files, merged = {}, []
+    for name, path in paths.items():
+        with reading(name):
+            if footers.arrow_can_open(spark, path):
+                files[name] = footers.data_files(spark, path)
+            else:
+                merged.append((name, path, footers.merged_columns(spark, path)))
+    return footers.file_schemas(files) + merged
+
+
 @lru_cache(maxsize=256)
-def _stored_columns(spark: SparkSession, path: str, modified_at: float) -> frozenset[str] | None:
+def _stored_columns(spark: SparkSession, name: str, path: str, modified_at: float) -> frozenset[str] | None:
     """The columns that all files of a table have; None if there is no file or an unreadable one.
 
     Finding them takes a Spark job, so they are kept until the table changes.
     """
-    schemas = [columns for _, _, columns in file_schemas({path: data_files(spark, path)})]
+    schemas = [columns for _, _, columns in _file_schemas(spark, {name: path})]
     return frozenset.intersection(*map(frozenset, schemas)) if schemas and None not in schemas else None
 
 
-def _problems(name: str, found: Columns | None, where: str = "") -> Iterator[str]:
+def _problems(name: str, found: footers.Columns | None, where: str = "") -> Iterator[str]:
     if found is None:
         yield f"Source {name} cannot be read{where}."
         return
@@ -80,7 +91,7 @@ class Sources:
             return self.tables[name]
         path = self._path(name)
         with reading(name):
-            stored = _stored_columns(self.spark, path, FileSystem(self.spark, path).modified_at(path))
+            stored = _stored_columns(self.spark, name, path, FileSystem(self.spark, path).modified_at(path))
             if stored is None:
                 raise SourceError(f"Source {name} cannot be read.")
             present = StructType([column for column in StructType.fromDDL(SCHEMAS[name]) if column.name in stored])
@@ -91,17 +102,16 @@ class Sources:
 
     def check(self, names: Iterable[str] = tuple(EXTERNAL_SCHEMAS)) -> None:
         """Raise a `SourceError` that lists every column that any file lacks or has retyped. Extra ones are allowed."""
-        problems, files = [], {}
+        problems, paths = [], {}
         for name in names:
             if name in self.tables:
                 problems += _problems(name, {column.lower(): kind for column, kind in self.tables[name].dtypes})
             else:
-                with reading(name):
-                    files[name] = data_files(self.spark, self._path(name))
-        schemas = file_schemas(files)
+                paths[name] = self._path(name)
+        schemas = _file_schemas(self.spark, paths)
         for name, file, columns in schemas:
             problems += _problems(name, columns, f" in {file}")
-        problems += [f"Source {name} has no file." for name in sorted(files.keys() - {name for name, _, _ in schemas})]
+        problems += [f"Source {name} has no file." for name in sorted(paths.keys() - {name for name, _, _ in schemas})]
         if problems:
             raise SourceError(" ".join(problems))
 

@@ -41,6 +41,16 @@ def test_a_column_may_be_a_partition(spark, tmp_path):
     assert_rows(counts, [("poi", column, 1, 0) for column in ("poi_id", "poi_name", "category_main")])
 
 
+def test_a_source_can_lie_where_only_spark_reaches(spark, tmp_path):
+    pq.write_table(arrow_table("poi_id string", [("p",)]), tmp_path / "poi.parquet")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.vendor.link./in", tmp_path.as_uri())
+    sources = Sources(spark, "viewfs://vendor/in")
+    with pytest.warns(UserWarning, match="Arrow cannot open"):
+        assert_rows(sources["poi"], [("p",)])
+        with pytest.raises(SourceError, match="poi lacks column poi_name"):
+            sources.check(["poi"])
+
+
 def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path):
     sources = Sources(spark, str(tmp_path))
     pq.write_table(arrow_table("POI_ID string, extra int", [("p", 1)]), tmp_path / "poi.parquet")
