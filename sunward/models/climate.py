@@ -17,9 +17,9 @@ _NO_SPREAD = 1e-9
 
 def _standardized(weather: DataFrame, key: str) -> DataFrame:
     """One complete row per key, with its measures in standard deviations as a `vector`."""
-    known = weather.select(key, *WEATHER_MEASURES).dropna()
+    known = weather.select(key, *WEATHER_MEASURES).dropna().dropDuplicates([key])
     complete, found = materialize_measured(
-        known.repartition(shuffle_partitions(weather.sparkSession), key).dropDuplicates([key]),
+        known.repartition(shuffle_partitions(weather.sparkSession), F.xxhash64(key)),
         **{f"mean_{name}": F.avg(name) for name in WEATHER_MEASURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in WEATHER_MEASURES},
     )
