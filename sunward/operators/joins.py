@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from sunward.sources.scratch import materialize_measured
 
 BROADCAST_BYTES = 64 << 20
+_HASH_TABLE_BYTES_PER_ROW = 128
 _SALTS = 16
 _REPEATS_PER_STEP = 1024
 
 
 def _measure(side: DataFrame) -> tuple[DataFrame, int]:
-    """The stored rows and their size as JSON, which is a generous estimate of their size in memory."""
-    stored, size = materialize_measured(side, bytes=F.sum(F.octet_length(F.to_json(F.struct(*side.columns)))))
+    """The stored rows, and an estimate of their size as a hash table from their size as JSON."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*side.columns))) + _HASH_TABLE_BYTES_PER_ROW
+    stored, size = materialize_measured(side, bytes=F.sum(row_bytes))
     return stored, size["bytes"] or 0
 
 
