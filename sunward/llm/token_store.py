@@ -26,7 +26,7 @@ from sunward.llm.texts import map_texts
 from sunward.llm.tokenizer import encoder_for
 from sunward.operators.prefix_sums import total_before
 from sunward.session import ship_package, shuffle_partitions
-from sunward.sources.scratch import Scratch
+from sunward.sources.scratch import Scratch, materialize
 
 _IDS_PER_PORTION = 1 << 19
 _DECODED = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -135,6 +135,23 @@ def write_token_store(
     return TokenStore.open(spark, path)
 
 
+def reading_order(documents: DataFrame) -> DataFrame:
+    """Rows (doc_id, position) that number the documents from 0 in the order of their numbered files.
+
+    A store is sorted by id. This table keeps another order, such as that of a mix, by which a trainer can fetch
+    the blocks. Rows that share an id get the first of their positions.
+    """
+    place = F.struct(
+        F.length(F.input_file_name()).alias("name_length"),
+        F.input_file_name().alias("name"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    placed = materialize(documents.select("doc_id", place.alias("place")))
+    numbered = total_before(placed, [], ["place"], F.lit(1), "number")
+    return numbered.groupBy("doc_id").agg(F.min("number").alias("position"))
+
+
 @dataclass(frozen=True)
 class TokenStore:
     """A finished store, opened for reading."""

@@ -40,7 +40,7 @@ def test_each_stage_drops_just_its_own_cases_and_a_second_run_resumes(spark, tmp
         doc_id % 8 < 6 for doc_id in mixed
     ) == pytest.approx(60, abs=2) and len(mixed) == pytest.approx(90, abs=2)
     assert [row.doc_id for row in sorted(result, key=lambda row: row.position)] == mixed
-    assert TokenStore.open(spark, result[0].store).read().count() == len(mixed)
+    assert TokenStore.open(spark, f"{tmp_path}/out/token_store/attempt-1").read().count() == len(mixed)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert sorted(corpus_pipeline.run(spark, data, str(tmp_path / "out")).collect()) == sorted(result)
