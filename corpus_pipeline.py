@@ -1,13 +1,13 @@
 """From raw documents to token files for training: identify, deduplicate, decontaminate, mix and tokenize.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables.
+All but the last return their input's columns, whatever those are, and no documents give none.
 Run it as `spark-submit corpus_pipeline.py DATA OUTPUT`; a second call with the same folders resumes.
 """
 
 from __future__ import annotations
 
 import argparse
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +18,21 @@ from sunward.llm.mixing import damped_weights, in_mixed_order, schedule_sources
 from sunward.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 from sunward.llm.queries import END_OF_DOCUMENT, is_held_out, read_table, token_checksums
 from sunward.llm.texts import without_ids
-from sunward.llm.token_store import write_token_store
+from sunward.llm.token_store import reading_order, write_token_store
 from sunward.llm.tokenizer import read_tokenizer
 from sunward.operators.joins import join_null_safe
-from sunward.operators.prefix_sums import total_before
 from sunward.session import build_session, default_settings
 from sunward.sources.filesystem import FileSystem
-from sunward.sources.scratch import materialize, new_folder
+from sunward.sources.scratch import new_folder
 
 OUTPUT_SETTING = "spark.sunward.corpus.output"
 
 
+def _attempts(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of all attempts to write something, and last that of the next. Nothing is ever overwritten."""
+    return [f"{folder}/attempt-{number + 1}" for number in range(len(FileSystem(spark, folder).names_in(folder)) + 1)]
+
+
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which one known language has half of the words. Null and letterless texts go."""
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
@@ -50,25 +54,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a token store, and return from it rows (doc_id, start, n_tokens, ids_crc32, position, store).
+    """Write a token store, and return from it rows (doc_id, start, n_tokens, ids_crc32, position).
 
-    The store is sorted by id. The order in which the documents were stored before, which is that of the mix, goes
-    with it as the table `reading_order`; a trainer fetches the independent blocks by that `position`. A null text
-    is just the end id, and rows that share an id share the first of their positions.
+    The store is the last attempt in the output's folder `token_store`. The order of the mix goes with it, as each
+    document's `position` in its table `reading_order`. A null text is just the end id.
     """
-    folder = spark.conf.get(OUTPUT_SETTING, None) or new_folder(spark, "corpus")
-    path = f"{folder}/token-store-{uuid.uuid4().hex}"
-    place = F.struct(
-        F.length(F.input_file_name()).alias("name_length"),
-        F.input_file_name().alias("name"),
-        F.input_file_block_start().alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    numbered = total_before(materialize(docs.select("doc_id", place.alias("place"))), [], ["place"], F.lit(1), "number")
-    numbered.groupBy("doc_id").agg(F.min("number").alias("position")).write.parquet(f"{path}/reading_order")
+    output = spark.conf.get(OUTPUT_SETTING, None) or new_folder(spark, "corpus")
+    path = _attempts(spark, f"{output}/token_store")[-1]
+    reading_order(docs).write.parquet(f"{path}/reading_order")
     store = write_token_store(docs, path, read_tokenizer(), END_OF_DOCUMENT)
-    listed = join_null_safe(token_checksums(store), spark.read.parquet(f"{path}/reading_order"), ["doc_id"])
-    return listed.withColumn("store", F.lit(path))
+    return join_null_safe(token_checksums(store), spark.read.parquet(f"{path}/reading_order"), ["doc_id"])
 
 
 STAGES = [
@@ -91,10 +86,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     with default_settings(spark, {OUTPUT_SETTING: output}):
         for name, stage in STAGES:
-            attempts = [f"{output}/{name}/{attempt}" for attempt in files.names_in(f"{output}/{name}")]
-            path = next((attempt for attempt in attempts if files.exists(f"{attempt}/_SUCCESS")), None)
-            if path is None:
-                path = f"{output}/{name}/attempt-{len(attempts) + 1}"
+            *earlier, fresh = _attempts(spark, f"{output}/{name}")
+            path = next((attempt for attempt in earlier if files.exists(f"{attempt}/_SUCCESS")), fresh)
+            if path == fresh:
                 stage(spark, docs, sf_dir).write.parquet(path)
             docs = spark.read.parquet(path)
     return docs
@@ -106,4 +100,4 @@ if __name__ == "__main__":
     parser.add_argument("output", help="the folder for the stages' results and the token store")
     arguments = parser.parse_args()
     result = run(build_session(), arguments.data, arguments.output)
-    result.groupBy("store").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show(truncate=False)
+    result.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
