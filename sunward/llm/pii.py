@@ -91,8 +91,10 @@ def _describe(token: str) -> tuple[int, ...]:
         shapes = ["9" * min(len(token), 24), "9", "w"]
     elif token.isalpha():
         shapes = ["A" if token.isupper() else "Aa" if token[0].isupper() else "a"] * 2 + ["w"]
+    elif token[:2].isalpha() and token[2:4].isdigit() and token.isupper():
+        shapes = [f"AA99:{min(len(token) // 4, 8)}", "AA99", "w"]
     else:
-        shapes = [f"A9:{min(len(token) // 4, 8)}" if token.isupper() else "a9", "a9", "w"]
+        shapes = ["A9" if token.isupper() else "a9", "a9", "w"]
     hashes = [zlib.crc32(form.encode()) for form in (token.lower(), *shapes)]
     is_telling = token in ("@", *_JOINING_WORDS) or is_word and not (token.isalpha() and token.islower())
     return *hashes, is_word or token in "+(", is_word, is_telling, is_number and (len(token) > 3 or int(token) > 255)

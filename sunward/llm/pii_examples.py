@@ -60,7 +60,8 @@ _LOOK_ALIKES = (
     "|19##-20##|###-###|##-##|#####|#######|##########|{code}-####|{code} {code}-{code} #.#.|978-#-###-#####-#"
     "|{date}|{date}|{date}|{date}|{date} ##:##|{mistyped_card}|{mistyped_card}|N###.{octet}.{octet}.{octet}"
     "|{octet}.9##.{octet}.{octet}|#.#.#.#.#.#|## ## ##|# # # # # #|### ### ## ####|[##]|(19##)|@{word}|{host}.{tld}"
-    "|{word} @ ##|{word} dot {word}|{name} {name} #|## {name} {name}|{name} {name}|{name} {name}, 20##|{hex}{hex}",
+    "|{word} @ ##|{word} dot {word}|{name} {name} #|## {name} {name}|{name} {name}|{name} {name}, 20##|{hex}{hex}"
+    "|{serial}|{serial}|{serial}",
     "version|Version|page|order|on|in|at|from|to|since|No.|ISBN|total|Figure",
 )
 _MONTHS = "January February March April May June July August September October November December".split()
@@ -128,6 +129,9 @@ class _Inventor:
     def hex(self) -> str:
         return f"{self.random.getrandbits(self.random.choice([12, 16, 16])):x}"
 
+    def serial(self) -> str:
+        return "".join(self.random.choices(string.ascii_uppercase + string.digits, k=self.random.randint(12, 32)))
+
     def date(self) -> str:
         year, month, day = self.random.randint(1930, 2030), self.random.randint(1, 12), self.random.randint(1, 28)
         name = _MONTHS[month - 1]

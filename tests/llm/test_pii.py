@@ -81,6 +81,7 @@ def test_the_tagger_adds_to_the_rules_and_leaves_ordinary_numbers_alone(spark, t
         "from 10.0.0.7 by a@b.example\nwith 4111 1111 1111 1111": "from [IP] by [EMAIL]\nwith [CARD]",
     }
     harmless = ["Version 2.0.1 came out on 2021-03-04 at 10:30 for $1,299.00.", "See pages 113-120 and Figure 4."]
+    harmless += ["the serial is QXTA5ZCEMPBKV4UMVQ6T here"]
     found = pii.find_personal_data(documents(spark, enumerate([*redactions, *harmless])), tagger)
     assert_rows(found.select("text", redact("text", "spans")), [*redactions.items(), *zip(harmless, harmless)])
 
