@@ -23,6 +23,8 @@ from sunward.llm.texts import Words, byte_class, leading_bytes, map_texts
 _WORD_BYTES = byte_class(lambda byte: byte >= 0x80 or bytes([byte]).isalnum())
 _FEATURE_BITS = 32
 _STEM_BYTES = 6
+# Further uses of one word add no evidence.
+_TELLING_COUNT = 4
 _PORTION_BYTES = 1 << 20
 _MIN_DOCUMENTS_PER_FEATURE = 3
 _STEPS = 300
@@ -45,10 +47,6 @@ def _counted(template: int, text: np.ndarray, values: np.ndarray) -> _Features:
     return _Features(distinct >> _FEATURE_BITS, distinct & ((1 << _FEATURE_BITS) - 1), counts)
 
 
-def _damped_count(count: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.minimum(count, 4))
-
-
 def _damped_share(count: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Rises steeply over the first third of a text and then levels off; a very short text gives weak evidence."""
     return 4 * np.tanh(6 * count / (n_words + 4))
@@ -73,7 +71,7 @@ def _features(texts: pa.Array) -> _Features:
     size = np.log2(n_words + 1).astype(np.int64)
     variety = 10 * np.bincount(present.text, minlength=len(texts)) // np.maximum(n_words, 1)
     parts = [
-        *(part._replace(value=_damped_count(part.value)) for part in (present, stemmed)),
+        *(part._replace(value=np.minimum(part.value, _TELLING_COUNT)) for part in (present, stemmed)),
         *(part._replace(value=_damped_share(part.value, n_words[part.text])) for part in styles),
         _counted(4, np.arange(len(texts)), 16 * size + variety),
     ]

@@ -86,9 +86,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's grade (0 junk, 1 readable but toxic, 2 clean), keeping those that are probably clean."""
+    """Every document's grade (0 toxic, 1 harmless junk, 2 clean), keeping those that are probably clean."""
     documents = read_table(spark, data_dir, "documents")
-    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, _CLEAN - F.col("toxic"))
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, 1 + F.col("quality"))
     ratings = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", grade.alias("grade"))
     graded = grade_documents(documents, train_quality_model(documents, ratings), _CLEAN)
     return graded.withColumn("held_out", is_held_out())
