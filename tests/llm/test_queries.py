@@ -21,9 +21,10 @@ def sample():
 
 @pytest.fixture(scope="module")
 def table(sample):
-    return lambda name, *columns: list(
-        zip(*pq.read_table(f"{sample}/{name}.parquet", columns=columns).to_pydict().values())
-    )
+    def rows(name, *columns):
+        return list(zip(*pq.read_table(f"{sample}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+
+    return rows
 
 
 @pytest.fixture(scope="module")
