@@ -3,8 +3,8 @@
 The groups are the connected components of the links, so most links never have to be looked at:
 
 1. Exact copies become one node, and every node falls into one bucket per band.
-2. A node that shares a bucket is compared with one leader, the most central node of its buckets. That settles
-   a cloud of near copies of any size with one comparison per member.
+2. A node that shares a bucket is compared with one leader, the most central node of its buckets. That connects
+   most of a cloud of near copies, however large, with one comparison per member.
 3. A bucket is still open if its members did not all join one leader. Between such nodes, no link may be lost
    and not every pair may be tried. Their shingles are ordered from rare to common, and two nodes are compared
    only if they share one early enough to reach the threshold (Xiao et al., "Efficient Similarity Joins for

@@ -36,7 +36,7 @@ RULES = (
 _RANDOM_KINDS = [f"random_{encoding.name}" for encoding in ENCODINGS]
 KINDS = (*(rule.kind for rule in RULES), *dict.fromkeys(_RANDOM_KINDS))
 
-# The shortest token of each band of lengths. Decoys need be no longer than the last, by which all fail.
+# The shortest token of each band of lengths. Decoys are no longer than the last, which errs toward caution.
 _BANDS = np.array([16, 20, 24, 32, 48, 96])
 _LONG_TOKEN = re.compile(f"[A-Za-z0-9+/_-]{{{_BANDS[0]},}}")
 # A token is also tested in parts, cut first at the separators of a path and then at those of an identifier.
