@@ -6,7 +6,8 @@ met, and after any number of slots each source is less than one block away from
 "Proportionate Progress", 1996).
 
 With weights in whole parts of a cycle, the schedule repeats after that cycle. One cycle is scheduled slot by
-slot, and every block of the corpus then finds its slot by arithmetic.
+slot, and every block of the corpus then finds its slot by arithmetic. Sources that are too light for a part of
+their own are scheduled as one lane, whose turns go to their blocks by the deadlines of their exact weights.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from sunward.operators.prefix_sums import total_before
 from sunward.session import shuffle_partitions
 from sunward.sources.scratch import materialize, materialize_measured, measure
 
+_BLOCKS_PER_STEP = 1 << 16
+
 
 def _divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
@@ -52,20 +55,39 @@ def damped_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
     return sizes.select("source", F.least(relative, F.pow(relative, exponent)).alias("weight"))
 
 
-def _lanes(rows: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
-    """Rows (key, lane, quota) for the weighted sources that have documents, with the quotas in parts of a cycle.
+def _lanes(supplies: DataFrame, weights: DataFrame, resolution: int) -> tuple[DataFrame, bool]:
+    """The weighted sources with their `weight`, `quota` in parts of a cycle and `lane`, and whether any is light.
 
-    A lane is what gets scheduled. A source with less than one part shares the lane of the lightest source that
-    has one, so there are `resolution` lanes at most, however many sources there are.
+    A lane is what gets scheduled. The light sources, with less than one part, share lane 1, and so does the
+    lightest other source if they do not fill a part together. However many sources there are, that makes
+    `resolution` lanes at most.
     """
     weight = F.col("weight").try_cast("decimal(28,12)")
     usable = weights.where(weight > 0).groupBy(F.struct("source").alias("key")).agg(F.max(weight).alias("weight"))
-    present = usable.join(rows.select("key").distinct(), "key", "left_semi")
-    present, found = materialize_measured(present, total=F.sum("weight").cast("double"))
+    present, found = materialize_measured(supplies.join(usable, "key"), total=F.sum("weight").cast("double"))
     quota = (F.col("weight").cast("double") * resolution / F.lit(found["total"] or 1.0)).cast("decimal(28,12)")
-    quotas = present.select("key", quota.alias("quota"))
-    own = quotas.where(F.col("quota") >= 1).withColumn("lane", F.row_number().over(Window.orderBy("quota", "key")))
-    return own.unionByName(quotas.where(F.col("quota") < 1).withColumn("lane", F.lit(1)))
+    quotas = present.withColumn("quota", quota)
+    light = quotas.where(F.col("quota") < 1).withColumn("lane", F.lit(1))
+    light_parts = measure(light, parts=F.sum("quota"))["parts"]
+    own_lane = F.row_number().over(Window.orderBy("quota", "key")) + int((light_parts or 0) >= 1)
+    return quotas.where(F.col("quota") >= 1).withColumn("lane", own_lane).union(light), light_parts is not None
+
+
+def _shared_places(sharing: DataFrame, epochs: int) -> DataFrame:
+    """Rows (key, block, place): the order, by deadline, in which the sources of one lane take its turns.
+
+    Each source's first missing block has a place too, which tells when it runs out.
+    """
+    last = F.col("n_blocks") * epochs
+    steps = sharing.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_PER_STEP))))
+    block = F.explode(F.sequence("first", F.least(last, F.col("first") + (_BLOCKS_PER_STEP - 1))))
+    blocks = (
+        steps.repartition(shuffle_partitions(sharing.sparkSession), "key", "first")
+        .select("key", "weight", block.alias("block"))
+        .withColumn("due", (F.col("block") + 1) / F.col("weight").cast("double"))
+    )
+    placed = total_before(blocks, [], ["due", "weight", "key"], F.lit(1), "place")
+    return materialize(placed.select("key", "block", "place"))
 
 
 def _one_cycle(lanes: DataFrame) -> DataFrame:
@@ -100,11 +122,15 @@ def _one_cycle(lanes: DataFrame) -> DataFrame:
     )
 
 
-def _with_slots(blocks: DataFrame, turns: DataFrame) -> DataFrame:
-    """Add the `slot` to rows with (lane, block, parts, cycle)."""
+def _with_slots(blocks: DataFrame, turns: DataFrame, shared_places: DataFrame | None) -> DataFrame:
+    """Add the `place` in their lane and the `slot` to rows with (key, lane, block, parts, cycle)."""
+    if shared_places is None:
+        placed = blocks.withColumn("place", F.col("block"))
+    else:
+        placed = blocks.join(shared_places, ["key", "block"], "left").withColumn("place", F.coalesce("place", "block"))
     offsets = F.broadcast(turns.select("lane", "turn", "offset"))
-    placed = blocks.withColumn("turn", F.col("block") % F.col("parts")).join(offsets, ["lane", "turn"], "left")
-    return placed.withColumn("slot", _divide(F.col("block"), F.col("parts")) * F.col("cycle") + F.col("offset"))
+    placed = placed.withColumn("turn", F.col("place") % F.col("parts")).join(offsets, ["lane", "turn"], "left")
+    return placed.withColumn("slot", _divide(F.col("place"), F.col("parts")) * F.col("cycle") + F.col("offset"))
 
 
 def schedule_sources(
@@ -121,8 +147,8 @@ def schedule_sources(
     Each source is shuffled by `seed` and cut into blocks of `block_size`, counted in documents or in the amounts
     of `size`, such as tokens; a document belongs to the block in which it begins. `weights` has rows (source,
     weight). They are normalized over the sources that have documents and rounded down to whole parts of
-    `resolution`; column `weight` has the outcome. Sources lighter than one part are scheduled together with
-    the lightest other one.
+    `resolution`; column `weight` has the outcome. Sources lighter than one part divide a lane by their weights.
+    Their release, their deadline and the bound of one block are those of that lane as a whole.
 
     The mix ends at the first slot whose source has been through its documents `epochs` times. Documents that
     would come later have `in_mix` false; repeats, with `epoch` above 0, are listed only if they are in the mix.
@@ -135,31 +161,36 @@ def schedule_sources(
     rows = materialize(documents.groupBy("doc_id", "source").agg(F.sum(amount).alias("amount")))
     # Inside a struct, a null source matches itself in joins.
     rows = rows.withColumns({"key": F.struct("source"), "lot": F.xxhash64("doc_id", F.lit(seed))}).drop("source")
-    lanes = materialize(_lanes(rows, weights, resolution))
+    n_blocks = F.greatest(_divide(F.sum("amount") + (block_size - 1), block_size), F.lit(1))
+    lanes, has_light = _lanes(rows.groupBy("key").agg(n_blocks.alias("n_blocks")), weights, resolution)
+    lanes = materialize(lanes)
     turns = materialize(_one_cycle(lanes))
-    rows = rows.join(broadcast_if_small(lanes.select("key", "lane")), "key", "left")
+    shared_places = _shared_places(lanes.where(F.col("lane") == 1), epochs) if has_light else None
 
-    n_blocks = F.greatest(_divide(F.sum("amount") + (block_size - 1), block_size), F.lit(1))
-    shares = F.broadcast(turns.where(F.col("turn") == 0).select("lane", "parts", "cycle"))
-    supplies = materialize(rows.groupBy("lane").agg(n_blocks.alias("n_blocks")).join(shares, "lane"))
-    first_missing = _with_slots(supplies.withColumn("block", F.col("n_blocks") * epochs), turns)
+    lane_weights = lanes.groupBy("lane").agg(F.sum("weight").cast("double").alias("lane_weight"))
+    shares = turns.where(F.col("turn") == 0).select("lane", "parts", "cycle").join(lane_weights, "lane")
+    weight = F.col("parts") / F.col("cycle") * (F.col("weight").cast("double") / F.col("lane_weight"))
+    sources = lanes.join(F.broadcast(shares), "lane").select(
+        "key", "lane", "n_blocks", "parts", "cycle", weight.alias("weight")
+    )
+    first_missing = _with_slots(sources.withColumn("block", F.col("n_blocks") * epochs), turns, shared_places)
     end = measure(first_missing, slot=F.min("slot"))["slot"] or 0
 
     in_epoch = F.least(_divide(F.col("before"), block_size), F.col("n_blocks") - 1)
     blocks = (
-        total_before(rows, ["lane"], ["lot", "doc_id", "key"], F.col("amount"), "before")
-        .join(F.broadcast(supplies), "lane", "left")
+        total_before(rows, ["key"], ["lot", "doc_id"], F.col("amount"), "before")
+        .join(broadcast_if_small(sources), "key", "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("block", F.col("epoch") * F.col("n_blocks") + in_epoch)
     )
-    scheduled = _with_slots(blocks, turns).select(
+    scheduled = _with_slots(blocks, turns, shared_places).select(
         "doc_id",
         "key.source",
-        (F.col("parts") / F.col("cycle")).alias("weight"),
+        "weight",
         "epoch",
         "block",
-        _release(F.col("block"), F.col("parts")).alias("release"),
-        _deadline(F.col("block"), F.col("parts")).alias("deadline"),
+        _release(F.col("place"), F.col("parts")).alias("release"),
+        _deadline(F.col("place"), F.col("parts")).alias("deadline"),
         "slot",
         F.coalesce(F.col("slot") < end, F.lit(False)).alias("in_mix"),
     )

@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from sunward.llm import mixing
 from sunward.llm.mixing import damped_weights, in_mixed_order, schedule_sources, stated_weights
 from tests.comparison import assert_rows, plan_of
 from tests.llm.corpora import documents
@@ -74,3 +75,26 @@ def test_a_dominant_source_is_held_back_and_tiny_ones_cut_nothing_short(spark):
 def test_no_documents_give_no_mix(spark):
     empty = corpus(spark, {})
     assert_rows(in_mixed_order(empty, schedule_sources(empty, damped_weights(empty))), [])
+
+
+def test_a_large_source_with_a_tiny_weight_gets_only_that_weight(spark):
+    weights = {"books": 0.7, "papers": 0.29, "crawl": 0.01}
+    rows = corpus(spark, {"books": 700, "papers": 290, "crawl": 3000})
+    mix = schedule_sources(rows, stated_weights(spark, weights), resolution=10).where("in_mix").collect()
+    assert Counter(row.source for row in mix) == {"books": 700, "papers": 290, "crawl": 10}
+    assert {row.source: row.weight for row in mix} == pytest.approx(weights)
+
+
+def test_more_sources_than_parts_keep_their_proportions_and_disturb_no_other(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_BLOCKS_PER_STEP", 7)
+    parts = {"web": 60, "books": 30} | {f"host{n}": 1 + n % 2 for n in range(20)}
+    rows = corpus(spark, dict.fromkeys(parts, 20) | {"web": 700, "books": 400})
+    schedule = schedule_sources(rows, stated_weights(spark, parts), resolution=8)
+    mix = sorted(schedule.where("in_mix").collect(), key=lambda row: row.slot)
+    assert [row.slot for row in mix] == list(range(len(mix))) and len(mix) >= 1200
+
+    served = Counter()
+    for length, row in enumerate(mix, 1):
+        served[row.source] += 1
+        assert row.release <= row.slot < row.deadline
+        assert all(abs(served[source] - Fraction(part, 120) * length) < 1 for source, part in parts.items())
