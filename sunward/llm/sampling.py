@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunward.llm.texts import whole_text
@@ -20,6 +20,11 @@ class SampleBound:
     seed: int = 0
 
 
+def lot_of(identifier: str, seed: int = 0) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the id, so that a retried task draws the same."""
+    return F.pmod(F.xxhash64(identifier, F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
     """A repeatable sample of whole texts with columns (text, label, population), from `labels` (doc_id, label).
 
@@ -34,11 +39,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     shares = max(len(populations), 1)
     quota, byte_quota = bound.documents // shares, bound.text_bytes // shares
 
-    lot = F.pmod(F.xxhash64("doc_id", F.lit(bound.seed)), F.lit(1 << 52)) / (1 << 52)
     by_lot = Window.partitionBy("label").orderBy("lot")
     drawn = (
         labels.join(F.broadcast(labels.sparkSession.createDataFrame(populations, counts.schema)), "label")
-        .withColumn("lot", lot)
+        .withColumn("lot", lot_of("doc_id", bound.seed))
         # About twice the quota passes this filter, so a label's rows are few before they meet in a window.
         .where(F.col("lot") * F.col("population") < 2 * quota + 16)
         .withColumn("place", F.row_number().over(by_lot))

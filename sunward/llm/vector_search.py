@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunward.llm import arrays
+from sunward.llm.sampling import lot_of
 from sunward.operators.joins import broadcast_if_small
 from sunward.operators.prefix_sums import total_before
 from sunward.operators.ranking import first_per_key, top_per_group
@@ -82,7 +83,9 @@ def _score_bound(
 
 def _choose_pivots(vectors: DataFrame, n_pivots: int, sample_size: int) -> np.ndarray:
     """Cluster centres of a repeatable sample. They decide only how much is pruned, never what is found."""
-    sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"])
+    # Without this filter, every partition would send a full sample to the one task that applies the limit.
+    drawn = vectors.where(lot_of("vec_id") * vectors.count() < 2 * sample_size + 16)
+    sample = _matrix(drawn.orderBy(lot_of("vec_id"), "vector").limit(sample_size).toArrow()["vector"])
     if not sample.size:
         return np.zeros((1, 0))
     pivots = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[:n_pivots]]
