@@ -32,12 +32,14 @@ from sunward.session import ship_package
 _WINDOWS = (
     "conv_id bigint, first_turn bigint, n_repeated int, n_new int, text string, "
     "loss_spans array<struct<start:bigint,end:bigint>>, input_ids array<int>, loss_mask array<boolean>, "
-    "over_budget boolean"
+    "over_budget boolean, n_windows int"
 )
 _AUDIT = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_windows bigint"
 )
+_READ_BACK = ["conv_id", "first_turn", "n_repeated", "text", "loss_spans"]
+_ROWS_AT_A_TIME = 256
 
 
 @dataclass(frozen=True)
@@ -126,12 +128,15 @@ def _windows_of(parts: list[dict], encoder: Encoder, budget: Budget, learn_to_st
     for part in parts:
         turns = list(islice(formatted, len(part["turns"])))
         has_system = part["turns"][0]["role"] == "system"
-        for repeated, new in budget.windows([len(turn.ids) for turn in turns], has_system, part["n_borrowed"]):
+        spans = list(budget.windows([len(turn.ids) for turn in turns], has_system, part["n_borrowed"]))
+        is_whole = part["part"] == 0 and len(turns) < budget.turns_per_task
+        for repeated, new in spans:
             window = _window([turns[index] for index in repeated], turns[new.start : new.stop])
             yield window | {
                 "conv_id": part["conv_id"],
                 "first_turn": part["part"] * budget.turns_per_task + new.start - part["n_borrowed"],
                 "over_budget": len(window["input_ids"]) > budget.tokens,
+                "n_windows": len(spans) if is_whole else None,
             }
 
 
@@ -165,7 +170,8 @@ def training_windows(
     A window has `n_repeated` turns and then `n_new` turns from the conversation's `first_turn` on, counted from
     0. It comes as `text` with `loss_spans` in code points, and as `input_ids` with a `loss_mask`. The loss covers
     the texts of new assistant turns, and their end markers if `learn_to_stop`. Markers that the tokenizer lacks
-    get the next free ids. The system turn is a conversation's first turn, if it has that role.
+    get the next free ids. The system turn is a conversation's first turn, if it has that role. `n_windows` counts
+    the conversation's windows, and is null if it has `turns_per_task` turns or more.
 
     No text is ever cut: a turn too long for any window gets one that is marked `over_budget`. Turns are ordered
     by `turn` with nulls last, and then by role and text. A null role or text is empty, repeated rows are each a
@@ -209,22 +215,49 @@ def _audit(conv_id: int | None, windows: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_A_TIME):
+            yield from batch[start : start + _ROWS_AT_A_TIME].to_pylist()
+
+
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_AT_A_TIME)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _audit_in_place(windows: Iterator[dict]) -> Iterator[dict]:
+    """One row with the `audit` for each conversation whose windows all lie together, and the other windows."""
+    for (conv_id, n_windows), run in groupby(windows, itemgetter("conv_id", "n_windows")):
+        together = list(islice(run, n_windows or 0))
+        if len(together) == n_windows:
+            yield {"conv_id": conv_id, "audit": _audit(conv_id, sorted(together, key=itemgetter("first_turn")))}
+        else:
+            yield from together
+        yield from run
+
+
+def _audit_the_rest(rows: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, audit), windows in groupby(rows, itemgetter("conv_id", "audit")):
+        yield from (audit for _ in windows) if audit else [_audit(conv_id, windows)]
+
+
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Read windows back into counts and digests per conversation, to prove that nothing was lost or doubled.
 
     `turns_sha256` covers the role and the text of each turn, both followed by a line break, and `loss_sha256`
-    the unescaped text under the loss. A digest is sequential, so a conversation streams through one task, a few
-    windows at a time.
+    the unescaped text under the loss. Windows may come in any order, but only those of scattered and of very long
+    conversations are shuffled. A digest is sequential, so these stream through one task, a few windows at a time.
+    Doubled windows show as wrong digests or as a further row.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_AUDIT))
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        few_at_a_time = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
-        rows = (row for few in few_at_a_time for row in few.to_pylist())
-        audits = (_audit(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
-        while some := list(islice(audits, 4096)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
+    needed = windows.select(*_READ_BACK, "n_windows")
+    audits = StructType.fromDDL(_AUDIT)
+    mixed = windows.select(*_READ_BACK).schema.toNullable().add("audit", audits)
+    audit_schema, mixed_schema = to_arrow_schema(audits), to_arrow_schema(mixed)
     ship_package(windows.sparkSession)
-    needed = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
-    return needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(read_back, _AUDIT)
+    return (
+        needed.mapInArrow(lambda batches: _batches(_audit_in_place(_rows(batches)), mixed_schema), mixed)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "first_turn")
+        .mapInArrow(lambda batches: _batches(_audit_the_rest(_rows(batches)), audit_schema), audits)
+    )

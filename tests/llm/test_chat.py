@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from sunward.llm.chat import Budget, audit_windows, training_windows
 from sunward.llm.chat_template import TURN_END, TURN_START, escape, read_turns, role_line
 from sunward.llm.tokenizer import encoder_for, read_tokenizer
+from sunward.sources.scratch import materialize
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm import plain
@@ -69,6 +70,20 @@ def test_odd_rows_are_all_read_back(spark):
         assert window.over_budget == (len(window.input_ids) > 1024) and (window.n_new == 1 or not window.over_budget)
 
 
+def test_the_read_back_ignores_the_layout_and_shows_lost_and_doubled_windows(spark):
+    rows = [(n % 3, n, ["user", "assistant"][n % 2], prose(n, 8)) for n in range(30)]
+    windows = materialize(training_windows(conversations(spark, rows), read_tokenizer(), Budget(tokens=100)))
+    expected = plain.conversation_digests(rows)
+
+    def read_back(some):
+        return sorted(map(tuple, audit_windows(some).drop("formatted_chars", "n_windows").collect()))
+
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn", ascending=False)
+    assert read_back(backwards) == read_back(windows.repartition(5, "first_turn")) == sorted(expected)
+    for damaged in (windows.where("first_turn > 0"), windows.union(windows), windows.union(windows.limit(1))):
+        assert read_back(damaged) != sorted(expected)
+
+
 def test_the_loss_can_cover_the_end_marker(spark):
     rows = conversations(spark, [(1, 0, "assistant", "ok")])
     [window] = training_windows(rows, read_tokenizer(), learn_to_stop=True).collect()
