@@ -7,11 +7,11 @@ import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from sunward.sources.schemas import SCHEMAS
 from tests.builders import settings
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -29,12 +29,11 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the raw tables of `folder` as views."""
+    """An in-process DuckDB with the tables of `folder` as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = f"{folder}/{name}.parquet"
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
