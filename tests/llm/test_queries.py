@@ -1,6 +1,7 @@
-"""The ready-made reports on the sample corpus, against brute force and held-out labels."""
+"""The ready-made reports on the sample corpus, against SQL, brute force and held-out labels."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,9 +11,12 @@ from tokenizers import Tokenizer
 from sunward.llm import cli, queries
 from sunward.llm.chat import audit_windows
 from sunward.llm.tokenizer import read_tokenizer
-from tests.comparison import assert_rows, data_dir
+from sunward.queries.expected import expected_sql
+from tests.comparison import assert_matches_sql, assert_rows, data_dir
 from tests.llm import plain
 
+SQL = Path(queries.__file__).with_name("sql")
+
 
 @pytest.fixture(scope="module")
 def sample():
@@ -32,6 +36,11 @@ def texts(table):
     return sorted(table("documents", "doc_id", "text"))
 
 
+@pytest.mark.parametrize("name", sorted(file.stem for file in SQL.glob("*.sql")))
+def test_report_returns_what_its_sql_states(spark, sample, name):
+    assert_matches_sql(getattr(queries, name)(spark, sample), expected_sql(name, SQL), sample)
+
+
 @pytest.mark.parametrize(
     ("query", "rules"), [(queries.personal_data, plain.PERSONAL_DATA), (queries.secrets, plain.SECRETS)]
 )
@@ -54,9 +63,8 @@ def test_token_files(spark, sample, texts):
 def test_languages_of_held_out_documents(spark, sample, table):
     truth, found = dict(table("documents", "doc_id", "lang")), queries.languages(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
-    assert len(found) == len(truth) and np.mean(
-        [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
-    ) > 0.98
+    assert len(found) == len(truth)
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
 
 
 def test_quality_of_held_out_documents(spark, sample, table):
