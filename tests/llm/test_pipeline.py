@@ -3,7 +3,9 @@ import pytest
 
 import corpus_pipeline
 from sunward.llm.token_store import TokenStore
-from tests.builders import frame
+from sunward.operators import joins
+from sunward.sources.scratch import materialize
+from tests.builders import frame, settings
 from tests.llm.corpora import documents, prose
 
 # A made-up benchmark item.
@@ -20,6 +22,17 @@ def stored(folder):
     return [row for file in sorted(folder.rglob("part-*.parquet")) for row in pq.read_table(file).to_pylist()]
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join_strategy(request, spark, monkeypatch):
+    """Once as for a small corpus, and once as if every measured side were too large to broadcast."""
+    is_shuffled = request.param == "shuffled"
+    if is_shuffled:
+        monkeypatch.setattr(joins, "_measure", lambda side: (materialize(side), joins.BROADCAST_BYTES + 1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} if is_shuffled else {}):
+        yield
+
+
+@pytest.mark.usefixtures("either_join_strategy")
 def test_each_stage_drops_just_its_own_cases_and_a_second_run_resumes(spark, tmp_path, monkeypatch):
     sources = ["hot"] * 6 + ["small", None]
     clean = [
@@ -36,9 +49,8 @@ def test_each_stage_drops_just_its_own_cases_and_a_second_run_resumes(spark, tmp
     identified, distinct, uncontaminated, mixed = ([row["doc_id"] for row in rows] for rows in stages)
     assert len(identified) == len(clean + copies + quoting)
     assert sorted(distinct) == [*range(120), 220] and sorted(uncontaminated) == list(range(120))
-    assert sum(
-        doc_id % 8 < 6 for doc_id in mixed
-    ) == pytest.approx(60, abs=2) and len(mixed) == pytest.approx(90, abs=2)
+    assert sum(doc_id % 8 < 6 for doc_id in mixed) == pytest.approx(60, abs=2)
+    assert len(mixed) == pytest.approx(90, abs=2)
     assert [row.doc_id for row in sorted(result, key=lambda row: row.position)] == mixed
     assert TokenStore.open(spark, f"{tmp_path}/out/token_store/attempt-1").read().count() == len(mixed)
 
