@@ -77,8 +77,9 @@ VIEWS = {
     "zip_codes_in_city": View(
         ("city_geo_id", "city_geo_name", "zip_geo_id", "zip_geo_name"),
         """
+        WITH edges AS (SELECT * FROM {geo_relationships})
         SELECT city.geo_id, city.geo_name, city.related_geo_id, city.related_geo_name
-        FROM {geo_relationships} AS city JOIN {geo_relationships} AS country ON country.related_geo_id = city.geo_id
+        FROM edges AS city JOIN edges AS country ON country.related_geo_id = city.geo_id
         WHERE country.geo_id = {country} AND city.level = {city_level} AND city.related_level = {zip_level}
         ORDER BY city.geo_id, city.related_geo_id""",
     ),
