@@ -12,12 +12,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunward.llm.decontamination import contamination
+from sunward.llm.decontamination import keep_uncontaminated
 from sunward.llm.language import keep_identified, train_language_model
 from sunward.llm.mixing import damped_weights, in_mixed_order, schedule_sources
 from sunward.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 from sunward.llm.queries import END_OF_DOCUMENT, is_held_out, read_table, token_checksums
-from sunward.llm.texts import without_ids
 from sunward.llm.token_store import reading_order, write_token_store
 from sunward.llm.tokenizer import read_tokenizer
 from sunward.operators.joins import join_null_safe
@@ -45,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the ids of which a twentieth of the words quote the benchmark. Null texts quote nothing and stay."""
-    return without_ids(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    return keep_uncontaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

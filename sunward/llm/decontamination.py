@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunward.llm.phrase_index import PhraseIndex, index_words
+from sunward.llm.texts import without_ids
 from sunward.operators.joins import skew_join
 from sunward.sources.scratch import Scratch, materialize
 
@@ -79,3 +80,18 @@ def contamination(
     with Scratch(documents.sparkSession, "phrase-index") as scratch:
         index = PhraseIndex.build(documents, f"{scratch.path}/postings")
         return materialize(contamination_in(index, benchmark, window_words, percent, slop))
+
+
+def keep_uncontaminated(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: int = 5, slop: int = 0
+) -> DataFrame:
+    """The documents, with their own columns, less those that `contamination` marks.
+
+    The search is the same, but only the verdicts are stored, so Spark leaves out the joins that name the quoted
+    items. Rows that share an id, null included, all go if one of them is contaminated. Null texts quote nothing,
+    and no documents give none.
+    """
+    with Scratch(documents.sparkSession, "phrase-index") as scratch:
+        index = PhraseIndex.build(documents, f"{scratch.path}/postings")
+        found = contamination_in(index, benchmark, window_words, percent, slop)
+        return without_ids(documents, found.where("contaminated"))

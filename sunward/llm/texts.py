@@ -45,7 +45,7 @@ def map_texts(
 
 
 def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `dropped`. Texts are not shuffled if those ids are few."""
+    """The documents whose `doc_id` is not in `dropped`. Those ids are stored at once; if few, no text is shuffled."""
     ids = broadcast_if_small(dropped.select("doc_id"))
     return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 

@@ -2,10 +2,10 @@ from random import Random
 
 import pytest
 
-from sunward.llm.decontamination import contamination
+from sunward.llm.decontamination import contamination, contamination_in, keep_uncontaminated
 from sunward.llm.phrase_index import PhraseIndex
 from tests.builders import frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -61,3 +61,19 @@ def test_hits_are_those_of_a_sliding_window(spark):
 def test_either_table_may_be_empty(spark, rows, items):
     found = contamination(documents(spark, rows), benchmark(spark, items))
     assert_rows(found.drop("spans"), plain.contamination(rows, items))
+
+
+def test_the_filter_drops_every_row_of_a_contaminated_id_and_no_other(spark):
+    # A made-up benchmark item.
+    quote = prose(1, 13, "zu")
+    clean = [(1, f"{quote} {prose(2, 248)}"), (2, None), (3, ""), *[(4, prose(4, 20))] * 2]
+    quoting = [(5, f"{quote} {prose(2, 247)}"), (6, quote), (6, "shares its id"), (None, quote)]
+    kept = keep_uncontaminated(documents(spark, clean + quoting), benchmark(spark, [(1, quote)]))
+    assert_rows(kept, [tuple(row) for row in documents(spark, clean).collect()])
+
+
+def test_verdicts_alone_do_not_gather_the_quoted_items(spark, tmp_path):
+    index = PhraseIndex.build(documents(spark, [(1, "a b")]), str(tmp_path / "index"))
+    found = contamination_in(index, benchmark(spark, [(1, "a b")]))
+    assert "collect_set" in plan_of(found)
+    assert "collect_set" not in plan_of(found.where("contaminated").select("doc_id"))
