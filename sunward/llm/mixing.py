@@ -91,10 +91,16 @@ def _shared_places(sharing: DataFrame, epochs: int) -> DataFrame:
 
 
 def _one_cycle(lanes: DataFrame) -> DataFrame:
-    """Rows (lane, turn, offset, parts, cycle): the slot within a cycle that each of a lane's turns gets."""
-    shares = lanes.groupBy("lane").agg(F.floor(F.sum("quota") + 1e-6).alias("parts"))
-    together = shares.agg(
-        F.sort_array(F.collect_list(F.struct("lane", "parts")))["parts"].alias("shares"), F.sum("parts").alias("cycle")
+    """Rows (lane, turn, offset, parts, lane_weight, cycle): the slot within a cycle that each of a lane's turns gets.
+
+    There are no more lanes than slots in a cycle, so one task takes their partial sums.
+    """
+    shares = lanes.groupBy("lane").agg(
+        F.floor(F.sum("quota") + 1e-6).alias("parts"), F.sum("weight").cast("double").alias("weight")
+    )
+    listed = F.sort_array(F.collect_list(F.struct("lane", "parts", "weight")))
+    together = shares.coalesce(1).agg(
+        listed["parts"].alias("shares"), listed["weight"].alias("weights"), F.sum("parts").alias("cycle")
     )
 
     def fill(state: Column, slot: Column) -> Column:
@@ -113,11 +119,12 @@ def _one_cycle(lanes: DataFrame) -> DataFrame:
     start = F.struct(F.array_repeat(F.lit(0), F.size("shares")), F.array())
     start = start.cast("struct<served:array<bigint>,winners:array<int>>")
     winners = F.aggregate(F.sequence(F.lit(0), F.col("cycle") - 1), start, fill)["winners"]
-    return together.select("shares", "cycle", F.posexplode(winners).alias("offset", "index")).select(
+    return together.select("*", F.posexplode(winners).alias("offset", "index")).select(
         (F.col("index") + 1).alias("lane"),
         (F.row_number().over(Window.partitionBy("index").orderBy("offset")) - 1).cast("bigint").alias("turn"),
         "offset",
         F.get("shares", F.col("index")).alias("parts"),
+        F.get("weights", F.col("index")).alias("lane_weight"),
         "cycle",
     )
 
@@ -167,8 +174,7 @@ def schedule_sources(
     turns = materialize(_one_cycle(lanes))
     shared_places = _shared_places(lanes.where(F.col("lane") == 1), epochs) if has_light else None
 
-    lane_weights = lanes.groupBy("lane").agg(F.sum("weight").cast("double").alias("lane_weight"))
-    shares = turns.where(F.col("turn") == 0).select("lane", "parts", "cycle").join(lane_weights, "lane")
+    shares = turns.where(F.col("turn") == 0).select("lane", "parts", "lane_weight", "cycle")
     weight = F.col("parts") / F.col("cycle") * (F.col("weight").cast("double") / F.col("lane_weight"))
     sources = lanes.join(F.broadcast(shares), "lane").select(
         "key", "lane", "n_blocks", "parts", "cycle", weight.alias("weight")
