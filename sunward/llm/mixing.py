@@ -5,14 +5,14 @@ Each slot goes to the released block with the earliest deadline. The weights add
 met, and after any number of slots each source is less than one block away from its exact share (Baruah et al.,
 "Proportionate Progress", 1996).
 
-With weights in whole parts of a cycle, the schedule repeats after that cycle. One cycle is scheduled slot by
-slot, and every block of the corpus then finds its slot by arithmetic. Sources that are too light for a part of
-their own are scheduled as one lane, whose turns go to their blocks by the deadlines of their exact weights.
+The slots are cut into cycles that are scheduled in parallel, with the same outcome as one pass over them all.
+That takes a turn about once a cycle from everything that is scheduled, so sources that are too light for it
+share one lane, whose turns go to their blocks by the deadlines of their weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,18 +23,24 @@ from sunward.session import shuffle_partitions
 from sunward.sources.scratch import materialize, materialize_measured, measure
 
 _BLOCKS_PER_STEP = 1 << 16
+_SLOTS_PER_WORD = 63
+_TURNS_PER_STEP = 64
 
 
 def _divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _release(block: Column, parts: Column) -> Column:
-    return _divide(block * F.col("cycle"), parts)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a one-element array has it computed once, not once for each use."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _deadline(block: Column, parts: Column) -> Column:
-    return _divide((block + 1) * F.col("cycle") + parts - 1, parts)
+def _numbered_to(rows: DataFrame, key: str, last: Column, name: str) -> DataFrame:
+    """Repeat each row with the numbers from 0 to `last`. A long series is spread over tasks."""
+    steps = rows.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_PER_STEP))))
+    number = F.explode(F.sequence("first", F.least(last, F.col("first") + (_BLOCKS_PER_STEP - 1))))
+    return steps.repartition(shuffle_partitions(rows.sparkSession), key, "first").withColumn(name, number)
 
 
 def stated_weights(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
@@ -78,66 +84,122 @@ def _shared_places(sharing: DataFrame, epochs: int) -> DataFrame:
 
     Each source's first missing block has a place too, which tells when it runs out.
     """
-    last = F.col("n_blocks") * epochs
-    steps = sharing.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_PER_STEP))))
-    block = F.explode(F.sequence("first", F.least(last, F.col("first") + (_BLOCKS_PER_STEP - 1))))
     blocks = (
-        steps.repartition(shuffle_partitions(sharing.sparkSession), "key", "first")
-        .select("key", "weight", block.alias("block"))
+        _numbered_to(sharing, "key", F.col("n_blocks") * epochs, "block")
+        .select("key", "weight", "block")
         .withColumn("due", (F.col("block") + 1) / F.col("weight").cast("double"))
     )
     placed = total_before(blocks, [], ["due", "weight", "key"], F.lit(1), "place")
     return materialize(placed.select("key", "block", "place"))
 
 
-def _one_cycle(lanes: DataFrame) -> DataFrame:
-    """Rows (lane, turn, offset, parts, lane_weight, cycle): the slot within a cycle that each of a lane's turns gets.
+def _turns(lanes: DataFrame, total_weight: Column, epochs: int) -> DataFrame:
+    """Rows (deadline, lane, place, release): a turn for each block, and for each source's first missing one."""
+
+    def units(weight: Column) -> Column:
+        return (weight * 10**12).cast("decimal(38,0)")
 
-    There are no more lanes than slots in a cycle, so one task takes their partial sums.
-    """
     shares = lanes.groupBy("lane").agg(
-        F.floor(F.sum("quota") + 1e-6).alias("parts"), F.sum("weight").cast("double").alias("weight")
+        units(F.sum("weight")).alias("share"), F.sum(F.col("n_blocks") * epochs + 1).alias("n_turns")
     )
-    listed = F.sort_array(F.collect_list(F.struct("lane", "parts", "weight")))
-    together = shares.coalesce(1).agg(
-        listed["parts"].alias("shares"), listed["weight"].alias("weights"), F.sum("parts").alias("cycle")
+    place, share, whole = F.col("place"), F.col("share"), units(total_weight)
+    return _numbered_to(shares, "lane", F.col("n_turns") - 1, "place").select(
+        _divide((place + 1) * whole + share - 1, share).alias("deadline"),
+        "lane",
+        "place",
+        _divide(place * whole, share).alias("release"),
     )
 
-    def fill(state: Column, slot: Column) -> Column:
-        def if_released(parts: Column, index: Column) -> Column:
-            block = state["served"][index]
-            claim = F.struct(_deadline(block, parts).alias("deadline"), index.alias("index"))
-            return F.when(_release(block, parts) <= slot, claim)
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda count, index: count + (index == winner).cast("bigint"))
-            return F.struct(served.alias("served"), F.array_append(state["winners"], winner).alias("winners"))
-
-        # Passing the winner through a one-element array has it computed once, not once for each use.
-        return F.transform(F.array(F.array_min(F.transform("shares", if_released))["index"]), serve)[0]
-
-    start = F.struct(F.array_repeat(F.lit(0), F.size("shares")), F.array())
-    start = start.cast("struct<served:array<bigint>,winners:array<int>>")
-    winners = F.aggregate(F.sequence(F.lit(0), F.col("cycle") - 1), start, fill)["winners"]
-    return together.select("*", F.posexplode(winners).alias("offset", "index")).select(
-        (F.col("index") + 1).alias("lane"),
-        (F.row_number().over(Window.partitionBy("index").orderBy("offset")) - 1).cast("bigint").alias("turn"),
-        "offset",
-        F.get("shares", F.col("index")).alias("parts"),
-        F.get("weights", F.col("index")).alias("lane_weight"),
-        "cycle",
+
+def _backlogs(turns: DataFrame) -> DataFrame:
+    """Rows (cycle, busy_until): the slot by which the turns released in earlier cycles, alone, would be served.
+
+    That does not depend on their order, so it follows from two numbers for each cycle, which one task adds up.
+    """
+    cycles = turns.groupBy("cycle").agg(F.sort_array(F.collect_list("turn.release"), asc=False).alias("releases"))
+    done_alone = F.array_max(F.transform("releases", lambda release, n_later: release + n_later + 1))
+    earlier = Window.orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
+    idle = F.max(F.col("done_alone") - F.col("n_turns") - F.col("n_earlier")).over(earlier)
+    return (
+        cycles.select("cycle", F.size("releases").alias("n_turns"), done_alone.alias("done_alone"))
+        .withColumn("n_earlier", F.zeroifnull(F.sum("n_turns").over(earlier)))
+        .select("cycle", (F.col("n_earlier") + F.zeroifnull(idle)).alias("busy_until"))
+    )
+
+
+def _first_free_slots(turns: Column, earliest: Callable[[Column], Column], n_slots: int) -> Column:
+    """Give each turn, in order, the first free slot from its `earliest` on, or null if none is left.
+
+    For turns in order of deadline, that is the same as giving each slot to the most urgent released turn, but
+    its cost does not grow with the number of lanes. The free slots, at least `n_slots`, are kept as bits.
+    """
+    no_slots = F.array().cast("array<bigint>")
+
+    def state_of(free: Column, slots: Column) -> Column:
+        return F.struct(free.alias("free"), slots.alias("slots"))
+
+    def take(state: Column, start: Column) -> Column:
+        free, word = state["free"], _divide(start, _SLOTS_PER_WORD).cast("int")
+        from_start = F.call_function("shiftleft", F.lit(-1).cast("bigint"), (start % _SLOTS_PER_WORD).cast("int"))
+        near = F.get(free, word).bitwiseAND(from_start)
+        further = F.array_position(F.transform(free, lambda bits, index: (index > word) & (bits != 0)), True) - 1
+
+        def take_in(chosen: Column) -> Column:
+            usable = F.when(chosen == word, near).otherwise(F.get(free, chosen))
+            lowest = usable.bitwiseAND(-usable)
+            left = F.transform(free, lambda bits, index: F.when(index == chosen, bits - lowest).otherwise(bits))
+            slot = chosen.cast("bigint") * _SLOTS_PER_WORD + F.bit_count(lowest - 1)
+            return state_of(left, F.concat(state["slots"], F.array(slot)))
+
+        return _once(F.when(near != 0, word).otherwise(further.cast("int")), take_in)
+
+    # Appending copies an array, so the slots are gathered in short steps.
+    def take_step(state: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.transform(F.slice(turns, first, _TURNS_PER_STEP), earliest),
+            state_of(state["free"], no_slots),
+            take,
+            lambda step: state_of(step["free"], F.concat(state["slots"], step["slots"])),
+        )
+
+    all_free = F.array_repeat(F.lit((1 << _SLOTS_PER_WORD) - 1), n_slots // _SLOTS_PER_WORD + 1)
+    firsts = F.sequence(F.lit(1), F.size(turns), F.lit(_TURNS_PER_STEP))
+    return F.aggregate(firsts, state_of(all_free, no_slots), take_step)["slots"]
+
+
+def _scheduled(turns: DataFrame, length: int) -> DataFrame:
+    """Add its `slot` to each turn, in cycles of `length` slots. No lane may weigh less than 1 / `length`.
+
+    Each cycle replays the one before it. Turns released still earlier are all due by the end of that replay, so
+    they precede every turn that can outlast it, and it matters only how many slots they take, not which is which.
+    """
+    cycle = F.col("cycle")
+    released = turns.select(_divide(F.col("release"), length).alias("cycle"), F.struct("*").alias("turn"))
+    cycles = (
+        released.unionByName(_backlogs(released), allowMissingColumns=True)
+        .withColumn("cycle", F.explode(F.array(cycle, cycle + 1)))
+        .repartition(shuffle_partitions(turns.sparkSession), "cycle")
+        .groupBy("cycle")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.min("busy_until").alias("busy_until"))
+    )
+    origin = (cycle - 1) * length
+    offsets = _first_free_slots(
+        F.col("turns"), lambda turn: F.greatest(turn["release"], "busy_until") - origin, 2 * length
+    )
+    return (
+        cycles.select("cycle", F.inline(F.arrays_zip("turns", offsets)).alias("turn", "offset"))
+        .where(F.col("offset").between(length, 2 * length - 1))
+        .select("turn.*", (origin + F.col("offset")).alias("slot"))
     )
 
 
 def _with_slots(blocks: DataFrame, turns: DataFrame, shared_places: DataFrame | None) -> DataFrame:
-    """Add the `place` in their lane and the `slot` to rows with (key, lane, block, parts, cycle)."""
+    """Add the `release`, `deadline` and `slot` of their turn to rows with (key, lane, block)."""
     if shared_places is None:
         placed = blocks.withColumn("place", F.col("block"))
     else:
         placed = blocks.join(shared_places, ["key", "block"], "left").withColumn("place", F.coalesce("place", "block"))
-    offsets = F.broadcast(turns.select("lane", "turn", "offset"))
-    placed = placed.withColumn("turn", F.col("place") % F.col("parts")).join(offsets, ["lane", "turn"], "left")
-    return placed.withColumn("slot", _divide(F.col("place"), F.col("parts")) * F.col("cycle") + F.col("offset"))
+    return placed.join(turns, ["lane", "place"], "left")
 
 
 def schedule_sources(
@@ -153,9 +215,9 @@ def schedule_sources(
 
     Each source is shuffled by `seed` and cut into blocks of `block_size`, counted in documents or in the amounts
     of `size`, such as tokens; a document belongs to the block in which it begins. `weights` has rows (source,
-    weight). They are normalized over the sources that have documents and rounded down to whole parts of
-    `resolution`; column `weight` has the outcome. Sources lighter than one part divide a lane by their weights.
-    Their release, their deadline and the bound of one block are those of that lane as a whole.
+    weight). They are read to twelve decimals and normalized over the sources that have documents; column `weight`
+    has the outcome. Sources lighter than one part in `resolution` divide a lane by their weights. Their release,
+    their deadline and the bound of one block are those of that lane as a whole.
 
     The mix ends at the first slot whose source has been through its documents `epochs` times. Documents that
     would come later have `in_mix` false; repeats, with `epoch` above 0, are listed only if they are in the mix.
@@ -170,15 +232,14 @@ def schedule_sources(
     rows = rows.withColumns({"key": F.struct("source"), "lot": F.xxhash64("doc_id", F.lit(seed))}).drop("source")
     n_blocks = F.greatest(_divide(F.sum("amount") + (block_size - 1), block_size), F.lit(1))
     lanes, has_light = _lanes(rows.groupBy("key").agg(n_blocks.alias("n_blocks")), weights, resolution)
-    lanes = materialize(lanes)
-    turns = materialize(_one_cycle(lanes))
+    lanes, found = materialize_measured(lanes, total=F.sum("weight"))
+    total_weight = F.lit(found["total"] or 1)
+    # The extra slot allows for a quota that was rounded up to one part.
+    turns = materialize(_scheduled(_turns(lanes, total_weight, epochs), resolution + 1))
     shared_places = _shared_places(lanes.where(F.col("lane") == 1), epochs) if has_light else None
 
-    shares = turns.where(F.col("turn") == 0).select("lane", "parts", "lane_weight", "cycle")
-    weight = F.col("parts") / F.col("cycle") * (F.col("weight").cast("double") / F.col("lane_weight"))
-    sources = lanes.join(F.broadcast(shares), "lane").select(
-        "key", "lane", "n_blocks", "parts", "cycle", weight.alias("weight")
-    )
+    weight = F.col("weight").cast("double") / total_weight.cast("double")
+    sources = lanes.select("key", "lane", "n_blocks", weight.alias("weight"))
     first_missing = _with_slots(sources.withColumn("block", F.col("n_blocks") * epochs), turns, shared_places)
     end = measure(first_missing, slot=F.min("slot"))["slot"] or 0
 
@@ -195,8 +256,8 @@ def schedule_sources(
         "weight",
         "epoch",
         "block",
-        _release(F.col("place"), F.col("parts")).alias("release"),
-        _deadline(F.col("place"), F.col("parts")).alias("deadline"),
+        "release",
+        "deadline",
         "slot",
         F.coalesce(F.col("slot") < end, F.lit(False)).alias("in_mix"),
     )

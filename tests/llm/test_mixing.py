@@ -98,3 +98,30 @@ def test_more_sources_than_parts_keep_their_proportions_and_disturb_no_other(spa
         served[row.source] += 1
         assert row.release <= row.slot < row.deadline
         assert all(abs(served[source] - Fraction(part, 120) * length) < 1 for source, part in parts.items())
+
+
+def test_quotas_between_one_and_two_parts_lose_no_documents(spark):
+    sizes = {f"large{n}": 95 for n in range(12)} | {f"small{n}": 50 for n in range(12)}
+    rows = corpus(spark, sizes | {"hot": 870})
+    mix = schedule_sources(rows, damped_weights(rows), resolution=42).where("in_mix").collect()
+    mixed = Counter(row.source for row in mix)
+    assert {source: mixed[source] for source in sizes} == sizes
+    assert mixed["hot"] == pytest.approx(math.sqrt(870 * 2610 / 25), abs=1)
+
+
+@pytest.mark.parametrize("resolution", [29, 200])
+def test_cycles_join_into_the_one_schedule_of_the_unrounded_weights(spark, resolution):
+    parts = {"web": 1409, "books": 311} | {f"host{n}": 101 + 13 * n for n in range(8)}
+    weights = {source: Fraction(part, sum(parts.values())) for source, part in parts.items()}
+    rows = corpus(spark, dict.fromkeys(parts, 70) | {"web": 900, "books": 200, "host0": 300})
+    found = schedule_sources(rows, stated_weights(spark, parts), resolution=resolution).collect()
+    mix = sorted((row.slot, row.source) for row in found if row.in_mix)
+
+    *expected, missing = earliest_deadline_first(weights, len(mix) + 1)
+    assert mix == list(enumerate(expected))
+    assert expected.count(missing) == sum(row.source == missing for row in found)
+    assert len({row.slot for row in found}) == len(found) == rows.count()
+    for row in found:
+        weight = weights[row.source]
+        assert (row.release, row.deadline) == (math.floor(row.block / weight), math.ceil((row.block + 1) / weight))
+        assert row.release <= row.slot < row.deadline and row.weight == pytest.approx(float(weight))
