@@ -1,9 +1,9 @@
 """Personal data in texts: fixed rules for the standard formats, and a semi-Markov CRF for the rest.
 
-The field reads the stretches of a line around every digit, `@` and cue word; no entity can lie elsewhere. It
-scores each candidate span as a whole, by its shape, digit count, checksum and surroundings, and chooses the
-boundaries and kinds of a stretch together. That finds spelled-out addresses, national phone formats, IPv6,
-account and social security numbers, street addresses, birth dates and introduced names.
+The field reads every line in full. It scores each candidate span as a whole, by its shape, digit count, checksum
+and surroundings, and chooses the boundaries and kinds of a line together. That finds spelled-out addresses,
+national phone formats, IPv6, account and social security numbers, street addresses, birth dates and introduced
+names.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from sunward.llm import arrays
 from sunward.llm.pii_examples import luhn_sum, made_up_lines
 from sunward.llm.sampling import SampleBound, labelled_sample
 from sunward.llm.semi_crf import Candidates, Entities, SemiCRF
-from sunward.llm.spans import SPANS, Rule, Span, rule_spans, span_array, texts_matching
+from sunward.llm.spans import SPANS, Rule, Span, rule_spans, span_array
 from sunward.llm.texts import map_texts
 
 
@@ -59,34 +59,31 @@ KINDS = (*(rule.kind for rule in RULES), "ssn", "iban", "address", "birth_date",
 _MAX_TOKENS = 16
 _FEATURE_BITS = 18
 _LINES_PER_BATCH = 50
-_CONTEXT_CHARACTERS = 80
-# What every entity holds or follows: a digit, an at sign, a spelled-out "at" or "dot", a title, or "name".
-_ANCHOR = r"[0-9@]+|[\[(]at[\])]| dot |(?:Mrs?|Ms|Mme|Dr|Prof|Herr|Frau|Sra?)[. ]|Name:|name(?::| is)"
+_MAX_WORD_CHARACTERS = 80
+# Signs that a line may hold personal data, which keep it from being learned as ordinary text.
+_SUSPECT = re.compile(r"[0-9@]|(?:Mrs?|Ms|Mme|Dr|Prof|Herr|Frau|Sra?)[. ]|(?i:[\[(]at[\])]| dot |name(?::| is))")
+_LINE = re.compile(r"\S[^\n]*")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _JOINING_WORDS = ("at", "dot")
 
 
-def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """The parts of the text's lines that lie near an anchor."""
-    start = end = 0
-    for anchor in re.finditer(_ANCHOR, text):
-        low, high = max(anchor.start() - _CONTEXT_CHARACTERS, 0), anchor.end() + _CONTEXT_CHARACTERS
-        low = max(low, text.rfind("\n", low, anchor.start()) + 1)
-        if low > end:
-            if end:
-                yield start, end
-            start = low
-        line_end = text.find("\n", anchor.end(), high)
-        end = line_end if line_end >= 0 else min(high, len(text))
-    if end:
-        yield start, end
+class Tagger(SemiCRF):
+    """The field, and whether it was taught entities that are nothing but `plain_words`, in lower case."""
+
+    def __init__(self, plain_words: bool):
+        super().__init__(len(KINDS) + 1, _MAX_TOKENS, 1 << _FEATURE_BITS)
+        self.plain_words = plain_words
+
+
+def _is_telling(token: str) -> bool:
+    return token in ("@", *_JOINING_WORDS) or token.isalnum() and not (token.isalpha() and token.islower())
 
 
 def _describe(token: str) -> tuple[int, ...]:
     """Hashes of a token's word and of three ever coarser shapes, then the flags that `_Tokens` names."""
     is_word, is_number = token.isalnum(), token.isascii() and token.isdigit()
-    if not is_word or token in _JOINING_WORDS:
-        shapes = [token] * 3
+    if not is_word or token.lower() in _JOINING_WORDS:
+        shapes = [token.lower()] * 3
     elif is_number:
         shapes = ["9" * min(len(token), 24), "9", "w"]
     elif token.isalpha():
@@ -96,14 +93,14 @@ def _describe(token: str) -> tuple[int, ...]:
     else:
         shapes = ["A9" if token.isupper() else "a9", "a9", "w"]
     hashes = [zlib.crc32(form.encode()) for form in (token.lower(), *shapes)]
-    is_telling = token in ("@", *_JOINING_WORDS) or is_word and not (token.isalpha() and token.islower())
-    return *hashes, is_word or token in "+(", is_word, is_telling, is_number and (len(token) > 3 or int(token) > 255)
+    is_over_255 = is_number and (len(token) > 3 or int(token) > 255)
+    return *hashes, is_word or token in "+(", is_word, _is_telling(token), is_over_255
 
 
 class _Tokens:
     """The tokens of some stretches of text, with running totals from which any span's features follow at once."""
 
-    def __init__(self, stretches: Sequence[str]):
+    def __init__(self, stretches: Sequence[str], plain_words: bool):
         text = "\n".join(stretches)
         self.origins = arrays.offsets_of([len(stretch) + 1 for stretch in stretches])
         places = np.fromiter((match.span() for match in _TOKEN.finditer(text)), (np.int64, 2))
@@ -114,7 +111,7 @@ class _Tokens:
         described = np.fromiter(map(cache(_describe), _TOKEN.findall(text)), (np.uint32, 8)).T
         self._word, self._shapes = described[0], described[1:4]
         self._can_open, self._can_close, is_telling, is_over_255 = described[4:].astype(bool)
-        self._telling, self._over_255 = arrays.offsets_of(is_telling), arrays.offsets_of(is_over_255)
+        self._telling, self._over_255 = arrays.offsets_of(is_telling | plain_words), arrays.offsets_of(is_over_255)
         self._glued = np.zeros(len(places) + 1, np.uint64)
         self._glued[1:-1] = self.starts[1:] == self.ends[:-1]
 
@@ -126,7 +123,7 @@ class _Tokens:
         self._luhn = np.stack([arrays.offsets_of(np.where(parity == side, doubled, plain)) for side in (0, 1)])
 
     def candidates(self, ends: np.ndarray) -> Candidates:
-        """The spans to these tokens that begin and end like an entity and hold more than lower-case words."""
+        """The spans to these tokens that begin and end like an entity; those of plain words only if such are taught."""
         firsts = ends[:, None] - np.arange(_MAX_TOKENS)
         fits = (firsts >= self.offsets[self.stretch[ends], None]) & self._can_close[ends, None]
         firsts = np.maximum(firsts, 0)
@@ -180,8 +177,10 @@ class _Tokens:
         return Candidates(row, back + 1, features)
 
 
-def _training_batch(lines: Sequence[tuple[str, Sequence[Span]]]) -> tuple[np.ndarray, Candidates, Entities]:
-    tokens = _Tokens([line for line, _ in lines])
+def _training_batch(
+    lines: Sequence[tuple[str, Sequence[Span]]], plain_words: bool
+) -> tuple[np.ndarray, Candidates, Entities]:
+    tokens = _Tokens([line for line, _ in lines], plain_words)
     candidates = tokens.candidates(np.arange(tokens.offsets[-1]))
     spans = [
         (origin + start, origin + end, KINDS.index(kind) + 1)
@@ -201,32 +200,35 @@ def train_tagger(
     n_made_up: int = 10_000,
     sample: SampleBound = SampleBound(300, 2 << 20),
     epochs: int = 1,
-) -> SemiCRF:
+) -> Tagger:
     """Fit the field to any `annotated` lines and to made-up entities among words from a sample of the documents.
 
     Lines of the sample that might hold personal data are not used. Without documents, the words are made up too.
     """
     drawn = labelled_sample(documents, documents.select("doc_id", F.lit("any").alias("label")), sample)
-    plain = [line for text in drawn["text"].to_pylist() for line in text.splitlines() if not re.search(_ANCHOR, line)]
-    words = [word for line in plain for word in line.split() if len(word) <= _CONTEXT_CHARACTERS]
+    plain = [line for text in drawn["text"].to_pylist() for line in text.splitlines() if not _SUSPECT.search(line)]
+    words = [word for line in plain for word in line.split() if len(word) <= _MAX_WORD_CHARACTERS]
     lines = [*made_up_lines(words, n_made_up, sample.seed), *(example for example in annotated if example[0].strip())]
     Random(sample.seed).shuffle(lines)
-    tagger = SemiCRF(len(KINDS) + 1, _MAX_TOKENS, 1 << _FEATURE_BITS)
-    starts = range(0, len(lines), _LINES_PER_BATCH)
-    tagger.fit([_training_batch(lines[start : start + _LINES_PER_BATCH]) for start in starts], epochs)
+    taught = (line[start:end] for line, spans in annotated for _, start, end in spans)
+    tagger = Tagger(plain_words=any(not any(map(_is_telling, _TOKEN.findall(entity))) for entity in taught))
+    batches = (lines[start : start + _LINES_PER_BATCH] for start in range(0, len(lines), _LINES_PER_BATCH))
+    tagger.fit([_training_batch(batch, tagger.plain_words) for batch in batches], epochs)
     return tagger
 
 
-def _tagged_spans(texts: pa.Array, tagger: SemiCRF) -> list[list[Span]]:
+def _tagged_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
     stretches = [
-        (number, start, text[start:end])
-        for number, text in texts_matching(texts, _ANCHOR)
-        for start, end in _stretches(text)
+        (number, line.start(), line[0])
+        for number, text in enumerate(texts.to_pylist())
+        for line in _LINE.finditer(text or "")
     ]
+    # A portion takes a step for each token of its longest line, so lines of like length go together.
+    stretches.sort(key=lambda stretch: len(stretch[2]))
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for portion in arrays.portions(np.array([len(content) for *_, content in stretches], np.int64), 256 << 10):
         numbers, starts, contents = zip(*stretches[portion])
-        tokens = _Tokens(contents)
+        tokens = _Tokens(contents, tagger.plain_words)
         for last, length, label in zip(*tagger.best_entities(tokens.offsets, tokens.candidates)):
             stretch = tokens.stretch[last]
             shift = starts[stretch] - tokens.origins[stretch]
@@ -235,7 +237,7 @@ def _tagged_spans(texts: pa.Array, tagger: SemiCRF) -> list[list[Span]]:
     return found
 
 
-def _findings(text: Column | str, tagger: SemiCRF) -> Column:
+def _findings(text: Column | str, tagger: Tagger) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         by_rule, tagged = rule_spans(texts, RULES), _tagged_spans(texts, tagger)
         return arrays.struct_array(
@@ -247,7 +249,7 @@ def _findings(text: Column | str, tagger: SemiCRF) -> Column:
     return map_texts(text, find, f"struct<rule_spans:{SPANS},tagged_spans:{SPANS},spans:{SPANS}>", 8 << 20)
 
 
-def find_personal_data(documents: DataFrame, tagger: SemiCRF) -> DataFrame:
+def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Rows (doc_id, text, rule_spans, tagged_spans, spans), one for each input row. Nothing is shuffled.
 
     `spans` is the union of the other two, ready for `redact`. All are ordered by start and then as in `KINDS`,

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from sunward.llm import pii
 from sunward.llm.pii_examples import made_up_lines
 from sunward.llm.semi_crf import Candidates, SemiCRF
-from sunward.llm.spans import redact, rule_spans
+from sunward.llm.spans import Span, redact, rule_spans
 from tests.comparison import assert_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -86,6 +86,25 @@ def test_the_tagger_adds_to_the_rules_and_leaves_ordinary_numbers_alone(spark, t
     assert_rows(found.select("text", redact("text", "spans")), [*redactions.items(), *zip(harmless, harmless)])
 
 
+def test_cues_and_joining_words_count_in_any_case(spark, tagger):
+    redactions = {
+        "NAME: Jane Roe": "NAME: [PERSON]",
+        "hello\n \n  write to jane AT mail DOT org today": "hello\n \n  write to [EMAIL] today",
+    }
+    found = pii.find_personal_data(documents(spark, enumerate(redactions)), tagger)
+    assert_rows(found.select("text", redact("text", "spans")), list(redactions.items()))
+
+
+@pytest.mark.parametrize("name", ["Jane Roe", "jane roe"])
+def test_a_taught_name_is_found_far_from_any_cue(spark, name):
+    leads = [prose(n, 4) for n in range(300)]
+    annotated = [(f"{lead} {name} {lead}", [Span("person", len(lead) + 1, len(f"{lead} {name}"))]) for lead in leads]
+    before, after = prose(400, 60), prose(401, 60)
+    tagger = pii.train_tagger(documents(spark, [(0, prose(0, 500))]), annotated, n_made_up=500)
+    found = pii.find_personal_data(documents(spark, [(0, f"{before} {name} {after}")]), tagger)
+    assert_rows(found.select(redact("text", "spans")), [(f"{before} [PERSON] {after}",)])
+
+
 def test_odd_rows_each_get_a_result_from_their_whole_text(spark, tagger):
     long_ones = [f"{ODD_TEXTS[-1]} a@b.example", "row 7, " * 4000 + "a@b.example"]
     rows = [*enumerate(ODD_TEXTS), (None, "7"), *((20, text) for text in long_ones * 2)]
