@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import posixpath
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 from urllib.parse import quote
 
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 from sunward.session import ship_package
 from sunward.sources.filesystem import FileSystem
+from sunward.sources.scratch import materialize
 
-_FILE = "path string, length bigint, modified_ns bigint"
-_ARROW_FILE = pa.schema([("path", pa.string()), ("length", pa.int64()), ("modified_ns", pa.int64())])
+_ENTRY = "path string, length bigint, modified_ns bigint, is_file boolean"
+_ARROW_ENTRY = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_ns": pa.int64(), "is_file": pa.bool_()})
 _ENTRIES_PER_PAGE = 1000
 _BYTES_PER_BATCH = 32 << 20
 
@@ -48,38 +50,51 @@ def _pages(storage: arrow_fs.FileSystem, root: str, folder: str) -> Iterator[lis
         yield page
 
 
-def _files_at(storage: arrow_fs.FileSystem, root: str, paths: list[str]) -> Iterator[pa.RecordBatch]:
-    """The files among these paths, and all files below the folders among them."""
-    entries = list(zip(paths, storage.get_file_info([posixpath.join(root, path) for path in paths])))
-    files = [dict(zip(_ARROW_FILE.names, (path, info.size, info.mtime_ns))) for path, info in entries if info.is_file]
-    yield pa.RecordBatch.from_pylist(files, _ARROW_FILE)
-    for path, info in entries:
-        if info.type == arrow_fs.FileType.Directory:
-            for page in _pages(storage, root, path):
-                yield from _files_at(storage, root, page)
+def _entries_at(storage: arrow_fs.FileSystem, root: str, paths: list[str]) -> pa.RecordBatch:
+    """The files and folders among these paths."""
+    entries = [
+        dict(zip(_ARROW_ENTRY.names, (path, info.size, info.mtime_ns, info.is_file)))
+        for path, info in zip(paths, storage.get_file_info([posixpath.join(root, path) for path in paths]))
+        if info.is_file or info.type == arrow_fs.FileType.Directory
+    ]
+    return pa.RecordBatch.from_pylist(entries, _ARROW_ENTRY)
 
 
 def list_files(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
-    """Every file below `folder`, as (path, length, modified_ns) with `path` relative to it.
+    """Every file that is now below `folder`, as (path, length, modified_ns) with `path` relative to it.
 
-    The top folder's entries are dealt out to tasks, which walk a mounted file system page by page. Arrow has
-    no paged listing of object stores, so for a very large folder there, pass a `manifest` with the `path` of
-    each file, such as the store's inventory. Then no folder is listed at all.
+    The tree is expanded level by level. One task reads a folder's names, page by page on a mounted file system,
+    and they are dealt out to all tasks to be looked up. Arrow has no paged listing of object stores, so for a very
+    large folder there, pass a `manifest` with the `path` of each file, such as the store's inventory. Then no
+    folder is listed at all.
     """
     ship_package(spark)
     address = arrow_address(spark, folder)
 
-    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in _pages(*arrow_fs.FileSystem.from_uri(address), ""):
-            yield pa.record_batch({"path": page})
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = arrow_fs.FileSystem.from_uri(address)
         for batch in batches:
-            yield from _files_at(storage, root, batch["path"].to_pylist())
+            for path in batch["path"].to_pylist():
+                for page in _pages(storage, root, path):
+                    yield pa.record_batch({"path": page})
 
-    starts = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string") if manifest is None else manifest
-    return starts.select("path").repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(walk, _FILE)
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = arrow_fs.FileSystem.from_uri(address)
+        for batch in batches:
+            yield _entries_at(storage, root, batch["path"].to_pylist())
+
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    paths = top.mapInArrow(expand, "path string") if manifest is None else manifest
+    levels = []
+    while True:
+        levels.append(materialize(dealt(paths).mapInArrow(look_up, _ENTRY)))
+        folders = levels[-1].where(~F.col("is_file"))
+        if folders.isEmpty():
+            return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
+        paths = dealt(folders).mapInArrow(expand, "path string")
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from sunward.jobs.bronze import BRONZE_SCHEMA, land_files, landed_texts
+from sunward.sources.files import list_files
 from sunward.sources.raw import SourceError, Sources
 from sunward.sources.tables import AppendTable
 from tests.builders import frame, raw
@@ -59,6 +61,16 @@ def test_a_flat_folder_lands_page_by_page_or_from_a_manifest(spark, tmp_path):
     assert_rows(landed_texts(bronze), described(uploads))
 
 
+def test_the_files_of_one_subfolder_are_spread_over_tasks(spark, tmp_path):
+    (tmp_path / "uploads/homes").mkdir(parents=True)
+    paths = [f"uploads/homes/{number}.json" for number in range(200)]
+    for path in paths:
+        (tmp_path / path).write_text("{}")
+    listed = list_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.path for row in listed) == sorted(paths)
+    assert len({row.task for row in listed}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_bytes_that_are_no_text_are_kept(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/blob").write_bytes(bytes(range(256)))
