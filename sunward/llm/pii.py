@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
 from random import Random
 
@@ -60,6 +59,9 @@ _MAX_TOKENS = 16
 _FEATURE_BITS = 18
 _LINES_PER_BATCH = 50
 _MAX_WORD_CHARACTERS = 80
+_CHARACTERS_PER_PORTION = 256 << 10
+_TOKENS_PER_BLOCK = 1 << 15
+_PLACE_WEIGHTS = arrays.mix(np.arange(1, _MAX_TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 # Signs that a line may hold personal data, which keep it from being learned as ordinary text.
 _SUSPECT = re.compile(r"[0-9@]|(?:Mrs?|Ms|Mme|Dr|Prof|Herr|Frau|Sra?)[. ]|(?i:[\[(]at[\])]| dot |name(?::| is))")
 _LINE = re.compile(r"\S[^\n]*")
@@ -80,7 +82,7 @@ def _is_telling(token: str) -> bool:
 
 
 def _describe(token: str) -> tuple[int, ...]:
-    """Hashes of a token's word and of three ever coarser shapes, then the flags that `_Tokens` names."""
+    """Hashes of a token's three ever coarser shapes, then the flags that `_Tokens` names."""
     is_word, is_number = token.isalnum(), token.isascii() and token.isdigit()
     if not is_word or token.lower() in _JOINING_WORDS:
         shapes = [token.lower()] * 3
@@ -92,96 +94,157 @@ def _describe(token: str) -> tuple[int, ...]:
         shapes = [f"AA99:{min(len(token) // 4, 8)}", "AA99", "w"]
     else:
         shapes = ["A9" if token.isupper() else "a9", "a9", "w"]
-    hashes = [zlib.crc32(form.encode()) for form in (token.lower(), *shapes)]
+    hashes = [zlib.crc32(form.encode()) for form in shapes]
     is_over_255 = is_number and (len(token) > 3 or int(token) > 255)
     return *hashes, is_word or token in "+(", is_word, _is_telling(token), is_over_255
 
 
+def _stand_in(token: str) -> str:
+    """A token with the same description. Nearly all words share one of two."""
+    if not token.isalpha() or token.lower() in _JOINING_WORDS:
+        return token
+    return "a" if token.islower() else "Aa" if token[0].isupper() and not token.isupper() else token
+
+
+def _token_bounds(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the matches of `_TOKEN` start and end among the code points."""
+    counts = np.bincount(points)
+    present = np.flatnonzero(counts)
+
+    def passing(test: Callable[[str], bool]) -> np.ndarray:
+        table = np.zeros(len(counts), bool)
+        table[present] = [test(chr(point)) for point in present]
+        return table[points]
+
+    in_word, in_token = passing(str.isalnum), ~passing(str.isspace)
+    parted = np.ones(len(points) + 1, bool)
+    parted[1:-1] = ~(in_word[1:] & in_word[:-1])
+    return np.flatnonzero(in_token & parted[:-1]), np.flatnonzero(in_token & parted[1:]) + 1
+
+
+def _describe_all(text: str, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A column for each token, with its word's hash and its description. Each spelling is looked at once."""
+    spelled = arrays.binary_array(points[arrays.ranges(starts, ends - starts)], arrays.offsets_of(ends - starts))
+    spellings = spelled.dictionary_encode()
+    spelling, example = spellings.indices.to_numpy(), np.zeros(len(spellings.dictionary), np.int64)
+    example[spelling] = np.arange(len(starts))
+    tokens = [text[start:end] for start, end in zip(starts[example].tolist(), ends[example].tolist())]
+    words = np.array([zlib.crc32(token.lower().encode()) for token in tokens], np.uint32)
+    stand_ins: dict[str, int] = {}
+    stand_in = [stand_ins.setdefault(_stand_in(token), len(stand_ins)) for token in tokens]
+    described = np.fromiter(map(_describe, stand_ins), (np.uint32, 7))
+    return np.vstack([words, described[stand_in].T]).take(spelling, axis=1)
+
+
+def _features(templates: Mapping[int, Sequence[np.ndarray]]) -> np.ndarray:
+    """A row of feature ids for each numbered template."""
+    rows = []
+    for number, parts in templates.items():
+        joined = sum(part.astype(np.uint64, copy=False) * weight for part, weight in zip(parts, _PLACE_WEIGHTS))
+        rows.append(arrays.feature_ids(number, joined, _FEATURE_BITS))
+    return np.array(rows, np.int32)
+
+
 class _Tokens:
     """The tokens of some stretches of text, with running totals from which any span's features follow at once."""
 
     def __init__(self, stretches: Sequence[str], plain_words: bool):
         text = "\n".join(stretches)
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         self.origins = arrays.offsets_of([len(stretch) + 1 for stretch in stretches])
-        places = np.fromiter((match.span() for match in _TOKEN.finditer(text)), (np.int64, 2))
-        self.starts, self.ends = places.T
+        self.starts, self.ends = _token_bounds(points)
         self.offsets = np.searchsorted(self.starts, self.origins)
         self.stretch = arrays.owners(np.diff(self.offsets))
 
-        described = np.fromiter(map(cache(_describe), _TOKEN.findall(text)), (np.uint32, 8)).T
+        described = _describe_all(text, points, self.starts, self.ends)
         self._word, self._shapes = described[0], described[1:4]
         self._can_open, self._can_close, is_telling, is_over_255 = described[4:].astype(bool)
         self._telling, self._over_255 = arrays.offsets_of(is_telling | plain_words), arrays.offsets_of(is_over_255)
-        self._glued = np.zeros(len(places) + 1, np.uint64)
+        self._glued = np.zeros(len(self.starts) + 1, np.uint64)
         self._glued[1:-1] = self.starts[1:] == self.ends[:-1]
 
-        points = np.frombuffer(text.encode("utf-32-le"), np.uint32) - ord("0")
-        at = np.flatnonzero(points <= 9)
-        plain = points[at].astype(np.int64)
+        values = points - ord("0")
+        at = np.flatnonzero(values <= 9)
+        plain = values[at].astype(np.int64)
         doubled, parity = 2 * plain - 9 * (plain > 4), np.arange(len(at)) % 2
         self._digits = np.append(np.searchsorted(at, self.starts), len(at))
         self._luhn = np.stack([arrays.offsets_of(np.where(parity == side, doubled, plain)) for side in (0, 1)])
 
-    def candidates(self, ends: np.ndarray) -> Candidates:
-        """The spans to these tokens that begin and end like an entity; those of plain words only if such are taught."""
-        firsts = ends[:, None] - np.arange(_MAX_TOKENS)
-        fits = (firsts >= self.offsets[self.stretch[ends], None]) & self._can_close[ends, None]
-        firsts = np.maximum(firsts, 0)
-        row, back = np.nonzero(fits & self._can_open[firsts] & (self._telling[ends + 1, None] > self._telling[firsts]))
-        first, last = firsts[row, back], ends[row]
-
-        place_weights = arrays.mix(np.arange(1, _MAX_TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
-        spacing = self._glued[firsts + 1] * (np.arange(_MAX_TOKENS) > 0)
-        fine, coarse, skeleton = (
-            np.cumsum((shape[firsts] + spacing) * place_weights, axis=1)[row, back] for shape in self._shapes
-        )
+    def _beside(self, values: np.ndarray, tokens: np.ndarray, distance: int) -> np.ndarray:
+        """The value at a distance from each token, or 0 beyond its stretch."""
+        stretch, other = self.stretch[tokens], tokens + distance
+        is_there = (other >= self.offsets[stretch]) & (other < self.offsets[stretch + 1])
+        return values.take(other, mode="clip") * is_there
+
+    def _opening_features(self, first: np.ndarray) -> np.ndarray:
+        before, two_before = self._beside(self._word, first, -1), self._beside(self._word, first, -2)
+        left = (self._beside(self._shapes[1], first, -1), self._glued[first])
+        further = self._beside(self._shapes[1], first, -2) * self._glued[np.maximum(first - 1, 0)]
+        words = {9: (self._word[first],), 12: (before,), 13: (two_before,), 14: (two_before, before)}
+        return _features(words | {15: left, 17: (*left, further)})
+
+    def _closing_features(self, last: np.ndarray) -> np.ndarray:
+        right = (self._beside(self._shapes[1], last, 1), self._glued[last + 1])
+        further = self._beside(self._shapes[1], last, 2) * self._glued.take(last + 2, mode="clip")
+        return _features({10: (self._word[last],), 16: right, 18: (*right, further)})
+
+    def _inner_features(self, first: np.ndarray, last: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        fine, coarse, skeleton = shapes
         low, high = self._digits[first], self._digits[last + 1]
         n_digits = np.minimum(high - low, 40)
-        passes_luhn = (self._luhn[high % 2, high] - self._luhn[high % 2, low]) % 10 == 0
+        passes_luhn = (self._luhn[high & 1, high] - self._luhn[high & 1, low]) % 10 == 0
         has_large_number = self._over_255[last + 1] > self._over_255[first]
-
-        def outside(values: np.ndarray, token: np.ndarray) -> np.ndarray:
-            stretch = self.stretch[last]
-            is_there = (token >= self.offsets[stretch]) & (token < self.offsets[stretch + 1])
-            return values.take(token, mode="clip") * is_there
-
-        word, shape = self._word, self._shapes[1]
-        before, two_before = outside(word, first - 1), outside(word, first - 2)
-        left = (outside(shape, first - 1), self._glued[first])
-        right = (outside(shape, last + 1), self._glued[last + 1])
-        templates = [
-            (back,),
-            (fine,),
-            (coarse,),
-            (skeleton,),
-            (coarse, n_digits),
-            (coarse, has_large_number),
-            (n_digits, passes_luhn),
-            (n_digits >= 14, passes_luhn),
-            (fine, passes_luhn),
-            (word[first],),
-            (word[last],),
-            (word[np.maximum(last - 1, first)],),
-            (before,),
-            (two_before,),
-            (two_before, before),
-            left,
-            right,
-            (*left, outside(shape, first - 2) * self._glued[np.maximum(first - 1, 0)]),
-            (*right, outside(shape, last + 2) * self._glued.take(last + 2, mode="clip")),
-        ]
-        features = np.empty((len(templates), len(row)), np.int32)
-        for number, parts in enumerate(templates):
-            joined = sum(part.astype(np.uint64) * weight for part, weight in zip(parts, place_weights))
-            features[number] = arrays.feature_ids(number, joined, _FEATURE_BITS)
-        return Candidates(row, back + 1, features)
+        templates = {
+            0: (last - first,),
+            1: (fine,),
+            2: (coarse,),
+            3: (skeleton,),
+            4: (coarse, n_digits),
+            5: (coarse, has_large_number),
+            6: (n_digits, passes_luhn),
+            7: (n_digits >= 14, passes_luhn),
+            8: (fine, passes_luhn),
+            11: (self._word[np.maximum(last - 1, first)],),
+        }
+        return _features(templates)
+
+    def candidates(self, ceilings: np.ndarray | None = None, hurdles: np.ndarray | None = None) -> Iterator[Candidates]:
+        """In parts, the spans that begin and end like an entity; those of plain words only if such are taught.
+
+        Given the highest weight of each feature and the lowest hurdle of each length, spans whose `ceilings`
+        add up to less than their hurdle are left out: no label could put them into a best labelling.
+        """
+        for start in range(0, len(self.starts), _TOKENS_PER_BLOCK):
+            low, stop = max(start - _MAX_TOKENS + 1, 0), min(start + _TOKENS_PER_BLOCK, len(self.starts))
+            block = np.arange(low, stop)
+            # What depends on one end alone is worked out once for all spans that share that end.
+            opening, closing = self._opening_features(block), self._closing_features(block)
+            if ceilings is not None:
+                best_opening, best_closing = ceilings.take(opening).sum(axis=0), ceilings.take(closing).sum(axis=0)
+            stretch, telling = self.stretch[low:stop], self._telling[low : stop + 1]
+            can_open, can_close = self._can_open[low:stop], self._can_close[low:stop] & (block >= start)
+            spaced = self._shapes[:, low:stop] + self._glued[low + 1 : stop + 1]
+            shapes = self._shapes[:, low:stop] * _PLACE_WEIGHTS[0]
+            for back in range(min(_MAX_TOKENS, len(block))):
+                count = len(block) - back
+                if back:
+                    shapes[:, back:] += spaced[:, :count] * _PLACE_WEIGHTS[back]
+                fits = can_open[:count] & can_close[back:] & (stretch[:count] == stretch[back:])
+                first = np.flatnonzero(fits & (telling[back + 1 :] > telling[:count]))
+                last = first + back
+                inner = self._inner_features(low + first, low + last, shapes.take(last, axis=1))
+                if ceilings is not None:
+                    kept = ceilings.take(inner).sum(axis=0) + best_opening[first] + best_closing[last] >= hurdles[back]
+                    first, last, inner = first[kept], last[kept], inner[:, kept]
+                features = np.concatenate([inner, opening[:, first], closing[:, last]])
+                yield Candidates(low + last, np.full(len(last), back + 1), features)
 
 
 def _training_batch(
     lines: Sequence[tuple[str, Sequence[Span]]], plain_words: bool
 ) -> tuple[np.ndarray, Candidates, Entities]:
     tokens = _Tokens([line for line, _ in lines], plain_words)
-    candidates = tokens.candidates(np.arange(tokens.offsets[-1]))
+    candidates = Candidates.joined(tokens.candidates())
     spans = [
         (origin + start, origin + end, KINDS.index(kind) + 1)
         for origin, (_, annotated) in zip(tokens.origins, lines)
@@ -223,13 +286,14 @@ def _tagged_spans(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
         for number, text in enumerate(texts.to_pylist())
         for line in _LINE.finditer(text or "")
     ]
-    # A portion takes a step for each token of its longest line, so lines of like length go together.
-    stretches.sort(key=lambda stretch: len(stretch[2]))
+    ceilings, hurdles = tagger.weights.max(axis=1), tagger.hurdles().min(axis=1)
     found: list[list[Span]] = [[] for _ in range(len(texts))]
-    for portion in arrays.portions(np.array([len(content) for *_, content in stretches], np.int64), 256 << 10):
+    sizes = np.array([len(content) for *_, content in stretches], np.int64)
+    for portion in arrays.portions(sizes, _CHARACTERS_PER_PORTION):
         numbers, starts, contents = zip(*stretches[portion])
         tokens = _Tokens(contents, tagger.plain_words)
-        for last, length, label in zip(*tagger.best_entities(tokens.offsets, tokens.candidates)):
+        contenders = Candidates.joined(map(tagger.contenders, tokens.candidates(ceilings, hurdles)))
+        for last, length, label in zip(*tagger.best_among(tokens.offsets, contenders)):
             stretch = tokens.stretch[last]
             shift = starts[stretch] - tokens.origins[stretch]
             span = Span(KINDS[label - 1], tokens.starts[last - length + 1] + shift, tokens.ends[last] + shift)

@@ -6,7 +6,7 @@ entity of up to `max_tokens` tokens, scored by features of its whole span. Trans
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,6 +18,8 @@ _IMPOSSIBLE = -1e30
 _ENDS_PER_PORTION = 4096
 # Candidates whose posterior is this close to the truth are left out of a gradient step.
 _NEGLIGIBLE = 1e-3
+# More than single precision can lose in the sum of a candidate's weights.
+_ROUNDING = 1e-2
 
 
 class Candidates(NamedTuple):
@@ -27,6 +29,13 @@ class Candidates(NamedTuple):
     length: np.ndarray
     features: np.ndarray
 
+    def take(self, which: np.ndarray) -> Candidates:
+        return Candidates(*(values[..., which] for values in self))
+
+    @classmethod
+    def joined(cls, parts: Iterable[Candidates]) -> Candidates:
+        return cls(*(np.concatenate(values, axis=-1) for values in zip(*parts)))
+
 
 class Entities(NamedTuple):
     last: np.ndarray
@@ -58,10 +67,48 @@ class SemiCRF:
         """The score of each segment, by last token, length less one, and label."""
         scores = np.full((n_ends, self.max_tokens, len(self.transitions)), _IMPOSSIBLE)
         scores[:, 0, 0] = 0
-        summed = sum(self.weights.take(ids, axis=0) for ids in candidates.features)
-        scores[candidates.end, candidates.length - 1, 1:] = summed
+        scores[candidates.end, candidates.length - 1, 1:] = self._entity_scores(candidates)
         return scores
 
+    def _entity_scores(self, candidates: Candidates) -> np.ndarray:
+        return sum(self.weights.take(ids, axis=0) for ids in candidates.features)
+
+    def hurdles(self) -> np.ndarray:
+        """The score below which an entity is in no best labelling, by length less one and label less one.
+
+        Below it, leaving the entity's tokens outside scores higher, whichever labels come before and after.
+        """
+        moves = self.transitions
+        entering = (moves[:, :1] - moves[:, 1:]).min(axis=0)
+        leaving = (moves[0] - moves[1:]).min(axis=1, initial=0)
+        return entering + np.arange(self.max_tokens)[:, None] * moves[0, 0] + leaving - _ROUNDING
+
+    def contenders(self, candidates: Candidates) -> Candidates:
+        """The candidates that clear the hurdle of some label."""
+        return candidates.take((self._entity_scores(candidates) >= self.hurdles()[candidates.length - 1]).any(axis=1))
+
+    def best_among(self, offsets: np.ndarray, candidates: Candidates) -> Entities:
+        """What `best_entities` finds among these candidates, whose `end` counts all tokens of the sequences.
+
+        A token that no candidate covers is outside, so the labels on its two sides are independent. Viterbi
+        therefore visits only the runs of covered tokens, each with the token that follows it in its sequence.
+        """
+        candidates = candidates.take(np.argsort(candidates.end, kind="stable"))
+        follows_covered = np.zeros(offsets[-1] + 1, bool)
+        follows_covered[arrays.ranges(candidates.end - candidates.length + 2, candidates.length)] = True
+        is_covered = follows_covered[1:].copy()
+        follows_covered[offsets] = False
+        tokens = np.flatnonzero(is_covered | follows_covered[:-1])
+        if not len(tokens):
+            return Entities(tokens, tokens, tokens)
+
+        def candidates_at(ends: np.ndarray) -> Candidates:
+            low, high = (np.searchsorted(candidates.end, tokens[ends], side) for side in ("left", "right"))
+            return candidates.take(arrays.ranges(low, high - low))._replace(end=arrays.owners(high - low))
+
+        best = self.best_entities(np.append(np.flatnonzero(~follows_covered[tokens]), len(tokens)), candidates_at)
+        return best._replace(last=tokens[best.last])
+
     def best_entities(self, offsets: np.ndarray, candidates_at: CandidatesAt) -> Entities:
         """The entities in the best labelling of each non-empty sequence, by Viterbi over boundaries and labels."""
         order, steps = arrays.lockstep(offsets)

@@ -1,6 +1,7 @@
 """All names, addresses and numbers here are made up for the test."""
 
 import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,55 @@ def test_the_dynamic_programs_equal_a_search_of_all_labellings():
     assert sorted(zip(*model.best_entities(offsets, candidates_at))) == best != []
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_a_search_among_the_contenders_equals_one_among_all_candidates(seed):
+    random, offsets, model = np.random.default_rng(seed), np.array([0, 1, 3, 40, 41, 300]), SemiCRF(4, 3, 900)
+    model.weights[:], model.transitions[:] = random.normal(-seed / 2, 4, (900, 3)), random.normal(size=(4, 4))
+
+    def candidates_at(ends):
+        places = ends - offsets[np.searchsorted(offsets, ends, side="right") - 1]
+        row, back = np.nonzero(np.arange(3) <= places[:, None])
+        return Candidates(row, back + 1, np.array([3 * ends[row] + back]))
+
+    best = model.best_among(offsets, model.contenders(candidates_at(np.arange(300))))
+    assert sorted(zip(*best)) == sorted(zip(*model.best_entities(offsets, candidates_at))) != []
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*PIECES, *"_ßİΣǅ²漢\u00a0", "AT", "Dot", "McCoy", "DE44"]) | st.text()).map("".join))
+def test_tokens_are_cut_and_described_as_they_would_be_one_by_one(text):
+    points, matches = np.frombuffer(text.encode("utf-32-le"), np.uint32), list(pii._TOKEN.finditer(text))
+    starts, ends = pii._token_bounds(points)
+    assert list(zip(starts, ends)) == [match.span() for match in matches]
+    described = [[zlib.crc32(match[0].lower().encode()), *pii._describe(match[0])] for match in matches]
+    assert pii._describe_all(text, points, starts, ends).T.tolist() == described
+
+
+def test_neither_hurdles_nor_blocks_change_a_span(tagger, monkeypatch):
+    lines = [line for line, _ in made_up_lines(prose(7, 3000, "zu").split(), 200, seed=2)]
+    texts = pa.array([*lines, " ".join(lines)])
+    with monkeypatch.context() as patch:
+        patch.setattr(pii, "_TOKENS_PER_BLOCK", 50)
+        found = pii._tagged_spans(texts, tagger)
+    no_hurdles = np.full_like(tagger.hurdles(), -np.inf)
+    monkeypatch.setattr(SemiCRF, "hurdles", lambda _: no_hurdles)
+    assert found[-1] and list(map(sorted, found)) == list(map(sorted, pii._tagged_spans(texts, tagger)))
+
+
+def test_the_search_of_a_long_line_stays_near_its_entities(tagger, monkeypatch):
+    searched, search = [], SemiCRF.best_entities
+
+    def counting(model, offsets, candidates_at):
+        searched.append(offsets[-1])
+        return search(model, offsets, candidates_at)
+
+    monkeypatch.setattr(SemiCRF, "best_entities", counting)
+    lead = prose(50, 5000).replace(" k", ". K") + " call "
+    [found] = pii._tagged_spans(pa.array([f"{lead}(415) 555-0199 {prose(51, 5000)}"]), tagger)
+    assert found == [Span("phone", len(lead), len(lead) + 14)]
+    assert 0 < sum(searched) < 500
+
+
 def test_unseen_entities_get_their_boundaries_and_kinds(spark, tagger):
     lines = list(made_up_lines(prose(7, 3000, "zu").split(), 600, seed=1))
     truth = {(number, *span) for number, (_, spans) in enumerate(lines) for span in spans}
