@@ -67,6 +67,7 @@ _SUSPECT = re.compile(r"[0-9@]|(?:Mrs?|Ms|Mme|Dr|Prof|Herr|Frau|Sra?)[. ]|(?i:[\
 _LINE = re.compile(r"\S[^\n]*")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _JOINING_WORDS = ("at", "dot")
+_AT_SIGNS = (zlib.crc32(b"@"), zlib.crc32(b"at"))
 
 
 class Tagger(SemiCRF):
@@ -160,6 +161,7 @@ class _Tokens:
         self._word, self._shapes = described[0], described[1:4]
         self._can_open, self._can_close, is_telling, is_over_255 = described[4:].astype(bool)
         self._telling, self._over_255 = arrays.offsets_of(is_telling | plain_words), arrays.offsets_of(is_over_255)
+        self._at_signs = arrays.offsets_of(np.isin(self._word, _AT_SIGNS))
         self._glued = np.zeros(len(self.starts) + 1, np.uint64)
         self._glued[1:-1] = self.starts[1:] == self.ends[:-1]
 
@@ -194,6 +196,7 @@ class _Tokens:
         n_digits = np.minimum(high - low, 40)
         passes_luhn = (self._luhn[high & 1, high] - self._luhn[high & 1, low]) % 10 == 0
         has_large_number = self._over_255[last + 1] > self._over_255[first]
+        has_at_sign = self._at_signs[last + 1] > self._at_signs[first]
         templates = {
             0: (last - first,),
             1: (fine,),
@@ -204,7 +207,8 @@ class _Tokens:
             6: (n_digits, passes_luhn),
             7: (n_digits >= 14, passes_luhn),
             8: (fine, passes_luhn),
-            11: (self._word[np.maximum(last - 1, first)],),
+            11: (self._word[np.maximum(last - 1, first)], self._glued[last]),
+            19: (has_at_sign,),
         }
         return _features(templates)
 

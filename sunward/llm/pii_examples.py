@@ -61,7 +61,7 @@ _LOOK_ALIKES = (
     "|{date}|{date}|{date}|{date}|{date} ##:##|{mistyped_card}|{mistyped_card}|N###.{octet}.{octet}.{octet}"
     "|{octet}.9##.{octet}.{octet}|#.#.#.#.#.#|## ## ##|# # # # # #|### ### ## ####|[##]|(19##)|@{word}|{host}.{tld}"
     "|{word} @ ##|{word} dot {word}|{name} {name} #|## {name} {name}|{name} {name}|{name} {name}, 20##|{hex}{hex}"
-    "|{serial}|{serial}|{serial}",
+    "|{serial}|{serial}|{serial}|{heading}|{heading}|{heading}",
     "version|Version|page|order|on|in|at|from|to|since|No.|ISBN|total|Figure",
 )
 _MONTHS = "January February March April May June July August September October November December".split()
@@ -105,6 +105,9 @@ class _Inventor:
     def name(self) -> str:
         return self.word().title()
 
+    def heading(self) -> str:
+        return " ".join(self.name() for _ in range(self.random.randint(3, 8)))
+
     def code(self) -> str:
         return "".join(self.random.choices(string.ascii_uppercase, k=2))
 

@@ -136,6 +136,14 @@ def test_the_tagger_adds_to_the_rules_and_leaves_ordinary_numbers_alone(spark, t
     assert_rows(found.select("text", redact("text", "spans")), [*redactions.items(), *zip(harmless, harmless)])
 
 
+def test_headings_and_sentence_breaks_are_not_personal_data(tagger):
+    headings = [f"{prose(n, 3 + n % 6).title()} {prose(n + 100, 5)}" for n in range(100)]
+    # The second sentence begins with a word that is also a top-level domain.
+    breaks = [f"Write to {prose(n, 2 + n % 9)}. {word} {prose(n + 100, 5)}" for n in range(50) for word in ("De", "Es")]
+    texts = [*headings, *breaks]
+    assert [text for text, spans in zip(texts, pii._tagged_spans(pa.array(texts), tagger)) if spans] == []
+
+
 def test_cues_and_joining_words_count_in_any_case(spark, tagger):
     redactions = {
         "NAME: Jane Roe": "NAME: [PERSON]",
