missed_connections: count within stretches of time first

Symptom: missed_connections shuffled about 14 times the bytes of its input.
Evidence: Each flight became eight timeline rows before the running totals, which shuffle their rows twice: 13.4 million rows and 2 x 228 MB for 2.3 million messages.
Fix: Send a flight once as a departure and once per marked stretch as an arrival, count there, and give the running totals only the sums per route and stretch. The stretch length follows the busiest airport and the number of partitions, so a hub stays spread over tasks. No broadcast is added.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1985 -> 1112 s, shuffle 5.10 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.75 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9974 -> 4368 s, shuffle 30.47 -> 10.85 GB, spill 5.71 -> 0.00 GB, read 7.49 -> 3.68 GB, longest task 70 -> 59 s, peak JVM execution memory of a task 940 -> 773 MB; with hot keys, at 1 GB of input CPU 1937 -> 1348 s, shuffle 4.92 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.77 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,5 +51,10 @@ def hour_number(moment: Column) -> Column:
     return F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)
 
 
+def period_number(moment: Column, length: timedelta) -> Column:
+    """Whole periods of `length` since 1970, rounded towards 0."""
+    return F.call_function("div", moment - timestamp(_EPOCH), F.lit(length))
+
+
 def start_of_hour(moment: Column) -> Column:
     return timestamp(_EPOCH) + F.expr("INTERVAL '1' HOUR") * hour_number(moment)

@@ -4,21 +4,31 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunward.functions.logic import holds
+from sunward.functions.logic import all_known, holds
 from sunward.functions.measures import percent
-from sunward.functions.time import timestamp
+from sunward.functions.time import period_number, timestamp
 from sunward.operators import graph
 from sunward.operators.prefix_sums import totals_before
 from sunward.plans.flights import newest_messages
-from sunward.sources.scratch import materialize
+from sunward.session import shuffle_partitions
+from sunward.sources.scratch import materialize, measure
 from sunward.vocabulary import CANCELLED, ROUTE
 
 MIN_CONNECTION = timedelta(minutes=45)
 MAX_CONNECTION = timedelta(minutes=240)
 
+# Each count of connections and the departures that it is taken over.
+_COUNTS = {"n_connections": "scheduled", "n_unknown": "flown", "n_missed": "flown", "n_made": "flown"}
+# The marks on a timeline, in their order at one and the same moment.
+_OPENS, _READY, _CLOSES, _LEAVES = range(4)
+_STRETCH = ("via_airport", "stretch")
+_STRETCHES_PER_TASK = 8
+# Fewer rows than this are not worth cutting apart, however many tasks there are.
+_MIN_STRETCH_ROWS = 4096
+
 
 def _timetable(flight_status: DataFrame) -> DataFrame:
     """The flights that, by their newest message, link two airports and land after they leave."""
@@ -45,50 +55,111 @@ def earliest_arrivals(
     )
 
 
-def broken_connections(
-    flight_status: DataFrame, shortest: timedelta = MIN_CONNECTION, longest: timedelta = MAX_CONNECTION
-) -> DataFrame:
-    """Per inbound route, how many scheduled connections to a third airport were cancelled, unknown, missed or made.
+def _movements(flights: DataFrame) -> DataFrame:
+    """Each flight twice: where it `arrives`, and where it `leaves`. The other of the two times is null."""
+    arrival = "dst", "src", "arrives", "delay", F.lit(None)
+    departure = "src", "dst", F.lit(None), F.lit(None), "leaves"
+    both = F.stack(F.lit(2), *arrival, *departure).alias("via_airport", "other", "arrives", "delay", "leaves")
+    return flights.select(both, "is_cancelled")
 
-    No pair of flights is ever formed. Each arrival puts marks on its airport's timeline of departures where its
-    connections open, where its passengers are ready and where its connections close, and the counts follow from
-    the number of departures before each mark. The same marks on the timeline of flights back take those off.
+
+def _stretch_length(movements: DataFrame, tasks: int) -> timedelta:
+    """A time in which even the busiest airport, at the pace of its busiest day, fills only a small part of a task."""
+    days = movements.groupBy("via_airport", F.coalesce("arrives", "leaves").cast("date")).count()
+    rows = measure(days, total=F.zeroifnull(F.sum("count")), busiest=F.max("count"))
+    wanted = max(rows["total"] / (tasks * _STRETCHES_PER_TASK), _MIN_STRETCH_ROWS)
+    return timedelta(days=wanted / (rows["busiest"] or 1))
+
+
+def _timelines(movements: DataFrame, shortest: timedelta, longest: timedelta) -> DataFrame:
+    """Each `mark` with its `moment`, laid out by airport and stretch of time. Only a late arrival marks `_READY`.
+
+    An arrival is sent once to each stretch that it marks, and becomes its marks only there.
     """
-    flights = materialize(_timetable(flight_status))
+    tasks = shuffle_partitions(movements.sparkSession)
+    length = _stretch_length(movements, tasks)
     opens, closes = F.col("arrives") + F.lit(shortest), F.col("arrives") + F.lit(longest + timedelta(microseconds=1))
-    ready = F.least(opens + F.make_dt_interval(mins=F.greatest("delay", F.lit(0))), closes)
-    moments = F.create_map(F.lit("opens"), opens, F.lit("ready"), ready, F.lit("closes"), closes)
-
-    def timelines(airport: str, other: str) -> list[Column]:
-        return [F.col(airport).alias("via_airport"), F.explode(F.array(F.lit(""), other)).alias("only_to")]
-
-    fate = F.when(F.col("is_cancelled"), "cancelled").when(F.isnull("delay"), "unknown").otherwise("landed")
-    marks = flights.select(*timelines("dst", "src"), "src", fate.alias("fate"), moments.alias("moments"))
-    marks = marks.select("*", F.explode("moments").alias("mark", "time"), F.lit(0).alias("scheduled")).drop("moments")
-    departures = flights.select(
-        *timelines("src", "dst"),
-        F.col("leaves").alias("time"),
-        F.lit(1).alias("scheduled"),
-        (~F.col("is_cancelled")).cast("int").alias("flown"),
+    ready = F.when(F.col("delay") > 0, F.least(opens + F.make_dt_interval(mins="delay"), closes))
+    moments = [opens, ready, closes, F.col("leaves")]
+    stretches = F.array_distinct(F.array(*[period_number(moment, length) for moment in moments]))
+    return (
+        movements.withColumn("stretch", F.explode(stretches))
+        .where(all_known("stretch"))
+        .repartition(tasks, *_STRETCH)
+        .select("*", F.posexplode(F.array(*moments)).alias("mark", "moment"))
+        .where(period_number(F.col("moment"), length) == F.col("stretch"))
     )
+
+
+def _counts_within_stretches(timelines: DataFrame) -> DataFrame:
+    """Per stretch and `other` airport: the departures, and each count as if no departure came before the stretch.
+
+    A count's `_weight` is how often each departure to a third airport before the stretch must be added to it.
+    """
+    mark, is_flown = F.col("mark"), ~F.col("is_cancelled")
+    departures = {"scheduled": mark == _LEAVES, "flown": (mark == _LEAVES) & is_flown}
+
+    def before(departure: Column, *keys: str) -> Column:
+        timeline = Window.partitionBy(*_STRETCH, *keys).orderBy("moment", "mark")
+        return F.count_if(departure).over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def between(first: int, last: int, inbound: Column) -> Column:
+        return F.when(inbound & (mark == last), 1).when(inbound & (mark == first), -1).otherwise(0)
+
+    missed = between(_OPENS, _READY, is_flown & (F.col("delay") > 0))
+    weights = {
+        "n_connections": between(_OPENS, _CLOSES, F.lit(True)),
+        "n_unknown": between(_OPENS, _CLOSES, is_flown & F.isnull("delay")),
+        "n_missed": missed,
+        "n_made": between(_OPENS, _CLOSES, is_flown & all_known("delay")) - missed,
+    }
+    onward = {f"n_{kind}": before(departure) - before(departure, "other") for kind, departure in departures.items()}
+    return (
+        timelines.withColumns(onward)
+        .groupBy(*_STRETCH, "other")
+        .agg(
+            *[F.count_if(departure).alias(kind) for kind, departure in departures.items()],
+            *[F.sum(weights[name] * F.col(f"n_{kind}")).alias(name) for name, kind in _COUNTS.items()],
+            *[F.sum(weights[name]).alias(f"{name}_weight") for name in _COUNTS],
+        )
+    )
+
+
+def _counts_across_stretches(stretches: DataFrame) -> DataFrame:
+    """What the departures of earlier stretches add to the counts of `_counts_within_stretches`."""
+    weights = [f"{name}_weight" for name in _COUNTS]
+    has_weight = F.greatest(*map(F.abs, weights)) > 0
+    marks = stretches.where(has_weight).select(*_STRETCH, "other", *weights, F.lit(0).alias("scheduled"))
+    departures = stretches.where(F.col("scheduled") > 0).select(*_STRETCH, "other", "scheduled", "flown")
+    only_to = F.explode(F.array(F.lit(""), "other"))
     counted = totals_before(
-        marks.unionByName(departures, allowMissingColumns=True),
+        marks.unionByName(departures, allowMissingColumns=True).withColumn("only_to", only_to),
         ["via_airport", "only_to"],
-        ["time", "scheduled"],
+        ["stretch", "scheduled"],
         {"n_scheduled": F.col("scheduled"), "n_flown": F.col("flown")},
     )
+    sign = F.when(F.col("only_to") == "", 1).otherwise(-1)
+    added = [(sign * F.col(f"{name}_weight") * F.col(f"n_{kind}")).alias(name) for name, kind in _COUNTS.items()]
+    return counted.where(F.col("scheduled") == 0).select("other", "via_airport", *added)
+
 
-    def between(first: str, last: str, total: str, *fates: str) -> Column:
-        sign = F.when(F.col("mark") == last, 1).when(F.col("mark") == first, -1)
-        signed = sign * F.when(F.col("only_to") == "", 1).otherwise(-1) * F.col(total)
-        return F.zeroifnull(F.sum(F.when(F.col("fate").isin(*fates), signed)))
-
-    routes = counted.where(F.col("mark").isNotNull()).groupBy(F.col("src").alias("departure_airport"), "via_airport")
-    counts = routes.agg(
-        between("opens", "closes", "n_scheduled", "cancelled", "unknown", "landed").alias("n_connections"),
-        between("opens", "closes", "n_flown", "unknown").alias("n_unknown"),
-        between("opens", "ready", "n_flown", "landed").alias("n_missed"),
-        between("ready", "closes", "n_flown", "landed").alias("n_made"),
+def broken_connections(
+    flight_status: DataFrame, shortest: timedelta = MIN_CONNECTION, longest: timedelta = MAX_CONNECTION
+) -> DataFrame:
+    """Per inbound route, how many scheduled connections to a third airport were cancelled, unknown, missed or made.
+
+    No pair of flights is ever formed. Each arrival puts marks on its airport's timeline of departures where its
+    connections open, where its passengers are ready and where its connections close, and the counts follow from
+    the number of departures before each mark, less those that fly back. Timelines are cut into stretches that
+    are counted apart, so a hub is spread over tasks, and only their sums per route enter the running totals.
+    """
+    flights = materialize(_timetable(flight_status))
+    within = materialize(_counts_within_stretches(_timelines(_movements(flights), shortest, longest)))
+    across = _counts_across_stretches(within)
+    counts = (
+        across.union(within.select(*across.columns))
+        .groupBy(F.col("other").alias("departure_airport"), "via_airport")
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
     )
     return counts.where(F.col("n_connections") > 0).select(
         "departure_airport",

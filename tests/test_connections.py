@@ -1,9 +1,11 @@
 """Journeys, transfers and joins over time, against hand-computed cases and plain Python."""
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from sunward.plans import connections
 from sunward.plans.datasets import Datasets
 from sunward.queries import flights
 from sunward.queries.expected import expected_sql
-from tests.builders import frame, june, message, raw
-from tests.comparison import assert_rows, data_dir, duckdb_over
+from sunward.sources.schemas import SCHEMAS
+from tests.builders import arrow_table, frame, june, message, raw
+from tests.comparison import assert_matches_sql, assert_rows, data_dir, duckdb_over
 
 
 def flight(number, route, leaves, arrives, delay=0, state="InGate"):
@@ -81,6 +84,46 @@ def test_connections_are_classed_at_their_exact_limits(spark):
     )
 
 
+@pytest.mark.parametrize(("start", "hours"), [(june(2), 8), (june(2), 200), (datetime(1969, 12, 31, 20), 8)])
+def test_connections_among_odd_rows_are_counted_as_if_pair_by_pair(spark, tmp_path, monkeypatch, start, hours):
+    # Cut even these few rows, so that connections reach over several stretches.
+    monkeypatch.setattr(connections, "_MIN_STRETCH_ROWS", 1)
+    draw, codes = random.Random(hours), ["V"] * 6 + ["A", "A", "B", "a", "", None]
+    rows = []
+    for number in range(600):
+        leaves = start + timedelta(minutes=15 * draw.randrange(4 * hours), microseconds=draw.choice([0, 0, 1]))
+        arrives = draw.choice([leaves + timedelta(hours=1)] * 8 + [leaves, None])
+        delay, state = draw.choice([None, -15, 0, 15, 90, 195, 196, 10**6]), draw.choice(["InGate", "Cancelled", None])
+        row = flight(number, draw.choices(codes, k=2), leaves, arrives, delay, state)
+        rows += [row | {"flight_id": draw.choice([number] * 8 + [1, None])}] * draw.choice([1, 1, 2])
+    pq.write_table(arrow_table(SCHEMAS["flight_status"], rows), tmp_path / "flight_status.parquet")
+    counted = flights.missed_connections(spark, str(tmp_path))
+    assert_matches_sql(counted, expected_sql("missed_connections"), str(tmp_path))
+
+
+def test_no_flights_make_no_connections(spark):
+    assert_rows(connections.broken_connections(raw(spark, "flight_status", [])), [])
+
+
+def test_the_running_totals_of_connections_shuffle_fewer_rows_than_there_are_flights(spark):
+    times = [june(1) + timedelta(minutes=10 * number) for number in range(3000)]
+    shuttles = [flight(n, ["AV", "VB"][n % 2], time, time + timedelta(hours=1)) for n, time in enumerate(times)]
+    with patch.object(connections, "totals_before", wraps=connections.totals_before) as totals:
+        counted = connections.broken_connections(raw(spark, "flight_status", shuttles))
+    assert totals.call_args.args[0].count() < len(shuttles) / 4
+    pairs = sum(inbound + later < len(shuttles) for inbound in range(0, 3000, 2) for later in range(11, 31, 2))
+    assert_rows(counted, [("A", "V", pairs, 0, 0, 0, pairs, 100.0)])
+
+
+def test_the_timeline_of_a_hub_is_spread_over_tasks(spark):
+    times = [june(1) + timedelta(minutes=number) for number in range(30_000)]
+    rows = [flight(n, ("HUB", f"A{n % 500}"), time, time + timedelta(hours=1)) for n, time in enumerate(times)]
+    movements = connections._movements(connections._timetable(raw(spark, "flight_status", rows)))
+    marks = connections._timelines(movements, connections.MIN_CONNECTION, connections.MAX_CONNECTION)
+    per_task = marks.where("via_airport = 'HUB'").groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < len(rows) / 2
+
+
 def test_a_hot_key_is_joined_whole_and_spread_over_tasks(spark):
     draw = random.Random(0)
     rows = [(draw.choice([1, 1, 1, 2, None]), june(1) + timedelta(hours=draw.randrange(12)), n) for n in range(300)]
