@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,21 +11,54 @@ from pyspark.sql import functions as F
 from sunward.functions.time import epoch_seconds
 from sunward.operators.joins import skew_join
 from sunward.session import shuffle_partitions
+from sunward.sources.scratch import measure
 
 
 def lookback_join(
-    events: DataFrame, earlier: DataFrame, key: str, time: str, lookback: timedelta, tile_rows: int = 512
+    events: DataFrame,
+    earlier: DataFrame,
+    key: str | Sequence[str],
+    time: str,
+    lookback: timedelta,
+    tile_rows: int = 512,
 ) -> DataFrame:
     """Each event with every `earlier` row of its key from the `lookback` before it, both ends included.
 
-    The sides share only the columns `key` and `time`, and the result has the event's time. Rows meet per key and
-    stretch of time, and only where the times of the two sides can overlap. A crowded stretch is cut into tiles
-    of about `tile_rows` rows a side that go to different tasks, since adaptive execution sees only its few bytes.
+    The sides share only the columns `key` and `time`, and the result has the event's time. The rows per key are
+    counted at once, so pass stored sides. If every key fits in one tile of `tile_rows` rows, each side is shuffled
+    just once, by key. Otherwise the keys are cut into tiles first.
     """
-    stretch = F.floor(epoch_seconds(F.col(time)) / (int(lookback.total_seconds()) + 1))
-    cell = [key, "_stretch"]
-    ours = events.withColumn("_stretch", F.explode(F.array(stretch, stretch - 1)))
-    theirs = earlier.withColumn("_stretch", stretch).withColumnRenamed(time, "_time")
+    keys = [key] if isinstance(key, str) else list(key)
+    rows, columns, tile = events, earlier.withColumnRenamed(time, "_time"), keys
+    sizes = events.select(*keys).union(earlier.select(*keys)).groupBy(*keys).count()
+    if measure(sizes, crowded=F.count_if(F.col("count") > tile_rows))["crowded"]:
+        rows, columns = _cut_into_tiles(rows, columns, keys, time, lookback, tile_rows)
+        tile = [*keys, "_stretch", "_row", "_column"]
+    tasks = shuffle_partitions(events.sparkSession)
+    return (
+        rows.repartition(tasks, *tile)
+        .join(columns.repartition(tasks, *tile).hint("merge"), tile)
+        .where(F.col("_time").between(F.col(time) - F.lit(lookback), F.col(time)))
+        .select(*events.columns, *earlier.drop(*keys, time).columns)
+    )
+
+
+def _cut_into_tiles(
+    events: DataFrame, earlier: DataFrame, keys: Sequence[str], time: str, lookback: timedelta, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, with a copy of each row for each of its tiles. The time of `earlier` is named `_time`.
+
+    Rows meet per key and stretch of time, and only where the times of the two sides can overlap. A crowded stretch
+    is cut into tiles of about `tile_rows` rows a side that go to different tasks, since adaptive execution sees
+    only its few bytes.
+    """
+
+    def stretch(moment: str) -> Column:
+        return F.floor(epoch_seconds(F.col(moment)) / (int(lookback.total_seconds()) + 1))
+
+    cell = [*keys, "_stretch"]
+    ours = events.withColumn("_stretch", F.explode(F.array(stretch(time), stretch(time) - 1)))
+    theirs = earlier.withColumn("_stretch", stretch("_time"))
 
     def summary(rows: DataFrame, moment: str, name: str) -> DataFrame:
         shares = F.ceil(F.count("*") / tile_rows).alias("shares")
@@ -43,13 +77,7 @@ def lookback_join(
         .where(F.col("_theirs.first") <= F.col("_ours.last"))
         .where(F.col("_theirs.last") >= F.col("_ours.first") - F.lit(lookback))
     )
-    tile, tasks = [*cell, "_row", "_column"], shuffle_partitions(events.sparkSession)
     rows, columns = skew_join(ours, cells, cell), skew_join(theirs, cells, cell)
     rows = rows.withColumns({"_row": own_share(ours, "_ours"), "_column": every_share("_theirs")})
     columns = columns.withColumns({"_row": every_share("_ours"), "_column": own_share(theirs, "_theirs")})
-    return (
-        rows.repartition(tasks, *tile)
-        .join(columns.repartition(tasks, *tile).hint("merge"), tile)
-        .where(F.col("_time").between(F.col(time) - F.lit(lookback), F.col(time)))
-        .select(*events.columns, *earlier.drop(key, time).columns)
-    )
+    return rows, columns

@@ -11,6 +11,7 @@ from typing import Any
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sunward.sources.filesystem import FileSystem
 
@@ -45,6 +46,10 @@ class Scratch:
         rows.write.parquet(folder, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
+    def read_all(self, schema: StructType) -> DataFrame:
+        """One scan of everything that has been stored so far, all of which must have these columns."""
+        return self._spark.read.schema(schema).parquet(self._path, recursiveFileLookup=True)
+
     def close(self) -> None:
         # A folder that is left behind, say because the JVM has gone, must not fail finished work.
         with suppress(Py4JError, OSError):

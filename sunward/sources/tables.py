@@ -221,6 +221,10 @@ class PartitionedTable(VersionedTable):
         query = f"SELECT * EXCEPT (load_id, part) FROM {self.name}_loads WHERE concat(load_id, '/', part) IN ({listed})"
         catalog.publish_view(self.spark, self.name, self.schema.names, query)
 
+    def filled_parts(self) -> set[int]:
+        """The parts that hold rows now."""
+        return set(self._parts(self.newest_load()))
+
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts in which these rows belong."""
         return {part for (part,) in rows.select(self._part).distinct().collect()}

@@ -170,21 +170,26 @@ def match_arrivals(
     log = PartitionedTable(spark, f"{folder}/events", events.schema, day_part("received_at"))
     pairs = AppendTable(spark, f"{folder}/pairs", _PAIRS_SCHEMA)
 
-    def paired(reported: DataFrame, estimated: DataFrame) -> DataFrame:
-        reported = reported.where(all_known("status_id")).select(*arrivals.columns)
-        estimated = estimated.where(all_known("estimate_id")).select(*estimates.columns)
-        return lookback_join(reported, estimated, "flight_id", "received_at", lookback)
+    def paired(rows: DataFrame, last_old_day: int | None) -> DataFrame:
+        is_new = F.col("is_new")
+        reported = rows.where(all_known("status_id")).select(*arrivals.columns, is_new.alias("arrival_is_new"))
+        meets_old_too = is_new & (day_part("received_at") <= F.lit(last_old_day))
+        meets = F.explode(F.when(meets_old_too, F.lit([True, False])).otherwise(F.lit([True])))
+        estimated = rows.where(all_known("estimate_id")).select(*estimates.columns, meets.alias("arrival_is_new"))
+        return lookback_join(reported, estimated, ["flight_id", "arrival_is_new"], "received_at", lookback)
 
     def match(batch: DataFrame, label: str) -> None:
         days = log.parts_of(batch)
         reach = -(-lookback // timedelta(days=1))
-        same_days = log.read(days)
-        nearby = log.read({day + shift for day in days for shift in range(-reach, reach + 1)})
+        old_days = log.filled_parts() & {day + shift for day in days for shift in range(-reach, reach + 1)}
+        same_days, nearby = log.read(days), log.read(old_days)
         with Scratch(spark, "arrivals") as scratch:
-            new = scratch.store(join_null_safe(batch.distinct(), same_days, ["status_id", "estimate_id"], "left_anti"))
-            old = scratch.store(skew_join(nearby, new.select("flight_id").distinct(), "flight_id", "left_semi"))
+            unseen = join_null_safe(batch.distinct(), same_days, ["status_id", "estimate_id"], "left_anti")
+            new = scratch.store(unseen.withColumn("is_new", F.lit(True)))
+            old = skew_join(nearby, new.select("flight_id").distinct(), "flight_id", "left_semi")
+            scratch.store(old.withColumn("is_new", F.lit(False)))
             # The pairs go first: a batch that is repeated half-way must still find its rows to be new.
-            pairs.append(paired(new, old.union(new)).union(paired(old, new)), label)
-            log.replace(same_days.union(new), label, days)
+            pairs.append(paired(scratch.read_all(new.schema), max(old_days, default=None)), label)
+            log.replace(same_days.union(new.drop("is_new")), label, days)
 
-    return batch_job(events, folder, match, pairs.read)
+    return batch_job(events, folder, match, pairs.read, store_batch=False)

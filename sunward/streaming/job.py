@@ -55,20 +55,24 @@ class StreamJob:
 
 
 def batch_job(
-    changes: DataFrame, folder: str, apply: Callable[[DataFrame, str], object], read: Callable[[], DataFrame]
+    changes: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame, str], object],
+    read: Callable[[], DataFrame],
+    store_batch: bool = True,
 ) -> StreamJob:
     """A job that calls `apply(rows, label)` for each batch of new or updated rows.
 
     After a failure Spark delivers a batch again under the same label, so table writes that carry the
     label happen exactly once. The rows are stored first and read back in the caller's session: that
     runs stateful operators once however often `apply` reads, and gives it adaptive execution, which
-    Spark turns off in a stateful stream's own session.
+    Spark turns off in a stateful stream's own session. A plain scan of a feed can do without `store_batch`.
     """
     spark = changes.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark, "batch") as scratch:
-            apply(scratch.store(batch), f"batch-{batch_id}")
+            apply(scratch.store(batch) if store_batch else batch, f"batch-{batch_id}")
 
     writer = changes.writeStream.outputMode("update").foreachBatch(process)
     return StreamJob(spark, [writer.option("checkpointLocation", f"{folder}/checkpoint")], read)

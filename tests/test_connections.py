@@ -137,6 +137,16 @@ def test_a_hot_key_is_joined_whole_and_spread_over_tasks(spark):
     assert max(map(tasks.count, set(tasks))) < len(found) / 4
 
 
+@pytest.mark.parametrize("tile_rows", [2, 512])
+def test_a_lookback_join_keeps_copies_and_drops_nulls_with_or_without_tiles(spark, tile_rows):
+    rows = [(1, june(1), 1), (1, june(1), 1), (1, june(2), 2), (1, june(3, 0, 0, 0, 1), 3)]
+    rows += [(1, None, 4), (None, june(1), 5)]
+    events, earlier = (frame(spark, f"key int, time timestamp_ntz, {name} int", rows) for name in ("event", "other"))
+    joined = lookback_join(events, earlier, "key", "time", timedelta(days=1), tile_rows)
+    assert_rows(joined.select("event", "other"), [(1, 1)] * 4 + [(2, 1)] * 2 + [(2, 2), (3, 3)])
+    assert_rows(lookback_join(events, earlier.limit(0), "key", "time", timedelta(days=1), tile_rows), [])
+
+
 @pytest.mark.parametrize(
     ("start", "end"), [(date(2025, 6, 11), date(2025, 6, 12)), (date(2020, 1, 1), date(2020, 2, 1))]
 )

@@ -1,11 +1,13 @@
 """The streaming jobs, restarted after every delivery and made to repeat a batch that they had applied."""
 
 import json
+import random
 import uuid
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sunward.sources.raw import Sources, read_feed
 from sunward.streaming import destinations, flights, homes
@@ -13,7 +15,7 @@ from sunward.streaming.inbox import FEED_SCHEMAS, STREAMS, open_stream
 from sunward.streaming.job import STATE_SETTINGS
 from sunward.vocabulary import ATTRACTION_CATEGORIES, CO2, WEATHER_MEASURES
 from tests.builders import arrow_table, estimate, forecast, frame, june, message
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 
 
 class Rig:
@@ -61,6 +63,19 @@ def rig(spark, tmp_path):
     return lambda build, *feeds, **parameters: Rig(spark, tmp_path, build, feeds, **parameters)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each Parquet write, by its folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 def test_the_latest_snapshot_of_a_route_wins_whole(rig):
     def snapshot(arrival, city, day):
         return "AAA", arrival, city, float(day), 50.0, june(day).date()
@@ -151,6 +166,45 @@ def test_arrivals_pair_once_with_estimates_of_the_three_days_before(rig):
     assert_rows(job.repeat_last_batch(), [(1, 2, 1, "Early", 100.0), (1, 4, 1, "Early", 100.0)])
 
 
+@pytest.mark.parametrize("hot_rows", [0, 1500])
+def test_arrivals_pair_once_whatever_the_order_copies_and_nulls(rig, hot_rows):
+    draw = random.Random(0)
+
+    def moment():
+        return june(5) + timedelta(hours=12 * draw.randrange(16), microseconds=draw.choice([0, 1]))
+
+    def delivered(rows):
+        rows = draw.sample(rows + rows[::3], len(rows + rows[::3]))
+        return rows[0::3], rows[1::3], rows[2::3]
+
+    ids = [None, *range(9)] * 6
+    arrivals = [message(n, key, None, received_at=moment()) for n, key in enumerate(ids + [1] * hot_rows)]
+    estimates = [estimate(n, 1.0, 0, flight_id=key, received_at=moment()) for n, key in enumerate(ids)]
+    expected = [
+        (arrival["status_id"], other["estimate_id"], other["flight_id"], None, None)
+        for arrival in arrivals
+        for other in estimates
+        if other["flight_id"] is not None and other["flight_id"] == arrival["flight_id"]
+        if timedelta(0) <= arrival["received_at"] - other["received_at"] <= timedelta(hours=72)
+    ]
+    job = rig(flights.match_arrivals, "flight_status", "emissions")
+    for delivery in zip(delivered(arrivals), delivered(estimates)):
+        job.deliver(*delivery)
+    job.undo_last_write("events")
+    assert_rows(job.repeat_last_batch(), expected)
+
+
+def test_new_and_old_arrivals_are_paired_in_one_join_without_a_copy_of_the_batch(rig, written_plans):
+    job = rig(flights.match_arrivals, "flight_status", "emissions")
+    job.deliver([message(1, 1, "Early")], [estimate(1, 10.0, 100, flight_id=1)])
+    written_plans.clear()
+    pairs = job.deliver([message(2, 1, "Early")], [estimate(2, 10.0, 100, flight_id=1)])
+    assert_rows(pairs.select("status_id", "estimate_id"), [(1, 1), (1, 2), (2, 1), (2, 2)])
+    [pairing] = [plan for folder, plan in written_plans.items() if "/pairs/" in folder]
+    assert (pairing.count("FileScan"), pairing.count("Join")) == (2, 1)
+    assert not any("sunward-batch" in folder for folder in written_plans)
+
+
 def test_a_late_upload_splits_a_period_and_bad_ones_are_set_aside(spark, rig, tmp_path):
     def upload(day, airport, recipient="a"):
         return day, recipient, june(day), json.dumps({"airport": airport})
