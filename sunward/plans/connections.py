missed_connections: shuffle only what the counts need

Symptom: missed_connections shuffled 161 MB for a 36 MB table of 2.3 million messages.
Evidence: Timelines took 64 MB, with two time columns and early delays that change no count. The running totals took 21 MB for 498,000 rows, most of them departures per route that cancel out.
Fix: A timeline row carries one time and no negative delay. The running totals get one sum per airport and stretch, and a route's departures only where an arrival is still open. No broadcast or sort is added.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1985 -> 1112 s, shuffle 5.10 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.75 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9974 -> 4368 s, shuffle 30.47 -> 10.85 GB, spill 5.71 -> 0.00 GB, read 7.49 -> 3.68 GB, longest task 70 -> 59 s, peak JVM execution memory of a task 940 -> 773 MB; with hot keys, at 1 GB of input CPU 1937 -> 1348 s, shuffle 4.92 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.77 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -24,6 +24,7 @@ MAX_CONNECTION = timedelta(minutes=240)
 _COUNTS = {"n_connections": "scheduled", "n_unknown": "flown", "n_missed": "flown", "n_made": "flown"}
 # The marks on a timeline, in their order at one and the same moment.
 _OPENS, _READY, _CLOSES, _LEAVES = range(4)
+_TICK = timedelta(microseconds=1)
 _STRETCH = ("via_airport", "stretch")
 _STRETCHES_PER_TASK = 8
 # Fewer rows than this are not worth cutting apart, however many tasks there are.
@@ -56,36 +57,47 @@ def earliest_arrivals(
 
 
 def _movements(flights: DataFrame) -> DataFrame:
-    """Each flight twice: where it `arrives`, and where it `leaves`. The other of the two times is null."""
-    arrival = "dst", "src", "arrives", "delay", F.lit(None)
-    departure = "src", "dst", F.lit(None), F.lit(None), "leaves"
-    both = F.stack(F.lit(2), *arrival, *departure).alias("via_airport", "other", "arrives", "delay", "leaves")
-    return flights.select(both, "is_cancelled")
+    """Each flight twice, with the `time` at which it arrives and at which it leaves.
+
+    An early arrival makes the same connections as a punctual one, so its `delay` is 0, as is a departure's.
+    """
+    delay = F.when(F.col("delay") < 0, 0).otherwise(F.col("delay"))
+    arrival = "dst", "src", F.lit(True), delay, "arrives"
+    departure = "src", "dst", F.lit(False), F.lit(0).cast(flights.schema["delay"].dataType), "leaves"
+    both = F.stack(F.lit(2), *arrival, *departure).alias("via_airport", "other", "is_arrival", "delay", "time")
+    return flights.select("is_cancelled", both)
 
 
 def _stretch_length(movements: DataFrame, tasks: int) -> timedelta:
     """A time in which even the busiest airport, at the pace of its busiest day, fills only a small part of a task."""
-    days = movements.groupBy("via_airport", F.coalesce("arrives", "leaves").cast("date")).count()
+    days = movements.groupBy("via_airport", F.col("time").cast("date")).count()
     rows = measure(days, total=F.zeroifnull(F.sum("count")), busiest=F.max("count"))
     wanted = max(rows["total"] / (tasks * _STRETCHES_PER_TASK), _MIN_STRETCH_ROWS)
     return timedelta(days=wanted / (rows["busiest"] or 1))
 
 
-def _timelines(movements: DataFrame, shortest: timedelta, longest: timedelta) -> DataFrame:
+def _timelines(
+    movements: DataFrame, shortest: timedelta, longest: timedelta, length: timedelta | None = None
+) -> DataFrame:
     """Each `mark` with its `moment`, laid out by airport and stretch of time. Only a late arrival marks `_READY`.
 
-    An arrival is sent once to each stretch that it marks, and becomes its marks only there.
+    An arrival is sent once to each stretch that it marks, and becomes its marks only there. A row carries only how
+    many stretches `ahead` of its own time that is, which is mostly none.
     """
     tasks = shuffle_partitions(movements.sparkSession)
-    length = _stretch_length(movements, tasks)
-    opens, closes = F.col("arrives") + F.lit(shortest), F.col("arrives") + F.lit(longest + timedelta(microseconds=1))
+    length = length or _stretch_length(movements, tasks)
+    arrives, leaves = F.when(F.col("is_arrival"), F.col("time")), F.when(~F.col("is_arrival"), F.col("time"))
+    opens, closes = arrives + F.lit(shortest), arrives + F.lit(longest + _TICK)
     ready = F.when(F.col("delay") > 0, F.least(opens + F.make_dt_interval(mins="delay"), closes))
-    moments = [opens, ready, closes, F.col("leaves")]
-    stretches = F.array_distinct(F.array(*[period_number(moment, length) for moment in moments]))
+    moments = [opens, ready, closes, leaves]
+    own_stretch = period_number(F.col("time"), length)
+    ahead = F.array_distinct(F.array(*[period_number(moment, length) - own_stretch for moment in moments]))
+    stretch = own_stretch + F.col("ahead")
     return (
-        movements.withColumn("stretch", F.explode(stretches))
-        .where(all_known("stretch"))
-        .repartition(tasks, *_STRETCH)
+        movements.select(F.explode(ahead).alias("ahead"), "*")
+        .where(all_known("ahead"))
+        .repartition(tasks, "via_airport", stretch)
+        .withColumn("stretch", stretch)
         .select("*", F.posexplode(F.array(*moments)).alias("mark", "moment"))
         .where(period_number(F.col("moment"), length) == F.col("stretch"))
     )
@@ -95,6 +107,7 @@ def _counts_within_stretches(timelines: DataFrame) -> DataFrame:
     """Per stretch and `other` airport: the departures, and each count as if no departure came before the stretch.
 
     A count's `_weight` is how often each departure to a third airport before the stretch must be added to it.
+    `last_opens` is the last moment in the stretch at which the connections of an arrival open.
     """
     mark, is_flown = F.col("mark"), ~F.col("is_cancelled")
     departures = {"scheduled": mark == _LEAVES, "flown": (mark == _LEAVES) & is_flown}
@@ -121,26 +134,43 @@ def _counts_within_stretches(timelines: DataFrame) -> DataFrame:
             *[F.count_if(departure).alias(kind) for kind, departure in departures.items()],
             *[F.sum(weights[name] * F.col(f"n_{kind}")).alias(name) for name, kind in _COUNTS.items()],
             *[F.sum(weights[name]).alias(f"{name}_weight") for name in _COUNTS],
+            F.max(F.when(mark == _OPENS, F.col("moment"))).alias("last_opens"),
         )
     )
 
 
-def _counts_across_stretches(stretches: DataFrame) -> DataFrame:
-    """What the departures of earlier stretches add to the counts of `_counts_within_stretches`."""
+def _counts_across_stretches(stretches: DataFrame, length: timedelta, open_for: timedelta) -> DataFrame:
+    """What the departures of earlier stretches add to the counts of `_counts_within_stretches`.
+
+    An airport's departures enter as one sum per stretch. Those back to an origin cancel out unless an arrival from
+    there is open when the stretch ends, which a stretch can rule out only if it is too long to be skipped.
+    """
     weights = [f"{name}_weight" for name in _COUNTS]
     has_weight = F.greatest(*map(F.abs, weights)) > 0
-    marks = stretches.where(has_weight).select(*_STRETCH, "other", *weights, F.lit(0).alias("scheduled"))
-    departures = stretches.where(F.col("scheduled") > 0).select(*_STRETCH, "other", "scheduled", "flown")
-    only_to = F.explode(F.array(F.lit(""), "other"))
+    ends_open = period_number(F.col("last_opens") + F.lit(open_for), length) > F.col("stretch")
+    flies_back = (F.col("scheduled") > 0) & (ends_open | F.lit(length < open_for))
+    only_to = F.explode(F.when(has_weight, F.array(F.lit(""), "other")).otherwise(F.array("other")))
+    is_route, kinds = F.col("only_to") != "", ("scheduled", "flown")
+    routes = (
+        stretches.where(has_weight | flies_back)
+        .select(*_STRETCH, "other", *weights, *kinds, only_to.alias("only_to"))
+        .withColumns({kind: F.when(is_route, F.col(kind)).otherwise(0) for kind in kinds})
+    )
+    airports = (
+        stretches.where(F.col("scheduled") > 0)
+        .groupBy(*_STRETCH)
+        .agg(*[F.sum(kind).alias(kind) for kind in kinds])
+        .withColumn("only_to", F.lit(""))
+    )
     counted = totals_before(
-        marks.unionByName(departures, allowMissingColumns=True).withColumn("only_to", only_to),
+        routes.unionByName(airports, allowMissingColumns=True),
         ["via_airport", "only_to"],
         ["stretch", "scheduled"],
         {"n_scheduled": F.col("scheduled"), "n_flown": F.col("flown")},
     )
-    sign = F.when(F.col("only_to") == "", 1).otherwise(-1)
+    sign = F.when(is_route, -1).otherwise(1)
     added = [(sign * F.col(f"{name}_weight") * F.col(f"n_{kind}")).alias(name) for name, kind in _COUNTS.items()]
-    return counted.where(F.col("scheduled") == 0).select("other", "via_airport", *added)
+    return counted.where(has_weight).select("other", "via_airport", *added)
 
 
 def broken_connections(
@@ -153,9 +183,10 @@ def broken_connections(
     the number of departures before each mark, less those that fly back. Timelines are cut into stretches that
     are counted apart, so a hub is spread over tasks, and only their sums per route enter the running totals.
     """
-    flights = materialize(_timetable(flight_status))
-    within = materialize(_counts_within_stretches(_timelines(_movements(flights), shortest, longest)))
-    across = _counts_across_stretches(within)
+    movements = _movements(materialize(_timetable(flight_status).drop("id")))
+    length = _stretch_length(movements, shuffle_partitions(movements.sparkSession))
+    within = materialize(_counts_within_stretches(_timelines(movements, shortest, longest, length)))
+    across = _counts_across_stretches(within, length, longest + _TICK - shortest)
     counts = (
         across.union(within.select(*across.columns))
         .groupBy(F.col("other").alias("departure_airport"), "via_airport")

@@ -16,8 +16,9 @@ from sunward.plans.datasets import Datasets
 from sunward.queries import flights
 from sunward.queries.expected import expected_sql
 from sunward.sources.schemas import SCHEMAS
+from sunward.sources.scratch import materialize
 from tests.builders import arrow_table, frame, june, message, raw
-from tests.comparison import assert_matches_sql, assert_rows, data_dir, duckdb_over
+from tests.comparison import assert_matches_sql, assert_rows, data_dir, duckdb_over, plan_of
 
 
 def flight(number, route, leaves, arrives, delay=0, state="InGate"):
@@ -115,6 +116,22 @@ def test_the_running_totals_of_connections_shuffle_fewer_rows_than_there_are_fli
     assert_rows(counted, [("A", "V", pairs, 0, 0, 0, pairs, 100.0)])
 
 
+def test_departures_that_no_arrival_waits_for_enter_the_running_totals_as_one_sum(spark):
+    outbound = [flight(n, ("HUB", f"A{n}"), june(2, 11), june(2, 12)) for n in range(200)]
+    inbound = flight(200, ("A0", "HUB"), june(2, 9), june(2, 10), delay=-20)
+    odd = [inbound, inbound | {"flight_id": None}, flight(201, (None, "HUB"), june(2, 9), june(2, 10))]
+    with patch.object(connections, "totals_before", wraps=connections.totals_before) as totals:
+        counted = connections.broken_connections(raw(spark, "flight_status", [*outbound, inbound, *odd]))
+    assert totals.call_args.args[0].where("via_airport = 'HUB'").count() == 1
+    assert_rows(counted, [("A0", "HUB", 199, 0, 0, 0, 199, 100.0)])
+
+
+def test_timelines_are_counted_after_one_shuffle(spark):
+    timetable = materialize(connections._timetable(raw(spark, "flight_status", [flight(1, "AV", june(2), june(3))])))
+    marks = connections._timelines(connections._movements(timetable), timedelta(hours=1), timedelta(hours=2))
+    assert plan_of(connections._counts_within_stretches(marks)).count("Exchange") == 1
+
+
 def test_the_timeline_of_a_hub_is_spread_over_tasks(spark):
     times = [june(1) + timedelta(minutes=number) for number in range(30_000)]
     rows = [flight(n, ("HUB", f"A{n % 500}"), time, time + timedelta(hours=1)) for n, time in enumerate(times)]
