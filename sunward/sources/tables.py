stream_corrected_punctuality: resolve each batch once

Symptom: stream_corrected_punctuality read 2.28 million rows for 228,000 messages.
Evidence: Each batch was copied and the copy scanned up to four times. The stored flights were scanned three times, because the join that finds replaced messages ran once for each sign.
Fix: One aggregate merges the batch into the stored flights. The route totals then gain what the touched parts hold now and lose what they held before, which a repeated batch finds by its label. The copy and the join are gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 912 -> 749 s, shuffle 3.81 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.08 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 3532 -> 2408 s, shuffle 23.90 -> 12.73 GB, spill 13.63 -> 4.63 GB, read 19.16 -> 12.78 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 874 -> 776 s, shuffle 3.74 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -231,8 +231,18 @@ class PartitionedTable(VersionedTable):
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or some parts of it. No other file is listed or opened."""
-        current = self._parts(self.newest_load()).items()
-        return self._scan([f"{self._folder(load)}/part={n}" for n, load in current if parts is None or n in parts])
+        return self._read_at(self.newest_load(), parts)
+
+    def read_before(self, label: str, parts: Collection[int] | None = None) -> DataFrame:
+        """Like `read`, but if the write with this label has finished, the table as that write found it."""
+        load = self.load_of(label)
+        if load is None:
+            return self.read(parts)
+        return self._read_at(next(filter(self._is_finished, range(load - 1, 0, -1)), 0), parts)
+
+    def _read_at(self, load: int, parts: Collection[int] | None) -> DataFrame:
+        held = self._parts(load).items()
+        return self._scan([f"{self._folder(holder)}/part={n}" for n, holder in held if parts is None or n in parts])
 
     def replace(self, rows: DataFrame, label: str | None = None, parts: Collection[int] | None = None) -> bool:
         """Make `rows` the new content of the table, or of some parts, in which they must belong."""

@@ -31,7 +31,7 @@ def corrected_punctuality(flight_status: DataFrame, folder: str, ids_per_part: i
     """Keep each route's punctuality current, counting only every flight's newest message.
 
     A table holds that message for each flight, and a batch reads and rewrites only the parts with its own
-    flights. A newer message is added to its route's totals, and the one that it replaces is taken off them.
+    flights. What those parts hold afterwards is added to the routes' totals, and what they held before is taken off.
     """
     spark = flight_status.sparkSession
     message = F.struct(*MESSAGE_ORDER, *ROUTE, is_punctual().alias("punctual"))
@@ -39,28 +39,23 @@ def corrected_punctuality(flight_status: DataFrame, folder: str, ids_per_part: i
     current = PartitionedTable(spark, f"{folder}/flights", reports.schema, id_part("flight_id", ids_per_part))
     totals = VersionedTable(spark, f"{folder}/routes", _ROUTE_TOTALS_SCHEMA)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows.select("flight_id", "message"), ["flight_id"], ["message"])
-
-    def amounts(changes: DataFrame, side: str, sign: int) -> DataFrame:
-        counted = changes.select(f"{side}.*").where(all_known(*ROUTE, "punctual"))
+    def amounts(rows: DataFrame, sign: int) -> DataFrame:
+        counted = rows.select("message.*").where(all_known(*ROUTE, "punctual"))
         punctual = sign * F.col("punctual").cast("int")
         return counted.select(*ROUTE, F.lit(sign).alias("n_flights"), punctual.alias("n_punctual"))
 
     def update(batch: DataFrame, label: str) -> None:
-        parts = current.parts_of(batch)
-        stored = current.read(parts)
-        compared = newest(batch).join(stored.toDF("flight_id", "replaced"), "flight_id", "left")
-        changes = compared.where(F.isnull("replaced") | (F.col("message") > F.col("replaced")))
-        # The totals go first: a batch that is repeated half-way must still find the messages that it replaces.
-        add_to_totals(totals, amounts(changes, "message", 1).union(amounts(changes, "replaced", -1)), ROUTE, label)
-        current.replace(newest(stored.union(batch)), label, parts)
+        parts = current.parts_of(batch) if current.filled_parts() else None
+        # A batch that is repeated half-way must still find the messages that it has replaced.
+        stored = current.read_before(label, parts)
+        current.replace(last_per_key(stored.union(batch), ["flight_id"], ["message"]), label, parts)
+        add_to_totals(totals, amounts(current.read(parts), 1).union(amounts(stored, -1)), ROUTE, label)
 
     def read() -> DataFrame:
         share = percent(F.col("n_punctual"), F.col("n_flights"))
         return totals.read().where(F.col("n_flights") > 0).select(*ROUTE, "n_flights", share.alias("punctual_pct"))
 
-    return batch_job(reports, folder, update, read)
+    return batch_job(reports, folder, update, read, store_batch=False)
 
 
 def daily_emissions(emissions: DataFrame, folder: str, ids_per_part: int = IDS_PER_PART) -> StreamJob:

@@ -120,6 +120,27 @@ def test_corrections_change_withdraw_and_move_flights(rig):
     assert_rows(job.repeat_last_batch(), expected)
 
 
+def test_corrections_are_resolved_once_without_a_join_or_a_copy_of_the_batch(rig, written_plans):
+    job = rig(flights.corrected_punctuality, "flight_status")
+    job.deliver([message(1, 1, "Delayed")])
+    written_plans.clear()
+    assert_rows(job.deliver([message(2, 1, "Early")]), [("AAA", "BBB", 1, 100.0)])
+    plans = "".join(written_plans.values())
+    assert (len(written_plans), plans.count("partial_max"), plans.count("Join")) == (2, 1, 0)
+
+
+def test_route_totals_catch_up_after_a_stop_between_the_writes_among_odd_rows(rig):
+    job = rig(flights.corrected_punctuality, "flight_status")
+    first = [message(1, 1, "Early", updated_at=None), message(2, 2, "Early", (None, "BBB")), message(3, None, "Early")]
+    second = [message(4, 1, "Early", ("AAA", None)), message(5, 2, "Delayed", ("", "BBB"))]
+    second += [message(5, 2, "Early", ("", "BBB"))]
+    for rows, expected in (first, [("AAA", "BBB", 1, 100.0)]), (second, [("", "BBB", 1, 100.0)]):
+        assert_rows(job.deliver(rows * 2), expected)
+        job.undo_last_write("routes")
+        assert_rows(job.repeat_last_batch(), expected)
+    assert_rows(job.deliver([]), expected)
+
+
 def test_an_estimate_counts_once_however_late_its_copy_comes(spark, rig):
     job = rig(flights.daily_emissions, "emissions")
     much_later = estimate(2, 20.0, 100, received_at=june(30))
