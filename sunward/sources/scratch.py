stream_flight_match: let each step read only its own new rows

Symptom: stream_flight_match read 4.08 million rows for 396,000 messages and estimates.
Evidence: A batch's new rows were stored mixed, so each side of the pairing also read rows of the other feed, and the search for old partners read all new rows.
Fix: Store the new rows apart by feed and by whether an old day is within their reach, without a sort, so that each scan skips the other files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1811 -> 1270 s, shuffle 4.45 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.07 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 487 -> 336 MB; at 6 GB of input CPU 6581 -> 4078 s, shuffle 26.69 -> 13.19 GB, spill 5.49 -> 0.00 GB, read 26.69 -> 23.94 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 2315 -> 839 MB; with hot keys, at 1 GB of input CPU 1650 -> 1176 s, shuffle 4.45 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.05 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 487 -> 336 MB.

@@ -46,6 +46,12 @@ class Scratch:
         rows.write.parquet(folder, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
+    def store_apart(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Like `store`, with files of their own for each value of the columns `by`, so a scan can skip the others."""
+        folder = f"{self._path}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*by).parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
     def read_all(self, schema: StructType) -> DataFrame:
         """One scan of everything that has been stored so far, all of which must have these columns."""
         return self._spark.read.schema(schema).parquet(self._path, recursiveFileLookup=True)

@@ -17,6 +17,7 @@ from sunward.operators.joins import join_null_safe, skew_join
 from sunward.operators.merge import replace_keys
 from sunward.operators.ranking import last_per_key
 from sunward.plans.flights import MESSAGE_ORDER, messages
+from sunward.session import default_settings
 from sunward.sources.scratch import Scratch
 from sunward.sources.tables import AppendTable, PartitionedTable, VersionedTable
 from sunward.streaming.job import StreamJob, add_to_totals, batch_job
@@ -25,6 +26,8 @@ from sunward.vocabulary import ARRIVED, CO2, ROUTE
 _ROUTE_TOTALS_SCHEMA = "departure_airport string, arrival_airport string, n_flights bigint, n_punctual bigint"
 _DAY_TOTALS_SCHEMA = "departure_airport string, flight_date date, n_estimates bigint, co2_kg double"
 _PAIRS_SCHEMA = "status_id bigint, estimate_id bigint, flight_id bigint, timeliness string, co2_kg_per_seat double"
+# With more writers than the four folders that two flags make, a task need not sort its rows by folder.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
 
 
 def corrected_punctuality(flight_status: DataFrame, folder: str, ids_per_part: int = IDS_PER_PART) -> StreamJob:
@@ -155,6 +158,9 @@ def match_arrivals(
     Rows are kept by the day of their receipt, and a batch reads only the days within its reach. New arrivals
     meet all estimates and old arrivals only new ones, so no pair is formed twice. Unlike a stream-stream join,
     whose state keeps a flight in one task, this spreads a hot flight, and it loses no row that comes late.
+
+    A batch's new rows are stored apart by feed, so each side of the pairing reads only its own, and by whether an
+    old day is within their reach, so only those that can meet an old row are read to look for one.
     """
     spark = flight_status.sparkSession
     arrivals = flight_status.where(F.col("flight_state") == ARRIVED).select(
@@ -173,18 +179,23 @@ def match_arrivals(
         estimated = rows.where(all_known("estimate_id")).select(*estimates.columns, meets.alias("arrival_is_new"))
         return lookback_join(reported, estimated, ["flight_id", "arrival_is_new"], "received_at", lookback)
 
+    def within_reach(days: set[int]) -> set[int]:
+        reach = -(-lookback // timedelta(days=1))
+        return {day + shift for day in days for shift in range(-reach, reach + 1)}
+
     def match(batch: DataFrame, label: str) -> None:
         days = log.parts_of(batch)
-        reach = -(-lookback // timedelta(days=1))
-        old_days = log.filled_parts() & {day + shift for day in days for shift in range(-reach, reach + 1)}
+        old_days = log.filled_parts() & within_reach(days)
         same_days, nearby = log.read(days), log.read(old_days)
+        flags = {"is_arrival": all_known("status_id"), "is_near": day_part("received_at").isin(within_reach(old_days))}
         with Scratch(spark, "arrivals") as scratch:
             unseen = join_null_safe(batch.distinct(), same_days, ["status_id", "estimate_id"], "left_anti")
-            new = scratch.store(unseen.withColumn("is_new", F.lit(True)))
-            old = skew_join(nearby, new.select("flight_id").distinct(), "flight_id", "left_semi")
+            with default_settings(unseen.sparkSession, _UNSORTED_WRITE):
+                new = scratch.store_apart(unseen.withColumns({"is_new": F.lit(True), **flags}), *flags)
+            old = skew_join(nearby, new.where("is_near").select("flight_id").distinct(), "flight_id", "left_semi")
             scratch.store(old.withColumn("is_new", F.lit(False)))
             # The pairs go first: a batch that is repeated half-way must still find its rows to be new.
-            pairs.append(paired(scratch.read_all(new.schema), max(old_days, default=None)), label)
-            log.replace(same_days.union(new.drop("is_new")), label, days)
+            pairs.append(paired(scratch.read_all(new.drop(*flags).schema), max(old_days, default=None)), label)
+            log.replace(same_days.union(new.select(*events.columns)), label, days)
 
     return batch_job(events, folder, match, pairs.read, store_batch=False)

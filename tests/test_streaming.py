@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from sunward.sources.raw import Sources, read_feed
+from sunward.sources.scratch import Scratch
 from sunward.streaming import destinations, flights, homes
 from sunward.streaming.inbox import FEED_SCHEMAS, STREAMS, open_stream
 from sunward.streaming.job import STATE_SETTINGS
@@ -226,6 +227,26 @@ def test_new_and_old_arrivals_are_paired_in_one_join_without_a_copy_of_the_batch
     assert not any("sunward-batch" in folder for folder in written_plans)
 
 
+def test_new_rows_are_stored_apart_by_feed_and_by_reach_of_old_days(rig, monkeypatch):
+    job = rig(flights.match_arrivals, "flight_status", "emissions")
+    job.deliver([], [estimate(1, 10.0, 100, flight_id=1)])
+    files, read_all = [], Scratch.read_all
+
+    def recorded(scratch, schema):
+        rows = read_all(scratch, schema)
+        kinds = rows.where("is_new").selectExpr("_metadata.file_path", "status_id IS NULL", "day(received_at)")
+        files.extend(kind.file_path for kind in kinds.distinct().collect())
+        return rows
+
+    monkeypatch.setattr(Scratch, "read_all", recorded)
+    received = [(2, 1, june(12)), (3, 1, june(13)), (4, None, june(12))] * 2
+    arrivals = [message(n, key, None, received_at=moment) for n, key, moment in received]
+    estimates = [estimate(n, None, 0, flight_id=key, received_at=moment) for n, key, moment in received]
+    pairs = job.deliver(arrivals, estimates)
+    assert_rows(pairs.select("status_id", "estimate_id"), [(2, 1), (2, 2), (3, 2), (3, 3)])
+    assert len(files) == len(set(files)) == 4
+
+
 def test_a_late_upload_splits_a_period_and_bad_ones_are_set_aside(spark, rig, tmp_path):
     def upload(day, airport, recipient="a"):
         return day, recipient, june(day), json.dumps({"airport": airport})
